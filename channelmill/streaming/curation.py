@@ -1,0 +1,66 @@
+"""Cleaning landed lines as they arrive."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from channelmill.lake import Lake
+from channelmill.model import CHANNEL, COMMENT, KINDS, RUN, VIDEO, Kind
+from channelmill.operators.cleaning import WITHIN_RUN, clean
+from channelmill.operators.frames import union_all
+from channelmill.sinks.keyed import KeyedTable
+from channelmill.sources.landing import type_lines
+from channelmill.streaming.runner import drain, open_stream
+from channelmill.workspace import together
+
+BROKEN_LINES = "broken_lines"
+
+# The text and the count by which the result shows a record of each kind.
+_SHOWN = {
+    CHANNEL: ("channel_name", "total_views"),
+    VIDEO: ("title", "view_count"),
+    COMMENT: ("text_display", "like_count"),
+}
+
+
+def streamed_table(lake: Lake, kind: Kind) -> KeyedTable:
+    """The kind's processed table. Its rows compete as they do in cleaning, whichever batch brought them."""
+    return lake.keyed_table(f"streamed_{kind.processed_table}", [kind.id_column, *RUN], newest_by=WITHIN_RUN)
+
+
+def curate_lines(lake: Lake, lines: DataFrame) -> None:
+    """Upsert the clean rows among some lines, and quarantine the broken ones."""
+    typed = {kind: type_lines(lines, kind) for kind in KINDS}
+    broken = union_all(rows.where("broken").select(*lines.columns) for rows in typed.values())
+    upserts = [
+        partial(streamed_table(lake, kind).upsert, clean(rows, kind).select(*kind.processed_columns, "line_no"))
+        for kind, rows in typed.items()
+    ]
+    quarantine = lake.keyed_table(BROKEN_LINES, ["workflow", "kind", "line_no"])
+    together(lake.spark, *upserts, partial(quarantine.upsert, broken))
+
+
+def landing_stream_curation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Curate landed lines continuously, with the same result as one batch over all of them.
+
+    The tables are the only state, so the lines of a file may come in any order and however late.
+    """
+    lake = Lake(spark, lake_dir)
+    drain(lake, "landing_curation", open_stream(lake, data_dir, "landing_lines"), partial(curate_lines, lake))
+    return union_all(
+        streamed_table(lake, kind)
+        .read()
+        .select(
+            *RUN,
+            F.lit(kind.name).alias("kind"),
+            F.col(kind.id_column).alias("record_id"),
+            "line_no",
+            "published_at",
+            F.col(text).alias("record_text"),
+            F.col(count).alias("record_count"),
+        )
+        for kind, (text, count) in _SHOWN.items()
+    )
