@@ -51,7 +51,8 @@ def merge_videos(table: KeyedTable, batch: DataFrame) -> None:
     if table.exists():
         workflows = workflows.join(table.folder.read(MERGED_RUNS), "workflow", "left_anti")
     with table.folder.load() as load:
-        new_workflows = load.append(MERGED_RUNS, workflows)
+        load.append(MERGED_RUNS, workflows)
+        new_workflows = load.written(MERGED_RUNS)
         if table.exists() and new_workflows.isEmpty():
             return
         batch = batch.join(new_workflows, "workflow", "left_semi")

@@ -72,7 +72,8 @@ def roll_back(folder: LoadFolder, requests: DataFrame, log: RunLog) -> None:
         .select(*listing.columns, "cause.*")
     )
     with folder.load() as load:
-        deleted = load.append(DELETED_OBJECTS, doomed)
+        load.append(DELETED_OBJECTS, doomed)
+        deleted = load.written(DELETED_OBJECTS)
         load.replace(OBJECT_LISTING, listing.join(deleted, _OBJECT, "left_anti"))
 
     counted = targets.join(deleted.groupBy(*_TARGET).count(), _TARGET, "left")

@@ -51,7 +51,7 @@ def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
             accepted = rows.join(passing, list(RUN))
             tables[kind.processed_table] = accepted.select(*kind.processed_columns)
             tables[warehouse.table_name(kind)] = warehouse.routed_rows(accepted, kind)
-        verdicts = lake.published.publish(runs, tables, partition_by=warehouse.INGEST_DATE)[RUN_OUTCOMES]
+        verdicts = lake.published.publish(runs, tables, partition_by=warehouse.INGEST_DATE).written(RUN_OUTCOMES)
 
     together(spark, lambda: lake.catalog.register(lake.published.folder), lambda: _log_endings(lake, verdicts))
     return verdicts

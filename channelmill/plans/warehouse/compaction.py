@@ -26,7 +26,7 @@ class CompactionError(RuntimeError):
 
 def _inventory(rows: DataFrame, partition: str, columns: list[str]) -> DataFrame:
     """The `files`, `bytes`, `rows` and an order-free `checksum` of each partition."""
-    per_file = rows.groupBy(partition, "_metadata.file_path", "_metadata.file_size").agg(
+    per_file = rows.groupBy(partition, "file_path", "file_size").agg(
         F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*columns)).alias("checksum")
     )
     return per_file.groupBy(partition).agg(
@@ -45,21 +45,23 @@ def compact_partitions(
     `partition` must be part of the tables' run key. The new files replace the old in one commit, and only
     after their row counts and checksums were found equal, so a stop at any point loses and doubles nothing.
     """
-    stored = tables.read(name)
-    inventory = _inventory(stored, partition, stored.columns)
+    stored = tables.read(name, with_files=True)
+    columns = stored.drop("file_path", "file_size").columns
+    inventory = _inventory(stored, partition, columns)
     before = materialize(inventory.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)))
     fragmented = before.where("files > wanted")
     new_files = fragmented.agg(F.sum("wanted")).first()[0]
     if new_files:
         rows = stored.join(fragmented.select(partition, "wanted"), partition)
-        slot = F.pmod(F.xxhash64(*stored.columns), "wanted")
+        slot = F.pmod(F.xxhash64(*columns), "wanted")
         packed = (
             rows.repartition(max(new_files, SHUFFLE_TASKS.get(stored.sparkSession)), partition, slot)
-            .select(*stored.columns)
+            .select(*columns)
             .sortWithinPartitions(partition, *RUN)
         )
         with tables.replacing(rows) as load:
-            after = _inventory(load.append(name, packed, [partition]), partition, stored.columns)
+            load.append(name, packed, [partition])
+            after = _inventory(load.written(name, with_files=True), partition, columns)
             if not fragmented.join(after, [partition, "rows", "checksum"], "left_anti").isEmpty():
                 raise CompactionError(name)
     return before.select(partition, "files")
@@ -77,7 +79,7 @@ def compact_processed_videos(
         tables.publish(batch, {WEEKLY_VIDEOS: rows}, partition_by="week_start")
 
     before = compact_partitions(tables, WEEKLY_VIDEOS, "week_start")
-    weeks = tables.read(WEEKLY_VIDEOS).select("*", "_metadata.file_path").groupBy("week_start")
+    weeks = tables.read(WEEKLY_VIDEOS, with_files=True).groupBy("week_start")
     # Counted apart from the few runs and files, the many video ids are shuffled once rather than three times.
     videos = weeks.agg(
         F.count("*").alias("row_count"),

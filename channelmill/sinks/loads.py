@@ -57,14 +57,13 @@ class LoadFolder:
     def has(self, name: str) -> bool:
         return name in self.tables()
 
-    def scan(self, name: str, state: TableState | None = None) -> DataFrame:
-        """The rows of a table's committed loads, each with its `load_id`."""
+    def scan(self, name: str, state: TableState | None = None, with_files: bool = False) -> DataFrame:
+        """The rows of a table's committed loads, each with its `load_id` and, if asked for, its file."""
         state = state or self.tables()[name]
         schema = state.struct.add(LOAD_ID, "long")
-        if not state.loads:
-            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(self.path(name, load_id) for load_id in state.loads)).select(*schema.names)
+        rows = reader.parquet(*(self.path(name, load_id) for load_id in state.loads))
+        return rows.select(*schema.names, *(["_metadata.file_path", "_metadata.file_size"] if with_files else []))
 
     def read(self, name: str) -> DataFrame:
         return self.scan(name).drop(LOAD_ID)
@@ -106,22 +105,28 @@ class LoadFolder:
 
 @dataclass
 class Load:
-    """An open load. It writes each table at most once, and hands back the written rows for checking."""
+    """An open load. It writes each table at most once, and what it wrote can be checked before the commit."""
 
     folder: LoadFolder
     id: int
     tables: dict[str, TableState]
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         earlier = self.tables[name].loads if name in self.tables else []
-        written = self.replace(name, rows, partition_by)
+        self.replace(name, rows, partition_by)
         self.tables[name] = replace(self.tables[name], loads=[*earlier, self.id])
-        return written
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.parquet(self.folder.path(name, self.id), partitionBy=list(partition_by) or None)
         self.tables[name] = TableState(rows.schema.toNullable().jsonValue(), list(partition_by), [self.id])
-        return self.folder.scan(name, self.tables[name]).drop(LOAD_ID)
+
+    def written(self, name: str, with_files: bool = False) -> DataFrame:
+        """The rows that this load wrote to a table."""
+        return self.folder.scan(name, replace(self.tables[name], loads=[self.id]), with_files).drop(LOAD_ID)
+
+    def scan(self, name: str) -> DataFrame:
+        """A table as it will be once this load is committed."""
+        return self.folder.scan(name, self.tables[name])
 
     def retire(self, name: str, load_ids: Collection[int]) -> None:
         """Take earlier loads out of a table."""

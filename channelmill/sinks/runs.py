@@ -35,18 +35,18 @@ class RunTables:
     def names(self) -> list[str]:
         return [name for name in self.folder.tables() if name not in (COMMITS, REPLACED)]
 
-    def read(self, name: str) -> DataFrame:
-        return self.read_together([name])[name]
+    def read(self, name: str, with_files: bool = False) -> DataFrame:
+        return self.read_together([name], with_files)[name]
 
-    def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
+    def read_together(self, names: Sequence[str], with_files: bool = False) -> dict[str, DataFrame]:
         """Several tables as of one and the same commit."""
         states = self.folder.tables()
-        tables = {name: self.folder.scan(name, states[name]) for name in names}
+        tables = {name: self.folder.scan(name, states[name], with_files) for name in names}
         if REPLACED in states:
             gone = self.folder.scan(REPLACED, states[REPLACED]).drop(LOAD_ID)
             gone = gone.withColumnRenamed(OLD_LOAD_ID, LOAD_ID)
-            tables = {name: rows.join(gone, gone.columns, "left_anti") for name, rows in tables.items()}
-        return {name: rows.select(*states[name].struct.names) for name, rows in tables.items()}
+            tables = {n: rows.join(gone, gone.columns, "left_anti").select(rows.columns) for n, rows in tables.items()}
+        return {name: rows.drop(LOAD_ID) for name, rows in tables.items()}
 
     def commits(self) -> DataFrame:
         """One row for every time a run was committed."""
@@ -55,21 +55,19 @@ class RunTables:
     def uncommitted(self, runs: DataFrame) -> DataFrame:
         return runs.join(self.commits(), self.run_key, "left_anti") if self.folder.has(COMMITS) else runs
 
-    def publish(
-        self, runs: DataFrame, tables: Mapping[str, DataFrame], partition_by: str | None = None
-    ) -> dict[str, DataFrame]:
+    def publish(self, runs: DataFrame, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> Load:
         """Make `tables` all there is of `runs`, which must name every run that has rows in them.
 
-        Tables that have the column `partition_by` are partitioned by it. Returns the rows as written.
+        Tables that have the column `partition_by` are partitioned by it.
         """
         with self.folder.load() as load:
             writes = {
                 name: partial(load.append, name, rows, [c for c in rows.columns if c == partition_by])
                 for name, rows in tables.items()
             }
-            written = in_parallel(self.folder.spark, {**writes, COMMITS: partial(self._list_runs, load, runs)})
+            in_parallel(self.folder.spark, {**writes, COMMITS: partial(self._list_runs, load, runs)})
             self._hide_replaced(load)
-        return {name: written[name] for name in tables}
+        return load
 
     @contextmanager
     def replacing(self, runs: DataFrame) -> Iterator[Load]:
@@ -91,7 +89,7 @@ class RunTables:
         earlier = {n for name in names for n in load.tables[name].loads} - {load.id}
         if not earlier:
             return
-        commits = self.folder.scan(COMMITS, load.tables[COMMITS]).where(F.col(LOAD_ID) >= min(earlier))
+        commits = load.scan(COMMITS).where(F.col(LOAD_ID) >= min(earlier))
         last_load = F.max(LOAD_ID).over(Window.partitionBy(*self.run_key))
         commits = commits.withColumn("is_current", F.col(LOAD_ID) == last_load)
         in_use = (

@@ -35,10 +35,11 @@ def _decide_attempts(attempts: KeyedTable, signals: DataFrame, limit_seconds: in
     lets Parquet skip the stored signals of other times, so a batch does not pay for the whole history.
     """
     with attempts.folder.load() as load:
-        arrived = load.append(EXTRACT_SIGNALS, signals)
+        load.append(EXTRACT_SIGNALS, signals)
+        arrived = load.written(EXTRACT_SIGNALS)
         first, last = (second or 0 for second in arrived.agg(F.min("second"), F.max("second")).first())
         nearby = (
-            attempts.folder.scan(EXTRACT_SIGNALS, load.tables[EXTRACT_SIGNALS])
+            load.scan(EXTRACT_SIGNALS)
             .where(F.col("second").between(first - limit_seconds, last + limit_seconds))
             .join(arrived.select("correlation_id").distinct(), "correlation_id", "left_semi")
         )
