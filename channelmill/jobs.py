@@ -1,168 +1,118 @@
-"""Every job that the command line can run, by area."""
+"""Every job that the command line can run, by area, with each area's main job first."""
 
 from __future__ import annotations
 
-from channelmill.plans.analytics.audience import (
-    audience_overlap,
-    channel_influence_rank,
-    comment_report_table,
-    top_commenters,
-)
-from channelmill.plans.analytics.catalogue import (
-    artist_release_rollup,
-    engagement_by_duration,
-    upload_cadence,
-    view_gain_by_age,
-)
-from channelmill.plans.analytics.charts import top_videos_overall, top_videos_per_run, weekly_trending_videos
-from channelmill.plans.analytics.sketches import approx_distinct_commenters, approx_frequent_tags, approx_view_quantiles
-from channelmill.plans.analytics.tags import tag_communities, tag_pairs, tag_performance
-from channelmill.plans.extract.audits import faulty_response_quarantine, playlist_detail_mismatches
-from channelmill.plans.extract.harvest import (
-    extract_channels,
-    extract_runs_to_landing,
-    extract_top_video_comments,
-    extract_videos,
-)
-from channelmill.plans.extract.playlists import playlist_chain_audit, uploads_playlist_order
-from channelmill.plans.history.channels import channel_growth, channels_as_of_day
-from channelmill.plans.history.merges import upsert_comment_archive, upsert_current_videos
-from channelmill.plans.history.videos import video_changes_between_runs, video_metadata_history
-from channelmill.plans.landing.files import landing_round_trip, run_manifests, scan_landing_files
-from channelmill.plans.landing.inspection import landing_schema_discovery, quarantine_bad_lines
-from channelmill.plans.models.forecast import forecast_video_views
-from channelmill.plans.models.likes import estimate_hidden_likes
-from channelmill.plans.models.recommendations import recommend_channels
-from channelmill.plans.models.segments import channel_segments
-from channelmill.plans.models.themes import comment_themes
-from channelmill.plans.operations.gaps import dead_letter_events, missed_weekly_runs
-from channelmill.plans.operations.logs import run_notifications, structured_run_log, transform_attempt_durations
-from channelmill.plans.operations.objects import abandoned_run_files, catalog_crawl_partitions, lake_retention_sweep
-from channelmill.plans.operations.rollback import rollback_failed_runs
-from channelmill.plans.quality.anomalies import counter_regressions, run_volume_anomalies
-from channelmill.plans.quality.consistency import (
-    channel_total_reconciliation,
-    orphan_comments,
-    top_video_comment_coverage,
-)
-from channelmill.plans.quality.gate import failed_rule_report, quality_gate_decisions, quality_outcomes_before_cleaning
-from channelmill.plans.quality.ledgers import (
-    cleaning_row_ledger,
-    column_completeness_profile,
-    duplicate_key_report,
-    strict_duration_audit,
-)
-from channelmill.plans.transform.curation import curate_channels, curate_comments, curate_videos
-from channelmill.plans.transform.runs import responses_to_warehouse, transform_and_publish_runs
-from channelmill.plans.warehouse.compaction import compact_processed_videos
-from channelmill.plans.warehouse.loading import warehouse_conform_channels, warehouse_load_by_artist
-from channelmill.plans.warehouse.recovery import reprocess_dirty_runs, resume_interrupted_load
-from channelmill.streaming.alarms import alarm_episodes_stream, failure_alarms_stream
-from channelmill.streaming.completions import completion_events_stream, extract_timeouts_stream
-from channelmill.streaming.curation import landing_stream_curation
-from channelmill.streaming.monitors import quality_monitor_stream, view_milestones_stream
-from channelmill.streaming.workflow import event_driven_run_workflow
+from channelmill.plans.analytics import audience, catalogue, charts, sketches, tags
+from channelmill.plans.extract import audits, harvest, playlists
+from channelmill.plans.history import channels, merges, videos
+from channelmill.plans.landing import files, inspection
+from channelmill.plans.models import forecast, likes, recommendations, segments, themes
+from channelmill.plans.operations import gaps, logs, objects, rollback
+from channelmill.plans.quality import anomalies, consistency, gate, ledgers
+from channelmill.plans.transform import curation, runs
+from channelmill.plans.warehouse import compaction, loading, recovery
+from channelmill.streaming import alarms, completions, landing, monitors, workflow
 
 AREAS = {
     "extract": [
-        faulty_response_quarantine,
-        playlist_detail_mismatches,
-        extract_channels,
-        extract_videos,
-        extract_top_video_comments,
-        extract_runs_to_landing,
-        uploads_playlist_order,
-        playlist_chain_audit,
+        harvest.extract_runs_to_landing,
+        harvest.extract_channels,
+        harvest.extract_videos,
+        harvest.extract_top_video_comments,
+        audits.faulty_response_quarantine,
+        audits.playlist_detail_mismatches,
+        playlists.uploads_playlist_order,
+        playlists.playlist_chain_audit,
     ],
     "landing": [
-        scan_landing_files,
-        landing_round_trip,
-        run_manifests,
-        quarantine_bad_lines,
-        landing_schema_discovery,
+        files.scan_landing_files,
+        files.landing_round_trip,
+        files.run_manifests,
+        inspection.quarantine_bad_lines,
+        inspection.landing_schema_discovery,
     ],
     "transform": [
-        curate_channels,
-        curate_videos,
-        curate_comments,
-        transform_and_publish_runs,
-        responses_to_warehouse,
+        runs.transform_and_publish_runs,
+        runs.responses_to_warehouse,
+        curation.curate_channels,
+        curation.curate_videos,
+        curation.curate_comments,
     ],
     "warehouse": [
-        compact_processed_videos,
-        warehouse_load_by_artist,
-        warehouse_conform_channels,
-        resume_interrupted_load,
-        reprocess_dirty_runs,
+        loading.warehouse_load_by_artist,
+        loading.warehouse_conform_channels,
+        recovery.resume_interrupted_load,
+        recovery.reprocess_dirty_runs,
+        compaction.compact_processed_videos,
     ],
     "quality": [
-        run_volume_anomalies,
-        counter_regressions,
-        orphan_comments,
-        channel_total_reconciliation,
-        top_video_comment_coverage,
-        quality_outcomes_before_cleaning,
-        quality_gate_decisions,
-        failed_rule_report,
-        cleaning_row_ledger,
-        duplicate_key_report,
-        column_completeness_profile,
-        strict_duration_audit,
+        gate.quality_gate_decisions,
+        gate.quality_outcomes_before_cleaning,
+        gate.failed_rule_report,
+        ledgers.cleaning_row_ledger,
+        ledgers.duplicate_key_report,
+        ledgers.column_completeness_profile,
+        ledgers.strict_duration_audit,
+        consistency.orphan_comments,
+        consistency.channel_total_reconciliation,
+        consistency.top_video_comment_coverage,
+        anomalies.run_volume_anomalies,
+        anomalies.counter_regressions,
     ],
     "history": [
-        channels_as_of_day,
-        channel_growth,
-        upsert_current_videos,
-        upsert_comment_archive,
-        video_metadata_history,
-        video_changes_between_runs,
+        merges.upsert_current_videos,
+        merges.upsert_comment_archive,
+        videos.video_metadata_history,
+        videos.video_changes_between_runs,
+        channels.channels_as_of_day,
+        channels.channel_growth,
     ],
     "operations": [
-        dead_letter_events,
-        missed_weekly_runs,
-        structured_run_log,
-        run_notifications,
-        transform_attempt_durations,
-        catalog_crawl_partitions,
-        lake_retention_sweep,
-        abandoned_run_files,
-        rollback_failed_runs,
+        rollback.rollback_failed_runs,
+        objects.catalog_crawl_partitions,
+        objects.lake_retention_sweep,
+        objects.abandoned_run_files,
+        logs.structured_run_log,
+        logs.run_notifications,
+        logs.transform_attempt_durations,
+        gaps.dead_letter_events,
+        gaps.missed_weekly_runs,
+    ],
+    "streaming": [
+        workflow.event_driven_run_workflow,
+        completions.completion_events_stream,
+        completions.extract_timeouts_stream,
+        alarms.failure_alarms_stream,
+        alarms.alarm_episodes_stream,
+        landing.landing_stream_curation,
+        monitors.quality_monitor_stream,
+        monitors.view_milestones_stream,
     ],
     "analytics": [
-        top_commenters,
-        audience_overlap,
-        channel_influence_rank,
-        comment_report_table,
-        view_gain_by_age,
-        engagement_by_duration,
-        upload_cadence,
-        artist_release_rollup,
-        top_videos_per_run,
-        top_videos_overall,
-        weekly_trending_videos,
-        approx_distinct_commenters,
-        approx_view_quantiles,
-        approx_frequent_tags,
-        tag_performance,
-        tag_pairs,
-        tag_communities,
+        charts.top_videos_per_run,
+        charts.top_videos_overall,
+        charts.weekly_trending_videos,
+        catalogue.view_gain_by_age,
+        catalogue.engagement_by_duration,
+        catalogue.upload_cadence,
+        catalogue.artist_release_rollup,
+        tags.tag_performance,
+        tags.tag_pairs,
+        tags.tag_communities,
+        audience.top_commenters,
+        audience.audience_overlap,
+        audience.channel_influence_rank,
+        audience.comment_report_table,
+        sketches.approx_distinct_commenters,
+        sketches.approx_view_quantiles,
+        sketches.approx_frequent_tags,
     ],
     "models": [
-        forecast_video_views,
-        estimate_hidden_likes,
-        recommend_channels,
-        channel_segments,
-        comment_themes,
-    ],
-    "streaming": [
-        failure_alarms_stream,
-        alarm_episodes_stream,
-        completion_events_stream,
-        extract_timeouts_stream,
-        landing_stream_curation,
-        quality_monitor_stream,
-        view_milestones_stream,
-        event_driven_run_workflow,
+        forecast.forecast_video_views,
+        likes.estimate_hidden_likes,
+        segments.channel_segments,
+        recommendations.recommend_channels,
+        themes.comment_themes,
     ],
 }
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Split a hot key in a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The larger jobs generate more classes than Spark keeps by default, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams accept rows however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -18,10 +23,12 @@ DEFAULTS = {
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Start a session, filling in the settings that the submitter left open."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
+    """Join the running session, or start one with `DEFAULTS` for the settings that the submitter left open."""
+    if running := SparkSession.getActiveSession():
+        return running
+    # A configuration sees what was submitted only once the JVM is there.
+    SparkContext._ensure_initialized()
+    conf = SparkConf().setAppName(app_name)
     for key, value in DEFAULTS.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
-    return spark
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

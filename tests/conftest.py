@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from channelmill.lake import Lake
+from channelmill.settings import LINES_PER_FILE, MAX_GROUP_ROWS, TILE_SIZE
 from tests.builders import Tables
+from tests.hostile import HostileData
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +58,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def tiny_limits(configure: Callable[[dict], None]) -> None:
+    """Make a handful of rows count as a huge group, so that small tables take the paths meant for hot keys."""
+    configure({MAX_GROUP_ROWS.key: 3, LINES_PER_FILE.key: 7, TILE_SIZE.key: 3})
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    tables = Tables(tmp_path_factory.mktemp("hostile"))
+    HostileData(seed=1).fill(tables)
+    return tables.dir
+
+
 @pytest.fixture
 def tables(spark: SparkSession, tmp_path) -> Tables:
     return Tables(tmp_path / "tables")
