@@ -9,14 +9,16 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from channelmill.jobs import AREAS, JOBS
-from channelmill.operators.quality import QualityGateError
+from channelmill.jobs import AREAS, JOBS, TOOLS
+from channelmill.model import RunRejectedError
 from channelmill.session import build_session
 
+COMMANDS = {**JOBS, **{tool.__name__: tool for tool in TOOLS}}
+
 
 def _job_list() -> str:
     lines = []
-    for area, jobs in AREAS.items():
+    for area, jobs in {**AREAS, "tools": TOOLS}.items():
         lines += ["", f"{area}:", *(f"  {job.__name__:34}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
     return "\n".join(lines)
 
@@ -39,20 +41,20 @@ def build_parser() -> argparse.ArgumentParser:
     verbatim = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("channelmill", epilog=_job_list(), formatter_class=verbatim)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         _add_options(commands.add_parser(name, description=inspect.getdoc(job), formatter_class=verbatim), job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if the one run it was asked about failed its quality rules."""
+    """Run one job. The exit status is 1 if the one run it was asked about was rejected."""
     options = vars(build_parser().parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("channelmill").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(name), **options)
-    except QualityGateError as error:
+        result = COMMANDS[name](build_session(name), **options)
+    except RunRejectedError as error:
         print(error, file=sys.stderr)
         return 1
     if output is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -42,8 +43,13 @@ class SharedPath:
             stream.close()
 
     def create(self, text: str = "") -> None:
-        """Write a new small file; an existing one is an error."""
-        stream = self._fs.create(self._path, False)
+        """Write a new small file; an existing one raises `FileExistsError`."""
+        try:
+            stream = self._fs.create(self._path, False)
+        except Py4JJavaError as error:
+            if self.exists():
+                raise FileExistsError(self.absolute()) from error
+            raise
         try:
             stream.write(text.encode())
         finally:

@@ -13,7 +13,7 @@ def join_tags(tags: Column) -> Column:
 
 def tag_set(tags: Column | str) -> Column:
     """The distinct tags in landed tag text: trimmed of spaces, lower-cased, none empty."""
-    return F.array_distinct(F.array_remove(F.split(F.lower(F.trim(tags)), " *, *"), ""))
+    return F.array_distinct(F.array_remove(F.transform(F.split(F.lower(tags), ","), lambda tag: F.trim(tag)), ""))
 
 
 def is_bad_count(text: Column) -> Column:

@@ -7,12 +7,13 @@ from channelmill.plans.extract import audits, harvest, playlists
 from channelmill.plans.history import channels, merges, videos
 from channelmill.plans.landing import files, inspection
 from channelmill.plans.models import forecast, likes, recommendations, segments, themes
-from channelmill.plans.operations import gaps, logs, objects, rollback
+from channelmill.plans.operations import gaps, logs, objects, progress, rollback
 from channelmill.plans.quality import anomalies, consistency, gate, ledgers
 from channelmill.plans.transform import curation, runs
 from channelmill.plans.warehouse import compaction, loading, recovery
 from channelmill.streaming import alarms, completions, landing, monitors, workflow
 
+# The jobs that read the input tables.
 AREAS = {
     "extract": [
         harvest.extract_runs_to_landing,
@@ -21,6 +22,7 @@ AREAS = {
         harvest.extract_top_video_comments,
         audits.faulty_response_quarantine,
         audits.playlist_detail_mismatches,
+        audits.api_call_usage,
         playlists.uploads_playlist_order,
         playlists.playlist_chain_audit,
     ],
@@ -75,11 +77,15 @@ AREAS = {
         logs.structured_run_log,
         logs.run_notifications,
         logs.transform_attempt_durations,
+        progress.weekly_run_funnel,
+        progress.stalled_runs,
         gaps.dead_letter_events,
+        gaps.reannounce_lost_runs,
         gaps.missed_weekly_runs,
     ],
     "streaming": [
         workflow.event_driven_run_workflow,
+        workflow.event_driven_harvest,
         completions.completion_events_stream,
         completions.extract_timeouts_stream,
         alarms.failure_alarms_stream,
@@ -117,3 +123,6 @@ AREAS = {
 }
 
 JOBS = {job.__name__: job for jobs in AREAS.values() for job in jobs}
+
+# The commands that work on single files or on a lake, and need no input tables.
+TOOLS = [runs.transform_files, loading.artist_table, rollback.withdraw_run, rollback.unused_folders]

@@ -54,6 +54,12 @@ class Lake:
     def folder(self, name: str) -> LoadFolder:
         return LoadFolder(self.spark, self.path(name))
 
+    def folders(self) -> list[LoadFolder]:
+        """Every folder of tables in the lake."""
+        parents = (self.root, self.report_dir)
+        paths = [f"{parent}/{name}" for parent in parents for name in sorted(SharedPath(self.spark, parent).children())]
+        return [folder for path in paths if (folder := LoadFolder(self.spark, path)).tables()]
+
     def run_tables(self, name: str, run_key: Sequence[str] = RUN) -> RunTables:
         return RunTables(self.spark, self.path(name), run_key)
 

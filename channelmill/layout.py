@@ -25,8 +25,12 @@ def folder_name(column: str, value: str) -> str:
     return f"{column}={escape(value) or '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def run_folder(channel: str, workflow: str) -> str:
+    return f"{folder_name('channel', channel)}/{folder_name('workflow', workflow)}"
+
+
 def raw_folder(channel: str, workflow: str) -> str:
-    return f"{folder_name('channel', channel)}/{folder_name('workflow', workflow)}/{RAW_AREA}"
+    return f"{run_folder(channel, workflow)}/{RAW_AREA}"
 
 
 def file_name(kind: str, part: int = 0) -> str:

@@ -8,6 +8,14 @@ from dataclasses import dataclass
 RUN = ("channel", "workflow")
 
 
+class RunRejectedError(RuntimeError):
+    """The one run that a job was asked about may not be published. Its reports and log were written."""
+
+    def __init__(self, correlation_id: str, reason: str):
+        super().__init__(f"Run {correlation_id} was rejected: {reason}.")
+        self.correlation_id = correlation_id
+
+
 @dataclass(frozen=True, eq=False)
 class Kind:
     """One kind of landed record: its fields in file order, and whether it is of use without a time."""
@@ -82,3 +90,10 @@ COMMENT = Kind(
 
 # The order in which a run is landed, checked and loaded.
 KINDS = (CHANNEL, VIDEO, COMMENT)
+
+
+def kind_named(name: str) -> Kind:
+    kinds = {kind.name: kind for kind in KINDS}
+    if name not in kinds:
+        raise ValueError(f"No kind {name!r}; known kinds are {', '.join(kinds)}.")
+    return kinds[name]

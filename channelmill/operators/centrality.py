@@ -6,13 +6,14 @@ makes k² such edges, so everything here works on the k links between the group
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmill.operators.frames import lookup
 from channelmill.settings import MAX_GROUP_ROWS, SHUFFLE_TASKS, TILE_SIZE
-from channelmill.workspace import in_parallel, materialize
+from channelmill.workspace import materialize, together
 
-_ITERATIONS_PER_CUT = 4
+_ITERATIONS_PER_CUT = 5
 
 
 def rank_members(links: DataFrame, group: str, member: str, iterations: int, damping: float) -> DataFrame:
@@ -23,57 +24,48 @@ def rank_members(links: DataFrame, group: str, member: str, iterations: int, dam
     groups = links.groupBy(group).agg(F.count("*").alias("width")).where("width > 1")
     groups = materialize(groups.withColumn("group_no", F.monotonically_increasing_id()))
     shared = links.join(groups, group)
-    members = shared.groupBy(member).agg(
-        F.sum(F.col("width") - 1).alias("total_weight"), F.count("*").alias("groups")
-    )
+    members = shared.groupBy(member).agg(F.sum(F.col("width") - 1).alias("total_weight"))
     members = materialize(members.withColumn("member_no", F.monotonically_increasing_id()))
     numbered = materialize(shared.join(members, member).select("group_no", "width", "member_no", "total_weight"))
-    measures = in_parallel(
+    neighbours, scores = together(
         links.sparkSession,
-        {
-            "neighbours": lambda: materialize(_neighbour_counts(numbered)),
-            "scores": lambda: _pagerank(numbered, members, groups.count(), iterations, damping),
-        },
-    )
-    return (
-        members.join(measures["neighbours"], "member_no")
-        .join(measures["scores"], "member_no")
-        .select(member, "neighbours", "total_weight", "score")
+        lambda: materialize(_neighbour_counts(numbered)),
+        lambda: _pagerank(numbered.drop("width"), members, iterations, damping),
     )
+    measured = members.join(neighbours, "member_no").join(scores, "member_no")
+    return measured.select(member, "neighbours", "total_weight", "score")
 
 
-def _pagerank(links: DataFrame, members: DataFrame, group_count: int, iterations: int, damping: float) -> DataFrame:
-    """Each member pays its score, divided by its weight, into its groups, then draws each group's whole pot.
-
-    That would hand a member its own payment back once per group, so every member also has a private pot
-    from which it draws that amount negatively.
-    """
-    private = members.select((-1 - F.col("member_no")).alias("group_no"), "member_no", "total_weight", -F.col("groups"))
-    pots = links.select("group_no", "member_no", "total_weight", F.lit(1).alias("draws")).union(private)
+def _pagerank(links: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each member pays its score, divided by its weight, into its groups' pots, and draws what the others paid."""
+    spark = links.sparkSession
     member_count = members.count()
-    pot_count = member_count + group_count
+    are_few = member_count <= MAX_GROUP_ROWS.get(spark)
+    if are_few:
+        links = links.repartition(SHUFFLE_TASKS.get(spark), "group_no").sortWithinPartitions("group_no").persist()
+    fill_pots = _pots_in_place if are_few else _pots_by_joins
     even_share = 1 / max(member_count, 1)
+    score = (1 - damping) * even_share + damping * F.expr("sum(pot - score / total_weight)")
     scores = members.select("member_no", F.lit(even_share).alias("score"))
-    for done in range(1, iterations + 1):
-        paid = (
-            pots.join(_for_joining(scores, member_count), "member_no")
-            .groupBy("group_no")
-            .agg(F.sum(F.col("score") / F.col("total_weight")).alias("pot"))
-        )
-        drawn = F.sum(F.col("pot") * F.col("draws"))
-        scores = (
-            pots.join(_for_joining(paid, pot_count), "group_no")
-            .groupBy("member_no")
-            .agg(((1 - damping) * even_share + damping * drawn).alias("score"))
-        )
-        if done % _ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
+    try:
+        for left in reversed(range(iterations)):
+            scores = fill_pots(links, scores).groupBy("member_no").agg(score.alias("score"))
+            if not are_few or left % _ITERATIONS_PER_CUT == 0:
+                scores = materialize(scores)
+    finally:
+        links.unpersist()
     return scores
 
 
-def _for_joining(vector: DataFrame, length: int) -> DataFrame:
-    """Broadcast a vector known to be short. Store a long one, so that Spark can split hot keys in the join."""
-    return F.broadcast(vector) if length <= MAX_GROUP_ROWS.get(vector.sparkSession) else materialize(vector)
+def _pots_in_place(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """For few members, whose number bounds both the broadcast and every group: the links never move."""
+    pot = F.sum(F.col("score") / F.col("total_weight")).over(Window.partitionBy("group_no"))
+    return links.join(F.broadcast(scores), "member_no").withColumn("pot", pot)
+
+
+def _pots_by_joins(links: DataFrame, scores: DataFrame) -> DataFrame:
+    paid = lookup(links, scores, "member_no")
+    return lookup(paid, paid.groupBy("group_no").agg(F.expr("sum(score / total_weight) AS pot")), "group_no")
 
 
 def _neighbour_counts(links: DataFrame) -> DataFrame:

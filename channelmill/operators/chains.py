@@ -2,20 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelmill.operators.frames import lookup
+from channelmill.settings import MAX_CHAIN_NODES
 from channelmill.workspace import materialize
 
 
 def walk_chains(nodes: DataFrame) -> DataFrame:
     """Follow `next` from the first node of each chain; give each `node` reached and its `step`, from 1.
 
-    `nodes` has one row per node: `chain`, `node`, `next` (null at an end) and `is_first`. A walk that
+    `nodes` has one stored row per node: `chain`, `node`, `next` (null at an end) and `is_first`. A walk that
     comes back to a node ends there. The node that a dangling `next` names is given too, as the last step.
+    """
+    long = nodes.groupBy("chain").count().where(F.col("count") > MAX_CHAIN_NODES.get(nodes.sparkSession))
+    if long.isEmpty():
+        return _walk_in_place(nodes)
+    short_walks = _walk_in_place(lookup(nodes, long, "chain", "left_anti"))
+    return short_walks.unionByName(_walk_by_doubling(materialize(lookup(nodes, long, "chain", "left_semi"))))
+
+
+def _walk_in_place(nodes: DataFrame) -> DataFrame:
+    """Gather each short chain's links into one map, and take as many steps along it as it has nodes."""
+
+    def extend(path: Column, _: Column) -> Column:
+        return F.array_append(path, F.try_element_at("links", F.element_at(path, -1)))
+
+    chains = nodes.groupBy("chain").agg(
+        F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("links"),
+        F.max(F.when(F.col("is_first"), F.col("node"))).alias("first"),
+    )
+    # Steps past an end give nulls, and steps around a loop give repeats.
+    path = F.array_distinct(F.array_compact(F.aggregate(F.map_keys("links"), F.array("first"), extend)))
+    reached = chains.select("chain", F.posexplode(path).alias("index", "node"))
+    return reached.select("chain", "node", (F.col("index") + 1).cast("bigint").alias("step"))
+
+
+def _walk_by_doubling(nodes: DataFrame) -> DataFrame:
+    """Double the length of all links in every pass, so that n nodes take log2(n) passes of plain joins.
 
-    Every pass doubles the length of all links, so a chain of n nodes takes log2(n) passes of plain joins
-    and no task ever holds a chain. Links that run off an end drop out, leaving later passes little to do.
+    No task ever holds a chain. Links that run off an end drop out, leaving later passes little to do.
     """
     links = nodes.where(F.col("next").isNotNull()).select("chain", "node", "next")
     reached = nodes.where("is_first").select("chain", "node", F.lit(1).cast("bigint").alias("step"))
@@ -30,11 +57,9 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
         onward = links.select("chain", F.col("node").alias("via"), "next")
         doubled = links.withColumnRenamed("next", "via").join(onward, ["chain", "via"]).drop("via")
 
-        progress = Observation()
-        both = found.unionByName(doubled, allowMissingColumns=True)
-        both = materialize(both.observe(progress, F.count("step").alias("found"), F.count("next").alias("links")))
+        both = materialize(found.unionByName(doubled, allowMissingColumns=True))
         reached = reached.unionByName(both.where(F.col("step").isNotNull()).drop("next"))
-        if not all(progress.get.values()):
+        if not all(both.agg(F.count("step"), F.count("next")).first()):
             return reached
         links = both.where(F.col("next").isNotNull()).drop("step")
         stride *= 2

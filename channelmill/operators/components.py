@@ -33,7 +33,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Connect the greater neighbours of each node to its least one."""
-    return edges.join(least.withColumnRenamed("node", "low"), "low").select(F.col("least").alias("low"), "high")
+    return lookup(edges, least.withColumnRenamed("node", "low"), "low").select(F.col("least").alias("low"), "high")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,61 +12,67 @@ from channelmill.settings import SHUFFLE_TASKS, TILE_SIZE
 from channelmill.workspace import materialize
 
 
-def shared_groups(links: DataFrame, group: str, member: str, at_least: int = 1) -> DataFrame:
+def shared_groups(links: DataFrame, group: str, member: str, at_least: int = 1, copies: str | None = None) -> DataFrame:
     """Members `a` < `b` with `at_least` groups in common: `shared`, and their own counts `size_a`, `size_b`.
 
-    `links` are distinct (group, member) rows; they are read several times and should be stored.
+    `links` are distinct (group, member) rows; they are read several times and should be stored. Groups with
+    the same members may be given once, with their number in the column `copies`.
 
-    The counts are exact and nothing is capped. Members in fewer than `at_least` groups are left out
-    first, since they can be in no result. The rest meet in tiles of bounded size, and are counted before
-    they are shuffled, so a very wide group costs many small tasks instead of one endless one.
+    The counts are exact and nothing is capped, but members are not made to meet where that cannot decide
+    anything: those in fewer than `at_least` groups are left out, and the very widest groups are only looked
+    up for members that met elsewhere. The rest meet in tiles of bounded size and are counted before the
+    shuffle, so a wide group costs many small tasks instead of one endless one.
     """
-    links = links.select(F.col(group).alias("group"), F.col(member).alias("member"))
-    sizes = materialize(links.groupBy("member").count().where(F.col("count") >= at_least))
+    weight = F.lit(1) if copies is None else F.col(copies)
+    links = links.select(F.col(group).alias("group"), F.col(member).alias("member"), weight.alias("copies"))
+    sizes = materialize(links.groupBy("member").agg(F.sum("copies").alias("size")).where(F.col("size") >= at_least))
     if at_least > 1:
-        links = links.join(sizes, "member", "left_semi")
-    met = (
-        _tiles(links)
-        .select(F.explode("across").alias("x"), "down", "is_diagonal")
-        .select("x", F.explode("down").alias("y"), "is_diagonal")
-        .where("x < y OR NOT is_diagonal")
-    )
-    counted = met.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
-        F.count("*").alias("shared")
-    )
-    return (
-        counted.where(F.col("shared") >= at_least)
-        .join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .select("a", "b", "shared", "size_a", "size_b")
-    )
+        links = lookup(links, sizes, "member", "left_semi")
+    bands = F.ceil(F.count("*") / TILE_SIZE.get(links.sparkSession)).alias("bands")
+    wide = materialize(links.groupBy("group", "copies").agg(bands).where("bands > 1"))
+
+    set_aside = _too_few_to_decide(wide, at_least)
+    counted = _count_in_tiles(links.where(~F.col("group").isin(list(set_aside))), wide)
+    counted = counted.where(F.col("shared") >= at_least - sum(set_aside.values()))
+    in_both = [F.when(F.col("aside_a")[n] & F.col("aside_b")[n], k) for n, k in enumerate(set_aside.values())]
+    held = links.where(F.col("group").isin(list(set_aside))).groupBy("member")
+    flags = held.agg(F.array(*(F.bool_or(F.col("group") == name) for name in set_aside)))
+    members = sizes.join(flags, "member", "left")
+    for side in "ab":
+        counted = lookup(counted, members.toDF(side, f"size_{side}", f"aside_{side}"), side)
+    shared = sum(map(F.zeroifnull, in_both), F.col("shared"))
+    return counted.select("a", "b", shared.alias("shared"), "size_a", "size_b").where(F.col("shared") >= at_least)
 
 
-def _tiles(links: DataFrame) -> DataFrame:
-    """Hash each group's members into bands, and give the members `across` and `down` for each two bands.
+def _too_few_to_decide(wide: DataFrame, at_least: int) -> dict[object, int]:
+    """The copies of as many of the widest groups as stay under `at_least`: any result shares another group too."""
+    widest = wide.orderBy(F.desc("bands"), "group").take(at_least - 1)
+    totals = accumulate(row.copies for row in widest)
+    return {row.group: row.copies for row, so_far in zip(widest, totals) if so_far < at_least}
 
-    Nearly all groups have one band, and so one tile.
+
+def _count_in_tiles(links: DataFrame, wide: DataFrame) -> DataFrame:
+    """Hash the members of each `wide` group into its `bands`, and let each two bands meet in a tile.
+
+    All other groups have one band, and so one tile.
     """
-    spark = links.sparkSession
-    bands = (
-        links.groupBy("group")
-        .count()
-        .where("count > 1")
-        .select("group", F.ceil(F.col("count") / TILE_SIZE.get(spark)).alias("bands"))
-    )
+    bands = F.coalesce("bands", F.lit(1))
     placed = (
-        lookup(links, bands, "group")
-        .withColumn("band", F.pmod(F.xxhash64("member"), "bands"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .select("group", F.least("band", "other").alias("i"), F.greatest("band", "other").alias("j"), "band", "member")
+        lookup(links, wide.drop("copies"), "group", "left")
+        .withColumn("band", F.pmod(F.xxhash64("member"), bands))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .withColumns({"i": F.least("band", "other"), "j": F.greatest("band", "other")})
     )
     # A fixed task count: Spark would merge tasks by bytes, but a tile's work is the square of its size.
-    return (
-        placed.repartition(SHUFFLE_TASKS.get(spark), "group", "i", "j")
-        .groupBy("group", "i", "j")
+    tiles = (
+        placed.repartition(SHUFFLE_TASKS.get(links.sparkSession), "group", "i", "j")
+        .groupBy("group", "i", "j", "copies")
         .agg(
             F.collect_list(F.when(F.col("band") == F.col("i"), F.col("member"))).alias("across"),
             F.collect_list(F.when(F.col("band") == F.col("j"), F.col("member"))).alias("down"),
-            (F.col("i") == F.col("j")).alias("is_diagonal"),
         )
     )
+    met = tiles.withColumn("x", F.explode("across")).withColumn("y", F.explode("down")).where("x < y OR i < j")
+    return met.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(
+        F.sum("copies").alias("shared")
+    )

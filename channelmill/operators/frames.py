@@ -6,11 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from channelmill.model import RUN, Kind
-from channelmill.workspace import materialize
+from channelmill.settings import MAX_NAMED_RUNS
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,13 +29,22 @@ def runs_in(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, where one key may be very common, to a computed `table` with one row per key.
+    """Join `rows`, where one key may be very common, to a `table` with one row per key.
 
-    The table is stored first. Spark then knows its true size and broadcasts it only if it is small. If it
-    is not, both sides come straight from a shuffle, which adaptive execution needs in order to split a
-    hot key over many tasks; it cannot do so against the output of an aggregation or a window.
+    Spark broadcasts the table if it finds it small. If not, adaptive execution splits a hot key over many
+    tasks, but only in a join that shares its shuffle with no aggregation or window before or after it. The
+    hash of the keys, which must be of the same types on both sides, is joined on too and makes sure of that.
     """
-    return rows.join(materialize(table), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, [*keys, "_hash"], how).drop("_hash")
+
+
+def name_if_few(runs: DataFrame) -> list[Row] | None:
+    """The rows of `runs` if they are few enough to be named to a reader one by one, else None."""
+    most = MAX_NAMED_RUNS.get(runs.sparkSession)
+    found = runs.take(most + 1)
+    return found if len(found) <= most else None
 
 
 def with_artists(runs: DataFrame, channel_runs: DataFrame) -> DataFrame:

@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ratio, record
-from channelmill.model import RUN
+from channelmill.model import RUN, RunRejectedError
 from channelmill.operators.frames import union_all
 
 
-class QualityGateError(RuntimeError):
+class QualityGateError(RunRejectedError):
     """A run's data broke a quality rule."""
 
-    def __init__(self, kind: str, correlation_id: str):
-        super().__init__(f"The {kind} data of run {correlation_id} failed its quality rules.")
+    def __init__(self, correlation_id: str, kind: str):
+        super().__init__(correlation_id, f"quality rules failed for {kind}")
         self.kind = kind
-        self.correlation_id = correlation_id
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A check of one column. Its metric is the share of a run's rows that are `good`."""
+    """A check of one column: of a run's rows that it has `judged`, the share `at_least` must be `good`.
+
+    Its metric is the share of good rows among all of the run's rows.
+    """
 
     column: str
+    at_least: float = 1.0
 
     metric_name = "Completeness"
+    fault = "have no"
 
     @property
     def rule_type(self) -> str:
@@ -38,59 +42,42 @@ class Rule:
     def text(self) -> str:
         return f'{self.rule_type} "{self.column}"'
 
-    def present(self) -> Column:
-        return F.count(self.column)
-
     def good(self) -> Column:
-        return self.present()
-
-    def holds(self, good: Column, present: Column, rows: Column) -> Column:
-        raise NotImplementedError
+        return F.count(self.column)
 
-    def complaint(self, good: Column, present: Column, rows: Column) -> Column:
-        return F.format_string(f"%d of %d rows have no {self.column}", rows - good, rows)
+    def judged(self) -> Column:
+        return F.count("*")
 
 
-@dataclass(frozen=True)
 class IsComplete(Rule):
     """No value is null."""
 
-    def holds(self, good: Column, present: Column, rows: Column) -> Column:
-        return good == rows
-
 
 @dataclass(frozen=True)
 class Completeness(Rule):
     """At least the share `at_least` of the values is present. A `default` stands in for null values."""
 
-    at_least: float
     default: int | str | None = None
 
     @property
     def text(self) -> str:
         return f"{super().text} >= {self.at_least:.2f}"
 
-    def present(self) -> Column:
+    def good(self) -> Column:
         return F.count(F.coalesce(self.column, F.lit(self.default)))
 
-    def holds(self, good: Column, present: Column, rows: Column) -> Column:
-        return ratio(good, rows) >= self.at_least
-
 
-@dataclass(frozen=True)
 class IsUnique(Rule):
     """No value comes twice. Nulls are not copies of each other."""
 
     metric_name = "Uniqueness"
+    fault = "repeat a"
 
     def good(self) -> Column:
         return F.count_distinct(self.column)
 
-    def holds(self, good: Column, present: Column, rows: Column) -> Column:
-        return good == present
-
-    def complaint(self, good: Column, present: Column, rows: Column) -> Column:
-        return F.format_string(f"%d of %d rows repeat a {self.column}", present - good, rows)
+    def judged(self) -> Column:
+        return F.count(self.column)
 
 
 @dataclass(frozen=True)
@@ -137,57 +124,47 @@ def evaluate_rules(
     """
     if unknown := sorted(set(frames) - set(rule_sets)):
         raise ValueError(f"No quality rules for {', '.join(unknown)}; known kinds are {', '.join(rule_sets)}.")
-    checked = {kind: rule_set for kind, rule_set in rule_sets.items() if kind in frames}
-    names = {kind: f"{kind}_measures" for kind in checked}
-    measured = [frames[kind].groupBy(*by).agg(_measures(checked[kind]).alias(name)) for kind, name in names.items()]
-    if runs is not None:
-        measured.append(runs.select(*by))
-    side_by_side = union_all(measured).groupBy(*by).agg(*(F.any_value(n, True).alias(n) for n in names.values()))
-    outcomes = [
-        _outcome(F.col(names[kind]), kind, kind_no, rule_set, rule_no)
-        for kind_no, (kind, rule_set) in enumerate(checked.items())
-        for rule_no in range(len(rule_set.rules))
-    ]
-    metric = ratio(F.col("good"), F.col("row_count"))
-    return side_by_side.select(*by, F.inline(F.array(*outcomes))).select(
-        *by,
-        "kind",
-        "kind_no",
-        "rule",
-        "rule_type",
-        "column_name",
-        "row_count",
-        metric.alias("metric"),
-        F.when(F.col("holds"), "Passed").otherwise("Failed").alias("outcome"),
-        F.when(~F.col("holds"), F.col("complaint")).alias("failure_reason"),
-        F.create_map("metric_name", metric).alias("evaluated_metrics"),
+    checked = {kind: rule_set.rules for kind, rule_set in rule_sets.items() if kind in frames}
+    kinds, rules = zip(*((kind, rule) for kind in checked for rule in checked[kind]))
+
+    def of_rule(values: Iterable[object]) -> Column:
+        return F.lit(list(values))[F.col("rule_no")]
+
+    kind, column = of_rule(kinds), of_rule(rule.column for rule in rules)
+    rows, good, judged = (F.col(f"counts.{name}") for name in ("rows", "good", "judged"))
+    enough = (judged == 0) | (ratio(good, judged) >= of_rule(float(rule.at_least) for rule in rules))
+    holds = F.when(rows.isNull(), of_rule(rule_sets[name].may_be_empty for name in kinds)).otherwise(enough)
+    complaint = F.when(rows.isNull(), F.format_string("the run has no %s rows", kind)).otherwise(
+        F.format_string("%d of %d rows %s %s", judged - good, rows, of_rule(rule.fault for rule in rules), column)
     )
-
-
-def _measures(rule_set: RuleSet) -> Column:
-    return record(
-        rows=F.count("*"),
-        good=F.array(*(rule.good() for rule in rule_set.rules)),
-        present=F.array(*(rule.present() for rule in rule_set.rules)),
+    metric_name = of_rule(f"Column.{rule.column}.{rule.metric_name}" for rule in rules)
+    return _count_rows(frames, runs, checked, by).select(
+        *by,
+        kind.alias("kind"),
+        of_rule(map(list(checked).index, kinds)).alias("kind_no"),
+        of_rule(rule.text for rule in rules).alias("rule"),
+        of_rule(rule.rule_type for rule in rules).alias("rule_type"),
+        column.alias("column_name"),
+        F.zeroifnull(rows).alias("row_count"),
+        ratio(good, rows).alias("metric"),
+        F.when(holds, "Passed").otherwise("Failed").alias("outcome"),
+        F.when(~holds, complaint).alias("failure_reason"),
+        F.create_map(metric_name, ratio(good, rows)).alias("evaluated_metrics"),
     )
 
 
-def _outcome(measures: Column, kind: str, kind_no: int, rule_set: RuleSet, rule_no: int) -> Column:
-    rule = rule_set.rules[rule_no]
-    figures = measures["good"][rule_no], measures["present"][rule_no], measures["rows"]
-    empty = measures.isNull()
-    return record(
-        kind=F.lit(kind),
-        kind_no=F.lit(kind_no),
-        rule=F.lit(rule.text),
-        rule_type=F.lit(rule.rule_type),
-        column_name=F.lit(rule.column),
-        metric_name=F.lit(f"Column.{rule.column}.{rule.metric_name}"),
-        row_count=F.zeroifnull(measures["rows"]),
-        good=figures[0],
-        holds=F.when(empty, rule_set.may_be_empty).otherwise(rule.holds(*figures)),
-        complaint=F.when(empty, f"the run has no {kind} rows").otherwise(rule.complaint(*figures)),
-    )
+def _count_rows(
+    frames: Mapping[str, DataFrame], runs: DataFrame | None, rules: Mapping[str, Sequence[Rule]], by: Sequence[str]
+) -> DataFrame:
+    """The `counts` for each run and rule, null without rows; `rule_no` numbers the rules through all kinds."""
+    counted, in_rule_order = [] if runs is None else [runs.select(*by)], []
+    for kind, own_rules in rules.items():
+        counts = F.array(*(record(rows=F.count("*"), good=rule.good(), judged=rule.judged()) for rule in own_rules))
+        counted.append(frames[kind].groupBy(*by).agg(counts.alias(f"{kind}_counts")))
+        none = F.array_repeat(F.lit(None), len(own_rules))
+        in_rule_order.append(F.coalesce(F.any_value(f"{kind}_counts", True), none))
+    per_run = union_all(counted).groupBy(*by).agg(F.concat(*in_rule_order).alias("counts"))
+    return per_run.select(*by, F.posexplode("counts").alias("rule_no", "counts"))
 
 
 def failed_rules(outcomes: DataFrame) -> DataFrame:

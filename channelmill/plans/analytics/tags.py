@@ -19,18 +19,25 @@ from channelmill.workspace import materialize
 MIN_SHARED_VIDEOS = 3
 
 
-def _video_tags(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One stored row for each tag of each current video."""
-    videos = current_rows(read_landed(spark, data_dir, VIDEO), VIDEO)
-    return materialize(videos.select("video_id", *columns, F.explode(tag_set("tags")).alias("tag")))
+def _tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set of tags that current videos carry, numbered and with its `videos`. Channels reuse sets a lot."""
+    tagged = current_rows(read_landed(spark, data_dir, VIDEO), VIDEO)
+    sets = tagged.groupBy(F.sort_array(tag_set("tags")).alias("tags")).agg(F.count("*").alias("videos"))
+    return materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
+
+
+def _used_together(tag_sets: DataFrame, min_videos: int) -> DataFrame:
+    return shared_groups(tag_sets.withColumn("tag", F.explode("tags")), "set_no", "tag", min_videos, copies="videos")
 
 
 def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how widely each tag is used, how well its videos do, and which of them does best."""
+    videos = current_rows(read_landed(spark, data_dir, VIDEO), VIDEO)
+    tagged = materialize(videos.select("video_id", "channel", "view_count", tag_set("tags").alias("tags")))
     # The complement reverses the order of the counts and, unlike a minus sign, cannot overflow.
     most_viewed_first = F.struct(F.col("view_count").isNull(), F.bitwise_not("view_count"), "video_id")
     tags = aggregate_with_median(
-        _video_tags(spark, data_dir, "channel", "view_count"),
+        tagged.withColumn("tag", F.explode("tags")),
         ["tag"],
         "view_count",
         "median_views",
@@ -44,9 +51,9 @@ def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_pairs(spark: SparkSession, data_dir: str, min_videos: int = MIN_SHARED_VIDEOS) -> DataFrame:
     """Find tags that are used together, and their `lift`: how much more often than by chance."""
-    video_tags = _video_tags(spark, data_dir)
-    tagged_videos = video_tags.select(F.count_distinct("video_id")).scalar()
-    return shared_groups(video_tags, "video_id", "tag", min_videos).select(
+    tag_sets = _tag_sets(spark, data_dir)
+    tagged_videos = tag_sets.where(F.size("tags") > 0).select(F.sum("videos")).scalar()
+    return _used_together(tag_sets, min_videos).select(
         F.col("a").alias("tag_a"),
         F.col("b").alias("tag_b"),
         F.col("shared").alias("videos_both"),
@@ -62,7 +69,7 @@ def tag_communities(spark: SparkSession, data_dir: str, min_videos: int = MIN_SH
     Two tags are linked if they share `min_videos` videos and at least a tenth of the videos that have
     either. A topic is all that is connected through links.
     """
-    counted = shared_groups(_video_tags(spark, data_dir), "video_id", "tag", min_videos)
+    counted = _used_together(_tag_sets(spark, data_dir), min_videos)
     links = materialize(counted.where("10 * shared >= size_a + size_b - shared").selectExpr("a AS low", "b AS high"))
     tags = connected_components(links).toDF("tag", "community")
     sizes = tags.groupBy("community").agg(F.count("*").alias("community_size"))

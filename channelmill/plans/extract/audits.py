@@ -1,15 +1,18 @@
-"""What the extract job would lose without a word: faulty responses, and videos that one lookup missed."""
+"""Audits of the archived responses: which are faulty, which videos one lookup missed, and what the calls cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmill.functions.columns import total
+from channelmill.functions.times import SECOND_MICROS, micros_between
 from channelmill.lake import Lake
 from channelmill.model import RUN
 from channelmill.operators.frames import union_all
-from channelmill.operators.responses import PLAYLIST_API, VIDEO_API
+from channelmill.operators.responses import APIS, PLAYLIST_API, VIDEO_API
 from channelmill.plans.extract.harvest import Harvest
+from channelmill.sources.tables import read_table
 
 
 def faulty_response_quarantine(
@@ -41,3 +44,30 @@ def playlist_detail_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("problem").isNotNull())
     )
+
+
+def api_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each run spent on each endpoint: its calls, the retries and errors among them, items and time.
+
+    Every call counts against the API's quota, so this tells which channels cost most and how much is waste.
+    """
+    archived = union_all(
+        read_table(spark, data_dir, api.table).select(
+            *RUN,
+            F.lit(api.name).alias("api"),
+            "response_id",
+            "fetched_at",
+            F.array(*api.request).alias("request"),
+            F.col("error_reason").isNotNull().alias("failed"),
+            F.array_size("items").alias("items"),
+        )
+        for api in APIS
+    )
+    calls = archived.distinct().groupBy(*RUN, "api")
+    return calls.agg(
+        F.count("*").alias("calls"),
+        (F.count("*") - F.count_distinct("request")).alias("retries"),
+        F.count_if("failed").alias("failed_calls"),
+        total("items").alias("items_returned"),
+        (micros_between(F.min("fetched_at"), F.max("fetched_at")) / SECOND_MICROS).alias("seconds"),
+    )

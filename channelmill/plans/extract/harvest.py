@@ -25,6 +25,7 @@ from channelmill.operators.responses import (
     Api,
 )
 from channelmill.operators.sequences import ordered_groups
+from channelmill.sinks.keyed import KeyedTable
 from channelmill.sinks.landing import record_lines, run_files, write_lines
 from channelmill.sinks.run_log import log_records
 from channelmill.sources.tables import read_table
@@ -35,6 +36,11 @@ QUARANTINE = "response_quarantine"
 EVENT_OUTBOX = "completion_events"
 
 
+def event_outbox(lake: Lake) -> KeyedTable:
+    """The completion events that the lake's jobs have sent, in the form of the table `bus_events`."""
+    return lake.keyed_table(EVENT_OUTBOX, ["event_id"])
+
+
 class Harvest:
     """The archived responses of some endpoints, for one run or all, and the records that follow from them."""
 
@@ -188,7 +194,8 @@ def land_runs(lake: Lake, harvest: Harvest, started: DataFrame, bucket_name: str
     records = {CHANNEL: harvest.channels(), VIDEO: harvest.numbered_videos(), COMMENT: harvest.comments()}
     # Files go to the folder of the channel that the run was started for, whatever a response says.
     lines = union_all(
-        record_lines(rows.drop("channel").join(runs.select(*RUN), "workflow"), kind) for kind, rows in records.items()
+        record_lines(lookup(rows.drop("channel"), runs.select(*RUN), "workflow"), kind)
+        for kind, rows in records.items()
     )
     files = union_all(run_files(runs, kind, has_channel if kind is CHANNEL else landed) for kind in KINDS)
     written, _ = together(
@@ -198,7 +205,7 @@ def land_runs(lake: Lake, harvest: Harvest, started: DataFrame, bucket_name: str
     # Only now that the files are complete may an event send the transform to them.
     together(
         lake.spark,
-        lambda: lake.keyed_table(EVENT_OUTBOX, ["event_id"]).upsert(announce(runs.where(landed), bucket_name)),
+        lambda: event_outbox(lake).upsert(announce(runs.where(landed), bucket_name)),
         lambda: lake.log.append(
             log_records(runs.where(landed), SERVICE, "INFO", "finished"),
             log_records(runs.where(~landed), SERVICE, "ERROR", "failed", cause=F.col("status")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from channelmill.lake import Lake
 from channelmill.model import COMMENT, VIDEO, Kind
 from channelmill.operators.cleaning import usable_rows
-from channelmill.operators.frames import workflow_batches
+from channelmill.operators.frames import lookup, workflow_batches
 from channelmill.sinks.keyed import KeyedTable
 from channelmill.sources.tables import read_landed
 
@@ -50,12 +50,12 @@ def merge_videos(table: KeyedTable, batch: DataFrame) -> None:
     workflows = batch.select("workflow").distinct()
     if table.exists():
         workflows = workflows.join(table.folder.read(MERGED_RUNS), "workflow", "left_anti")
-    with table.folder.load() as load:
+    with table.changing() as load:
         load.append(MERGED_RUNS, workflows)
         new_workflows = load.written(MERGED_RUNS)
         if table.exists() and new_workflows.isEmpty():
             return
-        batch = batch.join(new_workflows, "workflow", "left_semi")
+        batch = lookup(batch, new_workflows, "workflow", "left_semi")
         sightings = _sightings(batch, VIDEO).withColumn("runs_seen", F.lit(0).cast("bigint"))
         new_runs = F.count_distinct(F.when(F.col("runs_seen") == 0, F.col("workflow")))
         load.append(table.name, _merged(table, batch, sightings, runs_seen=F.sum("runs_seen") + new_runs))

@@ -24,6 +24,9 @@ seen AS (
     GROUP BY ALL
 )
 SELECT seen.*,
-    CASE WHEN expected IS NULL THEN 'unknown_field' WHEN json_type IN ('null', expected) THEN 'none' ELSE 'wrong_type' END
-        AS drift
+    CASE
+        WHEN expected IS NULL THEN 'unknown_field'
+        WHEN json_type IN ('null', expected) THEN 'none'
+        ELSE 'wrong_type'
+    END AS drift
 FROM seen LEFT JOIN declared USING (kind, field_name)

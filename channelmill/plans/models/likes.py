@@ -37,7 +37,7 @@ def _with_estimates(videos: DataFrame, overall_rate: float) -> DataFrame:
     channels = videos.groupBy("channel").agg(
         F.sum("rate").alias("channel_rates"), F.count("rate").alias("channel_videos")
     )
-    videos, features = lookup(videos, channels, "channel"), _features(overall_rate)
+    videos, features = lookup(videos, materialize(channels), "channel"), _features(overall_rate)
     training = videos.where("subset = 'train'").select("rate", array_to_vector(F.array(*features)).alias("features"))
     model = LinearRegression(labelCol="rate", regParam=_RIDGE, solver="normal").fit(training)
     rate = sum((float(weight) * value for weight, value in zip(model.coefficients, features)), F.lit(model.intercept))

@@ -2,76 +2,100 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import ratio
+from channelmill.functions.columns import floor_div, ratio
 from channelmill.functions.text import words
 from channelmill.functions.times import utc_week
 from channelmill.lake import Lake
 from channelmill.model import COMMENT
 from channelmill.operators.cleaning import current_rows, usable_rows
-from channelmill.operators.ranking import top_overall, top_per_group
-from channelmill.settings import SHUFFLE_TASKS
+from channelmill.operators.frames import lookup
+from channelmill.operators.ranking import top_per_group
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
 
 MODEL_TABLE = "comment_theme_words"
 NO_THEME = 0
 
-# Words in more than this share of all comments are taken for function words, whatever the language.
-_MAX_WORD_SHARE = 0.05
-# Among few comments any word has a high share, so this many comments never make a word too common.
-_ALWAYS_ALLOWED_COMMENTS = 50
-_MIN_WORD_COMMENTS = 3
+# A pool takes a video's comments from this many adjacent lines of a file, which bounds it on any video.
+_POOL_LINES = 100
+# A word says something only once it stands in this many pools.
+_MIN_POOLS = 3
+# Clusters whose centres have a greater cosine than this are one theme.
+_SAME_THEME = 0.55
+# A word marks a theme if it is there this many standard deviations more often than by chance.
+_MIN_SURPRISE = 4.0
 _LABEL_WORDS = 5
-_WORD_THEMES = "word string, theme int, evidence double, relevance double"
-
-
-def _vocabulary(used: DataFrame, comments: int, size: int) -> DataFrame:
-    """The most used words that are neither rare nor everywhere, numbered from 1 in `word_no`."""
-    too_common = max(comments * _MAX_WORD_SHARE, _ALWAYS_ALLOWED_COMMENTS)
-    counts = used.groupBy("word").count().where(F.col("count").between(_MIN_WORD_COMMENTS, too_common))
-    return top_overall(counts, [F.desc("count"), "word"], size, "word_no").select("word", "word_no")
 
 
-def _fit(used: DataFrame, vocabulary: DataFrame, themes: int, passes: int, seed: int) -> DataFrame:
-    """Learn themes by LDA; give each word's `evidence` for, and `relevance` to, the themes that favour it.
+def _pools(comments: DataFrame, dimensions: int) -> DataFrame:
+    """Single comments are too short to learn from, so those on one video are pooled into a TF-IDF vector.
 
-    Single comments are too short to learn from, so those of a video are counted as one document. The
-    vocabulary, whose size is a parameter, bounds both a document and the model.
+    Words are hashed to `dimensions`, which bounds the model without leaving any word out.
     """
-    spark = used.sparkSession
-    terms = [row.word for row in vocabulary.orderBy("word_no").collect()]
-    if not terms:
-        return spark.createDataFrame([], _WORD_THEMES)
-    counts = used.join(vocabulary, "word").groupBy("channel", "video_id", "word_no").count()
-    by_video = counts.repartition(SHUFFLE_TASKS.get(spark), "channel", "video_id").groupBy("channel", "video_id")
-    bags = by_video.agg(F.array_sort(F.collect_list(F.struct("word_no", "count"))).alias("bag"))
-    lda = LDA(k=themes, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, checkpointInterval=-1)
-    weights = lda.fit(bags.select(_count_vector(F.col("bag"), len(terms)).alias("features"))).topicsMatrix().toArray()
-
-    in_theme = weights / weights.sum(axis=0)
-    evidence = np.log(in_theme / (weights.sum(axis=1, keepdims=True) / weights.sum()))
-    favoured = [
-        (terms[word], int(theme) + 1, float(evidence[word, theme]), float((in_theme[word] * evidence[word])[theme]))
-        for word, theme in np.argwhere(evidence > 0)
-    ]
-    return spark.createDataFrame(favoured, _WORD_THEMES)
+    pooled = comments.groupBy("workflow", "video_id", floor_div(F.col("line_no"), _POOL_LINES))
+    pools = pooled.agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")).select("words")
+    hashing = HashingTF(numFeatures=dimensions, binary=True, inputCol="words", outputCol="hashed")
+    hashed = hashing.transform(materialize(pools))
+    weighted = IDF(minDocFreq=_MIN_POOLS, inputCol="hashed", outputCol="features").fit(hashed).transform(hashed)
+    return materialize(weighted.drop("hashed")).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+
+
+def _merge_alike(centres: np.ndarray, sizes: Mapping[int, int]) -> list[int]:
+    """Give each cluster a theme, numbered from 1 by size: a new one, or that of a larger cluster just like it."""
+    themes, leaders = [NO_THEME] * len(centres), []
+    for cluster in sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster)):
+        cosines = centres[leaders] @ centres[cluster]
+        if cosines.max(initial=0) > _SAME_THEME:
+            themes[cluster] = int(cosines.argmax()) + 1
+        else:
+            leaders.append(cluster)
+            themes[cluster] = len(leaders)
+    return themes
+
+
+def learn_themes(comments: DataFrame, max_themes: int, dimensions: int, seed: int) -> DataFrame:
+    """Cluster the pools by spherical k-means, and give the words that mark each theme.
+
+    A word's `evidence` is the logarithm of how much more often the theme uses it than all themes do.
+    """
+    if comments.isEmpty() or (pools := _pools(comments, dimensions)).isEmpty():
+        return comments.sparkSession.createDataFrame([], "word string, theme int, evidence double, surprise double")
+    model = KMeans(k=max_themes, distanceMeasure="cosine", maxIter=10, seed=seed, predictionCol="cluster").fit(pools)
+    uses = materialize(model.transform(pools).withColumn("word", F.explode("words")).groupBy("word", "cluster").count())
+    sizes = dict(uses.groupBy("cluster").sum("count").collect())
+    themes = _merge_alike(np.array(model.clusterCenters()), sizes)
+    shares = np.bincount([themes[cluster] for cluster in sizes], list(sizes.values())) / sum(sizes.values())
+
+    seen = F.col("seen")
+    by_chance = F.sum(seen).over(Window.partitionBy("word")) * F.lit(shares.tolist())[F.col("theme")]
+    return (
+        uses.groupBy("word", F.lit(themes)[F.col("cluster")].alias("theme"))
+        .agg(F.sum("count").alias("seen"))
+        .withColumns({"evidence": F.log(seen / by_chance), "surprise": (seen - by_chance) / F.sqrt(by_chance + 1)})
+        .where(F.col("surprise") >= _MIN_SURPRISE)
+        .drop("seen")
+    )
 
 
-def _count_vector(bag, size: int):
-    """A bag of (word_no, count), sorted by word, as a vector with a place for every word."""
+def assign_themes(comments: DataFrame, word_themes: DataFrame) -> DataFrame:
+    """The `theme` for which each comment's `words` give the most evidence. Comments that give none are left out."""
+    marks = lookup(comments.select("comment_id", F.explode("words").alias("word")), word_themes, "word")
+    support = marks.groupBy("comment_id", "theme").agg(F.sum("evidence").alias("support"))
+    return top_per_group(support, ["comment_id"], [F.desc("support"), "theme"], 1, "choice")
 
-    def up_to(entry, index):
-        zeros = entry.word_no - F.zeroifnull(F.get(bag, index - 1).word_no) - 1
-        return F.array_append(F.array_repeat(F.lit(0.0), zeros), entry["count"].cast("double"))
 
-    rest = F.array_repeat(F.lit(0.0), size - F.element_at(bag, -1).word_no)
-    return array_to_vector(F.concat(F.flatten(F.transform(bag, up_to)), rest))
+def _labels(word_themes: DataFrame) -> DataFrame:
+    leading = top_per_group(word_themes, ["theme"], [F.desc("surprise"), "word"], _LABEL_WORDS, "place")
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word"))).word
+    return leading.groupBy("theme").agg(F.array_join(in_order, " ").alias("theme_words"))
 
 
 def _weekly_shares(seen: DataFrame, themes: int) -> DataFrame:
@@ -93,35 +117,25 @@ def comment_themes(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
-    themes: int = 16,
-    vocabulary_size: int = 5_000,
-    passes: int = 12,
+    max_themes: int = 24,
+    dimensions: int = 8_192,
     seed: int = 1,
 ) -> DataFrame:
     """Discover the recurring themes of comments, and follow their shares in each channel from week to week.
 
-    A comment belongs to the theme for which its words give the most evidence, or to theme 0 if they give
-    none. It counts once in each week in which a run of the channel saw it. A theme that vanishes has one
+    A theme is named by the words that mark it most; theme 0 holds the comments without such words. A
+    comment counts once in each week in which a run of the channel saw it. A theme that vanishes has one
     last row, with a share of 0.
     """
     landed = read_landed(spark, data_dir, COMMENT)
-    comments = current_rows(landed, COMMENT)
-    comments = materialize(
-        comments.select("comment_id", "channel", "video_id", F.array_distinct(words("text_display")).alias("words"))
-    )
-    used = comments.withColumn("word", F.explode("words"))
-    vocabulary = materialize(_vocabulary(used, comments.count(), vocabulary_size))
+    own_words = F.array_distinct(words("text_display")).alias("words")
+    comments = current_rows(landed, COMMENT).select("comment_id", "workflow", "video_id", "line_no", own_words)
+    comments = materialize(comments)
     model = Lake(spark, lake_dir).keyed_table(MODEL_TABLE, ["word", "theme"])
-    model.replace(_fit(used, vocabulary, themes, passes, seed))
+    model.replace(learn_themes(comments, max_themes, dimensions, seed))
     word_themes = model.read()
 
-    support = used.join(word_themes, "word").groupBy("comment_id", "theme").agg(F.sum("evidence").alias("support"))
-    assigned = top_per_group(support, ["comment_id"], [F.desc("support"), "theme"], 1, "choice")
     seen = usable_rows(landed, COMMENT).select("channel", utc_week("ingested_at").alias("week_start"), "comment_id")
-    seen = seen.distinct().join(assigned, "comment_id", "left").fillna({"theme": NO_THEME})
-
-    leading = top_per_group(word_themes, ["theme"], [F.desc("relevance"), "word"], _LABEL_WORDS, "place")
-    in_order = F.array_sort(F.collect_list(F.struct("place", "word"))).word
-    labels = leading.groupBy("theme").agg(F.array_join(in_order, " ").alias("theme_words"))
-    shares = _weekly_shares(seen, themes).join(labels, "theme", "left")
+    seen = lookup(seen.distinct(), assign_themes(comments, word_themes), "comment_id", "left")
+    shares = lookup(_weekly_shares(seen.fillna({"theme": NO_THEME}), max_themes), _labels(word_themes), "theme", "left")
     return shares.select("channel", "week_start", "theme", "theme_words", "comments", "share", "share_change")

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.times import local_week
 from channelmill.lake import Lake
-from channelmill.operators.events import completion_events
+from channelmill.model import RUN
+from channelmill.operators.events import DEFAULT_BUCKET, announce, completion_events
 from channelmill.operators.frames import lookup
+from channelmill.plans.extract.harvest import event_outbox
+from channelmill.plans.operations.objects import run_folders
 from channelmill.sources.tables import read_table
+from channelmill.workspace import materialize
 
 DEAD_LETTERS = "dead_letters"
 SCHEDULE_ZONE = "Asia/Tokyo"
@@ -25,6 +29,32 @@ def dead_letter_events(spark: SparkSession, data_dir: str, lake_dir: str | None
     return table.read().select("event_id", "event_time", "correlation_id", "reason", "recovered")
 
 
+def reannounce_lost_runs(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, bucket_name: str = DEFAULT_BUCKET
+) -> DataFrame:
+    """Send a new completion event for each run whose three files landed but which no usable event announced.
+
+    That saves harvesting it again. The run must be on record with an artist. Returns those runs with the
+    `cause`: `no_event`, or what was wrong with the last event that named them.
+    """
+    objects = read_table(spark, data_dir, "lake_objects").where(F.col("bucket_name") == bucket_name)
+    completions = completion_events(read_table(spark, data_dir, "bus_events"))
+    heard = completions.groupBy(F.col("correlation_id").alias("workflow")).agg(
+        F.bool_or(F.col("reason").isNull()).alias("is_announced"),
+        F.max_by("reason", F.struct("event_time", "event_id")).alias("cause"),
+    )
+    lost = materialize(
+        read_table(spark, data_dir, "channel_runs")
+        .where(F.col("artist_name_slug") != "")
+        .join(run_folders(objects).where("missing_kinds = ''"), list(RUN))
+        .join(heard, "workflow", "left")
+        .where("is_announced IS NOT TRUE")
+        .fillna({"cause": "no_event"})
+    )
+    event_outbox(Lake(spark, lake_dir)).upsert(announce(lost, bucket_name))
+    return lost.select(*RUN, "artist_name_slug", "last_modified", "cause")
+
+
 def missed_weekly_runs(spark: SparkSession, data_dir: str, zone: str = SCHEDULE_ZONE) -> DataFrame:
     """Find the stretches of weeks, on the schedule's calendar, in which a channel's harvest never started.
 

@@ -6,6 +6,8 @@ the work list for whatever has the right to delete.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from channelmill import layout
 from channelmill.functions.columns import total
 from channelmill.functions.times import DAY_MICROS, micros_between, parse_time
 from channelmill.lake import Lake
-from channelmill.model import KINDS, RUN
+from channelmill.model import KINDS, RUN, Kind
 from channelmill.operators.events import completion_events
+from channelmill.operators.frames import lookup
 from channelmill.sources.tables import read_table
 
 CRAWLED_PARTITIONS = "crawled_partitions"
@@ -91,16 +94,31 @@ def lake_retention_sweep(
     )
 
 
-def abandoned_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find run folders that no completion event announced, which neither transform nor rollback will visit."""
-    objects = _matching(read_table(spark, data_dir, "lake_objects"), _RUN_FOLDER + r"((?s).*)", [*RUN, "inner_key"])
-    lacks = {kind.name: F.bool_and(F.col("inner_key") != layout.raw_file(kind.name)) for kind in KINDS}
-    folders = objects.groupBy("bucket_name", *RUN).agg(
+def run_objects(objects: DataFrame) -> DataFrame:
+    """The objects inside run folders, each with its run and its `inner_key` below the folder."""
+    return _matching(objects, _RUN_FOLDER + r"((?s).*)", [*RUN, "inner_key"])
+
+
+def kinds_without(inner_key: Callable[[Kind], str]) -> Column:
+    """Aggregate `run_objects` to the names, joined by commas, of the kinds whose `inner_key` is not among them."""
+    lacks = {kind.name: F.count_if(F.col("inner_key") == inner_key(kind)) == 0 for kind in KINDS}
+    return F.concat_ws(",", *(F.when(is_missing, name) for name, is_missing in lacks.items()))
+
+
+def run_folders(objects: DataFrame) -> DataFrame:
+    """The size and age of each run folder in each bucket, and the kinds whose landed file it lacks."""
+    folders = run_objects(objects).groupBy("bucket_name", *RUN)
+    return folders.agg(
         F.count("*").alias("object_count"),
         total("size_bytes").alias("total_bytes"),
         F.max("modified_at").alias("last_modified"),
-        F.concat_ws(",", *(F.when(is_missing, name) for name, is_missing in lacks.items())).alias("missing_kinds"),
+        kinds_without(lambda kind: layout.raw_file(kind.name)).alias("missing_kinds"),
     )
+
+
+def abandoned_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find run folders that no completion event announced, which neither transform nor rollback will visit."""
+    folders = run_folders(read_table(spark, data_dir, "lake_objects"))
     events = completion_events(read_table(spark, data_dir, "bus_events"))
     announced = events.select(F.col("correlation_id").alias("workflow")).distinct()
-    return folders.join(announced, "workflow", "left_anti").select(*folders.columns)
+    return lookup(folders, announced, "workflow", "left_anti").select(*folders.columns)

@@ -1,4 +1,4 @@
-"""The clean-up job: take everything under a failed run's folder out of the listing, and nothing else."""
+"""Taking runs back: everything under a failed run's folder, or a published run's rows, and nothing else."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmill import layout
 from channelmill.lake import Lake
+from channelmill.model import RUN
 from channelmill.operators.events import completion_events, run_endings
 from channelmill.operators.frames import union_all
 from channelmill.sinks.loads import LoadFolder
@@ -105,3 +106,19 @@ def rollback_failed_runs(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return union_all([folder.read(OBJECT_LISTING), folder.read(DELETED_OBJECTS)]).select(
         *_OBJECT, "size_bytes", F.col("deleted_for").isNotNull().alias("deleted"), "deleted_for"
     )
+
+
+def withdraw_run(spark: SparkSession, lake_dir: str, workflow: str) -> DataFrame:
+    """Take a published run out of all processed and warehouse tables at once. Its reports and log stay."""
+    lake = Lake(spark, lake_dir)
+    runs = materialize(lake.published.commits().where(F.col("workflow") == workflow).select(*RUN).distinct())
+    lake.published.withdraw(runs)
+    lake.catalog.register(lake.published.folder)
+    lake.log.append(log_records(runs, SERVICE, "INFO", "run withdrawn"))
+    return runs
+
+
+def unused_folders(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """List the lake's folders that only replaced or abandoned loads wrote, and that may be deleted."""
+    paths = [path for folder in Lake(spark, lake_dir).folders() for path in folder.unused_folders()]
+    return spark.createDataFrame(zip(paths), "path string")

@@ -79,7 +79,7 @@ def quality_gate_decisions(
     channel_times = F.when((F.col("kind") == "channel") & (F.col("column_name") == "published_at"), F.col("metric"))
     decisions = gate(outcomes, F.max(channel_times).alias("channel_time_completeness"))
     if workflow is not None and (failure := decisions.where("NOT passed").first()):
-        raise QualityGateError(failure.first_failed_kind, workflow)
+        raise QualityGateError(workflow, failure.first_failed_kind)
     return decisions
 
 

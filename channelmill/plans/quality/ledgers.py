@@ -12,6 +12,7 @@ from channelmill.model import RUN, VIDEO, Kind
 from channelmill.operators.cleaning import current_rows
 from channelmill.operators.frames import lookup, stack_kinds
 from channelmill.sources.tables import read_all_landed, read_landed
+from channelmill.workspace import materialize
 
 _LOSSES = ("missing_id", "missing_time", "unreadable_time")
 
@@ -51,7 +52,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stack_kinds({kind: _versions(landed, kind) for kind, landed in read_all_landed(spark, data_dir).items()})
     key = ["kind", *RUN, "record_id"]
     # Repeats are found from the keys alone, so that only their rows are compared field by field.
-    repeated = rows.groupBy(*key).count().where("count > 1").drop("count")
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").drop("count"))
     versions = lookup(rows, repeated, key, "left_semi").groupBy(*key, "published_at", "version").count()
     by_time = versions.groupBy(*key, parse_time("published_at").alias("time")).agg(
         F.sum("count").alias("copies"), F.count("*").alias("versions")

@@ -24,14 +24,18 @@ RUN_OUTCOMES = "run_outcomes"
 def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame) -> DataFrame:
     """Publish those of `runs` whose `landed` rows pass every check; return the outcome of each.
 
-    `runs` names every run of `landed` once, with its `artist_name_slug`. The clean rows are staged once,
-    so the rows that are checked are the very rows that both sets of tables receive. All tables change in
-    one commit. A run that fails is committed with no rows, which also takes back what an earlier attempt
-    at it had published, and its staged rows are removed.
+    `runs` names every run of `landed` once, with its `artist_name_slug`. If it has `ingested_at`, that
+    dates the run's load in place of the times of its rows.
+
+    The clean rows are staged once, so the rows that are checked are the very rows that both sets of tables
+    receive. All tables change in one commit. A run that fails is committed with no rows, which also takes
+    back what an earlier attempt at it had published, and its staged rows are removed.
     """
     spark = lake.spark
+    route = [name for name in ("artist_name_slug", "ingested_at") if name in runs.columns]
     with staging(spark) as stage:
-        inputs = {**clean_all(landed), "runs": runs.select(*RUN, "artist_name_slug")}
+        needed = {kind: rows.drop("line_no", *route) for kind, rows in clean_all(landed).items()}
+        inputs = {**needed, "runs": runs.select(*RUN, *route)}
         cleaned = in_parallel(spark, {name: partial(stage, rows) for name, rows in inputs.items()})
         runs = cleaned.pop("runs")
         outcomes, _ = together(
@@ -45,8 +49,8 @@ def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
             lambda: report_outcomes(lake, outcomes, "cleaned"),
         )
 
-        passing = verdicts.where("status = 'published'").select(*RUN, "artist_name_slug")
-        tables = {RUN_OUTCOMES: verdicts}
+        passing = verdicts.where("status = 'published'").select(*RUN, *route)
+        tables = {RUN_OUTCOMES: verdicts.drop("ingested_at")}
         for kind, rows in cleaned.items():
             accepted = rows.join(passing, list(RUN))
             tables[kind.processed_table] = accepted.select(*kind.processed_columns)
@@ -80,7 +84,7 @@ def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: Data
         runs.join(gate(outcomes, *counts), list(RUN))
         .join(nulls, list(RUN), "left")
         .withColumns({"status": status, "reason": reason})
-        .select(*RUN, "artist_name_slug", "status", "reason", *(f"{kind.name}_rows" for kind in KINDS))
+        .select(*runs.columns, "status", "reason", *(f"{kind.name}_rows" for kind in KINDS))
     )
 
 

@@ -1,7 +1,7 @@
 WITH loading AS (
     SELECT workflow
-    FROM (SELECT workflow, item.snippet.publishedAt AS published_at FROM {{current_channel_responses}} WHERE reason IS NULL)
-    WHERE {{published_time}} IS NOT NULL
+    FROM (SELECT *, item.snippet.publishedAt AS published_at FROM {{current_channel_responses}})
+    WHERE reason IS NULL AND {{published_time}} IS NOT NULL
 ),
 videos AS (SELECT * REPLACE ({{published_time}} AS published_at) FROM {{extracted_videos}})
 SELECT artist_name_slug, timezone('UTC', started_at)::DATE AS ingest_date, workflow, video_id, title, published_at,

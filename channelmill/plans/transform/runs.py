@@ -7,24 +7,49 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.columns import record
 from channelmill.lake import Lake
-from channelmill.model import KINDS, RUN, VIDEO
+from channelmill.model import KINDS, RUN, VIDEO, RunRejectedError
 from channelmill.operators.frames import with_artists
 from channelmill.plans.extract.harvest import Harvest, land_runs
 from channelmill.plans.landing.files import line_counts, restore_files
 from channelmill.plans.transform.publishing import publish_runs, routed, warehouse_rows
 from channelmill.sinks import warehouse
-from channelmill.sources.landing import landed_rows, read_lines
+from channelmill.sources.landing import landed_rows, read_file, read_lines
 from channelmill.sources.tables import read_table
 from channelmill.workspace import materialize, together
 
 HARVEST_OUTCOMES = "harvest_outcomes"
 
 
-def _publish_files(lake: Lake, file_lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Publish the files of `runs`, which give each run's artist and the time `ingested_at` of its load."""
-    times = runs.select(*RUN, "ingested_at")
-    landed = {kind: landed_rows(file_lines, kind).drop("ingested_at").join(times, list(RUN)) for kind in KINDS}
-    return publish_runs(lake, landed, routed(runs))
+def publish_files(lake: Lake, file_lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Type the lines that `runs` landed, and pass them to `publish_runs`."""
+    return publish_runs(lake, {kind: landed_rows(file_lines, kind, runs) for kind in KINDS}, runs)
+
+
+def transform_files(
+    spark: SparkSession,
+    channel_path: str,
+    video_path: str,
+    comment_path: str,
+    channel: str,
+    workflow: str,
+    artist_name_slug: str,
+    lake_dir: str,
+    processed_dir: str | None = None,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Transform one run from three JSON Lines files that lie anywhere, and fail unless it is published.
+
+    This is the form for an orchestrator that starts one job for each completion event and watches its exit.
+    """
+    lake = Lake(spark, lake_dir, processed_dir=processed_dir, report_dir=report_dir)
+    names = {"channel": channel, "workflow": workflow, "artist_name_slug": artist_name_slug}
+    run = routed(spark.range(0, 1, numPartitions=1).withColumns({name: F.lit(v) for name, v in names.items()}))
+    paths = zip(KINDS, (channel_path, video_path, comment_path))
+    landed = {kind: landed_rows(read_file(spark, path, kind, channel, workflow), kind, run) for kind, path in paths}
+    verdict = publish_runs(lake, landed, run)
+    if reason := verdict.first().reason:
+        raise RunRejectedError(workflow, reason)
+    return verdict
 
 
 def transform_and_publish_runs(
@@ -55,7 +80,7 @@ def transform_and_publish_runs(
     else:
         file_lines = read_lines(spark, input_dir, workflow=workflow)
         runs = count_runs(file_lines)
-    verdicts = _publish_files(lake, file_lines, runs)
+    verdicts = publish_files(lake, file_lines, routed(runs))
 
     by_kind = [
         record(kind=F.lit(kind.name), rows_read=f"{kind.name}_lines", rows_clean=f"{kind.name}_rows") for kind in KINDS
@@ -81,7 +106,7 @@ def responses_to_warehouse(
     started = read_table(spark, data_dir, "channel_runs", workflow)
     extracted = materialize(land_runs(lake, Harvest(spark, data_dir, workflow=workflow), started))
     landed = extracted.where("status = 'landed'").withColumnRenamed("started_at", "ingested_at")
-    verdicts = _publish_files(lake, read_lines(spark, lake.landing_dir, workflow=workflow), landed)
+    verdicts = publish_files(lake, read_lines(spark, lake.landing_dir, workflow=workflow), routed(landed))
 
     outcomes = extracted.select(*RUN, F.col("status").alias("extract_status")).join(
         verdicts.select(*RUN, F.col("status").alias("load_status"), "reason"), list(RUN), "left"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
-from channelmill.model import CHANNEL, RUN
+from channelmill.model import CHANNEL, RUN, kind_named
 from channelmill.operators.cleaning import clean
 from channelmill.operators.frames import runs_in, with_artists
 from channelmill.plans.transform.publishing import publish_runs, routed, warehouse_rows
@@ -59,3 +59,8 @@ def warehouse_conform_channels(
     return channels.join(stored, key, "left").select(
         *RUN, *warehouse.COLUMNS[CHANNEL], F.col("found").isNotNull().alias("loaded")
     )
+
+
+def artist_table(spark: SparkSession, lake_dir: str, artist_name_slug: str, kind: str) -> DataFrame:
+    """Read one artist's warehouse table of channels, videos or comments."""
+    return warehouse.artist_rows(Lake(spark, lake_dir).published, artist_name_slug, kind_named(kind))

@@ -12,7 +12,7 @@ from channelmill.functions.columns import total
 from channelmill.lake import Lake
 from channelmill.model import COMMENT, KINDS, RUN, Kind
 from channelmill.operators.cleaning import clean, is_usable, with_time
-from channelmill.operators.frames import runs_in, union_all, workflow_batches
+from channelmill.operators.frames import lookup, runs_in, union_all, workflow_batches
 from channelmill.sinks.runs import RunTables
 from channelmill.sources.tables import read_all_landed, read_landed
 from channelmill.workspace import materialize
@@ -36,7 +36,7 @@ def load_steps(tables: RunTables, landed: Mapping[Kind, DataFrame], batches: int
         runs = pending.where(condition)
         with tables.replacing(runs) as load:
             for kind, rows in landed.items():
-                cleaned = clean(rows.join(runs, list(RUN), "left_semi"), kind)
+                cleaned = clean(lookup(rows, runs, RUN, "left_semi"), kind)
                 load.append(kind.processed_table, cleaned.select(*kind.processed_columns))
                 yield len(conditions) - started
 
@@ -87,7 +87,7 @@ def repair_dirty_runs(tables: RunTables, name: str, kind: Kind) -> DataFrame:
     )
     dirty = runs.where("reprocessed")
     if not dirty.isEmpty():
-        rows = stored.join(dirty, list(RUN), "left_semi").withColumn("time_text", F.col("published_at"))
+        rows = lookup(stored, dirty, RUN, "left_semi").withColumn("time_text", F.col("published_at"))
         repaired = clean(rows, kind).withColumn("published_at", F.col("time_text"))
         tables.publish(dirty, {name: repaired.select(*stored.columns)})
     return runs

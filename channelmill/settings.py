@@ -1,4 +1,4 @@
-"""The library's own Spark settings. None of them changes a result, only how the work is spread."""
+"""The library's own Spark settings. None of them changes a result, only how and when the work is done."""
 
 from __future__ import annotations
 
@@ -19,11 +19,23 @@ class Setting:
 # The most rows of one key that a single task may sort or hold; larger groups are split over tasks.
 MAX_GROUP_ROWS = Setting("spark.channelmill.maxGroupRows", 500_000)
 
+# The most pages of a playlist that are walked inside one task; longer chains are walked by joins.
+MAX_CHAIN_NODES = Setting("spark.channelmill.maxChainNodes", 1_024)
+
+# The most runs that are named one by one to a reader, so that it can skip the files of all others.
+MAX_NAMED_RUNS = Setting("spark.channelmill.maxNamedRuns", 256)
+
 # The most lines in one part of a landed file.
 LINES_PER_FILE = Setting("spark.channelmill.linesPerFile", 250_000)
 
 # About how many members of one group are matched with each other in one piece of work.
 TILE_SIZE = Setting("spark.channelmill.tileSize", 256)
 
+# The most upserts that readers of a keyed table have to merge; one more, and they are folded into one load.
+MAX_UPSERTS = Setting("spark.channelmill.maxUpserts", 64)
+
+# The seconds between the batches of a stream that keeps running. With 0 it stops once it has caught up.
+TRIGGER_SECONDS = Setting("spark.channelmill.triggerSeconds", 0)
+
 # Spark's own number of shuffle tasks, for steps whose cost does not show in the bytes they read.
 SHUFFLE_TASKS = Setting("spark.sql.shuffle.partitions", 200)

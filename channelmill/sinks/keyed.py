@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.operators.ranking import latest_per_key
-from channelmill.sinks.loads import LOAD_ID, LoadFolder
+from channelmill.settings import MAX_UPSERTS
+from channelmill.sinks.loads import LOAD_ID, Load, LoadFolder
 
 
 class KeyedTable:
@@ -17,9 +19,7 @@ class KeyedTable:
     changes nothing, which is what lets a stream replay a batch after a stop.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, name: str, key: Sequence[str], newest_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, root: str, name: str, key: Sequence[str], newest_by: Sequence[str] = ()):
         self.folder = LoadFolder(spark, root)
         self.name = name
         self.key = list(key)
@@ -40,9 +40,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows`, which hold no key twice."""
-        with self.folder.load() as load:
+        with self.changing() as load:
             load.append(self.name, rows)
 
+    @contextmanager
+    def changing(self) -> Iterator[Load]:
+        """Like `upsert`, for a caller that appends the rows itself, and to side tables in the same commit."""
+        with self.folder.load() as load:
+            yield load
+        if any(len(state.loads) > MAX_UPSERTS.get(self.folder.spark) for state in load.tables.values()):
+            self.compact()
+
     def upsert_changes(self, rows: DataFrame) -> None:
         """Upsert the rows that are not stored already, so that each new load holds only news."""
         self.upsert(rows.subtract(self.read(only=rows)) if self.exists() else rows)
@@ -53,4 +61,6 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all upserts into one load, after which reading is a plain scan."""
-        self.replace(self.read())
+        with self.folder.load() as load:
+            for name in list(load.tables):
+                load.replace(name, self.read() if name == self.name else self.folder.read(name))

@@ -1,8 +1,8 @@
 """Write, check, then publish: Parquet tables that change by whole, numbered loads.
 
     <root>/<table>/load_id=7/...parquet
-    <root>/_loads/7.started
-    <root>/_loads/7.committed      names the loads that make up each table from now on
+    <root>/_started/7      claims the load's number
+    <root>/_commits/5      names the loads that make up each table from now on
 
 A load writes only new folders and becomes visible through one small file, written last. Readers
 therefore see all of a load, in all of its tables, or none of it, and a stopped load needs no repair.
@@ -12,6 +12,7 @@ Nothing is deleted here; `unused_folders` tells an operator or a lifecycle rule
 from __future__ import annotations
 
 import json
+from bisect import bisect
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -39,20 +40,43 @@ class TableState:
         return StructType.fromJson(self.schema)
 
 
+@dataclass(frozen=True)
+class _Markers:
+    """A folder of small files, numbered from 1 without gaps."""
+
+    spark: SparkSession
+    folder: str
+
+    def file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{number}")
+
+    def last(self) -> int:
+        """Found by bisection, because a stream leaves too many markers to list them for every batch."""
+        beyond = 1
+        while self.file(beyond).exists():
+            beyond *= 2
+        return bisect(range(1, beyond), False, key=lambda number: not self.file(number).exists())
+
+    def claim(self, number: int, text: str = "") -> int:
+        try:
+            self.file(number).create(text)
+        except FileExistsError as error:
+            raise ConcurrentLoadError(self.folder) from error
+        return number
+
+
 class LoadFolder:
-    """A folder of tables that are committed together, by one job at a time."""
+    """A folder of tables that are committed together. Of two loads that overlap in time, the slower one fails."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._started = _Markers(spark, f"{root}/_started")
+        self._commits = _Markers(spark, f"{root}/_commits")
 
     def tables(self) -> dict[str, TableState]:
         """The tables as of the last commit."""
-        for load_id in reversed(self._marked("committed")):
-            text = self._marker(load_id, "committed").read_text()
-            if text.endswith("\n"):
-                return {name: TableState(**state) for name, state in json.loads(text).items()}
-        return {}
+        return self._tables_at(self._commits.last())
 
     def has(self, name: str) -> bool:
         return name in self.tables()
@@ -71,20 +95,17 @@ class LoadFolder:
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Open a load, and commit it if the block ends without an error."""
-        before = self.tables()
-        load = Load(self, max(self._marked("started"), default=0) + 1, dict(before))
-        self._marker(load.id, "started").create()
+        commit = self._commits.last()
+        load = Load(self, self._started.claim(self._started.last() + 1), self._tables_at(commit))
         yield load
-        if self.tables() != before:
-            raise ConcurrentLoadError(self.root)
         after = {name: asdict(state) for name, state in load.tables.items()}
-        # The line break tells a complete marker from one that was cut short.
-        self._marker(load.id, "committed").create(json.dumps(after) + "\n")
+        # The line break tells a complete commit from one that was cut short.
+        self._commits.claim(commit + 1, json.dumps(after) + "\n")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and abandoned loads, which no new reader will open."""
         tables = self.tables()
-        settled = range(1, max(self._marked("committed"), default=0) + 1)
+        settled = range(1, max((n for state in tables.values() for n in state.loads), default=0) + 1)
         unused = []
         for name in sorted(SharedPath(self.spark, self.root).children()):
             present = set(SharedPath(self.spark, f"{self.root}/{name}").children())
@@ -95,12 +116,12 @@ class LoadFolder:
     def path(self, name: str, load_id: int) -> str:
         return f"{self.root}/{name}/{LOAD_ID}={load_id}"
 
-    def _marker(self, load_id: int, stage: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/_loads/{load_id}.{stage}")
-
-    def _marked(self, stage: str) -> list[int]:
-        names = SharedPath(self.spark, f"{self.root}/_loads").children()
-        return sorted(int(name.split(".")[0]) for name in names if name.endswith(f".{stage}"))
+    def _tables_at(self, commit: int) -> dict[str, TableState]:
+        for number in range(commit, 0, -1):
+            text = self._commits.file(number).read_text()
+            if text.endswith("\n"):
+                return {name: TableState(**state) for name, state in json.loads(text).items()}
+        return {}
 
 
 @dataclass

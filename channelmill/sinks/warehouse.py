@@ -74,7 +74,7 @@ def routed_rows(rows: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def artist_table(published: RunTables, slug: str, kind: Kind) -> DataFrame:
+def artist_rows(published: RunTables, slug: str, kind: Kind) -> DataFrame:
     """The logical table `<slug>_<kind>`. The sort order lets Parquet skip the other artists' rows."""
     rows = published.read(table_name(kind)).where(F.col("artist_name_slug") == slug)
     return rows.select(*COLUMNS[kind], INGEST_DATE)

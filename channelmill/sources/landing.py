@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill import layout
@@ -10,6 +12,7 @@ from channelmill.files import SharedPath
 from channelmill.functions.columns import computed_once, record
 from channelmill.functions.json_lines import is_blank, parse_line, parsed_object
 from channelmill.model import RUN, Kind
+from channelmill.operators.frames import lookup, name_if_few
 
 
 def read_lines(
@@ -19,21 +22,42 @@ def read_lines(
 
     Naming a channel or a run lists only its folders, and a filter on `kind` skips the other files.
     """
-    folders = f"{landing_dir}/" + ("channel=*" if channel is None else layout.folder_name("channel", channel))
+    pattern = "channel=*" if channel is None else layout.folder_name("channel", channel)
     if workflow is not None:
-        folders += "/" + layout.folder_name("workflow", workflow)
-    reader = spark.read.schema("value string, channel string, workflow string")
-    if SharedPath(spark, folders).matches_anything():
-        files = reader.option("basePath", landing_dir).text(folders, lineSep="\n", pathGlobFilter="data_*.json")
+        pattern += "/" + layout.folder_name("workflow", workflow)
+    return _read_folders(spark, landing_dir, [pattern])
+
+
+def read_lines_covering(runs: DataFrame, landing_dir: str) -> DataFrame:
+    """Like `read_lines`: the folders of just `runs` if they are few, else all folders in one listing."""
+    few = name_if_few(runs.select(*RUN))
+    if few is None:
+        return read_lines(runs.sparkSession, landing_dir)
+    return _read_folders(runs.sparkSession, landing_dir, (layout.run_folder(*run) for run in few))
+
+
+def read_file(spark: SparkSession, path: str, kind: Kind, channel: str, workflow: str) -> DataFrame:
+    """Like `read_lines`, for a file that lies anywhere, so that its run and kind have to be given."""
+    file = spark.read.text(path, lineSep="\n").withColumns({"channel": F.lit(channel), "workflow": F.lit(workflow)})
+    return _as_lines(file, F.lit(kind.name))
+
+
+def _read_folders(spark: SparkSession, landing_dir: str, patterns: Iterable[str]) -> DataFrame:
+    folders = [f"{landing_dir}/{pattern}" for pattern in patterns]
+    if present := [folder for folder in folders if SharedPath(spark, folder).matches_anything()]:
+        reader = spark.read.schema("value string, channel string, workflow string").option("basePath", landing_dir)
+        files = reader.text(present, lineSep="\n", pathGlobFilter="data_*.json")
     else:
         files = spark.read.text([]).withColumns({name: F.lit("") for name in RUN})
-
-    name = F.col("_metadata.file_name")
-    part = F.concat(F.lit("0"), F.regexp_extract(name, layout.FILE_NAME, 2)).cast("bigint")
     in_raw_area = F.substring_index("_metadata.file_path", "/", -2).startswith(f"{layout.RAW_AREA}/")
-    return files.where(in_raw_area).select(
+    return _as_lines(files.where(in_raw_area), F.regexp_extract("_metadata.file_name", layout.FILE_NAME, 1))
+
+
+def _as_lines(files: DataFrame, kind: Column) -> DataFrame:
+    part = F.concat(F.lit("0"), F.regexp_extract("_metadata.file_name", layout.FILE_NAME, 2)).cast("bigint")
+    return files.select(
         *(F.coalesce(column, F.lit("")).alias(column) for column in RUN),
-        F.regexp_extract(name, layout.FILE_NAME, 1).alias("kind"),
+        kind.alias("kind"),
         record(part=part, split="_metadata.file_block_start").alias("file_split"),
         F.col("_metadata.file_modification_time").alias("ingested_at"),
         F.col("value").alias("line_text"),
@@ -56,12 +80,13 @@ def type_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     return parsed.select(*lines.columns, "object.*", F.col("object").isNull().alias("broken"))
 
 
-def landed_rows(file_lines: DataFrame, kind: Kind) -> DataFrame:
-    """Turn the result of `read_lines` into the landed rows of one kind, ready for cleaning.
+def landed_rows(file_lines: DataFrame, kind: Kind, runs: DataFrame) -> DataFrame:
+    """Turn the result of `read_lines` into the landed rows of one kind that `runs` have, ready for cleaning.
 
     Files are read in splits, which do not know how many lines precede them. `line_no` is therefore not
     a number here but a struct that sorts in file order, which is all that cleaning asks of it.
     """
     own = file_lines.where(F.col("kind") == kind.name)
     placed = own.withColumn("line_no", record(split="file_split", row=F.monotonically_increasing_id()))
-    return type_lines(placed, kind).select(*RUN, "line_no", "ingested_at", *kind.fields)
+    wanted = lookup(placed, runs.select(*RUN), RUN, "left_semi")
+    return type_lines(wanted, kind).select(*RUN, "line_no", "ingested_at", *kind.fields)

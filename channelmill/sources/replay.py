@@ -3,40 +3,43 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from channelmill.files import SharedPath
-from channelmill.sources.tables import SCHEMAS, read_table, table_path
+from channelmill.sources.tables import SCHEMAS, read_table, table_format, table_path
 from channelmill.workspace import scratch_path
 
 
-def watch_folder(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
-    """Stream the Parquet files of the table `name` as they appear anywhere below `folder`."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder, recursiveFileLookup=True)
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, **options: str | int) -> DataFrame:
+    """Stream Parquet files as they appear anywhere below `folder`."""
+    return spark.readStream.load(folder, "parquet", schema, recursiveFileLookup=True, **options)
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """Stream a table where it lies, so that a later start reads only the files added since."""
-    path = table_path(data_dir, name)
+    file_format = table_format(spark, data_dir, name)
+    path = table_path(data_dir, name, file_format)
     # The file source refuses the path of a single file, but accepts a glob that matches only that file.
-    source = path if SharedPath(spark, path).is_folder() else table_path(data_dir, f"{{{name}}}")
-    return watch_folder(spark, source, name, **options)
+    source = path if SharedPath(spark, path).is_folder() else table_path(data_dir, f"{{{name}}}", file_format)
+    return spark.readStream.load(source, file_format, SCHEMAS[name], mode="FAILFAST", **options)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    """Stream a whole table in about `batches` micro-batches.
+def replay_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:
+    """Stream some columns of a whole table in about `batches` micro-batches.
 
     Files are the unit of a batch, so a table with fewer files than that is first dealt out into more,
     row by row. Its rows then arrive out of order, which none of the streaming jobs minds.
     """
-    table = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name).select(*columns)
     files = len(table.inputFiles())
     if files >= batches:
-        return watch_table(spark, data_dir, name, maxFilesPerTrigger=math.ceil(files / batches))
+        return watch_table(spark, data_dir, name, maxFilesPerTrigger=math.ceil(files / batches)).select(*columns)
     folder = scratch_path(spark, name)
     dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
     dealt.write.partitionBy("delivery").parquet(folder)
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, name, maxFilesPerTrigger=max(math.ceil(files / batches), 1))
+    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return watch_folder(spark, folder, table.schema, maxFilesPerTrigger=max(math.ceil(files / batches), 1))

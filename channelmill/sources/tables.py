@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmill.files import SharedPath
 from channelmill.model import KINDS, Kind
 
 _CALL = "response_id bigint, channel string, workflow string, fetched_at timestamp, error_reason string"
@@ -48,19 +49,20 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    return f"{data_dir}/{name}.{file_format}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, workflow: str | None = None) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder: all runs, or just `workflow`."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return rows if workflow is None else rows.where(F.col("workflow") == workflow)
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Parquet, unless the table was archived as JSON Lines, as API responses, events and logs often are."""
+    return "json" if SharedPath(spark, table_path(data_dir, name, "json")).exists() else "parquet"
 
 
-def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table that was archived as JSON Lines, as raw API responses often are."""
-    return spark.read.schema(SCHEMAS[name]).json(path, mode="FAILFAST")
+def read_table(spark: SparkSession, data_dir: str, name: str, workflow: str | None = None) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet` or `.json`, a file or a folder: all runs, or just `workflow`."""
+    file_format = table_format(spark, data_dir, name)
+    rows = spark.read.load(table_path(data_dir, name, file_format), file_format, SCHEMAS[name], mode="FAILFAST")
+    return rows if workflow is None else rows.where(F.col("workflow") == workflow)
 
 
 def read_landed(spark: SparkSession, data_dir: str, kind: Kind, workflow: str | None = None) -> DataFrame:

@@ -2,4 +2,5 @@
 
 Each start works off what has arrived and stops. With a `lake_dir` the next start resumes from the
 checkpoint kept there; without one the whole table is replayed, in several batches, into a fresh lake.
+With a `lake_dir` and `spark.channelmill.triggerSeconds`, a job keeps running until it is stopped.
 """

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import floor_div
 from channelmill.lake import Lake
 from channelmill.operators.events import is_failure
+from channelmill.operators.frames import lookup
 from channelmill.operators.sequences import with_stretch
 from channelmill.streaming.runner import drain, forget_after, maintain, open_stream
-from channelmill.workspace import staging
 
 ALARMS = "failure_alarms"
 FAILING_RUNS = "failures_by_run"
@@ -19,11 +19,18 @@ EPISODES = "alarm_episodes"
 ALARM_WINDOW_SECONDS = 600
 
 
-def failure_counts(log: DataFrame, *keys: str) -> DataFrame:
-    """The distinct failures of each service in each alarm window that has any, split further by `keys`."""
+def failure_counts(lake: Lake, data_dir: str, lateness: str | None, *keys: str) -> DataFrame:
+    """The distinct failures of each service in each alarm window that has any, split further by `keys`.
+
+    A stream drops repeats only after the shuffle. They are therefore dropped twice, first among the rows
+    that one task read, so that a record delivered without end does not swamp the task that owns its id.
+    """
+    columns = ["log_id", "logged_at", "service", "log_level", *keys]
     return (
-        log.where(is_failure())
-        .select("log_id", "logged_at", "service", *keys)
+        forget_after(open_stream(lake, data_dir, "run_logs", columns), "logged_at", lateness)
+        .where(is_failure())
+        .withColumn("reader", F.spark_partition_id())
+        .dropDuplicates(["log_id", "logged_at", "reader"])
         .dropDuplicates(["log_id", "logged_at"])
         .groupBy("service", F.window("logged_at", f"{ALARM_WINDOW_SECONDS} seconds"), *keys)
         .count()
@@ -39,8 +46,8 @@ def failure_alarms_stream(
     An alarm is stored with its first failure, not when its window closes, and late records update it.
     """
     lake = Lake(spark, lake_dir)
-    log = forget_after(open_stream(lake, data_dir, "run_logs"), "logged_at", lateness)
-    return maintain(lake, lake.keyed_table(ALARMS, ["service", "window_start"]), failure_counts(log))
+    alarms = lake.keyed_table(ALARMS, ["service", "window_start"])
+    return maintain(lake, alarms, failure_counts(lake, data_dir, lateness))
 
 
 def alarm_episodes_stream(
@@ -60,17 +67,15 @@ def alarm_episodes_stream(
     def update(changed: DataFrame) -> None:
         counts.upsert(changed)
         failures = counts.read()
-        with staging(spark) as stage:
-            stretches = stage(with_stretch(failures.select(*window).distinct(), ["service"], window_no))
-            by_stretch = failures.join(stretches, window).groupBy("service", "stretch")
-            merged = by_stretch.agg(
-                F.min("window_start").alias("raised_at"),
-                F.max("window_end").alias("cleared_at"),
-                F.sum("failures").alias("failures"),
-                F.count_distinct("correlation_id").alias("runs_affected"),
-            )
-            episodes.replace(merged.drop("stretch"))
-
-    log = forget_after(open_stream(lake, data_dir, "run_logs"), "logged_at", lateness)
-    drain(lake, EPISODES, failure_counts(log, "correlation_id"), update, mode="update")
+        stretches = with_stretch(failures.select(*window).distinct(), ["service"], window_no)
+        by_stretch = lookup(failures, stretches, window).groupBy("service", "stretch")
+        merged = by_stretch.agg(
+            F.min("window_start").alias("raised_at"),
+            F.max("window_end").alias("cleared_at"),
+            F.sum("failures").alias("failures"),
+            F.count_distinct("correlation_id").alias("runs_affected"),
+        )
+        episodes.replace(merged.drop("stretch"))
+
+    drain(lake, EPISODES, failure_counts(lake, data_dir, lateness, "correlation_id"), update, mode="update")
     return episodes.read()

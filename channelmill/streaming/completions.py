@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
 from channelmill.operators.events import completion_events, run_requests
-from channelmill.operators.frames import union_all
+from channelmill.operators.frames import lookup, union_all
 from channelmill.operators.matching import first_finish_within
 from channelmill.sinks.keyed import KeyedTable
 from channelmill.streaming.runner import drain, maintain, open_stream
@@ -34,15 +34,12 @@ def _decide_attempts(attempts: KeyedTable, signals: DataFrame, limit_seconds: in
     Those are the starts of the batch's runs within the limit of its span of time. The filter on `second`
     lets Parquet skip the stored signals of other times, so a batch does not pay for the whole history.
     """
-    with attempts.folder.load() as load:
+    with attempts.changing() as load:
         load.append(EXTRACT_SIGNALS, signals)
         arrived = load.written(EXTRACT_SIGNALS)
         first, last = (second or 0 for second in arrived.agg(F.min("second"), F.max("second")).first())
-        nearby = (
-            load.scan(EXTRACT_SIGNALS)
-            .where(F.col("second").between(first - limit_seconds, last + limit_seconds))
-            .join(arrived.select("correlation_id").distinct(), "correlation_id", "left_semi")
-        )
+        in_span = load.scan(EXTRACT_SIGNALS).where(F.col("second").between(first - limit_seconds, last + limit_seconds))
+        nearby = lookup(in_span, arrived.select("correlation_id").distinct(), "correlation_id", "left_semi")
         starts = nearby.where(F.col("started_at").isNotNull() & (F.col("second") <= last))
         decided = first_finish_within(
             starts.select("log_id", "correlation_id", "started_at").distinct(),
@@ -64,8 +61,11 @@ def extract_timeouts_stream(
     Here a start counts as timed out until its completion arrives, however late, and is then corrected.
     """
     lake = Lake(spark, lake_dir)
+    log_columns = ["log_id", "logged_at", "service", "correlation_id", "message"]
     log, events = together(
-        spark, lambda: open_stream(lake, data_dir, "run_logs"), lambda: open_stream(lake, data_dir, "bus_events")
+        spark,
+        lambda: open_stream(lake, data_dir, "run_logs", log_columns),
+        lambda: open_stream(lake, data_dir, "bus_events"),
     )
     starts = log.where("service = 'extract' AND message = 'started'")
     signals = union_all(

@@ -23,7 +23,8 @@ def quality_monitor_stream(
 ) -> DataFrame:
     """Watch each channel's share of usable video rows over two-week windows, and flag drops below 90%."""
     lake = Lake(spark, lake_dir)
-    rows = with_time(forget_after(open_stream(lake, data_dir, "landed_videos"), "ingested_at", lateness))
+    landed = open_stream(lake, data_dir, "landed_videos", ["channel", "ingested_at", *VIDEO.required])
+    rows = with_time(forget_after(landed, "ingested_at", lateness))
     # Windows count from a Thursday, the first day of 1970; four days more make them start on Mondays.
     fortnight = F.window("ingested_at", "14 days", "7 days", startTime="4 days")
     completeness = ratio(F.col("usable_rows"), F.col("row_count"))
@@ -49,7 +50,8 @@ def view_milestones_stream(spark: SparkSession, data_dir: str, lake_dir: str | N
     A video's state is eight earliest times, so a late row corrects the report and a repeat changes nothing.
     """
     lake = Lake(spark, lake_dir)
-    rows = usable_rows(open_stream(lake, data_dir, "landed_videos"), VIDEO).where(F.col("view_count").isNotNull())
+    landed = open_stream(lake, data_dir, "landed_videos", ["view_count", "ingested_at", *VIDEO.required])
+    rows = usable_rows(landed, VIDEO).where(F.col("view_count").isNotNull())
     earliest = rows.groupBy("video_id").agg(
         F.min("ingested_at").alias("first_seen_at"),
         *(F.min(F.when(F.col("view_count") >= n, F.col("ingested_at"))).alias(f"past_{n}") for n in MILESTONES),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from channelmill.lake import Lake
+from channelmill.settings import TRIGGER_SECONDS
 from channelmill.sinks.keyed import KeyedTable
 from channelmill.sources.replay import replay_table, watch_table
 
@@ -15,11 +16,13 @@ REPLAY_BATCHES = 3
 BATCH_BYTES = 256 * 1024**3
 
 
-def open_stream(lake: Lake, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def open_stream(
+    lake: Lake, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """An input table as a stream. A checkpoint that lasts needs the table's own files, never a replay of them."""
     if lake.is_lasting:
-        return watch_table(lake.spark, data_dir, name, maxBytesPerTrigger=BATCH_BYTES)
-    return replay_table(lake.spark, data_dir, name, batches)
+        return watch_table(lake.spark, data_dir, name, maxBytesPerTrigger=BATCH_BYTES).select(*columns)
+    return replay_table(lake.spark, data_dir, name, columns, batches)
 
 
 def forget_after(stream: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
@@ -28,16 +31,18 @@ def forget_after(stream: DataFrame, event_time: str, lateness: str | None) -> Da
 
 
 def drain(lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
-    """Hand everything that has arrived to `handle`, batch by batch, and stop.
+    """Hand everything that has arrived to `handle`, batch by batch, and stop unless set to keep running.
 
     After a stop, Spark hands over the unfinished batch again, so `handle` must be harmless to repeat. If
     nothing has ever arrived it gets one empty batch, so that the tables it keeps exist.
     """
+    seconds = TRIGGER_SECONDS.get(lake.spark)
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds and lake.is_lasting else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", lake.path(f"checkpoints/{name}"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     query.awaitTermination()

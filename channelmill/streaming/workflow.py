@@ -2,30 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
-from channelmill.model import KINDS, RUN, Kind
+from channelmill.model import KINDS, RUN
 from channelmill.operators.events import completion_events, notification, run_requests
-from channelmill.operators.frames import runs_in
+from channelmill.operators.frames import lookup, name_if_few, runs_in
+from channelmill.plans.extract.harvest import Harvest, event_outbox, land_runs
 from channelmill.plans.transform.publishing import publish_runs, warehouse_rows
+from channelmill.plans.transform.runs import publish_files
 from channelmill.sinks.keyed import KeyedTable
-from channelmill.sources.tables import read_all_landed
+from channelmill.sources.landing import read_lines_covering
+from channelmill.sources.replay import watch_folder
+from channelmill.sources.tables import SCHEMAS, read_all_landed, read_table
 from channelmill.streaming.runner import drain, open_stream
 from channelmill.workspace import staging, together
 
 WORKFLOW_MESSAGES = "workflow_messages"
 UNUSABLE_EVENTS = "unusable_events"
 
+# Takes the stored requests of some runs, publishes those that pass, and returns the outcome of each.
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def message_table(lake: Lake) -> KeyedTable:
     return lake.keyed_table(WORKFLOW_MESSAGES, ["correlation_id"])
 
 
-def run_announced(lake: Lake, completions: DataFrame, landed: Mapping[Kind, DataFrame]) -> None:
+def transform_landed_rows(lake: Lake, data_dir: str, requests: DataFrame) -> DataFrame:
+    """Take the runs' input from the landed tables. A workflow's rows are one run, filed under one channel."""
+    landed = read_all_landed(lake.spark, data_dir)
+    if (few := name_if_few(requests.select("workflow"))) is not None:
+        is_named = F.col("workflow").isin([run.workflow for run in few])
+        landed = {kind: rows.where(is_named) for kind, rows in landed.items()}
+    channels = runs_in(landed.values()).groupBy("workflow").agg(F.min("channel").alias("channel"))
+    with staging(lake.spark) as stage:
+        runs = stage(requests.join(channels, "workflow", "left").fillna({"channel": ""}))
+        own_rows = {kind: lookup(rows.drop("channel"), runs.select(*RUN), "workflow") for kind, rows in landed.items()}
+        return publish_runs(lake, own_rows, runs)
+
+
+def transform_landed_files(lake: Lake, requests: DataFrame) -> DataFrame:
+    """Take the runs' input from the folders that their events name; the landing folder stands for the bucket."""
+    runs = requests.withColumn("channel", F.regexp_extract("input_path_channel", "(?s)/channel=(.*)/workflow=", 1))
+    return publish_files(lake, read_lines_covering(runs, lake.landing_dir), runs)
+
+
+def run_announced(lake: Lake, transform: Transform, completions: DataFrame) -> None:
     """Transform, all at once, the runs that some completion events announce for the first time.
 
     A run's message is written last and marks it as done. If the job stops before that, the run is
@@ -40,34 +67,52 @@ def run_announced(lake: Lake, completions: DataFrame, landed: Mapping[Kind, Data
     with staging(lake.spark) as stage:
         requested, _ = together(
             lake.spark,
-            lambda: stage(requests.select(F.col("correlation_id").alias("workflow"), "artist_name_slug")),
+            lambda: stage(requests.withColumnRenamed("correlation_id", "workflow")),
             lambda: lake.keyed_table(UNUSABLE_EVENTS, ["event_id"]).upsert(unusable),
         )
         if messages.exists() and requested.isEmpty():
             return
-        # An event names only the workflow. Its rows are one run, filed under one channel.
-        channels = runs_in(landed.values()).groupBy("workflow").agg(F.min("channel").alias("channel"))
-        runs = stage(requested.join(channels, "workflow", "left").fillna({"channel": ""}))
-        own_rows = {kind: rows.drop("channel").join(runs.select(*RUN), "workflow") for kind, rows in landed.items()}
-        verdicts = publish_runs(lake, own_rows, runs)
+        verdicts = transform(requested)
 
     texts = notification(F.col("status") == "published", "workflow", F.col("reason"))
     messages.upsert(verdicts.withColumns(texts).select(F.col("workflow").alias("correlation_id"), *texts))
 
 
+def _ended_runs(lake: Lake) -> DataFrame:
+    """Each run's status and message, and the rows of it that are published now."""
+    counts = {f"{kind.name}_rows": F.count_if(F.col("kind") == kind.name) for kind in KINDS}
+    by_run = warehouse_rows(lake).groupBy(F.col("workflow").alias("correlation_id"))
+    published = by_run.agg(*(count.alias(name) for name, count in counts.items()))
+    ended = message_table(lake).read().join(published, "correlation_id", "left").fillna(0, list(counts))
+    return ended.select("correlation_id", "status", *counts, "message")
+
+
 def event_driven_run_workflow(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batches: int = 1
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, input_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
     """Publish and register the run of each completion event, or roll it back, and record a message either way.
 
-    Returns each run's status and message, and the rows of it that are published in the end.
+    A run's input is its files below `input_dir` or, without that, its rows in the landed tables. Returns
+    each run's status and message, and the rows of it that are published in the end.
     """
-    lake = Lake(spark, lake_dir)
-    completions = completion_events(open_stream(lake, data_dir, "bus_events", batches))
-    drain(lake, "workflow", completions, lambda batch: run_announced(lake, batch, read_all_landed(spark, data_dir)))
+    lake = Lake(spark, lake_dir, landing_dir=input_dir)
+    from_rows, from_files = partial(transform_landed_rows, lake, data_dir), partial(transform_landed_files, lake)
+    completions = completion_events(open_stream(lake, data_dir, "bus_events", batches=batches))
+    drain(lake, "workflow", completions, partial(run_announced, lake, from_rows if input_dir is None else from_files))
+    return _ended_runs(lake)
 
-    counts = {f"{kind.name}_rows": F.count_if(F.col("kind") == kind.name) for kind in KINDS}
-    by_run = warehouse_rows(lake).groupBy(F.col("workflow").alias("correlation_id"))
-    published = by_run.agg(*(count.alias(name) for name, count in counts.items()))
-    ended = message_table(lake).read().join(published, "correlation_id", "left").fillna(0, list(counts))
-    return ended.select("correlation_id", "status", *counts, "message")
+
+def event_driven_harvest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, workflow: str | None = None
+) -> DataFrame:
+    """Run the extract job, then let the events that it sent drive the workflow over the files that it landed.
+
+    The two halves share nothing but those events and files, so events that other jobs put into the lake's
+    outbox are served too. Returns what `event_driven_run_workflow` returns.
+    """
+    lake = Lake(spark, lake_dir)
+    land_runs(lake, Harvest(spark, data_dir, workflow=workflow), read_table(spark, data_dir, "channel_runs", workflow))
+    outbox = event_outbox(lake)
+    completions = completion_events(watch_folder(spark, f"{outbox.folder.root}/{outbox.name}", SCHEMAS["bus_events"]))
+    drain(lake, "outbox_workflow", completions, partial(run_announced, lake, partial(transform_landed_files, lake)))
+    return _ended_runs(lake)
