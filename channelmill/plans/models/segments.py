@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import astuple, dataclass, replace
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ FEATURES = ("catalogue_size", "reach", "liking", "talk")
 
 # A spread below this is the noise of summing doubles, and the feature counts as constant.
 _MIN_DEVIATION = 1e-9
+_MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -65,18 +67,31 @@ def fit_segments(channels: DataFrame, segments: int, seed: int) -> Segments:
     model = Segments(means, [1 / d if d > _MIN_DEVIATION else 0.0 for d in deviations], [[0.0] * len(FEATURES)])
     if not any(model.scales):
         return model
-    point = F.array(*model.point())
-    points = channels.select(array_to_vector(point).alias("features"))
-    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    points = channels.select(array_to_vector(F.array(*model.point())).alias("features"))
+    # The block solver fails when it starts with fewer centres than asked for, as it may on few points.
+    fitted = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, solver="row").fit(points)
     clusters = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
-    model = replace(model, centres=[centre.tolist() for centre, size in clusters if size])
+    return _fill_up(replace(model, centres=[centre.tolist() for centre, size in clusters if size]), channels, segments)
 
-    # k-means can end with fewer groups than asked for. The worst served channel then starts one of its own.
+
+def _fill_up(model: Segments, channels: DataFrame, segments: int) -> Segments:
+    """k-means can end with fewer groups than asked for. The worst served channel then starts one of its own."""
     while len(model.centres) < segments:
-        distance, farthest = channels.agg(F.max(F.struct(model.nearest().distance, point))).first()[0]
+        distance, farthest = channels.agg(F.max(F.struct(model.nearest().distance, F.array(*model.point())))).first()[0]
         if distance <= _MIN_DEVIATION**2:
             break
-        model = replace(model, centres=[*model.centres, farthest])
+        model = _settle(replace(model, centres=[*model.centres, farthest]), channels)
+    return model
+
+
+def _settle(model: Segments, channels: DataFrame) -> Segments:
+    """Move each centre to the mean of its channels until none moves any more."""
+    mean_point = F.array(*map(F.avg, model.point()))
+    for _ in range(_MAX_ITERATIONS):
+        means = [point for _, point in sorted(model.assign(channels).groupBy("segment").agg(mean_point).collect())]
+        if len(means) == len(model.centres) and np.allclose(means, model.centres):
+            break
+        model = replace(model, centres=means)
     return model
 
 

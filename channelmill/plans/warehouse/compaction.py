@@ -10,14 +10,13 @@ from channelmill.functions.times import utc_week
 from channelmill.lake import Lake
 from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean
-from channelmill.operators.frames import workflow_batches
-from channelmill.settings import SHUFFLE_TASKS
+from channelmill.operators.frames import lookup, workflow_batches
+from channelmill.settings import SHUFFLE_TASKS, TARGET_FILE_BYTES
 from channelmill.sinks.runs import RunTables
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
 
 WEEKLY_VIDEOS = "weekly_videos"
-TARGET_FILE_BYTES = 256 * 1024**2
 
 
 class CompactionError(RuntimeError):
@@ -37,9 +36,7 @@ def _inventory(rows: DataFrame, partition: str, columns: list[str]) -> DataFrame
     )
 
 
-def compact_partitions(
-    tables: RunTables, name: str, partition: str, target_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
+def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFrame:
     """Rewrite the partitions that have more files than their size needs; return each one's earlier `files`.
 
     `partition` must be part of the tables' run key. The new files replace the old in one commit, and only
@@ -47,12 +44,12 @@ def compact_partitions(
     """
     stored = tables.read(name, with_files=True)
     columns = stored.drop("file_path", "file_size").columns
-    inventory = _inventory(stored, partition, columns)
-    before = materialize(inventory.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)))
+    wanted = F.ceil(F.col("bytes") / TARGET_FILE_BYTES.get(stored.sparkSession))
+    before = materialize(_inventory(stored, partition, columns).withColumn("wanted", wanted))
     fragmented = before.where("files > wanted")
     new_files = fragmented.agg(F.sum("wanted")).first()[0]
     if new_files:
-        rows = stored.join(fragmented.select(partition, "wanted"), partition)
+        rows = lookup(stored, fragmented.select(partition, "wanted"), partition)
         slot = F.pmod(F.xxhash64(*columns), "wanted")
         packed = (
             rows.repartition(max(new_files, SHUFFLE_TASKS.get(stored.sparkSession)), partition, slot)

@@ -28,6 +28,9 @@ MAX_NAMED_RUNS = Setting("spark.channelmill.maxNamedRuns", 256)
 # The most lines in one part of a landed file.
 LINES_PER_FILE = Setting("spark.channelmill.linesPerFile", 250_000)
 
+# About how many bytes a file has after compaction.
+TARGET_FILE_BYTES = Setting("spark.channelmill.targetFileBytes", 256 * 1024**2)
+
 # About how many members of one group are matched with each other in one piece of work.
 TILE_SIZE = Setting("spark.channelmill.tileSize", 256)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from itertools import count
@@ -9,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,8 +33,15 @@ def naive(**offset: float) -> datetime:
 
 
 @cache
-def _arrow_schema(name: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+def _arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame whose `schema` is written out or is that of the input table of this name."""
+    fields = _arrow_schema(schema)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
 
 
 class Tables:
@@ -44,8 +54,10 @@ class Tables:
             self.add(name)
 
     def add(self, name: str, *rows: dict) -> None:
-        file = f"{table_path(self.dir, name)}/{next(_serial):06d}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(name)), file)
+        # A running stream must not see the file before it is complete.
+        draft = Path(table_path(self.dir, name), "_draft")
+        pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(name)), draft)
+        draft.rename(draft.with_name(f"{next(_serial):09d}.parquet"))
 
     def add_sound_run(self, workflow: str, slug: str | None = "artist", **place: object) -> None:
         """A started run that landed one channel, two videos and one comment."""
@@ -54,6 +66,14 @@ class Tables:
         self.add("landed_videos", video(workflow, "v1", **place), video(workflow, "v2", **place))
         self.add("landed_comments", comment(workflow, "m1", **place))
 
+    def add_answered_run(self, workflow: str, slug: str | None = "artist") -> None:
+        """A started run whose responses hold one channel, two videos and a comment on the first."""
+        self.add("channel_runs", started_run(workflow, slug))
+        self.add("channel_responses", response(workflow, [channel_item(subscriberCount="1000")]))
+        self.add("playlist_pages", page(workflow, ["v1", "v2"]))
+        self.add("video_responses", response(workflow, [video_item("v1", "50000"), video_item("v2", "10000")]))
+        self.add("comment_responses", response(workflow, [comment_item("m1")], video_id="v1"))
+
 
 def started_run(workflow: str, slug: str | None = "artist", **other: object) -> dict:
     names = {"artist_name_slug": slug, "artist_name_display": "The Artist"}
@@ -82,6 +102,17 @@ def line(workflow: str, kind: str, text: str, **other: object) -> dict:
     return {**_place(workflow), "kind": kind, "line_text": text, **other}
 
 
+def sound_lines(workflow: str, title: str = "title", **place: object) -> list[dict]:
+    """The three files of a run with one channel, two videos and one comment."""
+    fields = [
+        ("channel", {"channel_id": "c"}),
+        ("video", {"video_id": "v1", "title": title, "duration": "PT4M13S"}),
+        ("video", {"video_id": "v2", "title": title}),
+        ("comment", {"comment_id": "m1", "video_id": "v1"}),
+    ]
+    return [line(workflow, kind, json.dumps({**own, "published_at": PUBLISHED}), **place) for kind, own in fields]
+
+
 def response(workflow: str, items: list | None, **other: object) -> dict:
     call = {"response_id": next(_serial), "channel": "c", "workflow": workflow, "fetched_at": MONDAY}
     return {**call, "playlist_id": "uploads", "items": items, **other}

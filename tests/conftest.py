@@ -7,29 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from channelmill.lake import Lake
-from channelmill.settings import LINES_PER_FILE, MAX_GROUP_ROWS, TILE_SIZE
 from tests.builders import Tables
-from tests.hostile import HostileData
+from tests.running import TINY_LIMITS, start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in ANSI mode and far from UTC, where careless casts and date arithmetic show."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.ansi.enabled", "true")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "3g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_session(tmp_path_factory.mktemp("session"))
     yield session
     session.stop()
 
@@ -58,17 +42,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def tiny_limits(configure: Callable[[dict], None]) -> None:
-    """Make a handful of rows count as a huge group, so that small tables take the paths meant for hot keys."""
-    configure({MAX_GROUP_ROWS.key: 3, LINES_PER_FILE.key: 7, TILE_SIZE.key: 3})
-
-
-@pytest.fixture(scope="session")
-def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("hostile"))
-    HostileData(seed=1).fill(tables)
-    return tables.dir
+@pytest.fixture(params=["whole groups", "split groups"])
+def either_path(request: pytest.FixtureRequest, configure: Callable[[dict], None]) -> None:
+    """Run a test twice: as small data is handled, and as hot keys are."""
+    configure(TINY_LIMITS if request.param == "split groups" else {})
 
 
 @pytest.fixture
@@ -76,6 +53,12 @@ def tables(spark: SparkSession, tmp_path) -> Tables:
     return Tables(tmp_path / "tables")
 
 
+@pytest.fixture
+def redelivered(spark: SparkSession, tmp_path) -> Tables:
+    """A second set of input tables, for a later run against the same lake."""
+    return Tables(tmp_path / "redelivered")
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

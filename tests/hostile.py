@@ -10,7 +10,19 @@ import random
 from datetime import datetime
 
 from channelmill.model import CHANNEL, COMMENT, KINDS, VIDEO, Kind
-from tests.builders import Tables, at, channel_item, comment_item, completion, page, response, video_item
+from channelmill.operators.events import DEFAULT_BUCKET, ENDINGS
+from tests.builders import (
+    Tables,
+    at,
+    channel_item,
+    comment_item,
+    completion,
+    page,
+    response,
+    started_run,
+    stored_object,
+    video_item,
+)
 
 CHANNELS = ["c1", "c1", "c1", "C1", "007", "a b/c=d%20:é", "", "x{*}"]
 WORKFLOWS = [f"w{n}" for n in range(14)] + ["W1", "1e5", "run/1 +%", "", "..", "実行"]
@@ -84,8 +96,8 @@ class HostileData:
     def started_runs(self) -> list[dict]:
         slugs = ["a-b", "a-b", "a_b", "A-B", "it's", "(all)", "", None]
         return [
-            {"workflow": w, "channel": self.channel_of[w], "started_at": self.moment(), "artist_name_slug": self.pick(slugs)}
-            for w in self.some_workflows()
+            started_run(workflow, self.pick(slugs), channel=self.channel_of[workflow], started_at=self.moment())
+            for workflow in self.some_workflows()
         ]
 
     def places(self, sizes: list[int]) -> list[dict]:
@@ -189,7 +201,7 @@ class HostileData:
 
     def log_record(self, log_id: int) -> dict:
         service = self.pick(["extract", "transform", "workflow"])
-        usual = ["succeeded", "job failed", "crawl failed"] if service == "workflow" else ["started", "failed", "finished"]
+        usual = ["started"] * 9 + [*ENDINGS] if service == "workflow" else ["started", "failed", "finished"]
         return {
             "log_id": log_id,
             "logged_at": self.instant(),
@@ -206,8 +218,10 @@ class HostileData:
         inner += [f"processed_data/{table}/{tail}" for table in ("processed_video", "") for tail in tails]
         folders = [f"channel=c/workflow={workflow}{suffix}" for workflow in WORKFLOWS for suffix in ("", "", "-copy")]
         keys = [f"{self.pick(folders)}/{self.pick(inner)}" for _ in range(400)] + ["logs/a", "logs", "/", "", *folders]
-        placed = dict.fromkeys((self.mostly("bucket", "spare"), key) for key in keys)
-        return [
-            {"bucket_name": bucket, "object_key": key, "size_bytes": self.pick([0, 7, 10**12]), "modified_at": self.moment()}
-            for bucket, key in placed
-        ]
+        placed = [(self.mostly("bucket", "spare"), key) for key in keys]
+        expected = [*inner[:3], *(f"processed_data/{kind.processed_table}/_SUCCESS" for kind in KINDS)]
+        for workflow, channel in self.channel_of.items():
+            folder = f"channel={channel}/workflow={workflow}"
+            placed += [(self.mostly(DEFAULT_BUCKET, "spare"), f"{folder}/{key}") for key in expected]
+        sizes = [0, 7, 10**12]
+        return [stored_object(key, bucket, self.moment(), self.pick(sizes)) for bucket, key in dict.fromkeys(placed)]
