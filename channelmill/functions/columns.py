@@ -31,7 +31,7 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def record(**fields: Column | str) -> Column:

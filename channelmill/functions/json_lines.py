@@ -14,11 +14,24 @@ _READ_OPTIONS = {
 }
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# What may stand between the quotes of a JSON string.
+_CHARACTERS = r"""(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"""
+# Any string and, if it names a field, the field's text or number. Only what a shape keeps is captured.
+_FIELD = rf"""("{_CHARACTERS}")(?:(: ?"){_CHARACTERS}(")|(: ?-?[1-9])\d*+)?"""
+
 
 def is_blank(line: Column | str) -> Column:
     return F.trim(line) == ""
 
 
+def line_shape(line: Column | str) -> Column:
+    """The line with its fields' texts emptied and their numbers cut to one leading digit.
+
+    It has the same fields of the same JSON types, or is just as broken. Most lines of a file share one shape.
+    """
+    return F.regexp_replace(line, _FIELD, "$1$2$3$4")
+
+
 def parse_line(line: Column, object_type: str) -> Column:
     """Parse a line as `object_type`, a struct or a map. Pass the result to `parsed_object`.
 

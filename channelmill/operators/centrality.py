@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.operators.frames import lookup
+from channelmill.operators.skew import lookup
 from channelmill.settings import MAX_GROUP_ROWS, SHUFFLE_TASKS, TILE_SIZE
 from channelmill.workspace import materialize, together
 

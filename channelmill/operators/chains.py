@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.operators.frames import lookup
+from channelmill.operators.skew import in_large_group
 from channelmill.settings import MAX_CHAIN_NODES
 from channelmill.workspace import materialize
 
@@ -16,11 +16,10 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
     `nodes` has one stored row per node: `chain`, `node`, `next` (null at an end) and `is_first`. A walk that
     comes back to a node ends there. The node that a dangling `next` names is given too, as the last step.
     """
-    long = nodes.groupBy("chain").count().where(F.col("count") > MAX_CHAIN_NODES.get(nodes.sparkSession))
-    if long.isEmpty():
+    is_long = in_large_group(nodes, ["chain"], MAX_CHAIN_NODES)
+    if is_long is None:
         return _walk_in_place(nodes)
-    short_walks = _walk_in_place(lookup(nodes, long, "chain", "left_anti"))
-    return short_walks.unionByName(_walk_by_doubling(materialize(lookup(nodes, long, "chain", "left_semi"))))
+    return _walk_in_place(nodes.where(~is_long)).unionByName(_walk_by_doubling(nodes.where(is_long)))
 
 
 def _walk_in_place(nodes: DataFrame) -> DataFrame:

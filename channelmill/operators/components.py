@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import record
-from channelmill.operators.frames import lookup
+from channelmill.operators.skew import lookup
 from channelmill.workspace import materialize
 
 

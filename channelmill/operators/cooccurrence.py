@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.operators.frames import lookup
+from channelmill.operators.skew import lookup
 from channelmill.settings import SHUFFLE_TASKS, TILE_SIZE
 from channelmill.workspace import materialize
 

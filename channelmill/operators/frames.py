@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from itertools import pairwise
 
@@ -28,18 +28,6 @@ def runs_in(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(rows.select(*RUN) for rows in frames).distinct()
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, where one key may be very common, to a `table` with one row per key.
-
-    Spark broadcasts the table if it finds it small. If not, adaptive execution splits a hot key over many
-    tasks, but only in a join that shares its shuffle with no aggregation or window before or after it. The
-    hash of the keys, which must be of the same types on both sides, is joined on too and makes sure of that.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
-    return rows.join(table, [*keys, "_hash"], how).drop("_hash")
-
-
 def name_if_few(runs: DataFrame) -> list[Row] | None:
     """The rows of `runs` if they are few enough to be named to a reader one by one, else None."""
     most = MAX_NAMED_RUNS.get(runs.sparkSession)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.operators.sequences import has_large_group, ordered_groups
+from channelmill.operators.sequences import ordered_groups
+from channelmill.operators.skew import in_large_group, lookup
 from channelmill.workspace import materialize
 
 
@@ -16,20 +17,25 @@ def aggregate_with_median(
 ) -> DataFrame:
     """Group by the non-null `keys`; give `aggregates` and, named `median`, the exact median of `value`.
 
-    Spark's own median holds a group's values in the memory of one task, so it is used only after a check
-    that all groups are small. `rows` are read more than once and should be cheap to read.
+    Spark's own median holds a group's values in the memory of one task, so it is used only for groups that
+    were found small. `rows` are read more than once and should be cheap to read.
     """
-    groups = rows.groupBy(*keys)
-    if not has_large_group(rows, keys):
-        return groups.agg(*aggregates, F.median(value).alias(median))
-    totals = materialize(groups.agg(*aggregates, F.count(value).alias("_size")))
-    middles = materialize(_middle_values(rows, keys, value, totals.select(*keys, "_size")))
+
+    def in_memory(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).agg(*aggregates, F.median(value).alias(median))
+
+    is_large = in_large_group(rows, keys)
+    if is_large is None:
+        return in_memory(rows)
+    large = rows.where(is_large)
+    totals = materialize(large.groupBy(*keys).agg(*aggregates, F.count(value).alias("_size")))
+    middles = _middle_values(large, keys, value, totals.select(*keys, "_size"))
     medians = middles.groupBy(*keys).agg(F.avg(value).alias(median))
-    return totals.join(medians, list(keys), "left").drop("_size")
+    return in_memory(rows.where(~is_large)).unionByName(totals.join(medians, list(keys), "left").drop("_size"))
 
 
 def _middle_values(rows: DataFrame, keys: Sequence[str], value: str, sizes: DataFrame) -> DataFrame:
     """The one or two distinct values of each group that have at most half of its values on either side."""
     counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
     ranked = ordered_groups(counts, keys, [value]).with_running_total(through=F.col("count")).rows
-    return ranked.join(sizes, list(keys)).where("2 * (through - count) <= _size AND 2 * through >= _size")
+    return lookup(ranked, sizes, keys).where("2 * (through - count) <= _size AND 2 * through >= _size")

@@ -5,94 +5,102 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.settings import MAX_GROUP_ROWS, SHUFFLE_TASKS
+from channelmill.operators.skew import in_large_group
+from channelmill.settings import SHUFFLE_TASKS
 from channelmill.workspace import materialize
 
 _SLICE = "_slice"
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task should take. Only the key columns are read."""
-    limit = MAX_GROUP_ROWS.get(rows.sparkSession)
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-
-
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
 ) -> OrderedGroups:
     """Group `rows` by the non-null `keys`, each group ascending in `order`, which must leave no ties.
 
-    If every group is small, plain windows do the work. Otherwise the rows are range-partitioned on keys
-    and order, which cuts large groups into consecutive slices of even size, and stored with their slice.
-    `sized_by` may name a cheaper frame whose groups are no smaller, such as the rows before cleaning.
+    Plain windows serve the small groups. The large ones are range-partitioned on keys and order, which cuts
+    them into consecutive slices of even size, and stored with their slice. `sized_by` may name a cheaper
+    frame whose groups are no smaller, such as the rows before cleaning.
     """
-    sliced = has_large_group(rows if sized_by is None else sized_by, keys)
-    if sliced:
-        ranges = rows.repartitionByRange(SHUFFLE_TASKS.get(rows.sparkSession), *keys, *order)
-        rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedGroups(rows, list(keys), list(order), sliced)
+    is_large = in_large_group(rows if sized_by is None else sized_by, keys)
+    if is_large is None:
+        return OrderedGroups(list(keys), list(order), rows)
+    ranges = rows.where(is_large).repartitionByRange(SHUFFLE_TASKS.get(rows.sparkSession), *keys, *order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return OrderedGroups(list(keys), list(order), rows.where(~is_large), sliced)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in ordered groups. Windows run inside a slice, which starts from a summary of those before it."""
+    """Rows in ordered groups: the `small` groups, and those that are `sliced`, if there are any.
+
+    In a sliced group, windows run inside each slice, which starts from a summary of the slices before it.
+    """
 
-    frame: DataFrame
     keys: list[str]
     order: list[str]
-    sliced: bool
+    small: DataFrame
+    sliced: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.small if self.sliced is None else self.small.unionByName(self.sliced.drop(_SLICE))
 
     def with_previous(self, **values: Column) -> OrderedGroups:
         """Add each value as it was on the group's nearest earlier row where it is not null."""
-        earlier = self._window().rowsBetween(Window.unboundedPreceding, -1)
-        inside = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in values.items()}
-        if not self.sliced:
-            return replace(self, frame=self.frame.withColumns(inside))
-        place = F.struct(*self.order)
-        summaries = {name: F.max_by(value, F.when(value.isNotNull(), place)) for name, value in values.items()}
-        return self._across_slices(inside, summaries, lambda name: F.last(name, ignorenulls=True), F.coalesce)
+        return self._with_folds(
+            values,
+            fold=lambda value: F.last(value, ignorenulls=True),
+            up_to=-1,
+            summarize=lambda value: F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
+            combine=F.coalesce,
+        )
 
     def with_running_total(self, **amounts: Column) -> OrderedGroups:
         """Add the sum of each non-null amount over the group's rows up to and including this one."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
-        inside = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        if not self.sliced:
-            return replace(self, frame=self.frame.withColumns(inside))
-        summaries = {name: F.sum(amount) for name, amount in amounts.items()}
-        return self._across_slices(inside, summaries, F.sum, lambda own, carried: own + F.zeroifnull(carried))
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_SLICE] if self.sliced else [])).orderBy(*self.order)
+        return self._with_folds(
+            amounts, fold=F.sum, up_to=0, summarize=F.sum, combine=lambda own, carried: own + F.zeroifnull(carried)
+        )
 
-    def _across_slices(
+    def _with_folds(
         self,
-        inside: dict[str, Column],
-        summaries: dict[str, Column],
-        fold: Callable[[str], Column],
+        values: dict[str, Column],
+        fold: Callable[[Column], Column],
+        up_to: int,
+        summarize: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        """Summarize each slice, `fold` the summaries before it, and `combine` that with the results inside."""
+        """`fold` each value from the start of its group `up_to` an offset from its row.
+
+        `summarize` is the same fold as an aggregate over a whole slice. `combine` takes the result inside
+        a slice and the fold of the earlier slices' summaries.
+        """
+
+        def folded_within(*group: str) -> dict[str, Column]:
+            window = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, up_to)
+            return {name: fold(value).over(window) for name, value in values.items()}
+
+        small = self.small.withColumns(folded_within(*self.keys))
+        if self.sliced is None:
+            return replace(self, small=small)
+
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            self.frame.groupBy(*self.keys, _SLICE)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .withColumn("_carried", F.struct(*(fold(name).over(earlier).alias(name) for name in summaries)))
+            self.sliced.groupBy(*self.keys, _SLICE)
+            .agg(*(summarize(value).alias(name) for name, value in values.items()))
+            .withColumn("_carried", F.struct(*(fold(F.col(name)).over(earlier).alias(name) for name in values)))
             .withColumn("_continues", F.row_number().over(slices) > 1)
             .where("_continues")
             .select(*self.keys, _SLICE, "_carried")
         )
         # Only one group can cross each border between slices, so there are fewer such rows than slices.
-        joined = self.frame.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        joined = self.sliced.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        inside = folded_within(*self.keys, _SLICE)
         results = {name: combine(own, F.col("_carried")[name]) for name, own in inside.items()}
-        return replace(self, frame=joined.withColumns(results).drop("_carried"))
+        return replace(self, small=small, sliced=joined.withColumns(results).drop("_carried"))
 
 
 def with_stretch(rows: DataFrame, keys: Sequence[str], step: Column) -> DataFrame:

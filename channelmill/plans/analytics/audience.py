@@ -12,8 +12,9 @@ from channelmill.model import COMMENT, VIDEO
 from channelmill.operators.centrality import rank_members
 from channelmill.operators.cleaning import current_rows
 from channelmill.operators.cooccurrence import shared_groups
-from channelmill.operators.frames import lookup, with_artists
+from channelmill.operators.frames import with_artists
 from channelmill.operators.ranking import top_per_group
+from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_landed, read_table
 from channelmill.workspace import materialize
 

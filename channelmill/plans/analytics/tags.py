@@ -11,8 +11,8 @@ from channelmill.model import VIDEO
 from channelmill.operators.cleaning import current_rows
 from channelmill.operators.components import connected_components
 from channelmill.operators.cooccurrence import shared_groups
-from channelmill.operators.frames import lookup
 from channelmill.operators.medians import aggregate_with_median
+from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
 

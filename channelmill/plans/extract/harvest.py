@@ -13,7 +13,7 @@ from channelmill.lake import Lake
 from channelmill.model import CHANNEL, COMMENT, KINDS, RUN, VIDEO
 from channelmill.operators import responses
 from channelmill.operators.events import DEFAULT_BUCKET, announce
-from channelmill.operators.frames import lookup, union_all
+from channelmill.operators.frames import union_all
 from channelmill.operators.responses import (
     APIS,
     CHANNEL_API,
@@ -25,6 +25,7 @@ from channelmill.operators.responses import (
     Api,
 )
 from channelmill.operators.sequences import ordered_groups
+from channelmill.operators.skew import lookup
 from channelmill.sinks.keyed import KeyedTable
 from channelmill.sinks.landing import record_lines, run_files, write_lines
 from channelmill.sinks.run_log import log_records

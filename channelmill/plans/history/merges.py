@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from channelmill.lake import Lake
 from channelmill.model import COMMENT, VIDEO, Kind
 from channelmill.operators.cleaning import usable_rows
-from channelmill.operators.frames import lookup, workflow_batches
+from channelmill.operators.frames import union_all, workflow_batches
+from channelmill.operators.skew import lookup
 from channelmill.sinks.keyed import KeyedTable
 from channelmill.sources.tables import read_landed
 
@@ -56,9 +57,10 @@ def merge_videos(table: KeyedTable, batch: DataFrame) -> None:
         if table.exists() and new_workflows.isEmpty():
             return
         batch = lookup(batch, new_workflows, "workflow", "left_semi")
-        sightings = _sightings(batch, VIDEO).withColumn("runs_seen", F.lit(0).cast("bigint"))
-        new_runs = F.count_distinct(F.when(F.col("runs_seen") == 0, F.col("workflow")))
-        load.append(table.name, _merged(table, batch, sightings, runs_seen=F.sum("runs_seen") + new_runs))
+        sightings = _sightings(batch, VIDEO)
+        # Counted in the merge itself, distinct runs would send the whole rows through a second shuffle.
+        new_runs = sightings.select("video_id", "workflow").distinct().withColumn("runs_seen", F.lit(1))
+        load.append(table.name, _merged(table, batch, union_all([sightings, new_runs]), runs_seen=F.sum("runs_seen")))
 
 
 def merge_comments(table: KeyedTable, batch: DataFrame) -> None:

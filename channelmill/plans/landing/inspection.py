@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import any_of, computed_once
-from channelmill.functions.json_lines import json_type
+from channelmill.functions.json_lines import json_type, line_shape
 from channelmill.functions.times import parse_time
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN, Kind
@@ -48,16 +48,23 @@ def quarantine_bad_lines(
 
 
 def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields and JSON types in the landed files, and flag drift from the declared schemas."""
-    objects = parse_lines(read_table(spark, data_dir, "landing_lines"), "map<string, string>")
+    """Count the fields and JSON types in the landed files, and flag drift from the declared schemas.
+
+    The lines of each file are first counted by shape, and only the few shapes are parsed.
+    """
+    lines = read_table(spark, data_dir, "landing_lines").withColumn("line_text", computed_once(line_shape("line_text")))
+    shapes = lines.groupBy("kind", "workflow", "line_text").agg(
+        F.count("*").alias("lines"), F.min("ingested_at").alias("ingested_at")
+    )
     fields = (
-        objects.where(F.col("object").isNotNull())
+        parse_lines(shapes, "map<string, string>")
+        .where(F.col("object").isNotNull())
         .withColumn("typed", computed_once(F.map_values(F.from_json("line_text", "map<string, variant>"))))
         .select("*", F.posexplode("object").alias("index", "field_name", "written"))
         .withColumn("json_type", json_type(F.get("typed", F.col("index")), F.col("written")))
     )
     seen = fields.groupBy("kind", "field_name", "json_type").agg(
-        F.count("*").alias("line_count"),
+        F.sum("lines").alias("line_count"),
         F.count_distinct("workflow").alias("run_count"),
         F.min("ingested_at").alias("first_seen_at"),
     )

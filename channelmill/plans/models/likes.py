@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from channelmill.lake import Lake
 from channelmill.model import VIDEO
 from channelmill.operators.cleaning import current_rows
-from channelmill.operators.frames import lookup
+from channelmill.operators.skew import lookup
 from channelmill.plans.analytics.catalogue import length_band
 from channelmill.plans.models.evaluation import log_error, report_evaluation
 from channelmill.sources.tables import read_landed

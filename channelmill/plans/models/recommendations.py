@@ -9,9 +9,10 @@ from channelmill.functions.columns import record
 from channelmill.lake import Lake
 from channelmill.model import COMMENT
 from channelmill.operators.cleaning import with_time
-from channelmill.operators.frames import lookup, union_all
+from channelmill.operators.frames import union_all
 from channelmill.operators.ranking import top_per_group
 from channelmill.operators.sequences import ordered_groups
+from channelmill.operators.skew import lookup
 from channelmill.plans.models.evaluation import report_evaluation
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
@@ -22,12 +23,13 @@ MODEL = "channel_recommendations"
 _MIN_LINKS_TO_HOLD_OUT = 3
 # Two channels go together for an author who reached them at most this many steps apart.
 _CONTEXT_STEPS = 3
-# The size of the nearest-neighbour model: the similar channels that it knows for each channel.
-_NEIGHBOURS = 20
 
 
 def _links(landed: DataFrame) -> DataFrame:
-    """Each author's channels, with the `step` at which they were reached and whether one `is_held_out`."""
+    """Each author's channels, with the `step` at which they were reached and the known `steps_since`.
+
+    The held-out channel comes after the last known one, so its `steps_since` is negative.
+    """
     first_comments = materialize(
         with_time(landed)
         .where("author_display_name IS NOT NULL AND published_at IS NOT NULL")
@@ -35,9 +37,9 @@ def _links(landed: DataFrame) -> DataFrame:
         .agg(F.min("published_at").alias("since"))
     )
     steps = ordered_groups(first_comments, ["author"], ["since", "channel"]).with_running_total(step=F.lit(1)).rows
-    is_held_out = (F.col("step") == F.col("count")) & (F.col("count") >= _MIN_LINKS_TO_HOLD_OUT)
+    known_steps = F.col("count") - (F.col("count") >= _MIN_LINKS_TO_HOLD_OUT).cast("int")
     counted = lookup(steps, first_comments.groupBy("author").count(), "author")
-    return materialize(counted.select("author", "channel", "step", is_held_out.alias("is_held_out")))
+    return materialize(counted.select("author", "channel", "step", (known_steps - F.col("step")).alias("steps_since")))
 
 
 def _popularity(known: DataFrame) -> DataFrame:
@@ -48,47 +50,48 @@ def _popularity(known: DataFrame) -> DataFrame:
 
 
 def _similar_channels(known: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each channel's nearest `other` channels, by the cosine of the authors who reached both in succession.
+    """For each `source` channel, the channels that go with it, numbered by `nearness`.
 
-    Every link is compared with the few before it, so the work stays linear even for an author who is everywhere.
+    Their `similarity` is the cosine of the authors who reached both in succession. Every link is compared
+    with the few before it, so the work stays linear even for an author who is everywhere.
     """
     back = F.explode(F.sequence(F.col("step") - _CONTEXT_STEPS, F.col("step") - 1))
-    later = known.select("author", F.col("channel").alias("other"), back.alias("step"))
-    both_ways = F.array(record(channel="channel", other="other"), record(channel="other", other="channel"))
-    cosines = (
-        known.join(later, ["author", "step"])
-        .select(F.inline(both_ways))
-        .groupBy("channel", "other")
-        .count()
-        .join(popularity, "channel")
-        .join(popularity.selectExpr("channel AS other", "authors AS other_authors"), "other")
-        .selectExpr("channel", "other", "count / sqrt(authors) / sqrt(other_authors) AS similarity")
+    later = known.select("author", F.col("channel").alias("later"), back.alias("step"))
+    both_ways = F.array(record(source="channel", channel="later"), record(source="later", channel="channel"))
+    counted = known.join(later, ["author", "step"]).select(F.inline(both_ways)).groupBy("source", "channel").count()
+    sources = popularity.selectExpr("channel AS source", "authors AS source_authors")
+    cosines = materialize(
+        lookup(lookup(counted, sources, "source"), popularity, "channel").selectExpr(
+            "source", "channel", "place", "count / sqrt(source_authors * double(authors)) AS similarity"
+        )
     )
-    return top_per_group(cosines, ["channel"], [F.desc("similarity"), "other"], _NEIGHBOURS, "nearness")
+    nearest_first = ordered_groups(cosines.withColumn("less", -F.col("similarity")), ["source"], ["less", "place"])
+    return nearest_first.with_running_total(nearness=F.lit(1)).rows
 
 
 def _candidates(known: DataFrame, suggestions: int) -> DataFrame:
-    """The channels worth weighing for each author, with a `score` and, for popular ones, their `place`.
+    """The channels that can be among an author's best, with their `similarity` and their `place` by popularity.
 
-    An author with n channels is also offered the n + `suggestions` most popular, which always leaves
-    enough once the author's own are taken out.
+    An author with n channels of their own reads the first n + `suggestions` entries of each list: that of
+    the popular channels, and those of the author's last few. No channel further down could win.
     """
     popularity = _popularity(known)
-    similar = lookup(known, _similar_channels(known, popularity), "channel")
-    last_place = F.col("step") + suggestions
-    places = F.sequence(F.when(F.col("step") == 1, F.col("step")).otherwise(last_place), last_place)
-    popular = known.select("author", F.explode(places).alias("place")).join(popularity, "place")
+    last_depth = F.col("step") + suggestions
+    own_depths = F.sequence(F.when(F.col("step") == 1, F.col("step")).otherwise(last_depth), last_depth)
+    depths = known.select("author", F.explode(own_depths).alias("depth"))
+    recent = known.where(F.col("steps_since") < _CONTEXT_STEPS).groupBy("author")
+    readings = lookup(depths, recent.agg(F.collect_list("channel").alias("sources")), "author").selectExpr(
+        "author", "explode(sources) AS source", "depth AS nearness"
+    )
     offers = [
-        similar.selectExpr("author", "other AS channel", "similarity"),
-        popular.select("author", "channel", "place"),
-        known.select("author", "channel", F.lit(True).alias("is_own")),
+        lookup(readings, _similar_channels(known, popularity), ["source", "nearness"]),
+        lookup(depths.withColumnRenamed("depth", "place"), popularity, "place"),
+        known,
     ]
-    # Summed as decimals, scores do not depend on the order of the rows, and so neither do ties.
-    score = F.sum(F.col("similarity").cast("decimal(8,7)"))
     return (
         union_all(offers)
         .groupBy("author", "channel")
-        .agg(score.alias("score"), F.min("place").alias("place"), F.count("is_own").alias("own"))
+        .agg(F.max("similarity").alias("similarity"), F.min("place").alias("place"), F.count("step").alias("own"))
         .where("own = 0")
     )
 
@@ -96,21 +99,21 @@ def _candidates(known: DataFrame, suggestions: int) -> DataFrame:
 def recommend_channels(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, suggestions: int = 3
 ) -> DataFrame:
-    """Suggest further channels to each comment author: those most like the author's own, then popular ones.
+    """Suggest further channels to each comment author: those most like the author's last few, then popular ones.
 
     The last channel of each author with three or more is kept from the model. How many of those it
     suggests is reported beside the same figure for suggesting popular channels only.
     """
     links = _links(read_landed(spark, data_dir, COMMENT))
-    held_out = links.where("is_held_out").selectExpr("author", "channel AS held_out_channel")
-    candidates = materialize(_candidates(links.where("NOT is_held_out"), suggestions))
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "channel"]
+    held_out = links.where("steps_since < 0")
+    candidates = materialize(_candidates(links.where("steps_since >= 0"), suggestions))
+    best_first = [F.desc_nulls_last("similarity"), "place"]
     chosen = materialize(top_per_group(candidates, ["author"], best_first, suggestions, "suggestion_rank"))
-    popular = top_per_group(candidates.where("place IS NOT NULL"), ["author"], ["place"], suggestions, "popular_rank")
+    popular = top_per_group(candidates, ["author"], ["place"], suggestions, "popular_rank")
 
     link = ["author", "channel"]
-    cases = links.where("is_held_out").join(chosen, link, "left").join(popular, link, "left")
+    cases = held_out.join(chosen, link, "left").join(popular, link, "left")
     report_evaluation(Lake(spark, lake_dir), MODEL, cases, "hits", F.count("suggestion_rank"), F.count("popular_rank"))
-    return chosen.join(held_out, "author", "left").select(
+    return chosen.join(held_out.selectExpr("author", "channel AS held_out_channel"), "author", "left").select(
         F.col("author").alias("author_display_name"), "suggestion_rank", "channel", "held_out_channel"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -16,8 +17,8 @@ from channelmill.functions.times import utc_week
 from channelmill.lake import Lake
 from channelmill.model import COMMENT
 from channelmill.operators.cleaning import current_rows, usable_rows
-from channelmill.operators.frames import lookup
 from channelmill.operators.ranking import top_per_group
+from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
 
@@ -29,9 +30,9 @@ _POOL_LINES = 100
 # A word says something only once it stands in this many pools.
 _MIN_POOLS = 3
 # Clusters whose centres have a greater cosine than this are one theme.
-_SAME_THEME = 0.55
+_SAME_THEME = 0.4
 # A word marks a theme if it is there this many standard deviations more often than by chance.
-_MIN_SURPRISE = 4.0
+_MIN_SURPRISE = 3.0
 _LABEL_WORDS = 5
 
 
@@ -68,7 +69,9 @@ def learn_themes(comments: DataFrame, max_themes: int, dimensions: int, seed: in
     """
     if comments.isEmpty() or (pools := _pools(comments, dimensions)).isEmpty():
         return comments.sparkSession.createDataFrame([], "word string, theme int, evidence double, surprise double")
-    model = KMeans(k=max_themes, distanceMeasure="cosine", maxIter=10, seed=seed, predictionCol="cluster").fit(pools)
+    # The usual rule of thumb, which keeps the clusters of a small harvest large enough to show their words.
+    clusters = max(min(max_themes, math.isqrt(pools.count() // 2)), 2)
+    model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=seed, predictionCol="cluster").fit(pools)
     uses = materialize(model.transform(pools).withColumn("word", F.explode("words")).groupBy("word", "cluster").count())
     sizes = dict(uses.groupBy("cluster").sum("count").collect())
     themes = _merge_alike(np.array(model.clusterCenters()), sizes)

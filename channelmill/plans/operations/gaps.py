@@ -9,7 +9,7 @@ from channelmill.functions.times import local_week
 from channelmill.lake import Lake
 from channelmill.model import RUN
 from channelmill.operators.events import DEFAULT_BUCKET, announce, completion_events
-from channelmill.operators.frames import lookup
+from channelmill.operators.skew import lookup
 from channelmill.plans.extract.harvest import event_outbox
 from channelmill.plans.operations.objects import run_folders
 from channelmill.sources.tables import read_table

@@ -17,7 +17,7 @@ from channelmill.functions.times import DAY_MICROS, micros_between, parse_time
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN, Kind
 from channelmill.operators.events import completion_events
-from channelmill.operators.frames import lookup
+from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_table
 
 CRAWLED_PARTITIONS = "crawled_partitions"

@@ -9,8 +9,8 @@ from channelmill.functions.columns import total
 from channelmill.functions.times import parse_time
 from channelmill.model import CHANNEL, COMMENT, RUN, VIDEO
 from channelmill.operators.cleaning import clean
-from channelmill.operators.frames import lookup
 from channelmill.operators.responses import TOP_VIDEOS, most_viewed
+from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_landed
 
 

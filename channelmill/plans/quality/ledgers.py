@@ -10,7 +10,8 @@ from channelmill.functions.durations import strict_seconds
 from channelmill.functions.times import parse_time, utc_week
 from channelmill.model import RUN, VIDEO, Kind
 from channelmill.operators.cleaning import current_rows
-from channelmill.operators.frames import lookup, stack_kinds
+from channelmill.operators.frames import stack_kinds
+from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_all_landed, read_landed
 from channelmill.workspace import materialize
 

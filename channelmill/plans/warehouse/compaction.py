@@ -10,7 +10,8 @@ from channelmill.functions.times import utc_week
 from channelmill.lake import Lake
 from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean
-from channelmill.operators.frames import lookup, workflow_batches
+from channelmill.operators.frames import workflow_batches
+from channelmill.operators.skew import lookup
 from channelmill.settings import SHUFFLE_TASKS, TARGET_FILE_BYTES
 from channelmill.sinks.runs import RunTables
 from channelmill.sources.tables import read_landed

@@ -12,7 +12,8 @@ from channelmill.functions.columns import total
 from channelmill.lake import Lake
 from channelmill.model import COMMENT, KINDS, RUN, Kind
 from channelmill.operators.cleaning import clean, is_usable, with_time
-from channelmill.operators.frames import lookup, runs_in, union_all, workflow_batches
+from channelmill.operators.frames import runs_in, union_all, workflow_batches
+from channelmill.operators.skew import lookup
 from channelmill.sinks.runs import RunTables
 from channelmill.sources.tables import read_all_landed, read_landed
 from channelmill.workspace import materialize

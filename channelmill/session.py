@@ -1,4 +1,4 @@
-"""The session used by the command line. Library functions accept any session and change none of its settings."""
+"""The session used by the command line. Library functions accept any session and leave its settings as they are."""
 
 from __future__ import annotations
 

@@ -26,7 +26,7 @@ MAX_CHAIN_NODES = Setting("spark.channelmill.maxChainNodes", 1_024)
 MAX_NAMED_RUNS = Setting("spark.channelmill.maxNamedRuns", 256)
 
 # The most lines in one part of a landed file.
-LINES_PER_FILE = Setting("spark.channelmill.linesPerFile", 250_000)
+LINES_PER_FILE = Setting("spark.channelmill.linesPerFile", 100_000)
 
 # About how many bytes a file has after compaction.
 TARGET_FILE_BYTES = Setting("spark.channelmill.targetFileBytes", 256 * 1024**2)

@@ -56,10 +56,10 @@ def declared_columns(kind: Kind) -> list[Column]:
 
     Parquet tables accept `NOT NULL` without enforcing it, so the check is part of the expression.
     """
-    columns = {name: F.col(name).cast(sql_type) for name, sql_type in COLUMNS[kind].items()}
+    columns = {name: f"CAST({name} AS {sql_type})" for name, sql_type in COLUMNS[kind].items()}
     for name in required_columns(kind):
-        columns[name] = F.coalesce(columns[name], F.raise_error(f"{table_name(kind)}.{name} is required"))
-    return [column.alias(name) for name, column in columns.items()]
+        columns[name] = f"coalesce({columns[name]}, raise_error('{table_name(kind)}.{name} is required'))"
+    return [F.expr(f"{value} AS {name}") for name, value in columns.items()]
 
 
 def routed_rows(rows: DataFrame, kind: Kind) -> DataFrame:

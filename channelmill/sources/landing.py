@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from channelmill.files import SharedPath
 from channelmill.functions.columns import computed_once, record
 from channelmill.functions.json_lines import is_blank, parse_line, parsed_object
 from channelmill.model import RUN, Kind
-from channelmill.operators.frames import lookup, name_if_few
+from channelmill.operators.frames import name_if_few
+from channelmill.operators.skew import lookup
+from channelmill.settings import SHUFFLE_TASKS
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_lines(
@@ -46,13 +51,27 @@ def _read_folders(spark: SparkSession, landing_dir: str, patterns: Iterable[str]
     folders = [f"{landing_dir}/{pattern}" for pattern in patterns]
     if present := [folder for folder in folders if SharedPath(spark, folder).matches_anything()]:
         reader = spark.read.schema("value string, channel string, workflow string").option("basePath", landing_dir)
-        files = reader.text(present, lineSep="\n", pathGlobFilter="data_*.json")
+        with _few_listing_tasks(spark):
+            files = reader.text(present, lineSep="\n", pathGlobFilter="data_*.json")
     else:
         files = spark.read.text([]).withColumns({name: F.lit("") for name in RUN})
     in_raw_area = F.substring_index("_metadata.file_path", "/", -2).startswith(f"{layout.RAW_AREA}/")
     return _as_lines(files.where(in_raw_area), F.regexp_extract("_metadata.file_name", layout.FILE_NAME, 1))
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise, Spark lists each folder in a task of its own, which costs more than the listing."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, max(2 * spark.sparkContext.defaultParallelism, SHUFFLE_TASKS.get(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 def _as_lines(files: DataFrame, kind: Column) -> DataFrame:
     part = F.concat(F.lit("0"), F.regexp_extract("_metadata.file_name", layout.FILE_NAME, 2)).cast("bigint")
     return files.select(
@@ -71,6 +90,11 @@ def parse_lines(lines: DataFrame, object_type: str) -> DataFrame:
     return parsed.withColumn("object", computed_once(parsed_object(F.col("object"), text)))
 
 
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor one JSON object. The parser skips all values, which is quick."""
+    return parse_lines(lines, "struct<unused string>").where(F.col("object").isNull()).drop("object")
+
+
 def type_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     """The non-blank lines of one kind, with the kind's fields and the flag `broken`.
 

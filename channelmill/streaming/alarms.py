@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import floor_div
 from channelmill.lake import Lake
 from channelmill.operators.events import is_failure
-from channelmill.operators.frames import lookup
 from channelmill.operators.sequences import with_stretch
+from channelmill.operators.skew import lookup
 from channelmill.streaming.runner import drain, forget_after, maintain, open_stream
 
 ALARMS = "failure_alarms"

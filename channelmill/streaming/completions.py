@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
 from channelmill.operators.events import completion_events, run_requests
-from channelmill.operators.frames import lookup, union_all
+from channelmill.operators.frames import union_all
 from channelmill.operators.matching import first_finish_within
+from channelmill.operators.skew import lookup
 from channelmill.sinks.keyed import KeyedTable
 from channelmill.streaming.runner import drain, maintain, open_stream
 from channelmill.workspace import together

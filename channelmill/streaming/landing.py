@@ -12,7 +12,7 @@ from channelmill.model import CHANNEL, COMMENT, KINDS, RUN, VIDEO, Kind
 from channelmill.operators.cleaning import WITHIN_RUN, clean
 from channelmill.operators.frames import union_all
 from channelmill.sinks.keyed import KeyedTable
-from channelmill.sources.landing import type_lines
+from channelmill.sources.landing import broken_lines, type_lines
 from channelmill.streaming.runner import drain, open_stream
 from channelmill.workspace import together
 
@@ -33,14 +33,13 @@ def streamed_table(lake: Lake, kind: Kind) -> KeyedTable:
 
 def curate_lines(lake: Lake, lines: DataFrame) -> None:
     """Upsert the clean rows among some lines, and quarantine the broken ones."""
-    typed = {kind: type_lines(lines, kind) for kind in KINDS}
-    broken = union_all(rows.where("broken").select(*lines.columns) for rows in typed.values())
-    upserts = [
-        partial(streamed_table(lake, kind).upsert, clean(rows, kind).select(*kind.processed_columns, "line_no"))
-        for kind, rows in typed.items()
-    ]
+
+    def upsert(kind: Kind) -> None:
+        cleaned = clean(type_lines(lines, kind), kind)
+        streamed_table(lake, kind).upsert(cleaned.select(*kind.processed_columns, "line_no"))
+
     quarantine = lake.keyed_table(BROKEN_LINES, ["workflow", "kind", "line_no"])
-    together(lake.spark, *upserts, partial(quarantine.upsert, broken))
+    together(lake.spark, *(partial(upsert, kind) for kind in KINDS), lambda: quarantine.upsert(broken_lines(lines)))
 
 
 def landing_stream_curation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

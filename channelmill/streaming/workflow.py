@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN
 from channelmill.operators.events import completion_events, notification, run_requests
-from channelmill.operators.frames import lookup, name_if_few, runs_in
+from channelmill.operators.frames import name_if_few, runs_in
+from channelmill.operators.skew import lookup
 from channelmill.plans.extract.harvest import Harvest, event_outbox, land_runs
 from channelmill.plans.transform.publishing import publish_runs, warehouse_rows
 from channelmill.plans.transform.runs import publish_files

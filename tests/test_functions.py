@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import floor_div, total
 from channelmill.functions.durations import strict_seconds, total_seconds
-from channelmill.functions.json_lines import parse_line, parsed_object
+from channelmill.functions.json_lines import line_shape, parse_line, parsed_object
 from channelmill.functions.text import count_or_zero, is_bad_count, join_tags, tag_set, words
 from channelmill.functions.times import local_week, parse_time, utc_date, utc_week
 from channelmill.sinks.run_log import log_line
@@ -89,6 +90,24 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     assert_maps(spark, lambda line: parsed_object(parse_line(line, "struct<n bigint>"), line), cases)
 
 
+def test_a_shape_has_the_fields_and_types_of_its_line_or_is_as_broken(spark):
+    def field_types(text: str) -> dict | None:
+        try:
+            return {name: type(value) for name, value in json.loads(text).items()}
+        except (ValueError, AttributeError):
+            return None
+
+    dice = random.Random(1)
+    sound = json.dumps({"a:": 'x":"y\\', "b": ["c:", ": 12"], "n": -120, "f": 10.5, "z": 0, "o": {"k": "é\n"}})
+    lines = [sound, json.dumps({"long": '"\n' * 50_000})]
+    for _ in range(2_000):
+        at = dice.randrange(len(sound))
+        lines.append(sound[:at] + dice.choice(['"', "\\", "\t", "0", ":", ""]) + sound[at + dice.randrange(3) :])
+    shapes = dict(tuples(frame(spark, "line string", zip(lines)).withColumn("shape", line_shape("line"))))
+    assert shapes[sound] == '{"a:": "", "b": ["c:", ": 12"], "n": -1, "f": 1.5, "z": 0, "o": {"k": ""}}'
+    assert [line for line, shape in shapes.items() if field_types(line) != field_types(shape)] == []
+
+
 def test_division_rounds_down_over_all_64_bits(spark):
     assert_maps(spark, lambda n: floor_div(n, 10), {19: 1, -1: -1, -10: -1, 2**63 - 1: (2**63 - 1) // 10}, "bigint")
 

@@ -18,6 +18,7 @@ from channelmill.plans.models.themes import NO_THEME, comment_themes
 from tests.builders import at, comment, frame, video
 from tests.comparison import assert_same_rows, records, run_sql, tuples
 from tests.hostile import HostileData
+from tests.running import TINY_LIMITS
 
 HELD_OUT_SNAPSHOTS = """
     SELECT video_id, ingested_at AS target_at, lag(view_count) OVER history AS previous_views,
@@ -45,9 +46,10 @@ def source(request) -> str:
 
 
 @pytest.fixture
-def data_dir(source, sample_dir, tables) -> str:
+def data_dir(source, sample_dir, tables, configure) -> str:
     if source == "sample":
         return sample_dir("sf0.1")
+    configure(TINY_LIMITS)
     HostileData(seed=4).fill(tables)
     return tables.dir
 
@@ -98,20 +100,25 @@ def test_segments_are_tight_and_each_channel_is_in_its_nearest(spark, data_dir):
     assert np.choose(segments, distances).sum() <= 0.7 * (points**2).sum()
 
 
-def test_suggestions_are_new_to_their_author_and_beat_popularity(spark, source, data_dir, lake):
+def test_suggestions_equal_a_ranking_of_all_channels_and_beat_popularity(spark, source, data_dir, lake):
     links = dict(tuples(run_sql(AUTHOR_LINKS, data_dir)))
     held_out = {author: channels.pop() for author, channels in links.items() if len(channels) >= 3}
     authors = Counter(channel for channels in links.values() for channel in channels)
     popular = sorted(authors, key=lambda channel: (-authors[channel], channel))
+    close = Counter(both for own in links.values() for apart in (1, 2, 3) for both in zip(own, own[apart:]))
     suggested = defaultdict(list)
     for author, rank, channel, hidden in tuples(recommendations.recommend_channels(spark, data_dir, lake.root)):
         suggested[author].append(channel)
         assert rank == len(suggested[author]) and hidden == held_out.get(author)
 
+    def similarity(a: str, b: str) -> float:
+        return (close[a, b] + close[b, a]) / math.sqrt(authors[a] * authors[b])
+
     hits = popular_hits = 0
     for author, own in links.items():
         candidates = [channel for channel in popular if channel not in own]
-        assert len(suggested[author]) == len(set(suggested[author]) & set(candidates)) == min(3, len(candidates))
+        scores = {channel: max(similarity(recent, channel) for recent in own[-3:]) for channel in candidates}
+        assert suggested[author] == sorted(candidates, key=scores.get, reverse=True)[:3]
         hits += held_out.get(author) in suggested[author]
         popular_hits += held_out.get(author) in candidates[:3]
     assert reported(lake, recommendations.MODEL) == (len(held_out), hits, popular_hits)

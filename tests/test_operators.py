@@ -14,11 +14,12 @@ from channelmill.operators.centrality import rank_members
 from channelmill.operators.chains import walk_chains
 from channelmill.operators.components import connected_components
 from channelmill.operators.cooccurrence import shared_groups
-from channelmill.operators.frames import lookup, workflow_batches
+from channelmill.operators.frames import workflow_batches
 from channelmill.operators.matching import first_finish_within
 from channelmill.operators.medians import aggregate_with_median
 from channelmill.operators.ranking import latest_per_key, top_overall, top_per_group
 from channelmill.operators.sequences import ordered_groups
+from channelmill.operators.skew import lookup
 from tests.builders import at, frame, naive
 from tests.comparison import records, tuples
 
