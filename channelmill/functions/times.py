@@ -23,13 +23,19 @@ def parse_time(text: Column | str) -> Column:
     """
     text = F.trim(text)
     with_offset = (
-        F.when(text.rlike(_DATE_AND_CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"), text)
+        F.when(_is_as_the_api_writes(text) | text.rlike(_DATE_AND_CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"), text)
         .when(text.rlike(_DATE_AND_CLOCK + r"\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(_YEAR + r"(?:-\d\d){0,2}\z"), F.overlay(F.lit(_START_OF_YEAR), text, 1))
     )
     return with_offset.try_cast("timestamp")
 
 
+def _is_as_the_api_writes(text: Column) -> Column:
+    """Nearly all times look like `2024-05-06T07:08:09Z`. Knowing them without a pattern halves the cost."""
+    marks_in_place = (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11) & text.endswith("Z")
+    return (F.octet_length(text) == 20) & marks_in_place & (text > "0001")
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
 

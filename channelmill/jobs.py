@@ -125,4 +125,10 @@ AREAS = {
 JOBS = {job.__name__: job for jobs in AREAS.values() for job in jobs}
 
 # The commands that work on single files or on a lake, and need no input tables.
-TOOLS = [runs.transform_files, loading.artist_table, rollback.withdraw_run, rollback.unused_folders]
+TOOLS = [
+    runs.transform_files,
+    loading.artist_table,
+    rollback.withdraw_run,
+    compaction.fold_published_loads,
+    rollback.unused_folders,
+]

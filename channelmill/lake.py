@@ -23,7 +23,8 @@ DATABASE_SETTING = "spark.channelmill.database"
 class Lake:
     """Names the places below `root`. Without a root, the lake is a fresh one that ends with the application.
 
-    Landed files, published tables and quality reports may each be given a place of their own.
+    Landed files, processed tables and quality reports may each be given a place of their own, even a new one
+    for every run. The warehouse is always the lake's.
     """
 
     def __init__(
@@ -40,7 +41,8 @@ class Lake:
         self.root = SharedPath(spark, root or scratch_path(spark, "lake")).absolute()
         self.landing_dir = landing_dir or self.path("landing")
         self.report_dir = report_dir or self.path("dq_reports")
-        self.published = RunTables(spark, SharedPath(spark, processed_dir or self.path("published")).absolute())
+        self.published = self.run_tables("published")
+        self.processed = self.published if processed_dir is None else RunTables(spark, processed_dir.rstrip("/"))
         self.log = RunLog(spark, self.path("job_log"))
         own_name = "lake_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
         self.catalog = Catalog(spark, spark.conf.get(DATABASE_SETTING, own_name), self.path("catalog"))

@@ -7,6 +7,10 @@ from dataclasses import dataclass
 # A run is one harvest of one channel; `workflow` is its opaque request id.
 RUN = ("channel", "workflow")
 
+# The schedule: how often a channel is harvested, and on whose calendar.
+HARVEST_PERIOD_DAYS = 7
+SCHEDULE_ZONE = "Asia/Tokyo"
+
 
 class RunRejectedError(RuntimeError):
     """The one run that a job was asked about may not be published. Its reports and log were written."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelmill.settings import MAX_GROUP_ROWS, Setting
 
-_MAX_LISTED_GROUPS = 1_000
+_MAX_LISTED_GROUPS = 10_000
 
 
 def in_large_group(rows: DataFrame, keys: Sequence[str], limit: Setting = MAX_GROUP_ROWS) -> Column | None:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.columns import ratio
 from channelmill.functions.times import DAY_MICROS, micros_between, utc_date
-from channelmill.model import CHANNEL
+from channelmill.model import CHANNEL, HARVEST_PERIOD_DAYS
 from channelmill.operators.cleaning import RUN_ORDER, snapshots
 from channelmill.operators.ranking import latest_per_key
 from channelmill.operators.sequences import ordered_groups
 from channelmill.sources.tables import read_landed
 
-HARVEST_PERIOD_DAYS = 7
-
 _COUNTS = CHANNEL.fields_of_type("bigint")
 
 

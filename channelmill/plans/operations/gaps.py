@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.times import local_week
 from channelmill.lake import Lake
-from channelmill.model import RUN
+from channelmill.model import RUN, SCHEDULE_ZONE
 from channelmill.operators.events import DEFAULT_BUCKET, announce, completion_events
 from channelmill.operators.skew import lookup
 from channelmill.plans.extract.harvest import event_outbox
@@ -16,7 +16,6 @@ from channelmill.sources.tables import read_table
 from channelmill.workspace import materialize
 
 DEAD_LETTERS = "dead_letters"
-SCHEDULE_ZONE = "Asia/Tokyo"
 
 
 def dead_letter_events(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from channelmill import layout
 from channelmill.functions.times import SECOND_MICROS, local_week, micros_between
+from channelmill.model import SCHEDULE_ZONE
 from channelmill.operators.events import ENDINGS, completion_events
 from channelmill.operators.frames import union_all
-from channelmill.plans.operations.gaps import SCHEDULE_ZONE
 from channelmill.plans.operations.objects import kinds_without, run_objects
 from channelmill.sources.tables import read_table
 

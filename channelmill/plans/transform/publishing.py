@@ -28,8 +28,8 @@ def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
     dates the run's load in place of the times of its rows.
 
     The clean rows are staged once, so the rows that are checked are the very rows that both sets of tables
-    receive. All tables change in one commit. A run that fails is committed with no rows, which also takes
-    back what an earlier attempt at it had published, and its staged rows are removed.
+    receive. A run that fails is committed with no rows, which also takes back what an earlier attempt at it
+    had published, and its staged rows are removed.
     """
     spark = lake.spark
     route = [name for name in ("artist_name_slug", "ingested_at") if name in runs.columns]
@@ -50,12 +50,8 @@ def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
         )
 
         passing = verdicts.where("status = 'published'").select(*RUN, *route)
-        tables = {RUN_OUTCOMES: verdicts.drop("ingested_at")}
-        for kind, rows in cleaned.items():
-            accepted = rows.join(passing, list(RUN))
-            tables[kind.processed_table] = accepted.select(*kind.processed_columns)
-            tables[warehouse.table_name(kind)] = warehouse.routed_rows(accepted, kind)
-        verdicts = lake.published.publish(runs, tables, partition_by=warehouse.INGEST_DATE).written(RUN_OUTCOMES)
+        accepted = {kind: rows.join(passing, list(RUN)) for kind, rows in cleaned.items()}
+        verdicts = _commit(lake, accepted, verdicts.drop("ingested_at"))
 
     together(spark, lambda: lake.catalog.register(lake.published.folder), lambda: _log_endings(lake, verdicts))
     return verdicts
@@ -88,6 +84,21 @@ def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: Data
     )
 
 
+def _commit(lake: Lake, accepted: Mapping[Kind, DataFrame], verdicts: DataFrame) -> DataFrame:
+    """Make `accepted` all that is published of the runs in `verdicts`, and return the stored verdicts.
+
+    That is one commit, or two if the processed tables have a place of their own; the warehouse's is the last.
+    """
+    processed = {kind.processed_table: rows.select(*kind.processed_columns) for kind, rows in accepted.items()}
+    tables = {warehouse.table_name(kind): warehouse.routed_rows(rows, kind) for kind, rows in accepted.items()}
+    if lake.processed is lake.published:
+        tables |= processed
+    else:
+        lake.processed.publish(verdicts, processed)
+    load = lake.published.publish(verdicts, {**tables, RUN_OUTCOMES: verdicts}, partition_by=warehouse.INGEST_DATE)
+    return load.written(RUN_OUTCOMES)
+
+
 def _log_endings(lake: Lake, verdicts: DataFrame) -> None:
     published = F.col("status") == "published"
     counts = {f"{kind.name}_rows": F.col(f"{kind.name}_rows") for kind in KINDS}

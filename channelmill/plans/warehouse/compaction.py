@@ -13,7 +13,9 @@ from channelmill.operators.cleaning import clean
 from channelmill.operators.frames import workflow_batches
 from channelmill.operators.skew import lookup
 from channelmill.settings import SHUFFLE_TASKS, TARGET_FILE_BYTES
+from channelmill.sinks.loads import LOAD_ID
 from channelmill.sinks.runs import RunTables
+from channelmill.sinks.warehouse import INGEST_DATE, by_day_and_artist
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
 
@@ -92,3 +94,18 @@ def compact_processed_videos(
         .join(before.withColumnRenamed("files", "files_before"), "week_start")
         .select("week_start", "row_count", "run_count", "video_count", "view_sum", "files_before", "files_after")
     )
+
+
+def fold_published_loads(spark: SparkSession, lake_dir: str, first_load: int = 1) -> DataFrame:
+    """Rewrite the published loads from `first_load` on as one, and count the runs of each load that is left.
+
+    A workflow that keeps running adds a small load for every batch of events. Folding changes no row.
+    """
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return by_day_and_artist(rows) if INGEST_DATE in rows.columns else rows.hint("rebalance")
+
+    lake = Lake(spark, lake_dir)
+    lake.published.fold(first_load, arrange)
+    lake.catalog.register(lake.published.folder)
+    return lake.published.commits().groupBy(LOAD_ID).agg(F.count("*").alias("runs"))

@@ -17,7 +17,7 @@ class Setting:
 
 
 # The most rows of one key that a single task may sort or hold; larger groups are split over tasks.
-MAX_GROUP_ROWS = Setting("spark.channelmill.maxGroupRows", 500_000)
+MAX_GROUP_ROWS = Setting("spark.channelmill.maxGroupRows", 100_000)
 
 # The most pages of a playlist that are walked inside one task; longer chains are walked by joins.
 MAX_CHAIN_NODES = Setting("spark.channelmill.maxChainNodes", 1_024)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,8 @@ def _quoted(text: str) -> str:
 class Catalog:
     """One database. A stored table appears in it twice:
 
-    `<name>_loads` is an external table over the files, partitioned by load and the table's own partition
-    columns, and `<name>` is the view to query, which shows the rows that are currently published.
+    `<name>` is the view to query, which shows the rows that are currently published. Behind it is an
+    external table over all the files, partitioned by load and by the table's own partition columns.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
@@ -39,7 +39,7 @@ class Catalog:
         together(self.spark, *(partial(self._create_view, folder, *table, exclusion) for table in states.items()))
 
     def _create_view(self, folder: LoadFolder, name: str, state: TableState, exclusion: str) -> None:
-        files = self._create_table(f"{name}_loads", f"{folder.root}/{name}", state)
+        files = self._create_table(folder, name, state)
         self.spark.sql(
             f"""CREATE OR REPLACE VIEW {self._identifier(name)} AS
                 SELECT {", ".join(state.struct.names)} FROM {files} stored {exclusion}
@@ -48,16 +48,17 @@ class Catalog:
 
     def _exclude_replaced(self, folder: LoadFolder, state: TableState) -> str:
         """The join that leaves out the runs which a later load replaced."""
-        name = re.sub(r"\W", "_", folder.root.rsplit("/", 1)[-1], flags=re.ASCII)
-        files = self._create_table(f"{name}_{REPLACED}", f"{folder.root}/{REPLACED}", state)
+        files = self._create_table(folder, REPLACED, state)
         same_run = [f"gone.{column} = stored.{column}" for column in state.struct.names if column != OLD_LOAD_ID]
         same_load = [f"gone.{LOAD_ID} = {state.loads[0]}", f"gone.{OLD_LOAD_ID} = stored.{LOAD_ID}"]
         return f"LEFT ANTI JOIN {files} gone ON {' AND '.join(same_run + same_load)}"
 
-    def _create_table(self, name: str, location: str, state: TableState) -> str:
-        table = self._identifier(name)
+    def _create_table(self, folder: LoadFolder, name: str, state: TableState) -> str:
+        """The external table is named after its place and columns, so one that exists is always the right one."""
+        location, columns = f"{folder.root}/{name}", state.struct.toDDL()
+        table = self._identifier(f"{name}_files_{hashlib.sha256((location + columns).encode()).hexdigest()[:8]}")
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({state.struct.toDDL()}, {LOAD_ID} bigint) USING parquet
+            f"""CREATE TABLE IF NOT EXISTS {table} ({columns}, {LOAD_ID} bigint) USING parquet
                 PARTITIONED BY ({", ".join([LOAD_ID, *state.partition_by])}) LOCATION {_quoted(location)}"""
         )
         self.spark.catalog.recoverPartitions(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -40,13 +40,7 @@ class RunTables:
 
     def read_together(self, names: Sequence[str], with_files: bool = False) -> dict[str, DataFrame]:
         """Several tables as of one and the same commit."""
-        states = self.folder.tables()
-        tables = {name: self.folder.scan(name, states[name], with_files) for name in names}
-        if REPLACED in states:
-            gone = self.folder.scan(REPLACED, states[REPLACED]).drop(LOAD_ID)
-            gone = gone.withColumnRenamed(OLD_LOAD_ID, LOAD_ID)
-            tables = {n: rows.join(gone, gone.columns, "left_anti").select(rows.columns) for n, rows in tables.items()}
-        return {name: rows.drop(LOAD_ID) for name, rows in tables.items()}
+        return {name: rows.drop(LOAD_ID) for name, rows in self._current_rows(names, with_files).items()}
 
     def commits(self) -> DataFrame:
         """One row for every time a run was committed."""
@@ -81,6 +75,25 @@ class RunTables:
         """Take `runs` out of every table."""
         self.publish(runs, {})
 
+    def fold(self, first_load: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite what is left of the loads from `first_load` on as one load, each table as `arrange` lays it out."""
+        with self.folder.load() as load:
+            folded = [n for n in load.tables[COMMITS].loads if n >= first_load]
+            is_folded = F.col(LOAD_ID) >= first_load
+            for name, rows in self._current_rows(self.names()).items():
+                load.append(name, arrange(rows.where(is_folded).drop(LOAD_ID)), load.tables[name].partition_by)
+            self._list_runs(load, self.commits().where(is_folded))
+            load.retire(COMMITS, folded)
+            self._hide_replaced(load)
+
+    def _current_rows(self, names: Sequence[str], with_files: bool = False) -> dict[str, DataFrame]:
+        states = self.folder.tables()
+        tables = {name: self.folder.scan(name, states[name], with_files) for name in names}
+        if REPLACED not in states:
+            return tables
+        gone = self.folder.scan(REPLACED, states[REPLACED]).drop(LOAD_ID).withColumnRenamed(OLD_LOAD_ID, LOAD_ID)
+        return {name: rows.join(gone, gone.columns, "left_anti").select(rows.columns) for name, rows in tables.items()}
+
     def _list_runs(self, load: Load, runs: DataFrame) -> None:
         load.append(COMMITS, runs.select(*self.run_key).distinct())
 

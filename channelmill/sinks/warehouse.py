@@ -63,15 +63,14 @@ def declared_columns(kind: Kind) -> list[Column]:
 
 
 def routed_rows(rows: DataFrame, kind: Kind) -> DataFrame:
-    """Processed rows that carry their `artist_name_slug`, laid out for the kind's table.
+    """Processed rows that carry their `artist_name_slug`, laid out for the kind's table."""
+    day = utc_date("ingested_at").alias(INGEST_DATE)
+    return by_day_and_artist(rows.select(*declared_columns(kind), "artist_name_slug", *RUN, day))
 
-    Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs.
-    """
-    return (
-        rows.select(*declared_columns(kind), "artist_name_slug", *RUN, utc_date("ingested_at").alias(INGEST_DATE))
-        .hint("rebalance", INGEST_DATE)
-        .sortWithinPartitions(INGEST_DATE, "artist_name_slug")
-    )
+
+def by_day_and_artist(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs."""
+    return rows.hint("rebalance", INGEST_DATE).sortWithinPartitions(INGEST_DATE, "artist_name_slug")
 
 
 def artist_rows(published: RunTables, slug: str, kind: Kind) -> DataFrame:

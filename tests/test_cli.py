@@ -28,18 +28,19 @@ def test_options_reach_the_job_and_the_result_is_saved(tables, tmp_path):
     assert tuples(pq.read_table(tmp_path / "out"), "video_rank", "video_id") == [(1, "v4"), (2, "v3")]
 
 
-def test_one_run_is_transformed_from_three_files_and_a_rejection_is_the_exit_status(lake, tmp_path, capsys):
-    command = ["transform_files", "--channel=c", "--workflow=w1", "--artist-name-slug=a-b", f"--lake-dir={lake.root}"]
-    for kind in ("channel", "video", "comment"):
-        (tmp_path / kind).write_text("\n".join(row["line_text"] for row in sound_lines("w1") if row["kind"] == kind))
-        command.append(f"--{kind}-path={tmp_path / kind}")
-    assert main(command) == 0
-    assert tuples(lake.catalog.table("warehouse_video"), "artist_name_slug", "video_id") == [
-        ("a-b", "v1"),
-        ("a-b", "v2"),
-    ]
-
-    (tmp_path / "video").write_text("")
-    assert main(command) == 1
-    assert "Run w1 was rejected: quality rules failed for video." in capsys.readouterr().err
-    assert lake.catalog.table("warehouse_channel").isEmpty()
+def test_runs_with_folders_of_their_own_share_one_warehouse_and_a_rejection_is_the_exit_status(lake, tmp_path, capsys):
+    def transform(workflow: str, lines: list[dict]) -> int:
+        folder = tmp_path / workflow
+        folder.mkdir()
+        command = ["transform_files", "--channel=c", f"--workflow={workflow}", "--artist-name-slug=a-b"]
+        for kind in ("channel", "video", "comment"):
+            (folder / kind).write_text("\n".join(row["line_text"] for row in lines if row["kind"] == kind))
+            command.append(f"--{kind}-path={folder / kind}")
+        return main([*command, f"--lake-dir={lake.root}", f"--processed-dir={folder}/processed_data/"])
+
+    assert transform("w1", sound_lines("w1")) == 0
+    assert transform("w2", sound_lines("w2")[:1]) == 1
+    assert "Run w2 was rejected: quality rules failed for video." in capsys.readouterr().err
+    assert tuples(lake.catalog.table("warehouse_video"), "artist_name_slug", "workflow") == [("a-b", "w1")] * 2
+    assert tuples(lake.catalog.table("run_outcomes"), "workflow") == [("w1",), ("w2",)]
+    assert len(pq.read_table(tmp_path / "w1/processed_data/processed_video")) == 2

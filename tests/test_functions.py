@@ -43,7 +43,8 @@ def test_readable_times_become_instants(spark):
 def test_other_time_text_is_null_and_no_error(spark):
     impossible = ["2023-02-30T00:00:00Z", "2023-13", "2023-10-25T25:00:00Z", "2023-10-25T00:00:00+25:00"]
     foreign = [None, "", "unknown", "24.12.2021", "1700000000000", "12:30:00", "now", "epoch", "20231", "2023\n"]
-    assert_maps(spark, parse_time, dict.fromkeys(impossible + foreign))
+    look_alike = ["0000-01-01T00:00:00Z", "+023-10-25T00:00:00Z", "yyyy-MM-ddTHH:mm:ssZ", "2023-10-25T00-00-00Z"]
+    assert_maps(spark, parse_time, dict.fromkeys(impossible + foreign + look_alike))
 
 
 def test_days_and_weeks_do_not_follow_the_session_zone(spark):

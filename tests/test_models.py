@@ -94,8 +94,9 @@ def test_segments_are_tight_and_each_channel_is_in_its_nearest(spark, data_dir):
     assert_same_rows(found.drop_columns("segment"), run_sql(CHANNEL_FEATURES, data_dir))
     points, segments = np.column_stack([found[name] for name in FEATURES]), found["segment"].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    assert set(segments) == {0, 1, 2, 3}
-    distances = np.array([((points - points[segments == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(4)])
+    wanted = range(min(4, len(np.unique(points, axis=0))))
+    assert set(segments) == set(wanted)
+    distances = np.array([((points - points[segments == n].mean(axis=0)) ** 2).sum(axis=1) for n in wanted])
     assert (distances.argmin(axis=0) == segments).mean() >= 0.95
     assert np.choose(segments, distances).sum() <= 0.7 * (points**2).sum()
 

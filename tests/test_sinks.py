@@ -34,6 +34,16 @@ def test_loading_a_run_again_replaces_that_run_only(lake, rows):
         assert tuples(stored, "workflow", "n") == [("w1", 5), ("w2", 3)]
 
 
+def test_folding_the_later_loads_keeps_what_they_replaced_hidden(lake, rows):
+    tables = lake.run_tables("things")
+    for load in (rows(("w1", 1), ("w2", 2), ("w3", 3)), rows(("w1", 4), ("w4", 5)), rows(("w4", 6))):
+        tables.publish(load, {"things": load})
+    tables.withdraw(rows(("w2", 0)))
+    tables.fold(2, lambda kept: kept)
+    assert tuples(tables.read("things"), "workflow", "n") == [("w1", 4), ("w3", 3), ("w4", 6)]
+    assert tables.folder.tables()["things"].loads == [1, 5]
+
+
 def test_a_load_that_stops_between_two_tables_shows_nothing(lake, rows):
     tables = lake.run_tables("things")
     old, new = rows(("w1", 1)), rows(("w1", 2))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,21 +51,24 @@ def failure(minutes: float, workflow: str = "w1") -> dict:
     return log_record(workflow, "extract", "failed", at(minutes=minutes), log_level="ERROR")
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before its write", "after its write"])
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_that_dies_in_a_batch_resumes_to_the_right_result(spark, tables, redelivered, lake, job, committed):
+def test_a_stream_that_dies_before_and_after_a_write_resumes_to_the_right_result(spark, tables, redelivered, lake, job):
     HostileData(seed=3).fill(tables)
     inputs, folder = STREAMS[job]
 
-    def deliver_and_run(third: int):
+    def deliver(third: int) -> None:
         for name in inputs:
             redelivered.add(name, *pq.read_table(table_path(tables.dir, name)).to_pylist()[third::3])
-        return JOBS[job](spark, redelivered.dir, lake.root)
 
-    deliver_and_run(0)
-    with stopped_at_commit(folder, committed=committed):
-        deliver_and_run(1)
-    assert_same_rows(deliver_and_run(2), run_sql(expected_sql(JOBS[job]), tables.dir))
+    run = partial(JOBS[job], spark, redelivered.dir, lake.root)
+    deliver(0)
+    run()
+    deliver(1)
+    for committed in (False, True):
+        with stopped_at_commit(folder, committed=committed):
+            run()
+    deliver(2)
+    assert_same_rows(run(), run_sql(expected_sql(JOBS[job]), tables.dir))
 
 
 def test_a_table_in_one_file_is_replayed_in_several_batches(spark, sample_dir):
@@ -137,7 +141,7 @@ def test_the_workflow_publishes_and_reports_each_run_once_despite_a_stop(spark,
     assert lake.folder(WORKFLOW_MESSAGES).read(WORKFLOW_MESSAGES).count() == 3
     assert tuples(lake.keyed_table(UNUSABLE_EVENTS, ["event_id"]).read(), "reason") == [("no_path",)]
     assert tuples(lake.catalog.table("processed_channel"), "workflow") == [("w1",), ("w2",)]
-    assert lake.catalog.table("processed_channel_loads").where("workflow = 'no_videos'").isEmpty()
+    assert spark.read.parquet(lake.path("published/processed_channel")).where("workflow = 'no_videos'").isEmpty()
     assert lake.reports("cleaned").read(OUTCOMES).count() == 30
 
 

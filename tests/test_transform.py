@@ -74,7 +74,7 @@ def test_a_stopped_rerun_changes_nothing_and_a_finished_one_replaces_its_run(spa
         transform_and_publish_runs(spark, tables.dir, workflow=workflow, **places)
 
     def titles() -> list[str]:
-        return [title for _, title in tuples(lake.published.read(VIDEO.processed_table), "workflow", "title")]
+        return [title for _, title in tuples(lake.processed.read(VIDEO.processed_table), "workflow", "title")]
 
     transform("old")
     with stopped_at_commit("processed_dir"):

@@ -12,7 +12,12 @@ from channelmill.model import CHANNEL, COMMENT, KINDS, RUN
 from channelmill.operators.cleaning import clean
 from channelmill.plans.operations.rollback import unused_folders, withdraw_run
 from channelmill.plans.transform.publishing import RUN_OUTCOMES
-from channelmill.plans.warehouse.compaction import CompactionError, compact_partitions, compact_processed_videos
+from channelmill.plans.warehouse.compaction import (
+    CompactionError,
+    compact_partitions,
+    compact_processed_videos,
+    fold_published_loads,
+)
 from channelmill.plans.warehouse.loading import (
     CONFORMED_CHANNELS,
     REFUSED_RUNS,
@@ -51,7 +56,8 @@ def test_artists_stay_apart_and_runs_accumulate_once_until_withdrawn(spark, tabl
         ("nameless", "no artist to load the run for"),
         ("no_channel", "quality rules failed for channel"),
     ]
-    partitions = spark.sql(f"SHOW PARTITIONS {lake.catalog.database}.warehouse_video_loads")
+    (files,) = spark.catalog.listTables(lake.catalog.database, "warehouse_video_files_*")
+    partitions = spark.sql(f"SHOW PARTITIONS {lake.catalog.database}.{files.name}")
     assert {name.split("/ingest_date=")[1] for (name,) in tuples(partitions)} == {"2025-09-01", "2025-09-08"}
 
     assert tuples(withdraw_run(spark, lake.root, "w1")) == [("c", "w1")]
@@ -60,6 +66,10 @@ def test_artists_stay_apart_and_runs_accumulate_once_until_withdrawn(spark, tabl
     rerun_folders = [(lake.published.folder.path(name, 2),) for name in [*lake.published.names(), REPLACED]]
     assert tuples(unused_folders(spark, lake.root)) == sorted(rerun_folders)
 
+    before = tuples(lake.catalog.table("warehouse_video"))
+    assert tuples(fold_published_loads(spark, lake.root)) == [(4, 5)]
+    assert tuples(lake.catalog.table("warehouse_video")) == before
+
 
 def test_one_missing_time_among_ten_channels_refuses_all_ten(spark, tables, lake):
     tables.add("landed_channels", *(channel("w1", f"c{n}") for n in range(9)), channel("w1", published_at=None))
