@@ -27,8 +27,10 @@ def ordered_groups(
     is_large = in_large_group(rows if sized_by is None else sized_by, keys)
     if is_large is None:
         return OrderedGroups(list(keys), list(order), rows)
-    ranges = rows.where(is_large).repartitionByRange(SHUFFLE_TASKS.get(rows.sparkSession), *keys, *order)
-    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    tasks = SHUFFLE_TASKS.get(rows.sparkSession)
+    ranges = rows.where(is_large).repartitionByRange(tasks, *keys, *order)
+    # Each slice gets a task of its own; a shuffle by hash would put several into some tasks.
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id())).repartitionById(tasks, _SLICE)
     return OrderedGroups(list(keys), list(order), rows.where(~is_large), sliced)
 
 

@@ -20,7 +20,8 @@ def in_large_group(rows: DataFrame, keys: Sequence[str], limit: Setting = MAX_GR
     """
     code = F.xxhash64(*keys)
     large = rows.groupBy(code).count().where(F.col("count") > limit.get(rows.sparkSession))
-    codes = [row[0] for row in large.take(_MAX_LISTED_GROUPS + 1)]
+    # Without an order, `take` would search the partitions a few at a time, in one job after another.
+    codes = [row[0] for row in large.orderBy("count").take(_MAX_LISTED_GROUPS + 1)]
     if not codes:
         return None
     return code.isin(codes) if len(codes) <= _MAX_LISTED_GROUPS else F.lit(True)

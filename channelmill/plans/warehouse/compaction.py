@@ -11,7 +11,6 @@ from channelmill.lake import Lake
 from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean
 from channelmill.operators.frames import workflow_batches
-from channelmill.operators.skew import lookup
 from channelmill.settings import SHUFFLE_TASKS, TARGET_FILE_BYTES
 from channelmill.sinks.loads import LOAD_ID
 from channelmill.sinks.runs import RunTables
@@ -52,7 +51,8 @@ def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFram
     fragmented = before.where("files > wanted")
     new_files = fragmented.agg(F.sum("wanted")).first()[0]
     if new_files:
-        rows = lookup(stored, fragmented.select(partition, "wanted"), partition)
+        # One row for each partition folder: far less than the file listing that Spark holds for the scan.
+        rows = stored.join(F.broadcast(fragmented.select(partition, "wanted")), partition)
         slot = F.pmod(F.xxhash64(*columns), "wanted")
         packed = (
             rows.repartition(max(new_files, SHUFFLE_TASKS.get(stored.sparkSession)), partition, slot)

@@ -11,6 +11,10 @@ from tests.builders import Tables
 from tests.running import TINY_LIMITS, start_session
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--all-jobs", action="store_true", help="measure every job on hot keys, not one of each shape")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = start_session(tmp_path_factory.mktemp("session"))

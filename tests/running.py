@@ -37,6 +37,7 @@ def start_session(folder: Path, more: Mapping[str, object] | None = None) -> Spa
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": 5_000,
         "spark.sql.ui.retainedExecutions": 10,
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,

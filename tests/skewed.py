@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from channelmill import settings
 from channelmill.jobs import JOBS
 from channelmill.sources.tables import table_path
+from tests.builders import page
 from tests.comparison import run_sql
 from tests.running import side_by_side, start_session
 
@@ -74,39 +77,59 @@ _CHANGES = {
     "lake_objects": {"object_key": _id("object_key", _HOT_FILE)},
 }
 
+# Where a table allows repeats, one row that meets this condition is repeated until it is a third of the table.
+_REPEATED = {
+    "channel_responses": "error_reason IS NULL",
+    "comment_responses": "error_reason IS NULL",
+    "bus_events": "source = 'my-scraper' AND detail_type = 'ScrapingCompleted'",
+    "run_logs": "log_level = 'ERROR' AND service = 'transform'",
+}
+
+
+def _long_playlist(length: int, schema: pa.Schema) -> pa.Table:
+    tokens = pairwise([None, *map(str, range(1, length)), None])
+    pages = [page("long", ["v1"], *both, response_id=-number) for number, both in enumerate(tokens, 1)]
+    return pa.Table.from_pylist(pages, schema)
+
 
 def write_skewed_tables(source_dir: str, data_dir: str, copies: int) -> None:
     for name, changes in _CHANGES.items():
         replaced = ", ".join(f"{value} AS {column}" for column, value in changes.items())
-        rows = run_sql(
-            f"""SELECT * EXCLUDE (copy_no, row_no) REPLACE ({replaced})
-                FROM (
-                    SELECT *, row_number() OVER (ORDER BY copy_no, source_row) AS row_no
-                    FROM {name} source_row, range({copies}) copies(copy_no)
-                )
-                ORDER BY row_no""",
-            source_dir,
-        )
+        copied = f"""
+            SELECT * EXCLUDE (copy_no, row_no) REPLACE ({replaced})
+            FROM (
+                SELECT *, row_number() OVER (ORDER BY copy_no, source_row) AS row_no
+                FROM {name} source_row, range({copies}) copies(copy_no)
+            )"""
+        rows = run_sql(f"{copied} ORDER BY row_no", source_dir)
+        if name in _REPEATED:
+            repeated = run_sql(f"{copied} WHERE {_REPEATED[name]} ORDER BY row_no LIMIT 1", source_dir)
+            rows = pa.concat_tables([rows, repeated.take([0] * (len(rows) // 2))])
+        if name == "playlist_pages":
+            rows = pa.concat_tables([rows, _long_playlist(len(rows) // 2, rows.schema)])
         folder = Path(table_path(data_dir, name))
         folder.mkdir()
         for number in range(FILES_PER_TABLE):
             pq.write_table(rows[number::FILES_PER_TABLE], folder / f"{number}.parquet")
 
 
-def rows_per_task(folder: Path, data_dir: str, names: list[str]) -> dict[str, dict[str, list[int]]]:
-    """Run jobs in a new session; give for each, stage by stage, the shuffled rows that each task received."""
+def run_measured(folder: Path, data_dir: str, names: list[str]) -> dict[str, tuple[pa.Table, dict[str, list[int]]]]:
+    """Run jobs in a new session; give each one's result and, stage by stage, the shuffled rows of each task."""
     logged = {"spark.eventLog.enabled": True, "spark.eventLog.dir": str(folder), "spark.eventLog.compress": False}
     spark = start_session(folder, {**SMALL_CLUSTER, **logged, "spark.eventLog.rolling.enabled": False})
 
-    def run(name: str) -> None:
+    def run(name: str) -> pa.Table:
         spark.sparkContext.setLocalProperty("job", name)
-        JOBS[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+        return JOBS[name](spark, data_dir).toArrow()
 
-    for outcome in side_by_side(run, names).values():
-        outcome.result()
+    results = {name: outcome.result() for name, outcome in side_by_side(run, names).items()}
     log = folder / spark.sparkContext.applicationId
     spark.stop()
+    stages = _rows_per_task(log)
+    return {name: (result, stages[name]) for name, result in results.items()}
+
 
+def _rows_per_task(log: Path) -> dict[str, dict[str, list[int]]]:
     found, stages = defaultdict(dict), {}
     with log.open() as lines:
         for event in (json.loads(line) for line in lines if line.startswith('{"Event":"SparkListener')):
