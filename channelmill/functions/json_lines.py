@@ -7,9 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Read as this type, an object has all of its values skipped, so only its syntax can be at fault.
+ANY_OBJECT = "struct<unused string>"
+
+# Strict JSON, without the parser's own limits on the length of texts and numbers.
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "complaint",
 }
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -17,29 +23,26 @@ _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.S
 # What may stand between the quotes of a JSON string.
 _CHARACTERS = r"""(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"""
 # Any string and, if it names a field, the field's text or number. Only what a shape keeps is captured.
-_FIELD = rf"""("{_CHARACTERS}")(?:(: ?"){_CHARACTERS}(")|(: ?-?[1-9])\d*+)?"""
+_FIELD = rf"""("{_CHARACTERS}")(?:(\s*+:\s*+)(?:("){_CHARACTERS}(")|(-?[1-9])\d*+))?"""
 
 
 def is_blank(line: Column | str) -> Column:
     return F.trim(line) == ""
 
 
-def line_shape(line: Column | str) -> Column:
-    """The line with its fields' texts emptied and their numbers cut to one leading digit.
-
-    It has the same fields of the same JSON types, or is just as broken. Most lines of a file share one shape.
-    """
-    return F.regexp_replace(line, _FIELD, "$1$2$3$4")
+def read_fields(line: Column | str, schema: str) -> Column:
+    """Some fields of a line that is known to be one JSON object."""
+    return F.from_json(line, schema, _READ_OPTIONS)
 
 
 def parse_line(line: Column, object_type: str) -> Column:
     """Parse a line as `object_type`, a struct or a map. Pass the result to `parsed_object`.
 
     Spark's parser stops after the first value and would accept `{...} junk`. The line is therefore
-    parsed inside an envelope whose closing field is reached only if nothing else follows the value.
+    parsed inside an envelope whose seal, the line's own hash, is reached only if nothing else follows.
     """
-    envelope = F.concat(F.lit('{"found":['), line, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"found array<{object_type}>, closed boolean, complaint string", _READ_OPTIONS)
+    envelope = F.concat(F.lit('{"found":['), line, F.lit('],"seal":'), F.xxhash64(line), F.lit("}"))
+    return read_fields(envelope, f"found array<{object_type}>, seal bigint, complaint string")
 
 
 def parsed_object(parsed: Column, line: Column) -> Column:
@@ -48,20 +51,27 @@ def parsed_object(parsed: Column, line: Column) -> Column:
     The parser complains alike of bad syntax and of a field of the wrong type, which only costs that
     field. The few lines with a complaint are parsed once more, without types, to tell the two apart.
     """
-    well_formed = parsed.complaint.isNull() | F.try_parse_json(line).isNotNull()
-    return F.when(parsed.closed & (F.size(parsed.found) == 1) & well_formed, F.get(parsed.found, 0))
+    well_formed = F.when(parsed.complaint.isNull(), True).otherwise(parse_line(line, ANY_OBJECT).complaint.isNull())
+    return F.when((parsed.seal == F.xxhash64(line)) & (F.size(parsed.found) == 1) & well_formed, F.get(parsed.found, 0))
+
+
+def line_shape(line: Column | str) -> Column:
+    """The line with its fields' texts emptied and their numbers cut to one leading digit.
+
+    It has the same fields of the same JSON types, or is just as broken. Most lines of a file share one shape.
+    """
+    return F.regexp_replace(line, _FIELD, "$1$2$3$4$5")
 
 
-def json_type(value: Column, written: Column) -> Column:
-    """The JSON type of a variant `value`; its `written` text tells an integer from another number."""
-    stored_as = F.schema_of_variant(value)
+def json_type(value: Column) -> Column:
+    """The JSON type of a field of a shape, from its `value` read as text."""
     return (
-        F.when(stored_as == "VOID", "null")
-        .when(stored_as == "STRING", "string")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.startswith("ARRAY"), "array")
-        .when(stored_as.startswith("OBJECT"), "object")
-        .when(written.rlike(r"\A-?\d+\z"), "integer")
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.rlike(r"\A-?\d+\z"), "integer")
         .otherwise("number")
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmill.operators.ranking import latest_per_key
 from channelmill.operators.skew import lookup
 from channelmill.settings import MAX_GROUP_ROWS, SHUFFLE_TASKS, TILE_SIZE
 from channelmill.workspace import materialize, together
@@ -69,23 +70,27 @@ def _pots_by_joins(links: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _neighbour_counts(links: DataFrame) -> DataFrame:
-    """A member's neighbours are the union of its groups, taken as bitmaps of 64 members to the word.
+    """A member's neighbours are the rest of its widest group, and whoever its other groups add to that.
 
-    A wide group's bitmap is copied to several bands, and each of its members reads it in only one.
+    The widest group counts by its width, so a group of all members costs little. The others are united as
+    bitmaps of 64 members to the word; a wide one is copied to several bands, and a member reads only one.
     """
     spark = links.sparkSession
     links = links.withColumn("bands", F.ceil(F.col("width") / TILE_SIZE.get(spark)))
-    bitmaps = (
-        links.groupBy("group_no", "bands", F.shiftright("member_no", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(member_no & 63))) AS bits"))
-        .select("group_no", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)).alias("band"), "word", "bits")
+    widest = materialize(latest_per_key(links, ["member_no"], ["width", "group_no"]).drop("bands", "total_weight"))
+    words = links.groupBy("group_no", "bands", F.shiftright("member_no", 6).alias("word"))
+    bitmaps = words.agg(F.expr("bit_or(shiftleft(1L, int(member_no & 63))) AS bits"))
+
+    readers = links.join(widest, ["member_no", "group_no"], "left_anti").select(
+        "group_no", F.pmod(F.xxhash64("member_no"), "bands").alias("band"), "member_no"
     )
-    readers = links.select("group_no", F.pmod(F.xxhash64("member_no"), "bands").alias("band"), "member_no")
-    return (
+    reached = (
         readers.repartition(SHUFFLE_TASKS.get(spark), "group_no", "band")
-        .join(bitmaps, ["group_no", "band"])
+        .join(bitmaps.withColumn("band", F.explode(F.sequence(F.lit(0), F.col("bands") - 1))), ["group_no", "band"])
         .groupBy("member_no", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("found"))
-        .groupBy("member_no")
-        .agg((F.sum("found") - 1).alias("neighbours"))
+        .agg(F.bit_or("bits").alias("reached"))
     )
+    compared = lookup(lookup(reached, widest, "member_no"), bitmaps, ["group_no", "word"], "left")
+    added = compared.selectExpr("member_no", "bit_count(reached & ~zeroifnull(bits)) AS found")
+    counts = added.union(widest.selectExpr("member_no", "width - 1"))
+    return counts.groupBy("member_no").agg(F.sum("found").alias("neighbours"))

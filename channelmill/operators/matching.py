@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import floor_div
 from channelmill.functions.times import SECOND_MICROS, micros_between
+from channelmill.operators.sequences import ordered_groups
 
 
 def first_finish_within(
-    starts: DataFrame, finishes: DataFrame, key: str, started: str, finished: str, seconds: int
+    signals: DataFrame, key: str, started: str, finished: str, seconds: int, sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """Add to each start the earliest `finished` time of its key from `started` to `seconds` later, or null.
+    """Give each start the earliest `finished` time of its key from `started` to `seconds` later, or null.
 
-    A range join would pair every start of a key with every finish. Instead both are sorted together in
-    time slots as long as the limit, and one backward sweep carries the nearest finish to each start. A
-    match lies in the start's own slot or the next, so each finish also stands in the slot before its own.
+    `signals` are distinct rows: starts, which have a time `started`, and finishes, which have one `finished`.
+    A range join would pair every start of a key with every finish. Instead one backward sweep over both
+    carries the nearest finish to each start. `sized_by` is passed on to `ordered_groups`.
     """
-    limit = seconds * SECOND_MICROS
-    start_slot, finish_slot = (floor_div(F.unix_micros(name), limit) for name in (started, finished))
-    moments = starts.withColumn("_slot", start_slot).unionByName(
-        finishes.select(key, finished).distinct().withColumn("_slot", F.explode(F.array(finish_slot, finish_slot - 1))),
-        allowMissingColumns=True,
-    )
-    backwards = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(F.coalesce(started, finished).desc(), F.col(started).asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    nearest = moments.withColumn(finished, F.min(finished).over(backwards)).where(F.col(started).isNotNull())
-    in_time = F.when(micros_between(started, finished) <= limit, F.col(finished))
-    return nearest.select(*starts.columns, in_time.alias(finished))
+    timed = signals.withColumn("_backwards", -F.unix_micros(F.coalesce(started, finished)))
+    # Null sorts first, so the sweep meets a finish before the starts of the same moment.
+    order = list(dict.fromkeys(["_backwards", started, *signals.drop(key).columns]))
+    swept = ordered_groups(timed, [key], order, sized_by).with_previous(_nearest=F.col(finished)).rows
+    in_time = F.when(micros_between(started, "_nearest") <= seconds * SECOND_MICROS, F.col("_nearest"))
+    return swept.where(F.col(started).isNotNull()).withColumn(finished, in_time).select(*signals.columns)

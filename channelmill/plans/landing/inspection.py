@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import any_of, computed_once
-from channelmill.functions.json_lines import json_type, line_shape
+from channelmill.functions.json_lines import json_type, line_shape, read_fields
 from channelmill.functions.times import parse_time
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN, Kind
@@ -21,7 +21,7 @@ def bad_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     """The lines of one kind that cleaning would drop or damage, with the `reason` and whether they are `dropped`."""
     counts = kind.fields_of_type("bigint")
     # A count is null both if it was absent and if it was mistyped. Read as text, only the first is.
-    as_text = F.from_json("line_text", ", ".join(f"{name} string" for name in counts))
+    as_text = read_fields("line_text", ", ".join(f"{name} string" for name in counts))
     mistyped = any_of(F.when(F.col(name).isNull(), as_text[name].isNotNull()) for name in counts)
     reason = (
         F.when(F.col("broken"), "broken")
@@ -58,10 +58,8 @@ def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fields = (
         parse_lines(shapes, "map<string, string>")
-        .where(F.col("object").isNotNull())
-        .withColumn("typed", computed_once(F.map_values(F.from_json("line_text", "map<string, variant>"))))
-        .select("*", F.posexplode("object").alias("index", "field_name", "written"))
-        .withColumn("json_type", json_type(F.get("typed", F.col("index")), F.col("written")))
+        .select("*", F.explode("object").alias("field_name", "value"))
+        .withColumn("json_type", json_type(F.col("value")))
     )
     seen = fields.groupBy("kind", "field_name", "json_type").agg(
         F.sum("lines").alias("line_count"),

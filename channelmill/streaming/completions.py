@@ -41,15 +41,9 @@ def _decide_attempts(attempts: KeyedTable, signals: DataFrame, limit_seconds: in
         first, last = (second or 0 for second in arrived.agg(F.min("second"), F.max("second")).first())
         in_span = load.scan(EXTRACT_SIGNALS).where(F.col("second").between(first - limit_seconds, last + limit_seconds))
         nearby = lookup(in_span, arrived.select("correlation_id").distinct(), "correlation_id", "left_semi")
-        starts = nearby.where(F.col("started_at").isNotNull() & (F.col("second") <= last))
-        decided = first_finish_within(
-            starts.select("log_id", "correlation_id", "started_at").distinct(),
-            nearby.where(F.col("completed_at").isNotNull()),
-            "correlation_id",
-            "started_at",
-            "completed_at",
-            limit_seconds,
-        )
+        distinct = nearby.select("log_id", "correlation_id", "started_at", "completed_at").distinct()
+        matched = first_finish_within(distinct, "correlation_id", "started_at", "completed_at", limit_seconds, in_span)
+        decided = matched.where(F.unix_seconds("started_at") <= last)
         load.append(attempts.name, decided.withColumn("timed_out", F.col("completed_at").isNull()))
 
 

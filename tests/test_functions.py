@@ -87,7 +87,8 @@ def test_words_leave_out_markup_and_links(spark):
 def test_a_line_must_be_exactly_one_json_object(spark):
     sound = {'{"n": 7}': {"n": 7}, ' {"N": 7, "other": [1]} ': {"n": None}, '{"n": "7"}': {"n": None}}
     broken = ['{"n": 7', '{"n": 7} x', '{"n": 7}{"n": 8}', '{"n": 7},{"n": 8}', '[{"n": 7}]', "{'n': 7}", "null", "7"]
-    cases = sound | dict.fromkeys(broken)
+    sound |= dict.fromkeys(['{"x": {"k": 1, "k": 2}, "n": 1.0}', '{"n": ' + "9" * 1_500 + "}"], {"n": None})
+    cases = sound | dict.fromkeys([*broken, '{"n": 7}],"seal":0} x', '{"n": "7",}', '{"n": NaN}', '{"n": 007}'])
     assert_maps(spark, lambda line: parsed_object(parse_line(line, "struct<n bigint>"), line), cases)
 
 

@@ -33,6 +33,11 @@ def test_any_text_survives_the_round_trip(spark, tables, lake, tmp_path):
     assert '"text_display":"日本語 😀","like_count":null}\n' in written
 
 
+def test_a_text_beyond_the_usual_limit_of_the_json_parser_is_read_whole(spark, tables):
+    tables.add("landed_comments", comment("w1", "m1", text_display="x" * 20_000_001))
+    assert tuples(landing_round_trip(spark, tables.dir).select(F.length("text_display"))) == [(20_000_001,)]
+
+
 def test_a_long_file_continues_in_parts_that_a_shorter_rerun_empties(spark, configure, tmp_path):
     configure({LINES_PER_FILE.key: 2})
     folder = tmp_path / "channel=c/workflow=w1/raw_data"

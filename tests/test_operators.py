@@ -147,12 +147,20 @@ def test_ranks_equal_those_of_the_listed_network(spark, either_path, dice):
     }
 
 
-def test_each_start_gets_the_first_finish_within_the_limit(spark, dice):
+def test_a_group_of_all_members_is_ranked_without_its_edges(spark):
+    members = spark.range(200_000)
+    links = members.selectExpr("-1L AS g", "id").union(members.selectExpr("id div 2 AS g", "id"))
+    ranked = rank_members(links, "g", "id", 2, 0.85).withColumn("score", F.round(F.col("score") * 200_000, 6))
+    assert tuples(ranked.groupBy("neighbours", "total_weight", "score").count()) == [(199_999, 200_000, 1.0, 200_000)]
+
+
+def test_each_start_gets_the_first_finish_within_the_limit(spark, either_path, dice):
     starts, finishes = ([(dice.choice(KEYS), 10 * dice.randrange(60)) for _ in range(70)] for _ in range(2))
     expected = []
     for number, (key, second) in enumerate(starts):
         in_time = [naive(seconds=end) for other, end in finishes if other == key and second <= end <= second + 30]
         expected.append((number, min(in_time, default=None)))
-    begun = frame(spark, "n int, k string, t0 timestamp", [(n, k, at(seconds=s)) for n, (k, s) in enumerate(starts)])
-    ended = frame(spark, "k string, t1 timestamp", [(k, at(seconds=s)) for k, s in finishes])
-    assert tuples(first_finish_within(begun, ended, "k", "t0", "t1", 30), "n", "t1") == expected
+    rows = [(number, key, at(seconds=second), None) for number, (key, second) in enumerate(starts)]
+    rows += [(None, key, None, at(seconds=second)) for key, second in set(finishes)]
+    signals = frame(spark, "n int, k string, t0 timestamp, t1 timestamp", rows)
+    assert tuples(first_finish_within(signals, "k", "t0", "t1", 30), "n", "t1") == expected

@@ -37,6 +37,7 @@ def test_a_chart_reads_only_its_columns_and_never_sorts_everything(spark, tables
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_a_line_is_parsed_once_and_inside_the_jvm(spark, tables, plan_of):
+def test_a_sound_line_is_parsed_once_and_inside_the_jvm(spark, tables, plan_of):
     plan = plan_of(clean(type_lines(read_table(spark, tables.dir, "landing_lines"), VIDEO), VIDEO))
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    only_after_a_complaint = plan.count("ELSE isnull(from_json(")
+    assert plan.count("from_json(") - only_after_a_complaint == 1 and "Python" not in plan
