@@ -15,6 +15,16 @@ from channelmill.session import build_session
 
 COMMANDS = {**JOBS, **{tool.__name__: tool for tool in TOOLS}}
 
+_OPTION_HELP = {
+    "data_dir": "the folder of the input tables",
+    "lake_dir": "the folder of the stored tables; a job without it keeps nothing",
+    "workflow": "the id of the one run to work on",
+    "input_dir": "the folder that holds the runs' landed files",
+    "processed_dir": "a folder for the processed tables, in place of the lake's",
+    "report_dir": "a folder for the quality reports, in place of the lake's",
+    "lateness": "give up on rows later than this, such as '7 days', which bounds the stream's state",
+}
+
 
 def _job_list() -> str:
     lines = []
@@ -27,12 +37,13 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
     for parameter in parameters:
         required = parameter.default is parameter.empty
+        value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
         parser.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            type=next(iter(get_args(parameter.annotation)), parameter.annotation),
+            **({"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}),
             required=required,
             default=None if required else parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)s",
+            help=_OPTION_HELP.get(parameter.name, None if required else "default: %(default)s"),
         )
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, its first rows are shown")
 

@@ -20,10 +20,7 @@ _READ_OPTIONS = {
 }
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# What may stand between the quotes of a JSON string.
-_CHARACTERS = r"""(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"""
-# Any string and, if it names a field, the field's text or number. Only what a shape keeps is captured.
-_FIELD = rf"""("{_CHARACTERS}")(?:(\s*+:\s*+)(?:("){_CHARACTERS}(")|(-?[1-9])\d*+))?"""
+_STRING = r'''"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'''
 
 
 def is_blank(line: Column | str) -> Column:
@@ -56,11 +53,20 @@ def parsed_object(parsed: Column, line: Column) -> Column:
 
 
 def line_shape(line: Column | str) -> Column:
-    """The line with its fields' texts emptied and their numbers cut to one leading digit.
+    """The line with its fields' texts emptied and the whole part of their numbers made 0 or 1.
 
     It has the same fields of the same JSON types, or is just as broken. Most lines of a file share one shape.
     """
-    return F.regexp_replace(line, _FIELD, "$1$2$3$4$5")
+    return _replace_values(_replace_values(line, '"', _STRING, '""'), "-?[1-9]", r"-?\d++", "1")
+
+
+def _replace_values(line: Column | str, start: str, value: str, by: str) -> Column:
+    """Replace each field's `value` that has a given `start`.
+
+    Every match begins where the last one ended and takes strings whole, so none can begin inside a string.
+    """
+    colon = rf"\s*+:\s*+(?={start})"
+    return F.regexp_replace(line, rf'\G((?:[^"]++|{_STRING}(?!{colon}))*+{_STRING}){colon}{value}', f"$1:{by}")
 
 
 def json_type(value: Column) -> Column:

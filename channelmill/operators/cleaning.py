@@ -15,6 +15,7 @@ from channelmill.functions.durations import total_seconds
 from channelmill.functions.times import parse_time
 from channelmill.model import RUN, Kind
 from channelmill.operators.ranking import latest_per_key
+from channelmill.operators.sequences import OrderedGroups, ordered_groups
 
 # Copies of one record usually share `published_at`, so the later line decides, and always the same way.
 WITHIN_RUN = ("published_at", "line_no")
@@ -58,6 +59,17 @@ def snapshots(landed: DataFrame, kind: Kind) -> DataFrame:
     return clean(landed, kind, within=["workflow"])
 
 
+def histories(landed: DataFrame, kind: Kind, last_in: str | None = None) -> OrderedGroups:
+    """Each record's snapshots in order of time: all of them, or only the `last_in` each period that a column names."""
+
+    def thin(rows: DataFrame) -> DataFrame:
+        seen = latest_per_key(rows, [kind.id_column, "workflow"], WITHIN_RUN)
+        return seen if last_in is None else latest_per_key(seen, [kind.id_column, last_in], RUN_ORDER)
+
+    known = landed.where(F.col(kind.id_column).isNotNull())
+    return ordered_groups(usable_rows(known, kind), [kind.id_column], RUN_ORDER, sized_by=known, thin=thin)
+
+
 def current_rows(landed: DataFrame, kind: Kind) -> DataFrame:
     """Each record once, as the last run that saw it landed it."""
     return with_length(latest_per_key(usable_rows(landed, kind), [kind.id_column], ACROSS_RUNS))

@@ -16,22 +16,28 @@ _SLICE = "_slice"
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sized_by: DataFrame | None = None,
+    thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> OrderedGroups:
     """Group `rows` by the non-null `keys`, each group ascending in `order`, which must leave no ties.
 
     Plain windows serve the small groups. The large ones are range-partitioned on keys and order, which cuts
-    them into consecutive slices of even size, and stored with their slice. `sized_by` may name a cheaper
-    frame whose groups are no smaller, such as the rows before cleaning.
+    them into consecutive slices of even size, and stored with their slice.
+
+    `sized_by` may name a cheaper frame whose groups are no smaller. `thin` may first drop rows within each
+    group, such as repeats; for small groups it then needs no shuffle of its own.
     """
     is_large = in_large_group(rows if sized_by is None else sized_by, keys)
     if is_large is None:
-        return OrderedGroups(list(keys), list(order), rows)
+        return OrderedGroups(list(keys), list(order), thin(rows.repartition(*keys)))
     tasks = SHUFFLE_TASKS.get(rows.sparkSession)
-    ranges = rows.where(is_large).repartitionByRange(tasks, *keys, *order)
+    ranges = thin(rows.where(is_large)).repartitionByRange(tasks, *keys, *order)
     # Each slice gets a task of its own; a shuffle by hash would put several into some tasks.
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id())).repartitionById(tasks, _SLICE)
-    return OrderedGroups(list(keys), list(order), rows.where(~is_large), sliced)
+    return OrderedGroups(list(keys), list(order), thin(rows.where(~is_large).repartition(*keys)), sliced)
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,10 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.small if self.sliced is None else self.small.unionByName(self.sliced.drop(_SLICE))
 
+    def row_by_row(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        """Apply a step that only filters rows or adds columns."""
+        return replace(self, small=step(self.small), sliced=None if self.sliced is None else step(self.sliced))
+
     def with_previous(self, **values: Column) -> OrderedGroups:
         """Add each value as it was on the group's nearest earlier row where it is not null."""
         return self._with_folds(

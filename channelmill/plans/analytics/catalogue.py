@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import floor_div, ratio, wide_total
 from channelmill.functions.times import DAY_MICROS, WEEK_MICROS, micros_between, utc_date
 from channelmill.model import VIDEO
-from channelmill.operators.cleaning import RUN_ORDER, current_rows, snapshots
+from channelmill.operators.cleaning import current_rows, histories
 from channelmill.operators.frames import with_artists
 from channelmill.operators.grains import at_four_grains
 from channelmill.operators.medians import aggregate_with_median
@@ -30,8 +30,7 @@ def view_gain_by_age(spark: SparkSession, data_dir: str, oldest_weeks: int = 52)
 
     An interval counts under the video's age at its start; `oldest_weeks` stands for that age or more.
     """
-    landed = read_landed(spark, data_dir, VIDEO)
-    history = ordered_groups(snapshots(landed, VIDEO), ["video_id"], RUN_ORDER, sized_by=landed)
+    history = histories(read_landed(spark, data_dir, VIDEO), VIDEO)
     intervals = (
         history.with_previous(before=F.struct("ingested_at", "published_at", "view_count"))
         .rows.where(F.col("view_count") >= F.col("before.view_count"))

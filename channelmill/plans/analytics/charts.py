@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import ratio, wide_total
 from channelmill.functions.times import utc_week
 from channelmill.model import RUN, VIDEO
-from channelmill.operators.cleaning import RUN_ORDER, clean, current_rows, snapshots
-from channelmill.operators.ranking import latest_per_key, top_overall, top_per_group
+from channelmill.operators.cleaning import clean, current_rows, histories
+from channelmill.operators.ranking import top_overall, top_per_group
 from channelmill.operators.responses import TOP_VIDEOS, most_viewed
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
@@ -33,21 +33,22 @@ def top_videos_overall(spark: SparkSession, data_dir: str, places: int = 100) ->
 
 
 def _week_before(column: str) -> Column:
-    """A video's value in the calendar week before, on rows that are one per video and week."""
-    weeks = Window.partitionBy("video_id").orderBy("week_start")
-    return F.when(F.date_diff("week_start", F.lag("week_start").over(weeks)) == 7, F.lag(column).over(weeks))
+    """A value of the struct `before`, if that is of the calendar week before the row's own."""
+    return F.when(F.date_diff("week_start", "before.week_start") == 7, F.col("before")[column])
 
 
 def weekly_trending_videos(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Chart the videos that gained the most views in each week, with their place in the week before."""
-    seen = snapshots(read_landed(spark, data_dir, VIDEO), VIDEO).withColumn("week_start", utc_week("ingested_at"))
+    landed = read_landed(spark, data_dir, VIDEO).withColumn("week_start", utc_week("ingested_at"))
     gains = (
-        latest_per_key(seen, ["video_id", "week_start"], RUN_ORDER)
-        .withColumn("views_gained", F.try_subtract("view_count", _week_before("view_count")))
+        histories(landed, VIDEO, last_in="week_start")
+        .with_previous(before=F.struct("week_start", "view_count"))
+        .rows.withColumn("views_gained", F.try_subtract("view_count", _week_before("view_count")))
         .where(F.col("views_gained").isNotNull())
     )
     charts = top_per_group(gains, ["week_start"], [F.desc("views_gained"), "video_id"], places, "chart_rank")
-    return charts.select(
+    last_entry = F.lag(F.struct("week_start", "chart_rank")).over(Window.partitionBy("video_id").orderBy("week_start"))
+    return charts.withColumn("before", last_entry).select(
         "week_start",
         "chart_rank",
         "video_id",

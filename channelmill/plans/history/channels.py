@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import ratio
 from channelmill.functions.times import DAY_MICROS, micros_between, utc_date
 from channelmill.model import CHANNEL, HARVEST_PERIOD_DAYS
-from channelmill.operators.cleaning import RUN_ORDER, snapshots
+from channelmill.operators.cleaning import RUN_ORDER, histories, snapshots
 from channelmill.operators.ranking import latest_per_key
-from channelmill.operators.sequences import ordered_groups
 from channelmill.sources.tables import read_landed
 
 _COUNTS = CHANNEL.fields_of_type("bigint")
@@ -43,8 +42,7 @@ def channels_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each channel's subscribers, views and videos change from one snapshot to the next."""
-    landed = read_landed(spark, data_dir, CHANNEL)
-    history = ordered_groups(snapshots(landed, CHANNEL), ["channel_id"], RUN_ORDER, sized_by=landed)
+    history = histories(read_landed(spark, data_dir, CHANNEL), CHANNEL)
     gained = {name: F.try_subtract(name, f"before.{name}") for name in _COUNTS}
     days = micros_between("before.ingested_at", "ingested_at") / DAY_MICROS
     return history.with_previous(before=F.struct("ingested_at", *_COUNTS)).rows.select(

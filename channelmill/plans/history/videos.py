@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
 from channelmill.model import RUN, VIDEO
-from channelmill.operators.cleaning import RUN_ORDER, clean, snapshots
+from channelmill.operators.cleaning import RUN_ORDER, clean, histories
 from channelmill.operators.sequences import ordered_groups
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
@@ -20,11 +20,10 @@ def video_metadata_history(spark: SparkSession, data_dir: str, lake_dir: str | N
 
     A late run can split an old version and renumber the later ones, so the table is rebuilt whole.
     """
-    landed = read_landed(spark, data_dir, VIDEO)
     metadata = F.struct("title", "tags")
     opens = ~metadata.eqNullSafe(F.col("before"))
     numbered = (
-        ordered_groups(snapshots(landed, VIDEO), ["video_id"], RUN_ORDER, sized_by=landed)
+        histories(read_landed(spark, data_dir, VIDEO), VIDEO)
         .with_previous(before=metadata)
         .with_running_total(own_version=opens.cast("int"))
         .rows

@@ -9,9 +9,8 @@ from channelmill.functions.columns import record
 from channelmill.functions.times import DAY_MICROS, micros_between
 from channelmill.lake import Lake
 from channelmill.model import VIDEO
-from channelmill.operators.cleaning import RUN_ORDER, snapshots
+from channelmill.operators.cleaning import RUN_ORDER, histories
 from channelmill.operators.ranking import latest_per_key
-from channelmill.operators.sequences import ordered_groups
 from channelmill.plans.models.evaluation import log_error, report_evaluation
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
@@ -36,8 +35,7 @@ def _steps(landed: DataFrame) -> DataFrame:
     over the video's `lifetime`. `ageing` says how much older the video is now than when it had that pace.
     `lesson` is what the case before this one teaches, so a video's last snapshot is in no lesson.
     """
-    counted = snapshots(landed, VIDEO).where("view_count >= 0")
-    counted = counted.withColumn("age", F.greatest(_days("published_at", "ingested_at"), F.lit(0)) + 1)
+    age = F.greatest(_days("published_at", "ingested_at"), F.lit(0)) + 1
     before = F.col("before")
     days, gain = _days(before.ingested_at, "ingested_at"), F.col("view_count") - before.view_count
     recent = record(basis=F.lit("recent"), daily=gain / days, age=before.age + days / 2)
@@ -51,7 +49,8 @@ def _steps(landed: DataFrame) -> DataFrame:
     telling = (days >= _MIN_PACE_DAYS) & (gain >= 0)
     lesson = record(basis=case["basis"], ageing=case["ageing"], factor=F.try_divide(gain, case["steady_gain"]))
     history = (
-        ordered_groups(counted, ["video_id"], RUN_ORDER, sized_by=landed)
+        histories(landed, VIDEO)
+        .row_by_row(lambda rows: rows.where("view_count >= 0").withColumn("age", age))
         .with_previous(before=F.struct("ingested_at", "view_count", "age"))
         .with_previous(last_pace=F.when(telling, recent), older_views=before.view_count)
         .with_previous(lesson=F.when(telling, lesson).otherwise(lesson.withField("factor", F.lit(None))))

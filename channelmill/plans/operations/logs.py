@@ -69,9 +69,9 @@ def transform_attempt_durations(
     """Rebuild every attempt of the transform job from the log, and time it against its limit."""
     delivered = read_table(spark, data_dir, "run_logs").where("service = 'transform' AND correlation_id IS NOT NULL")
     order = ["logged_at", "log_id"]
-    records = delivered.select("correlation_id", *order, "message").distinct()
-    opens = F.col("message").eqNullSafe("started").cast("int")
-    numbered = ordered_groups(records, ["correlation_id"], order, sized_by=delivered).with_running_total(attempt=opens)
+    records = delivered.select("correlation_id", *order, "message")
+    by_run = ordered_groups(records, ["correlation_id"], order, thin=lambda rows: rows.distinct())
+    numbered = by_run.with_running_total(attempt=F.col("message").eqNullSafe("started").cast("int"))
     last_message = F.max_by("message", F.struct(*order))
     seconds = micros_between(F.min("logged_at"), F.max("logged_at")) / SECOND_MICROS
     return (

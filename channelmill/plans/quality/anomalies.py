@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.columns import record
 from channelmill.model import CHANNEL, RUN, VIDEO
-from channelmill.operators.cleaning import RUN_ORDER, snapshots
+from channelmill.operators.cleaning import histories
 from channelmill.operators.frames import union_all
 from channelmill.operators.sequences import ordered_groups
 from channelmill.sources.tables import read_landed
@@ -43,11 +43,10 @@ def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     A fall to zero usually means that the owner hid the count. A snapshot without the count is skipped.
     """
     counters = VIDEO.fields_of_type("bigint")
-    landed = read_landed(spark, data_dir, VIDEO)
     readings = {
         f"last_{name}": F.when(F.col(name).isNotNull(), record(workflow="workflow", value=name)) for name in counters
     }
-    history = ordered_groups(snapshots(landed, VIDEO), ["video_id"], RUN_ORDER, sized_by=landed)
+    history = histories(read_landed(spark, data_dir, VIDEO), VIDEO)
     steps = [
         record(
             counter=F.lit(name),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import computed_once, ratio, record
+from channelmill.functions.columns import computed_once, ratio, record, total
 from channelmill.functions.durations import strict_seconds
 from channelmill.functions.times import parse_time, utc_week
 from channelmill.model import RUN, VIDEO, Kind
 from channelmill.operators.cleaning import current_rows
-from channelmill.operators.frames import stack_kinds
+from channelmill.operators.frames import stack_kinds, union_all
 from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_all_landed, read_landed
 from channelmill.workspace import materialize
@@ -65,27 +65,37 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cells(landed: DataFrame, kind: Kind) -> DataFrame:
-    cells = [
-        record(
-            column_name=F.lit(name),
-            value=F.col(name).cast("string"),
-            is_default=F.col(name) == ("" if sql_type == "string" else 0),
-        )
-        for name, sql_type in kind.fields.items()
-    ]
-    return landed.withColumn("week_start", utc_week("ingested_at")).select("week_start", F.inline(F.array(*cells)))
+def _value_counts(landed: DataFrame, kind: Kind, sql_type: str, default: str | int) -> DataFrame:
+    """One row for each week, field of one type and value, with its `count`. Values keep their type while counted."""
+    names = kind.fields_of_type(sql_type)
+    weekly = landed.withColumn("week_start", utc_week("ingested_at"))
+    cells = weekly.select("week_start", F.posexplode(F.array(*names)).alias("field_no", "value"))
+    values = cells.groupBy(*cells.columns).count()
+    return values.select(
+        F.lit(kind.name).alias("kind"),
+        F.lit(names)[F.col("field_no")].alias("column_name"),
+        "week_start",
+        F.col("value").isNull().alias("is_null"),
+        (F.col("value") == default).alias("is_default"),
+        "count",
+    )
 
 
 def column_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every landed field by week: its nulls, its empty texts or zeros, and its distinct values."""
-    cells = stack_kinds({kind: _cells(landed, kind) for kind, landed in read_all_landed(spark, data_dir).items()})
-    return cells.groupBy("kind", "column_name", "week_start").agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count("value")).alias("null_count"),
-        F.count_if("is_default").alias("default_count"),
-        F.count_distinct("value").alias("distinct_count"),
-        ratio(F.count("value"), F.count("*")).alias("completeness"),
+    values = union_all(
+        _value_counts(landed, kind, sql_type, default)
+        for kind, landed in read_all_landed(spark, data_dir).items()
+        for sql_type, default in {"string": "", "bigint": 0}.items()
+    )
+    rows = F.sum("count")
+    nulls, defaults = (total(F.when(F.col(flag), F.col("count"))) for flag in ("is_null", "is_default"))
+    return values.groupBy("kind", "column_name", "week_start").agg(
+        rows.alias("row_count"),
+        nulls.alias("null_count"),
+        defaults.alias("default_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
+        ratio(rows - nulls, rows).alias("completeness"),
     )
 
 

@@ -70,9 +70,9 @@ def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFram
 def compact_processed_videos(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Store the clean videos in several loads, compact them by week, and describe each week as it is then."""
+    """Store new runs' clean videos in several loads, compact them by week, and describe each week as it is then."""
     tables = Lake(spark, lake_dir).run_tables(WEEKLY_VIDEOS, [*RUN, "week_start"])
-    landed = read_landed(spark, data_dir, VIDEO).withColumn("week_start", utc_week("ingested_at"))
+    landed = tables.uncommitted(read_landed(spark, data_dir, VIDEO).withColumn("week_start", utc_week("ingested_at")))
     for condition in workflow_batches(landed, loads):
         batch = landed.where(condition)
         rows = clean(batch, VIDEO).select(*VIDEO.processed_columns, "week_start")

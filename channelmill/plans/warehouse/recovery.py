@@ -49,21 +49,23 @@ def load_pending_runs(tables: RunTables, landed: Mapping[Kind, DataFrame], batch
 
 
 def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batches: int = 2, drill: bool = True
 ) -> DataFrame:
-    """A recovery drill: stop a load between two tables, start it again, and count what each run ends up with.
+    """Load the runs that are not committed yet, and count the rows and commits that each run ends up with.
 
-    The stop comes after the first table of the last batch. Every run must be whole and committed once.
+    As a `drill`, the load is first stopped after one table of its last batch, and then started again.
+    Either way, every run must end up whole and committed once.
     """
     lake = Lake(spark, lake_dir)
     landed = read_all_landed(spark, data_dir)
-    with closing(load_steps(lake.run_tables(RESUMABLE_LOAD), landed, batches)) as steps:
-        for batches_to_come in steps:
-            if batches_to_come == 0:
-                break
+    if drill:
+        with closing(load_steps(lake.run_tables(RESUMABLE_LOAD), landed, batches)) as steps:
+            for batches_to_come in steps:
+                if batches_to_come == 0:
+                    break
 
     tables = lake.run_tables(RESUMABLE_LOAD)
-    load_pending_runs(tables, landed)
+    load_pending_runs(tables, landed, 1 if drill else batches)
 
     stored = tables.read_together([kind.processed_table for kind in KINDS])
     sources = {**{f"{kind.name}_rows": stored[kind.processed_table] for kind in KINDS}, "commits": tables.commits()}
@@ -95,16 +97,16 @@ def repair_dirty_runs(tables: RunTables, name: str, kind: Kind) -> DataFrame:
 
 
 def reprocess_dirty_runs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the landed comments as they are, then overwrite only the runs that hold bad or repeated rows."""
+    """Store the comments of new runs as they landed, then overwrite only the runs with bad or repeated rows."""
     tables = Lake(spark, lake_dir).run_tables(STORED_COMMENTS)
-    landed = read_landed(spark, data_dir, COMMENT)
+    landed = tables.uncommitted(read_landed(spark, data_dir, COMMENT))
     tables.publish(landed, {STORED_COMMENTS: landed})
     before = repair_dirty_runs(tables, STORED_COMMENTS, COMMENT)
     after = tables.read(STORED_COMMENTS).select(*RUN, "like_count", F.lit(True).alias("is_stored"))
-    runs = union_all([before, after]).groupBy(*RUN)
+    runs = union_all([tables.commits(), before, after]).groupBy(*RUN)
     return runs.agg(
-        F.max("reprocessed").alias("reprocessed"),
-        F.max("rows_before").alias("rows_before"),
+        (F.count_if("reprocessed") > 0).alias("reprocessed"),
+        total("rows_before").alias("rows_before"),
         F.count("is_stored").alias("rows_after"),
         total("like_count").alias("likes_after"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelmill.model import RUN
+from channelmill.operators.skew import lookup
 from channelmill.sinks.loads import LOAD_ID, Load, LoadFolder
 from channelmill.workspace import in_parallel
 
@@ -46,8 +47,12 @@ class RunTables:
         """One row for every time a run was committed."""
         return self.folder.scan(COMMITS)
 
-    def uncommitted(self, runs: DataFrame) -> DataFrame:
-        return runs.join(self.commits(), self.run_key, "left_anti") if self.folder.has(COMMITS) else runs
+    def uncommitted(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose run has not been committed so far."""
+        if not self.folder.has(COMMITS):
+            return rows
+        committed = self.commits().select(*self.run_key).distinct()
+        return lookup(rows, committed, self.run_key, "left_anti").select(*rows.columns)
 
     def publish(self, runs: DataFrame, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> Load:
         """Make `tables` all there is of `runs`, which must name every run that has rows in them.

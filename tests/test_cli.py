@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from channelmill import settings
-from channelmill.cli import COMMANDS, main
+from channelmill.cli import COMMANDS, build_parser, main
 from tests.builders import sound_lines, video
 from tests.comparison import tuples
 
@@ -22,6 +22,11 @@ def test_help_and_readme_name_every_command_and_setting(capsys):
     assert [name for name in [*COMMANDS, *keys] if f"`{name}`" not in readme] == []
 
 
+def test_a_switch_can_be_turned_off():
+    command = ["resume_interrupted_load", "--data-dir", "tables"]
+    assert [build_parser().parse_args(command + more).drill for more in ([], ["--no-drill"])] == [True, False]
+
+
 def test_options_reach_the_job_and_the_result_is_saved(tables, tmp_path):
     tables.add("landed_videos", *(video("w1", f"v{n}", view_count=n) for n in range(5)))
     assert main(["top_videos_overall", "--data-dir", tables.dir, "--places", "2", "--output", f"{tmp_path}/out"]) == 0

@@ -106,7 +106,7 @@ def test_a_shape_has_the_fields_and_types_of_its_line_or_is_as_broken(spark):
         at = dice.randrange(len(sound))
         lines.append(sound[:at] + dice.choice(['"', "\\", "\t", "0", ":", ""]) + sound[at + dice.randrange(3) :])
     shapes = dict(tuples(frame(spark, "line string", zip(lines)).withColumn("shape", line_shape("line"))))
-    assert shapes[sound] == '{"a:": "", "b": ["c:", ": 12"], "n": -1, "f": 1.5, "z": 0, "o": {"k": ""}}'
+    assert shapes[sound] == '{"a:":"", "b": ["c:", ": 12"], "n":1, "f":1.5, "z": 0, "o": {"k":""}}'
     assert [line for line, shape in shapes.items() if field_types(line) != field_types(shape)] == []
 
 

@@ -9,6 +9,7 @@ import pytest
 from channelmill.model import VIDEO
 from channelmill.operators.cleaning import clean
 from channelmill.plans.analytics.charts import top_videos_overall
+from channelmill.plans.quality.anomalies import counter_regressions
 from channelmill.sources.landing import type_lines
 from channelmill.sources.tables import read_landed, read_table
 
@@ -30,6 +31,10 @@ def test_cleaning_shuffles_once_and_drops_repeats_before_that(spark, tables, pla
     assert plan.count(" as timestamp)") == 1
 
 
+def test_without_a_hot_video_one_shuffle_serves_both_cleaning_and_history(spark, tables, plan_of):
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(counter_regressions(spark, tables.dir)), re.MULTILINE)) == 1
+
+
 def test_a_chart_reads_only_its_columns_and_never_sorts_everything(spark, tables, plan_of):
     plan = plan_of(top_videos_overall(spark, tables.dir))
     (read,) = re.findall(r"ReadSchema: .*", plan)

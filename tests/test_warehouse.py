@@ -8,7 +8,7 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from channelmill.model import CHANNEL, COMMENT, KINDS, RUN
+from channelmill.model import CHANNEL, KINDS, RUN
 from channelmill.operators.cleaning import clean
 from channelmill.plans.operations.rollback import unused_folders, withdraw_run
 from channelmill.plans.transform.publishing import RUN_OUTCOMES
@@ -25,13 +25,7 @@ from channelmill.plans.warehouse.loading import (
     warehouse_conform_channels,
     warehouse_load_by_artist,
 )
-from channelmill.plans.warehouse.recovery import (
-    STORED_COMMENTS,
-    load_pending_runs,
-    load_steps,
-    repair_dirty_runs,
-    reprocess_dirty_runs,
-)
+from channelmill.plans.warehouse.recovery import STORED_COMMENTS, load_pending_runs, load_steps, reprocess_dirty_runs
 from channelmill.sinks.loads import Load
 from channelmill.sinks.runs import REPLACED
 from channelmill.sinks.warehouse import declared_columns
@@ -112,14 +106,15 @@ def test_a_repair_rewrites_dirty_runs_only_and_a_second_finds_nothing(spark, tab
         ("twice", True, 2, 1, 4),
         ("void", True, 1, 0, 0),
     ]
-    stored = lake.run_tables(STORED_COMMENTS)
-    assert repair_dirty_runs(stored, STORED_COMMENTS, COMMENT).where("reprocessed").isEmpty()
-    assert tuples(stored.commits().where("load_id > 1"), "workflow") == [("twice",), ("void",)]
+    again = tuples(reprocess_dirty_runs(spark, tables.dir, lake.root), "reprocessed", "rows_before", "rows_after")
+    assert again == [(False, 0, 0), (False, 1, 1), (False, 1, 1)]
+    rewritten = lake.run_tables(STORED_COMMENTS).commits().where("load_id > 1")
+    assert tuples(rewritten, "workflow") == [("twice",), ("void",)]
 
 
-def test_compaction_leaves_one_file_a_week_and_the_same_rows(spark, tables):
+def test_compaction_leaves_one_file_a_week_and_the_same_rows(spark, tables, lake):
     HostileData(seed=2).fill(tables)
-    weeks = compact_processed_videos(spark, tables.dir).toArrow()
+    weeks = compact_processed_videos(spark, tables.dir, lake.root).toArrow()
     expected = """
         SELECT date_trunc('week', ingested_at)::DATE AS week_start, count(*) AS row_count,
             count(DISTINCT workflow) AS run_count, count(DISTINCT video_id) AS video_count,
@@ -127,6 +122,8 @@ def test_compaction_leaves_one_file_a_week_and_the_same_rows(spark, tables):
         FROM {{clean_videos}} GROUP BY ALL"""
     assert_same_rows(weeks.drop_columns(["files_before", "files_after"]), run_sql(expected, tables.dir))
     assert set(weeks["files_after"].to_pylist()) == {1} and max(weeks["files_before"].to_pylist()) > 1
+    again = compact_processed_videos(spark, tables.dir, lake.root)
+    assert tuples(again, "row_count", "files_before") == tuples(weeks, "row_count", "files_after")
 
 
 @pytest.fixture
