@@ -68,17 +68,13 @@ def merge_comments(table: KeyedTable, batch: DataFrame) -> None:
     sightings = _sightings(batch, COMMENT).withColumns(
         {"peak_like_count": F.col("like_count"), "known_text": F.col("text_display"), "edited": F.lit(False)}
     )
-    texts_differ = ~F.min("known_text").eqNullSafe(F.max("known_text"))
-    table.upsert(
-        _merged(
-            table,
-            batch,
-            sightings,
-            peak_like_count=F.max("peak_like_count"),
-            known_text=F.min("known_text"),
-            edited=F.bool_or("edited") | texts_differ,
-        )
-    )
+    summaries = {
+        "peak_like_count": F.max("peak_like_count"),
+        "known_text": F.min("known_text"),
+        "edited": F.bool_or("edited") | ~F.min("known_text").eqNullSafe(F.max("known_text")),
+    }
+    with table.changing() as load:
+        load.append(table.name, _merged(table, batch, sightings, **summaries))
 
 
 def upsert_current_videos(

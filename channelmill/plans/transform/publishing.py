@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
@@ -20,6 +20,8 @@ from channelmill.workspace import in_parallel, staging, together
 
 RUN_OUTCOMES = "run_outcomes"
 
+_ROW_COUNTS = {kind.name: f"{kind.name}_rows" for kind in KINDS}
+
 
 def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame) -> DataFrame:
     """Publish those of `runs` whose `landed` rows pass every check; return the outcome of each.
@@ -33,28 +35,34 @@ def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
     """
     spark = lake.spark
     route = [name for name in ("artist_name_slug", "ingested_at") if name in runs.columns]
+
+    def log(of: DataFrame, message: str, **extra: Column) -> DataFrame:
+        lake.log.append(log_records(of, SERVICE, "INFO", message, **extra))
+        return of
+
     with staging(spark) as stage:
-        needed = {kind: rows.drop("line_no", *route) for kind, rows in clean_all(landed).items()}
-        inputs = {**needed, "runs": runs.select(*RUN, *route)}
-        cleaned = in_parallel(spark, {name: partial(stage, rows) for name, rows in inputs.items()})
-        runs = cleaned.pop("runs")
+        steps = {kind: partial(stage, rows.drop("line_no", *route)) for kind, rows in clean_all(landed).items()}
+        cleaned, started = together(
+            spark, lambda: in_parallel(spark, steps), lambda: log(stage(runs.select(*RUN, *route)), "started")
+        )
         outcomes, _ = together(
-            spark,
-            lambda: stage(evaluate_kinds(cleaned, runs)),
-            lambda: lake.log.append(log_records(runs, SERVICE, "INFO", "read, typed and cleaned")),
+            spark, lambda: stage(evaluate_kinds(cleaned, started)), lambda: log(started, "read, typed and cleaned")
         )
         verdicts, _ = together(
             spark,
-            lambda: stage(_verdicts(runs, cleaned, outcomes)),
+            lambda: stage(_verdicts(started, cleaned, outcomes)),
             lambda: report_outcomes(lake, outcomes, "cleaned"),
         )
-
         passing = verdicts.where("status = 'published'").select(*RUN, *route)
         accepted = {kind: rows.join(passing, list(RUN)) for kind, rows in cleaned.items()}
-        verdicts = _commit(lake, accepted, verdicts.drop("ingested_at"))
+        stored, _ = together(
+            spark,
+            lambda: _commit(lake, accepted, verdicts.drop("ingested_at")),
+            lambda: log(verdicts, "quality checked", **{name: F.col(name) for name in _ROW_COUNTS.values()}),
+        )
 
-    together(spark, lambda: lake.catalog.register(lake.published.folder), lambda: _log_endings(lake, verdicts))
-    return verdicts
+    together(spark, lambda: lake.catalog.register(lake.published.folder), lambda: _log_endings(lake, stored))
+    return stored
 
 
 def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: DataFrame) -> DataFrame:
@@ -62,9 +70,7 @@ def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: Data
 
     The warehouse is stricter than the rules: they let a tenth of the channels lack a time, it allows none.
     """
-    counts = [
-        F.max(F.when(F.col("kind") == kind.name, F.col("row_count"))).alias(f"{kind.name}_rows") for kind in KINDS
-    ]
+    counts = [F.max(F.when(F.col("kind") == kind, F.col("row_count"))).alias(n) for kind, n in _ROW_COUNTS.items()]
     nulls = (
         union_all(warehouse.refusals(rows, kind) for kind, rows in cleaned.items())
         .groupBy(*RUN)
@@ -80,7 +86,7 @@ def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: Data
         runs.join(gate(outcomes, *counts), list(RUN))
         .join(nulls, list(RUN), "left")
         .withColumns({"status": status, "reason": reason})
-        .select(*runs.columns, "status", "reason", *(f"{kind.name}_rows" for kind in KINDS))
+        .select(*runs.columns, "status", "reason", *_ROW_COUNTS.values())
     )
 
 
@@ -101,9 +107,7 @@ def _commit(lake: Lake, accepted: Mapping[Kind, DataFrame], verdicts: DataFrame)
 
 def _log_endings(lake: Lake, verdicts: DataFrame) -> None:
     published = F.col("status") == "published"
-    counts = {f"{kind.name}_rows": F.col(f"{kind.name}_rows") for kind in KINDS}
     lake.log.append(
-        log_records(verdicts, SERVICE, "INFO", "quality checked", **counts),
         log_records(verdicts.where(published), SERVICE, "INFO", "finished"),
         log_records(verdicts.where(~published), SERVICE, "ERROR", "failed", cause=F.col("reason")),
     )

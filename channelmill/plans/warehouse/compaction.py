@@ -44,7 +44,7 @@ def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFram
     `partition` must be part of the tables' run key. The new files replace the old in one commit, and only
     after their row counts and checksums were found equal, so a stop at any point loses and doubles nothing.
     """
-    stored = tables.read(name, with_files=True)
+    version, stored = tables.folder.version(), tables.read(name, with_files=True)
     columns = stored.drop("file_path", "file_size").columns
     wanted = F.ceil(F.col("bytes") / TARGET_FILE_BYTES.get(stored.sparkSession))
     before = materialize(_inventory(stored, partition, columns).withColumn("wanted", wanted))
@@ -59,7 +59,7 @@ def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFram
             .select(*columns)
             .sortWithinPartitions(partition, *RUN)
         )
-        with tables.replacing(rows) as load:
+        with tables.replacing(rows, based_on=version) as load:
             load.append(name, packed, [partition])
             after = _inventory(load.written(name, with_files=True), partition, columns)
             if not fragmented.join(after, [partition, "rows", "checksum"], "left_anti").isEmpty():

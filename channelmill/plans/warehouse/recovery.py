@@ -81,7 +81,7 @@ def repair_dirty_runs(tables: RunTables, name: str, kind: Kind) -> DataFrame:
 
     Returns for each stored run its `rows_before` and whether it was `reprocessed`.
     """
-    stored = tables.read(name)
+    version, stored = tables.folder.version(), tables.read(name)
     usable_id = F.when(is_usable(kind), F.col(kind.id_column))
     runs = materialize(
         with_time(stored)
@@ -92,7 +92,8 @@ def repair_dirty_runs(tables: RunTables, name: str, kind: Kind) -> DataFrame:
     if not dirty.isEmpty():
         rows = lookup(stored, dirty, RUN, "left_semi").withColumn("time_text", F.col("published_at"))
         repaired = clean(rows, kind).withColumn("published_at", F.col("time_text"))
-        tables.publish(dirty, {name: repaired.select(*stored.columns)})
+        with tables.replacing(dirty, based_on=version) as load:
+            load.append(name, repaired.select(*stored.columns))
     return runs
 
 

@@ -16,6 +16,7 @@ from bisect import bisect
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,12 +58,13 @@ class _Markers:
             beyond *= 2
         return bisect(range(1, beyond), False, key=lambda number: not self.file(number).exists())
 
-    def claim(self, number: int, text: str = "") -> int:
+    def claim(self, number: int, text: str = "") -> bool:
+        """Create a marker; False if somebody else already has."""
         try:
             self.file(number).create(text)
-        except FileExistsError as error:
-            raise ConcurrentLoadError(self.folder) from error
-        return number
+        except FileExistsError:
+            return False
+        return True
 
 
 class LoadFolder:
@@ -74,9 +76,13 @@ class LoadFolder:
         self._started = _Markers(spark, f"{root}/_started")
         self._commits = _Markers(spark, f"{root}/_commits")
 
+    def version(self) -> int:
+        """The number of the last commit."""
+        return self._commits.last()
+
     def tables(self) -> dict[str, TableState]:
         """The tables as of the last commit."""
-        return self._tables_at(self._commits.last())
+        return self._tables_at(self.version())
 
     def has(self, name: str) -> bool:
         return name in self.tables()
@@ -93,14 +99,19 @@ class LoadFolder:
         return self.scan(name).drop(LOAD_ID)
 
     @contextmanager
-    def load(self) -> Iterator[Load]:
-        """Open a load, and commit it if the block ends without an error."""
-        commit = self._commits.last()
-        load = Load(self, self._started.claim(self._started.last() + 1), self._tables_at(commit))
+    def load(self, based_on: int | None = None) -> Iterator[Load]:
+        """Open a load, and commit it if the block ends without an error and nobody else has committed since.
+
+        A load of rows that were read from this folder earlier names the `version` that they are `based_on`.
+        """
+        version = self.version() if based_on is None else based_on
+        before = self._tables_at(version)
+        load = Load(self, next(filter(self._started.claim, count(self._started.last() + 1))), dict(before))
         yield load
-        after = {name: asdict(state) for name, state in load.tables.items()}
-        # The line break tells a complete commit from one that was cut short.
-        self._commits.claim(commit + 1, json.dumps(after) + "\n")
+        # The line break tells a complete commit from one that was cut short or is still being written.
+        after = json.dumps({name: asdict(state) for name, state in load.tables.items()}) + "\n"
+        if self._tables_at(version) != before or not self._commits.claim(version + 1, after):
+            raise ConcurrentLoadError(self.root)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and abandoned loads, which no new reader will open."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from channelmill.model import RUN
 from channelmill.operators.skew import lookup
 from channelmill.sinks.loads import LOAD_ID, Load, LoadFolder
-from channelmill.workspace import in_parallel
+from channelmill.workspace import together
 
 COMMITS = "commits"
 REPLACED = "replaced"
 OLD_LOAD_ID = "old_load_id"
 
+_RETRIES = 3
+
 
 class RunTables:
     """Tables that are published together, run by run.
@@ -57,21 +59,29 @@ class RunTables:
     def publish(self, runs: DataFrame, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> Load:
         """Make `tables` all there is of `runs`, which must name every run that has rows in them.
 
-        Tables that have the column `partition_by` are partitioned by it.
+        Tables that have the column `partition_by` are partitioned by it. If another job commits first, the
+        load is written again, so jobs for single runs may overlap.
         """
-        with self.folder.load() as load:
-            writes = {
-                name: partial(load.append, name, rows, [c for c in rows.columns if c == partition_by])
-                for name, rows in tables.items()
-            }
-            in_parallel(self.folder.spark, {**writes, COMMITS: partial(self._list_runs, load, runs)})
-            self._hide_replaced(load)
-        return load
+
+        def attempt() -> Load:
+            with self.folder.load() as load:
+                writes = [
+                    partial(load.append, name, rows, [c for c in rows.columns if c == partition_by])
+                    for name, rows in tables.items()
+                ]
+                together(self.folder.spark, *writes, partial(self._list_runs, load, runs))
+                self._hide_replaced(load)
+            return load
+
+        for _ in range(_RETRIES):
+            with suppress(ConcurrentLoadError):
+                return attempt()
+        return attempt()
 
     @contextmanager
-    def replacing(self, runs: DataFrame) -> Iterator[Load]:
-        """Like `publish`, for a caller that appends and checks the tables itself."""
-        with self.folder.load() as load:
+    def replacing(self, runs: DataFrame, based_on: int | None = None) -> Iterator[Load]:
+        """Like `publish`, for a caller that appends and checks the tables itself. It is tried only once."""
+        with self.folder.load(based_on) as load:
             yield load
             self._list_runs(load, runs)
             self._hide_replaced(load)

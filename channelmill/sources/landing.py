@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from channelmill import layout
 from channelmill.files import SharedPath
 from channelmill.functions.columns import computed_once, record
-from channelmill.functions.json_lines import is_blank, parse_line, parsed_object
+from channelmill.functions.json_lines import ANY_OBJECT, is_blank, parse_line, parsed_object
 from channelmill.model import RUN, Kind
 from channelmill.operators.frames import name_if_few
 from channelmill.operators.skew import lookup
@@ -92,7 +92,7 @@ def parse_lines(lines: DataFrame, object_type: str) -> DataFrame:
 
 def broken_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor one JSON object. The parser skips all values, which is quick."""
-    return parse_lines(lines, "struct<unused string>").where(F.col("object").isNull()).drop("object")
+    return parse_lines(lines, ANY_OBJECT).where(F.col("object").isNull()).drop("object")
 
 
 def type_lines(lines: DataFrame, kind: Kind) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from channelmill.files import OwnFolder
 from channelmill.settings import MAX_UPSERTS
-from channelmill.sinks.loads import ConcurrentLoadError
+from channelmill.sinks.loads import ConcurrentLoadError, Load
 from channelmill.workspace import materialize, shared_folder, staging
 from tests.builders import frame
 from tests.comparison import tuples
@@ -74,6 +74,28 @@ def test_of_two_overlapping_loads_the_slower_one_fails(lake, rows):
     assert tuples(folder.read("things"), "n") == [(2,)]
 
 
+def test_a_run_is_published_although_another_job_commits_first(lake, rows, monkeypatch):
+    mine, theirs, append = rows(("w1", 1)), rows(("w2", 2)), Load.append
+
+    def overtaken(load: Load, name: str, *more: object) -> None:
+        if (load.id, name) == (1, "things"):
+            lake.replace_runs("things", theirs, theirs)
+        append(load, name, *more)
+
+    monkeypatch.setattr(Load, "append", overtaken)
+    assert tuples(lake.replace_runs("things", mine, mine), "workflow", "n") == [("w1", 1), ("w2", 2)]
+
+
+def test_a_rewrite_of_outdated_rows_is_refused(lake, rows):
+    tables = lake.run_tables("things")
+    outdated = lake.replace_runs("things", rows(("w1", 1)), rows(("w1", 1)))
+    version = tables.folder.version()
+    lake.replace_runs("things", rows(("w1", 2)), rows(("w1", 2)))
+    with pytest.raises(ConcurrentLoadError), tables.replacing(outdated, based_on=version) as load:
+        load.append("things", outdated)
+    assert tuples(tables.read("things"), "n") == [(2,)]
+
+
 def test_a_commit_that_was_cut_short_counts_for_nothing(lake, rows, tmp_path):
     table = lake.keyed_table("things", ["workflow"])
     table.upsert(rows(("w1", 1)))

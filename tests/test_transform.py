@@ -60,7 +60,7 @@ def test_a_run_is_published_whole_or_not_at_all(spark, tables, lake):
     log = lake.log.read().groupBy("log_level", "message").count()
     assert [count for *_, count in tuples(log.where("log_level <> 'INFO'"))] == [3, 4]
     stages = tuples(log.where("log_level = 'INFO'"), "message", "count")
-    assert stages == [("finished", 1), ("quality checked", 4), ("read, typed and cleaned", 4)]
+    assert stages == [("finished", 1), ("quality checked", 4), ("read, typed and cleaned", 4), ("started", 4)]
 
 
 def test_a_stopped_rerun_changes_nothing_and_a_finished_one_replaces_its_run(spark, tables, tmp_path):
