@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from channelmill.model import RUN
 from channelmill.operators.skew import lookup
-from channelmill.sinks.loads import LOAD_ID, Load, LoadFolder
+from channelmill.sinks.loads import LOAD_ID, ConcurrentLoadError, Load, LoadFolder
 from channelmill.workspace import together
 
 COMMITS = "commits"
