@@ -73,9 +73,9 @@ def stopped_at_commit(folder_name: str, *, committed: bool = False) -> Iterator[
     real_load = LoadFolder.load
 
     @contextmanager
-    def load(folder: LoadFolder) -> Iterator[Load]:
+    def load(folder: LoadFolder, based_on: int | None = None) -> Iterator[Load]:
         is_due = folder.root.endswith(f"/{folder_name}")
-        with real_load(folder) as opened:
+        with real_load(folder, based_on) as opened:
             yield opened
             if is_due and not committed:
                 raise RuntimeError("power cut")
