@@ -40,10 +40,11 @@ def rank_members(links: DataFrame, group: str, member: str, iterations: int, dam
 def _pagerank(links: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each member pays its score, divided by its weight, into its groups' pots, and draws what the others paid."""
     spark = links.sparkSession
-    member_count = members.count()
-    are_few = member_count <= MAX_GROUP_ROWS.get(spark)
+    member_count, rows_per_task = members.count(), MAX_GROUP_ROWS.get(spark)
+    are_few = member_count <= rows_per_task
     if are_few:
-        links = links.repartition(SHUFFLE_TASKS.get(spark), "group_no").sortWithinPartitions("group_no").persist()
+        tasks = max(spark.sparkContext.defaultParallelism, links.count() // rows_per_task)
+        links = links.repartition(tasks, "group_no").sortWithinPartitions("group_no").persist()
     fill_pots = _pots_in_place if are_few else _pots_by_joins
     even_share = 1 / max(member_count, 1)
     score = (1 - damping) * even_share + damping * F.expr("sum(pot - score / total_weight)")
