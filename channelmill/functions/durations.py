@@ -36,3 +36,8 @@ def strict_seconds(duration: Column) -> Column:
     """The whole seconds of a well-formed `PnW` or `P[nD][T[nH][nM][nS]]`; null for any other text."""
     whole = F.regexp_replace(duration, r"\.\d+", "")
     return F.when(duration.rlike(_FULL_DURATION), _in_seconds({u: _amount(whole, u) for u in UNIT_SECONDS}))
+
+
+def is_plain(duration: Column) -> Column:
+    """Whether the text is whole hours, minutes and seconds and nothing else, on which both readings agree."""
+    return duration.isNotNull() & duration.rlike(r"\APT(?=\d)(?:\d{1,9}H)?(?:\d{1,9}M)?(?:\d{1,9}S)?\z")

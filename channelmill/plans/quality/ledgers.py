@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import computed_once, ratio, record, total
-from channelmill.functions.durations import strict_seconds
+from channelmill.functions.durations import is_plain, strict_seconds
 from channelmill.functions.times import parse_time, utc_week
 from channelmill.model import RUN, VIDEO, Kind
 from channelmill.operators.cleaning import current_rows
@@ -106,6 +106,7 @@ def strict_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     problem = F.when(strict.isNull(), "unreadable").when(~strict.eqNullSafe(F.col("total_seconds")), "misread")
     return (
         current_rows(read_landed(spark, data_dir, VIDEO), VIDEO)
+        .where(~is_plain(F.col("duration")))
         .select("video_id", "duration", computed_once(readings).alias("readings"))
         .select("video_id", "duration", "readings.*")
         .withColumn("problem", problem)

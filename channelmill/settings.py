@@ -1,4 +1,4 @@
-"""The library's own Spark settings. None of them changes a result, only how and when the work is done."""
+"""The library's own Spark settings. None of them changes the data, only how and when the work is done."""
 
 from __future__ import annotations
 
