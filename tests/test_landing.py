@@ -38,6 +38,14 @@ def test_a_text_beyond_the_usual_limit_of_the_json_parser_is_read_whole(spark, t
     assert tuples(landing_round_trip(spark, tables.dir).select(F.length("text_display"))) == [(20_000_001,)]
 
 
+def test_a_short_file_stays_whole_however_its_lines_are_numbered(spark, tables, lake, tmp_path):
+    tables.add("landed_comments", *(comment("w1", f"m{n}", line_no=n) for n in (10**15, -3, 500_000)))
+    landing_round_trip(spark, tables.dir, lake.root)
+    (file,) = (tmp_path / "lake/landing/channel=c/workflow=w1/raw_data").iterdir()
+    ids = [json.loads(text)["comment_id"] for text in file.read_text().splitlines()]
+    assert (file.name, ids) == ("data_comment.json", ["m-3", "m500000", f"m{10**15}"])
+
+
 def test_a_long_file_continues_in_parts_that_a_shorter_rerun_empties(spark, configure, tmp_path):
     configure({LINES_PER_FILE.key: 2})
     folder = tmp_path / "channel=c/workflow=w1/raw_data"
