@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +11,21 @@ from channelmill.functions.columns import record
 from channelmill.operators.skew import lookup
 from channelmill.workspace import materialize
 
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, join: Join = lookup) -> DataFrame:
     """Give each `node` of the distinct edges (`low` < `high`) its `component`: the least node connected to it.
 
     Nodes keep handing their neighbours over to the least node they know of, until every component is a
     star. That takes O(log² n) passes however long the paths are, and never adds edges. A node's least
-    neighbour is an aggregate joined back, so the edges of a hub are not gathered in one task.
+    neighbour is an aggregate that `join` brings back, so the edges of a hub are not gathered in one task.
     """
     while True:
         least = _least_neighbours(edges)
         if least.where("NOT settled").isEmpty():
             return least.select("node", F.col("least").alias("component"))
-        edges = materialize(_small_star(_large_star(edges, least)))
+        edges = materialize(_small_star(_large_star(edges, least, join), join))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -31,13 +35,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(nodes.selectExpr("node", "least", "node = least OR degree = 1 AS settled"))
 
 
-def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame, join: Join) -> DataFrame:
     """Connect the greater neighbours of each node to its least one."""
-    return lookup(edges, least.withColumnRenamed("node", "low"), "low").select(F.col("least").alias("low"), "high")
+    return join(edges, least.withColumnRenamed("node", "low"), "low").select(F.col("least").alias("low"), "high")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Connect each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, least, "high").select(F.col("least").alias("low"), moved.alias("high")).distinct()
+    return join(edges, least, "high").select(F.col("least").alias("low"), moved.alias("high")).distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.settings import MAX_GROUP_ROWS, Setting
+from channelmill.settings import MAX_GROUP_ROWS, SHUFFLE_TASKS, Setting
 
 _MAX_LISTED_GROUPS = 10_000
 
@@ -37,3 +37,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
     return rows.join(table, [*keys, "_hash"], how).drop("_hash")
+
+
+def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
+    """One of as many numbers as there are shuffle tasks, and the same one if a task is repeated."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(SHUFFLE_TASKS.get(rows.sparkSession)))
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """`lookup` that splits hot keys itself, with or without adaptive execution.
+
+    The rows of a key are dealt out by the columns `spread_by`, all by default, and the table's row is copied
+    once for each share that exists, so a rare key costs one copy. `rows` are read twice and should be stored.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    salted = rows.withColumn("_salt", salt(rows, *spread_by or rows.columns))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# Keeps a stream's state on disk, so that it can outgrow the heap.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,11 +24,7 @@ DEFAULTS = {
     # The larger jobs generate more classes than Spark keeps by default, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams accept rows however late, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **DISK_STATE,
 }
 
 
@@ -32,3 +38,13 @@ def build_session(app_name: str) -> SparkSession:
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def session_with(spark: SparkSession, changed: Mapping[str, str]) -> SparkSession:
+    """A second session with the settings of `spark` and some `changed`, for work that must not alter the first."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **changed}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
