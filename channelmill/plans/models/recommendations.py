@@ -21,8 +21,6 @@ MODEL = "channel_recommendations"
 
 # An author needs this many channels before the last of them is held out.
 _MIN_LINKS_TO_HOLD_OUT = 3
-# Two channels go together for an author who reached them at most this many steps apart.
-_CONTEXT_STEPS = 3
 
 
 def _links(landed: DataFrame) -> DataFrame:
@@ -52,11 +50,10 @@ def _popularity(known: DataFrame) -> DataFrame:
 def _similar_channels(known: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each `source` channel, the channels that go with it, numbered by `nearness`.
 
-    Their `similarity` is the cosine of the authors who reached both in succession. Every link is compared
-    with the few before it, so the work stays linear even for an author who is everywhere.
+    An author's links form a path through the channels, and `similarity` is the cosine of the authors who step
+    from one channel to the other. Every link takes part, and the work is linear even for an author who is everywhere.
     """
-    back = F.explode(F.sequence(F.col("step") - _CONTEXT_STEPS, F.col("step") - 1))
-    later = known.select("author", F.col("channel").alias("later"), back.alias("step"))
+    later = known.selectExpr("author", "channel AS later", "step - 1 AS step")
     both_ways = F.array(record(source="channel", channel="later"), record(source="later", channel="channel"))
     counted = known.join(later, ["author", "step"]).select(F.inline(both_ways)).groupBy("source", "channel").count()
     sources = popularity.selectExpr("channel AS source", "authors AS source_authors")
@@ -66,25 +63,27 @@ def _similar_channels(known: DataFrame, popularity: DataFrame) -> DataFrame:
         )
     )
     nearest_first = ordered_groups(cosines.withColumn("less", -F.col("similarity")), ["source"], ["less", "place"])
-    return nearest_first.with_running_total(nearness=F.lit(1)).rows
+    return materialize(nearest_first.with_running_total(nearness=F.lit(1)).rows)
 
 
 def _candidates(known: DataFrame, suggestions: int) -> DataFrame:
     """The channels that can be among an author's best, with their `similarity` and their `place` by popularity.
 
     An author with n channels of their own reads the first n + `suggestions` entries of each list: that of
-    the popular channels, and those of the author's last few. No channel further down could win.
+    the popular channels, and those of all n. No channel further down could win.
     """
     popularity = _popularity(known)
     last_depth = F.col("step") + suggestions
     own_depths = F.sequence(F.when(F.col("step") == 1, F.col("step")).otherwise(last_depth), last_depth)
     depths = known.select("author", F.explode(own_depths).alias("depth"))
-    recent = known.where(F.col("steps_since") < _CONTEXT_STEPS).groupBy("author")
-    readings = lookup(depths, recent.agg(F.collect_list("channel").alias("sources")), "author").selectExpr(
-        "author", "explode(sources) AS source", "depth AS nearness"
+    similar = _similar_channels(known, popularity)
+    lengths = similar.groupBy(F.col("source").alias("channel")).count()
+    depth = F.least(F.col("step") + F.col("steps_since") + suggestions, "count")
+    readings = lookup(known, lengths, "channel").select(
+        "author", F.col("channel").alias("source"), F.explode(F.sequence(F.lit(1), depth)).alias("nearness")
     )
     offers = [
-        lookup(readings, _similar_channels(known, popularity), ["source", "nearness"]),
+        lookup(readings, similar, ["source", "nearness"]),
         lookup(depths.withColumnRenamed("depth", "place"), popularity, "place"),
         known,
     ]
@@ -99,7 +98,7 @@ def _candidates(known: DataFrame, suggestions: int) -> DataFrame:
 def recommend_channels(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, suggestions: int = 3
 ) -> DataFrame:
-    """Suggest further channels to each comment author: those most like the author's last few, then popular ones.
+    """Suggest further channels to each comment author: those most like any of the author's own, then popular ones.
 
     The last channel of each author with three or more is kept from the model. How many of those it
     suggests is reported beside the same figure for suggesting popular channels only.

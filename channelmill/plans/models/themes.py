@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import floor_div, ratio
+from channelmill.functions.columns import ratio
 from channelmill.functions.text import words
 from channelmill.functions.times import utc_week
 from channelmill.lake import Lake
@@ -25,8 +24,6 @@ from channelmill.workspace import materialize
 MODEL_TABLE = "comment_theme_words"
 NO_THEME = 0
 
-# A pool takes a video's comments from this many adjacent lines of a file, which bounds it on any video.
-_POOL_LINES = 100
 # A word says something only once it stands in this many pools.
 _MIN_POOLS = 3
 # Clusters whose centres have a greater cosine than this are one theme.
@@ -36,17 +33,17 @@ _MIN_SURPRISE = 3.0
 _LABEL_WORDS = 5
 
 
-def _pools(comments: DataFrame, dimensions: int) -> DataFrame:
-    """Single comments are too short to learn from, so those on one video are pooled into a TF-IDF vector.
+def _pools(pool_words: DataFrame, dimensions: int) -> DataFrame:
+    """Single comments are too short to learn from, so those of a run on one video are pooled into a TF-IDF vector.
 
-    Words are hashed to `dimensions`, which bounds the model without leaving any word out.
+    Words are hashed to `dimensions` first, which bounds the model and any pool without leaving a word out.
     """
-    pooled = comments.groupBy("workflow", "video_id", floor_div(F.col("line_no"), _POOL_LINES))
-    pools = pooled.agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")).select("words")
-    hashing = HashingTF(numFeatures=dimensions, binary=True, inputCol="words", outputCol="hashed")
-    hashed = hashing.transform(materialize(pools))
+    slot = F.pmod(F.xxhash64("word"), F.lit(dimensions)).cast("string")
+    pools = materialize(pool_words.groupBy("pool").agg(F.collect_set(slot).alias("slots")))
+    counting = CountVectorizerModel.from_vocabulary(list(map(str, range(dimensions))), "slots", "hashed")
+    hashed = counting.transform(pools)
     weighted = IDF(minDocFreq=_MIN_POOLS, inputCol="hashed", outputCol="features").fit(hashed).transform(hashed)
-    return materialize(weighted.drop("hashed")).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+    return materialize(weighted.select("pool", "features")).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
 
 
 def _merge_alike(centres: np.ndarray, sizes: Mapping[int, int]) -> list[int]:
@@ -62,17 +59,18 @@ def _merge_alike(centres: np.ndarray, sizes: Mapping[int, int]) -> list[int]:
     return themes
 
 
-def learn_themes(comments: DataFrame, max_themes: int, dimensions: int, seed: int) -> DataFrame:
+def learn_themes(comments: DataFrame, clusters: int, dimensions: int, seed: int) -> DataFrame:
     """Cluster the pools by spherical k-means, and give the words that mark each theme.
 
     A word's `evidence` is the logarithm of how much more often the theme uses it than all themes do.
     """
-    if comments.isEmpty() or (pools := _pools(comments, dimensions)).isEmpty():
+    pool_words = comments.select(F.struct("workflow", "video_id").alias("pool"), F.explode("words").alias("word"))
+    pool_words = materialize(pool_words.distinct())
+    if pool_words.isEmpty() or (pools := _pools(pool_words, dimensions)).isEmpty():
         return comments.sparkSession.createDataFrame([], "word string, theme int, evidence double, surprise double")
-    # The usual rule of thumb, which keeps the clusters of a small harvest large enough to show their words.
-    clusters = max(min(max_themes, math.isqrt(pools.count() // 2)), 2)
     model = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=seed, predictionCol="cluster").fit(pools)
-    uses = materialize(model.transform(pools).withColumn("word", F.explode("words")).groupBy("word", "cluster").count())
+    clustered = lookup(pool_words, model.transform(pools).select("pool", "cluster"), "pool")
+    uses = materialize(clustered.groupBy("word", "cluster").count())
     sizes = dict(uses.groupBy("cluster").sum("count").collect())
     themes = _merge_alike(np.array(model.clusterCenters()), sizes)
     shares = np.bincount([themes[cluster] for cluster in sizes], list(sizes.values())) / sum(sizes.values())
@@ -120,25 +118,25 @@ def comment_themes(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
-    max_themes: int = 24,
+    clusters: int = 24,
     dimensions: int = 8_192,
     seed: int = 1,
 ) -> DataFrame:
     """Discover the recurring themes of comments, and follow their shares in each channel from week to week.
 
+    Of the `clusters`, those that are alike merge into one theme.
     A theme is named by the words that mark it most; theme 0 holds the comments without such words. A
     comment counts once in each week in which a run of the channel saw it. A theme that vanishes has one
     last row, with a share of 0.
     """
     landed = read_landed(spark, data_dir, COMMENT)
     own_words = F.array_distinct(words("text_display")).alias("words")
-    comments = current_rows(landed, COMMENT).select("comment_id", "workflow", "video_id", "line_no", own_words)
-    comments = materialize(comments)
+    comments = materialize(current_rows(landed, COMMENT).select("comment_id", "workflow", "video_id", own_words))
     model = Lake(spark, lake_dir).keyed_table(MODEL_TABLE, ["word", "theme"])
-    model.replace(learn_themes(comments, max_themes, dimensions, seed))
+    model.replace(learn_themes(comments, clusters, dimensions, seed))
     word_themes = model.read()
 
     seen = usable_rows(landed, COMMENT).select("channel", utc_week("ingested_at").alias("week_start"), "comment_id")
     seen = lookup(seen.distinct(), assign_themes(comments, word_themes), "comment_id", "left")
-    shares = lookup(_weekly_shares(seen.fillna({"theme": NO_THEME}), max_themes), _labels(word_themes), "theme", "left")
+    shares = lookup(_weekly_shares(seen.fillna({"theme": NO_THEME}), clusters), _labels(word_themes), "theme", "left")
     return shares.select("channel", "week_start", "theme", "theme_words", "comments", "share", "share_change")

@@ -106,7 +106,7 @@ def test_suggestions_equal_a_ranking_of_all_channels_and_beat_popularity(spark,
     held_out = {author: channels.pop() for author, channels in links.items() if len(channels) >= 3}
     authors = Counter(channel for channels in links.values() for channel in channels)
     popular = sorted(authors, key=lambda channel: (-authors[channel], channel))
-    close = Counter(both for own in links.values() for apart in (1, 2, 3) for both in zip(own, own[apart:]))
+    close = Counter(both for own in links.values() for both in zip(own, own[1:]))
     suggested = defaultdict(list)
     for author, rank, channel, hidden in tuples(recommendations.recommend_channels(spark, data_dir, lake.root)):
         suggested[author].append(channel)
@@ -118,7 +118,7 @@ def test_suggestions_equal_a_ranking_of_all_channels_and_beat_popularity(spark,
     hits = popular_hits = 0
     for author, own in links.items():
         candidates = [channel for channel in popular if channel not in own]
-        scores = {channel: max(similarity(recent, channel) for recent in own[-3:]) for channel in candidates}
+        scores = {channel: max(similarity(source, channel) for source in own) for channel in candidates}
         assert suggested[author] == sorted(candidates, key=scores.get, reverse=True)[:3]
         hits += held_out.get(author) in suggested[author]
         popular_hits += held_out.get(author) in candidates[:3]
@@ -126,6 +126,15 @@ def test_suggestions_equal_a_ranking_of_all_channels_and_beat_popularity(spark,
     assert source == "hostile" or hits >= 2 * popular_hits
 
 
+def test_an_authors_oldest_link_can_decide_a_suggestion(spark, tables):
+    paths = {"@a": "a1234z", "@b": "b1234z", "@x": "ax", "@y": "by"}
+    visits = [(author, step, name) for author, path in paths.items() for step, name in enumerate(path)]
+    rows = (comment("w", "m", author_display_name=a, channel=c, published_at=f"202{step}") for a, step, c in visits)
+    tables.add("landed_comments", *rows)
+    best = recommendations.recommend_channels(spark, tables.dir).where("suggestion_rank = 1")
+    assert tuples(best, "author_display_name", "channel")[:2] == [("@a", "x"), ("@b", "y")]
+
+
 def test_held_out_values_change_no_estimate(spark, tables, redelivered):
     for own, secret in ((tables, 1), (redelivered, 50)):
         own.add(
@@ -168,7 +177,7 @@ def test_four_different_channels_get_four_segments_and_a_new_one_joins_its_like(
     assert tuples(Segments.load(lake).assign(newcomer), "segment") == [(segments["c22"],)]
 
 
-def test_planted_themes_are_found_and_followed_through_the_weeks(spark, tables):
+def test_planted_themes_are_found_and_followed_through_the_weeks(spark, tables, redelivered):
     dice = random.Random(5)
     # Made-up comments: words of one subject between words that everybody uses. One channel changes its subject.
     plan = [("tours", 0, "ticket"), ("covers", 0, "chord"), ("mixed", 0, "ticket"), ("mixed", 1, "歌詞")]
@@ -177,10 +186,13 @@ def test_planted_themes_are_found_and_followed_through_the_weeks(spark, tables):
         texts = [" the <br> and ".join(f"{subject}{dice.randrange(12)}" for _ in range(3)) for _ in range(400)]
         texts[:2] = [None, "the 🔥"]
         run = f"{channel}{week}"
-        rows = (comment(run, f"{run}-{n}", video_id=f"v{n // 8}", text_display=t, **place) for n, t in enumerate(texts))
+        rows = [comment(run, f"{run}-{n}", video_id=f"v{n // 8}", text_display=t, **place) for n, t in enumerate(texts)]
         tables.add("landed_comments", *rows)
+        redelivered.add("landed_comments", *({**row, "line_no": 1_000 * row["line_no"]} for row in rows))
 
-    found = records(comment_themes(spark, tables.dir))
+    themes = comment_themes(spark, tables.dir).toArrow()
+    assert_same_rows(comment_themes(spark, redelivered.dir), themes)
+    found = records(themes)
     assert {row["comments"] for row in found if row["theme"] == NO_THEME} == {2}
     shares = {
         (row["channel"], row["week_start"].day, *{word.rstrip("0123456789") for word in row["theme_words"].split()}): (
