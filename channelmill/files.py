@@ -35,6 +35,10 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

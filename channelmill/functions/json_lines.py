@@ -33,23 +33,29 @@ def read_fields(line: Column | str, schema: str) -> Column:
 
 
 def parse_line(line: Column, object_type: str) -> Column:
-    """Parse a line as `object_type`, a struct or a map. Pass the result to `parsed_object`.
+    """Parse a line as `object_type`, a struct or a map of texts. Pass the result to `parsed_object`.
 
-    Spark's parser stops after the first value and would accept `{...} junk`. The line is therefore
-    parsed inside an envelope whose seal, the line's own hash, is reached only if nothing else follows.
+    Spark's parser stops after the first value and would accept `{...} junk`. The line is therefore parsed in
+    an array, between two seals that hold its own hash. A line that closes the array loses the second seal,
+    and cannot write the first into an array of its own.
     """
-    envelope = F.concat(F.lit('{"found":['), line, F.lit('],"seal":'), F.xxhash64(line), F.lit("}"))
-    return read_fields(envelope, f"found array<{object_type}>, seal bigint, complaint string")
+    seal = F.concat(F.lit('{"seal":"'), F.xxhash64(line), F.lit('"}'))
+    envelope = F.concat(F.lit('{"found":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
+    sealed_type = object_type.replace("struct<", "struct<seal string, ", 1)
+    return read_fields(envelope, f"found array<{sealed_type}>, complaint string")
 
 
-def parsed_object(parsed: Column, line: Column) -> Column:
+def parsed_object(parsed: Column, line: Column, object_type: str) -> Column:
     """The object on a parsed line, or null if the line is not exactly one JSON object.
 
     The parser complains alike of bad syntax and of a field of the wrong type, which only costs that
     field. The few lines with a complaint are parsed once more, without types, to tell the two apart.
     """
+    first, found, last = (F.get(parsed.found, place) for place in range(3))
+    seal = F.xxhash64(line).cast("string")
+    is_alone = (F.size(parsed.found) == 3) & (first["seal"] == seal) & (last["seal"] == first["seal"])
     well_formed = F.when(parsed.complaint.isNull(), True).otherwise(parse_line(line, ANY_OBJECT).complaint.isNull())
-    return F.when((parsed.seal == F.xxhash64(line)) & (F.size(parsed.found) == 1) & well_formed, F.get(parsed.found, 0))
+    return F.when(is_alone & well_formed, found.dropFields("seal") if object_type.startswith("struct") else found)
 
 
 def line_shape(line: Column | str) -> Column:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from channelmill.plans.analytics import audience, catalogue, charts, sketches, tags
 from channelmill.plans.extract import audits, harvest, playlists
-from channelmill.plans.history import channels, merges, videos
+from channelmill.plans.history import channels, mart, merges, videos
 from channelmill.plans.landing import files, inspection
 from channelmill.plans.models import forecast, likes, recommendations, segments, themes
 from channelmill.plans.operations import gaps, logs, objects, progress, rollback
 from channelmill.plans.quality import anomalies, consistency, gate, ledgers
-from channelmill.plans.transform import curation, runs
-from channelmill.plans.warehouse import compaction, loading, recovery
+from channelmill.plans.transform import announced, curation, runs
+from channelmill.plans.warehouse import compaction, erasure, loading, recovery
 from channelmill.streaming import alarms, completions, landing, monitors, workflow
 
 # The jobs that read the input tables.
@@ -35,6 +35,7 @@ AREAS = {
     ],
     "transform": [
         runs.transform_and_publish_runs,
+        announced.transform_from_event_paths,
         runs.responses_to_warehouse,
         curation.curate_channels,
         curation.curate_videos,
@@ -46,6 +47,8 @@ AREAS = {
         recovery.resume_interrupted_load,
         recovery.reprocess_dirty_runs,
         compaction.compact_processed_videos,
+        erasure.withdraw_failed_runs,
+        erasure.purge_vanished_content,
     ],
     "quality": [
         gate.quality_gate_decisions,
@@ -68,6 +71,7 @@ AREAS = {
         videos.video_changes_between_runs,
         channels.channels_as_of_day,
         channels.channel_growth,
+        mart.weekly_channel_mart,
     ],
     "operations": [
         rollback.rollback_failed_runs,
@@ -124,11 +128,12 @@ AREAS = {
 
 JOBS = {job.__name__: job for jobs in AREAS.values() for job in jobs}
 
-# The commands that work on single files or on a lake, and need no input tables.
+# The commands that work on single files or on a lake that exists already.
 TOOLS = [
     runs.transform_files,
     loading.artist_table,
     rollback.withdraw_run,
+    erasure.withdraw_failures,
     compaction.fold_published_loads,
     rollback.unused_folders,
 ]

@@ -14,6 +14,7 @@ from channelmill.sinks.keyed import KeyedTable
 from channelmill.sinks.loads import LoadFolder
 from channelmill.sinks.run_log import RunLog
 from channelmill.sinks.runs import RunTables
+from channelmill.sinks.warehouse import by_day_and_artist
 from channelmill.workspace import scratch_path
 
 # The catalog database for the lake's tables. Where it is unset, the name is made from the lake's path.
@@ -23,8 +24,8 @@ DATABASE_SETTING = "spark.channelmill.database"
 class Lake:
     """Names the places below `root`. Without a root, the lake is a fresh one that ends with the application.
 
-    Landed files, processed tables and quality reports may each be given a place of their own, even a new one
-    for every run. The warehouse is always the lake's.
+    Landed files and quality reports may each be given a place of their own, even a new one for every run. The
+    published tables are always the lake's; `processed_dir` receives a copy of the processed ones as plain Parquet.
     """
 
     def __init__(
@@ -41,8 +42,8 @@ class Lake:
         self.root = SharedPath(spark, root or scratch_path(spark, "lake")).absolute()
         self.landing_dir = landing_dir or self.path("landing")
         self.report_dir = report_dir or self.path("dq_reports")
-        self.published = self.run_tables("published")
-        self.processed = self.published if processed_dir is None else RunTables(spark, processed_dir.rstrip("/"))
+        self.published = RunTables(spark, self.path("published"), arrange=by_day_and_artist)
+        self.processed_dir = processed_dir
         self.log = RunLog(spark, self.path("job_log"))
         own_name = "lake_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
         self.catalog = Catalog(spark, spark.conf.get(DATABASE_SETTING, own_name), self.path("catalog"))

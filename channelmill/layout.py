@@ -1,19 +1,30 @@
-"""Where a run's landed files lie: `channel=<id>/workflow=<id>/raw_data/data_<kind>.json`."""
+"""Where a run's landed files lie: `channel=<id>/workflow=<id>/raw_data/data_<kind>.json`.
+
+The library writes each of them as a folder of numbered parts, at every size, so that this one path always names
+all of its lines. A plain file in that place is read just as well.
+"""
 
 from __future__ import annotations
 
 import re
 
+from pyarrow import fs
+
 # The areas of a run's folder.
 RAW_AREA = "raw_data"
 REPORT_AREA = "dq_reports"
 PROCESSED_AREA = "processed_data"
 
-# A landed file's name; the groups are its kind and, after the first part of a long file, its part number.
-FILE_NAME = r"^data_([^.]*)(?:\.part-(\d+))?\.json$"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The end of the path of a landed file or of one of its parts; the group is its kind.
+RAW_FILE = rf"/{RAW_AREA}/data_([^./]*)\.json(?:/[^/]*)?$"
+# The start of a part's name; the group is its number.
+PART_NAME = r"^part-(\d{1,18})"
 
 # Characters with a meaning in paths or globs. Spark decodes them again in partition values.
 _SPECIAL = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\\[\]^{}]""")
+_MANIFEST_KEY = re.compile(rf"(?s)channel=(.*?)/workflow=(.*)/((?:{RAW_AREA}|{REPORT_AREA}|{PROCESSED_AREA})/.*)")
 
 
 def escape(value: str) -> str:
@@ -22,22 +33,45 @@ def escape(value: str) -> str:
 
 def folder_name(column: str, value: str) -> str:
     """A Hive-style partition folder. Empty text takes Hive's placeholder, which Spark reads as null."""
-    return f"{column}={escape(value) or '__HIVE_DEFAULT_PARTITION__'}"
+    return f"{column}={escape(value) or NULL_PARTITION}"
 
 
 def run_folder(channel: str, workflow: str) -> str:
     return f"{folder_name('channel', channel)}/{folder_name('workflow', workflow)}"
 
 
-def raw_folder(channel: str, workflow: str) -> str:
-    return f"{run_folder(channel, workflow)}/{RAW_AREA}"
-
-
-def file_name(kind: str, part: int = 0) -> str:
-    stem = "data_" + escape(kind).replace(".", "%2E")
-    return f"{stem}.part-{part:05d}.json" if part else f"{stem}.json"
-
-
 def raw_file(kind: str) -> str:
     """The path of a kind's file inside a run's folder."""
-    return f"{RAW_AREA}/{file_name(kind)}"
+    return f"{RAW_AREA}/data_{kind}.json"
+
+
+class Store:
+    """Opens, inside a task, the paths that manifests and events name.
+
+    `s3://<bucket>/<key>` and `<bucket>/<key>` lie below `root` if such a folder stands for the bucket. Any other
+    URI, and any absolute path, means just what it says.
+    """
+
+    def __init__(self, root: str | None):
+        self.root = root and re.sub(r"\As3[an]:", "s3:", root)
+        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        scheme, host, key = re.fullmatch(r"(?s)(?:(\w+):(?://|(?=/)))?([^/]*)/?(.*?)/*", path).groups()
+        if not host or scheme not in (None, "s3", "s3a"):
+            return self._below(f"{scheme or 'file'}://{host}/", key)
+        # Manifests spell a run's ids as they are, while its folder has them escaped.
+        if named := _MANIFEST_KEY.fullmatch(key):
+            key = f"{run_folder(named[1], named[2])}/{named[3]}"
+        if not key or ".." in key.split("/"):
+            raise FileNotFoundError("it names nothing inside a bucket")
+        return self._below(self.root or f"s3://{host}", key)
+
+    def run_folder(self, channel: str, workflow: str) -> tuple[fs.FileSystem, str]:
+        return self._below(self.root, run_folder(channel, workflow))
+
+    def _below(self, uri: str, key: str) -> tuple[fs.FileSystem, str]:
+        if uri not in self._opened:
+            self._opened[uri] = fs.FileSystem.from_uri(uri)
+        system, base = self._opened[uri]
+        return system, f"{base.rstrip('/')}/{key}"

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmill import layout
 from channelmill.lake import Lake
 from channelmill.model import CHANNEL, COMMENT, KINDS, RUN, VIDEO
 from channelmill.operators import responses
@@ -26,20 +27,26 @@ from channelmill.operators.responses import (
 )
 from channelmill.operators.sequences import ordered_groups
 from channelmill.operators.skew import lookup
-from channelmill.sinks.keyed import KeyedTable
-from channelmill.sinks.landing import record_lines, run_files, write_lines
+from channelmill.sinks.landing import record_lines, write_lines
+from channelmill.sinks.run_files import run_files
 from channelmill.sinks.run_log import log_records
-from channelmill.sources.tables import read_table
-from channelmill.workspace import materialize, together
+from channelmill.sources.tables import SCHEMAS, read_table
+from channelmill.workspace import in_parallel, materialize, together
 
 SERVICE = "extract"
 QUARANTINE = "response_quarantine"
 EVENT_OUTBOX = "completion_events"
 
 
-def event_outbox(lake: Lake) -> KeyedTable:
-    """The completion events that the lake's jobs have sent, in the form of the table `bus_events`."""
-    return lake.keyed_table(EVENT_OUTBOX, ["event_id"])
+def send_events(lake: Lake, runs: DataFrame, events: DataFrame) -> None:
+    """Make `events` all that the lake's outbox holds for `runs`, so a run can also lose its event."""
+    lake.replace_runs(EVENT_OUTBOX, announce(runs, DEFAULT_BUCKET), events, run_key=["event_id"])
+
+
+def sent_events(lake: Lake) -> DataFrame:
+    """The completion events in the lake's outbox, in the form of the table `bus_events`."""
+    outbox = lake.run_tables(EVENT_OUTBOX, ["event_id"])
+    return outbox.read(EVENT_OUTBOX) if outbox.names() else lake.spark.createDataFrame([], SCHEMAS["bus_events"])
 
 
 class Harvest:
@@ -60,6 +67,11 @@ class Harvest:
         self.top_videos = top_videos
         self.comments_per_video = comments_per_video
 
+    def store_current(self) -> None:
+        """Rank the responses once, for a job that reads them for faults, records and the log alike."""
+        spark = next(iter(self.current.values())).sparkSession
+        self.current = in_parallel(spark, {name: partial(materialize, rows) for name, rows in self.current.items()})
+
     @cached_property
     def faults(self) -> DataFrame:
         return materialize(union_all(responses.faults(self.current[api.name], api) for api in self.apis))
@@ -190,6 +202,10 @@ def extract_runs_to_landing(
 
 def land_runs(lake: Lake, harvest: Harvest, started: DataFrame, bucket_name: str = DEFAULT_BUCKET) -> DataFrame:
     """Land the `started` runs that have a channel response; add their `status` and line counts."""
+    answered = started.join(harvest.archived["channel"].select("workflow").distinct(), "workflow", "left_semi")
+    together(
+        lake.spark, harvest.store_current, lambda: lake.log.append(log_records(answered, SERVICE, "INFO", "started"))
+    )
     runs = materialize(_with_status(started, harvest))
     has_channel, landed = F.col("status") != "channel_failed", F.col("status") == "landed"
     records = {CHANNEL: harvest.channels(), VIDEO: harvest.numbered_videos(), COMMENT: harvest.comments()}
@@ -203,11 +219,15 @@ def land_runs(lake: Lake, harvest: Harvest, started: DataFrame, bucket_name: str
         lake.spark, lambda: write_lines(lines, lake.landing_dir, files), lambda: harvest.quarantine(lake)
     )
 
+    stored = written.join(files.where("expected"), [*RUN, "kind"], "left_semi")
+    key = F.format_string(f"channel=%s/workflow=%s/{layout.raw_file('%s')}", *RUN, "kind")
+    place = {"bucket_name": F.lit(bucket_name), "object_key": key, "lines": F.col("lines")}
     # Only now that the files are complete may an event send the transform to them.
     together(
         lake.spark,
-        lambda: event_outbox(lake).upsert(announce(runs.where(landed), bucket_name)),
+        lambda: send_events(lake, runs, announce(runs.where(landed), bucket_name)),
         lambda: lake.log.append(
+            log_records(stored, SERVICE, "INFO", "file stored", **place),
             log_records(runs.where(landed), SERVICE, "INFO", "finished"),
             log_records(runs.where(~landed), SERVICE, "ERROR", "failed", cause=F.col("status")),
             harvest.skipped_video_log(runs),

@@ -14,11 +14,13 @@ from channelmill.model import COMMENT, VIDEO, Kind
 from channelmill.operators.cleaning import usable_rows
 from channelmill.operators.frames import union_all, workflow_batches
 from channelmill.operators.skew import lookup
+from channelmill.sinks.deliveries import fingerprints
 from channelmill.sinks.keyed import KeyedTable
 from channelmill.sources.tables import read_landed
 
 CURRENT_VIDEOS = "current_videos"
 MERGED_RUNS = "merged_runs"
+SHOWN_VIDEOS = "shown_videos"
 COMMENT_ARCHIVE = "comment_archive"
 
 _RECENCY = ("last_seen_at", "workflow", "published_at", "line_no")
@@ -32,34 +34,39 @@ def _sightings(landed: DataFrame, kind: Kind) -> DataFrame:
 
 def _merged(table: KeyedTable, batch: DataFrame, sightings: DataFrame, **summaries: Column) -> DataFrame:
     """The new rows for the keys of `batch`: the newest values, the first sighting, and `summaries`."""
-    rows = sightings.unionByName(table.read(only=batch)) if table.exists() else sightings
+    # Of two versions of one line, that which was delivered last is a correction.
+    rows = union_all([sightings.withColumn("is_fresh", F.lit(True)), *([table.read(batch)] if table.exists() else [])])
     summaries["first_seen_at"] = F.min("first_seen_at")
-    values = [name for name in rows.columns if name not in (*table.key, *_RECENCY, *summaries)]
+    values = [name for name in rows.columns if name not in (*table.key, *_RECENCY, "is_fresh", *summaries)]
+    newest = F.max(F.struct(*_RECENCY, "is_fresh", *values)).alias("newest")
     return (
         rows.groupBy(*table.key)
-        .agg(F.max(F.struct(*_RECENCY, *values)).alias("newest"), *(v.alias(name) for name, v in summaries.items()))
+        .agg(newest, *(value.alias(name) for name, value in summaries.items()))
         .select(*table.key, "newest.*", *summaries)
+        .drop("is_fresh")
     )
 
 
 def merge_videos(table: KeyedTable, batch: DataFrame) -> None:
     """Merge the landed rows of some whole workflows.
 
-    Counting runs is the one thing that a repeat would get wrong. The merged workflows are therefore
-    recorded in the same commit as the rows, and those already on record are skipped.
+    Counting runs is the one thing that a repeat would get wrong. So the same commit records a checksum of each
+    merged workflow, and which videos it showed. A workflow that comes again unchanged is skipped. One that has
+    changed is merged again, and counts only for the videos that it had not shown before.
     """
-    workflows = batch.select("workflow").distinct()
-    if table.exists():
-        workflows = workflows.join(table.folder.read(MERGED_RUNS), "workflow", "left_anti")
+    deliveries, is_first = fingerprints(batch, ["workflow"]), not table.exists()
     with table.changing() as load:
-        load.append(MERGED_RUNS, workflows)
-        new_workflows = load.written(MERGED_RUNS)
-        if table.exists() and new_workflows.isEmpty():
+        load.append(MERGED_RUNS, deliveries if is_first else deliveries.subtract(table.folder.read(MERGED_RUNS)))
+        workflows = load.written(MERGED_RUNS).select("workflow")
+        if not is_first and workflows.isEmpty():
             return
-        batch = lookup(batch, new_workflows, "workflow", "left_semi")
+        batch = lookup(batch, workflows, "workflow", "left_semi")
         sightings = _sightings(batch, VIDEO)
-        # Counted in the merge itself, distinct runs would send the whole rows through a second shuffle.
-        new_runs = sightings.select("video_id", "workflow").distinct().withColumn("runs_seen", F.lit(1))
+        shown = sightings.select("video_id", "workflow").distinct()
+        if not is_first and not workflows.join(table.folder.read(MERGED_RUNS), "workflow", "left_semi").isEmpty():
+            shown = shown.subtract(table.folder.read(SHOWN_VIDEOS))
+        load.append(SHOWN_VIDEOS, shown)
+        new_runs = load.written(SHOWN_VIDEOS).withColumn("runs_seen", F.lit(1))
         load.append(table.name, _merged(table, batch, union_all([sightings, new_runs]), runs_seen=F.sum("runs_seen")))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from channelmill.functions.times import local_week
 from channelmill.lake import Lake
 from channelmill.model import RUN, SCHEDULE_ZONE
-from channelmill.operators.events import DEFAULT_BUCKET, announce, completion_events
+from channelmill.operators.events import DEFAULT_BUCKET, announce, completion_events, run_endings
 from channelmill.operators.skew import lookup
-from channelmill.plans.extract.harvest import event_outbox
+from channelmill.plans.extract.harvest import send_events, sent_events
 from channelmill.plans.operations.objects import run_folders
 from channelmill.sources.tables import read_table
 from channelmill.workspace import materialize
@@ -33,11 +33,14 @@ def reannounce_lost_runs(
 ) -> DataFrame:
     """Send a new completion event for each run whose three files landed but which no usable event announced.
 
-    That saves harvesting it again. The run must be on record with an artist. Returns those runs with the
-    `cause`: `no_event`, or what was wrong with the last event that named them.
+    That saves harvesting it again. The run must be on record with an artist. A run whose workflow has ended
+    did get its event, and one that is in the lake's outbox already is not sent twice. Returns the runs sent now,
+    with the `cause`: `no_event`, or what was wrong with the last event that named them.
     """
+    lake = Lake(spark, lake_dir)
+    ended = run_endings(read_table(spark, data_dir, "run_logs")).select(F.col("correlation_id").alias("workflow"))
     objects = read_table(spark, data_dir, "lake_objects").where(F.col("bucket_name") == bucket_name)
-    completions = completion_events(read_table(spark, data_dir, "bus_events"))
+    completions = completion_events(read_table(spark, data_dir, "bus_events").unionByName(sent_events(lake)))
     heard = completions.groupBy(F.col("correlation_id").alias("workflow")).agg(
         F.bool_or(F.col("reason").isNull()).alias("is_announced"),
         F.max_by("reason", F.struct("event_time", "event_id")).alias("cause"),
@@ -48,9 +51,10 @@ def reannounce_lost_runs(
         .join(run_folders(objects).where("missing_kinds = ''"), list(RUN))
         .join(heard, "workflow", "left")
         .where("is_announced IS NOT TRUE")
+        .join(ended, "workflow", "left_anti")
         .fillna({"cause": "no_event"})
     )
-    event_outbox(Lake(spark, lake_dir)).upsert(announce(lost, bucket_name))
+    send_events(lake, lost, announce(lost, bucket_name))
     return lost.select(*RUN, "artist_name_slug", "last_modified", "cause")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from channelmill import layout
 from channelmill.functions.times import SECOND_MICROS, local_week, micros_between
 from channelmill.model import SCHEDULE_ZONE
-from channelmill.operators.events import ENDINGS, completion_events
+from channelmill.operators.events import DEFAULT_BUCKET, ENDINGS, completion_events
 from channelmill.operators.frames import union_all
+from channelmill.operators.matching import first_finish_within
 from channelmill.plans.operations.objects import kinds_without, run_objects
 from channelmill.sources.tables import read_table
 
@@ -22,51 +23,65 @@ def _says(service: str, *messages: str) -> Column:
 
 
 def _workflow_times() -> list[Column]:
-    """Aggregates of a run's log: when its workflow first started, and when and with what `ending` it last ended."""
+    """Aggregates of a run's log: when its workflow first started, and with what `ending` it last ended."""
     ends = _says("workflow", *ENDINGS)
     return [
         F.min(F.when(_says("workflow", "started"), F.col("logged_at"))).alias("workflow_started_at"),
-        F.max(F.when(ends, F.col("logged_at"))).alias("ended_at"),
         F.max_by("message", F.when(ends, F.struct("logged_at", "log_id"))).alias("ending"),
     ]
 
 
+def _overdue_attempts(log: DataFrame, limit_seconds: int) -> DataFrame:
+    """The starts of a workflow that no ending followed within the limit. The newest record's time stands for now."""
+    starts, ends = _says("workflow", "started"), _says("workflow", *ENDINGS)
+    times = {"began": F.when(starts, F.col("logged_at")), "ended": F.when(ends, F.col("logged_at"))}
+    signals = log.where((starts | ends) & F.col("correlation_id").isNotNull())
+    signals = signals.withColumns(times).select("correlation_id", *times)
+    attempts = first_finish_within(signals.distinct(), "correlation_id", "began", "ended", limit_seconds)
+    is_due = micros_between("began", log.select(F.max("logged_at")).scalar()) > limit_seconds * SECOND_MICROS
+    return attempts.where(F.col("ended").isNull() & is_due).select("correlation_id", F.lit(True).alias("overdue"))
+
+
 def weekly_run_funnel(
     spark: SparkSession, data_dir: str, zone: str = SCHEDULE_ZONE, limit_seconds: int = WORKFLOW_LIMIT_SECONDS
 ) -> DataFrame:
     """Count how many of each week's started runs were extracted, announced, transformed and reported a success.
 
     Weeks follow the schedule's calendar. Each stage is counted from its own evidence, so a lost log record
-    can leave a later stage above an earlier one. `over_limit` counts the workflows that ended too late.
+    can leave a later stage above an earlier one. `over_limit` counts the runs with an attempt that ended too
+    late or never; each attempt is timed to the first ending after it.
     """
     events = completion_events(read_table(spark, data_dir, "bus_events")).where("reason IS NULL")
-    evidence = union_all([read_table(spark, data_dir, "run_logs"), events.select("correlation_id", "event_id")])
+    log = read_table(spark, data_dir, "run_logs")
+    evidence = union_all([log, events.select("correlation_id", "event_id"), _overdue_attempts(log, limit_seconds)])
     reached = evidence.groupBy(F.col("correlation_id").alias("workflow")).agg(
         F.bool_or(_says("extract", "finished")).alias("extracted"),
         (F.count("event_id") > 0).alias("announced"),
         F.bool_or(_says("transform", "finished")).alias("transformed"),
+        F.bool_or("overdue").alias("overdue"),
         *_workflow_times(),
     )
     runs = read_table(spark, data_dir, "channel_runs").join(reached, "workflow", "left")
-    seconds = micros_between("workflow_started_at", "ended_at") / SECOND_MICROS
     return runs.groupBy(local_week("started_at", zone).alias("week_start")).agg(
         F.count("*").alias("started"),
         *(F.count_if(stage).alias(stage) for stage in ("extracted", "announced", "transformed")),
         F.count_if(F.col("ending") == "succeeded").alias("succeeded"),
         F.count_if(F.col("ending") != "succeeded").alias("failed"),
-        F.count_if(seconds > limit_seconds).alias("over_limit"),
+        F.count_if("overdue").alias("over_limit"),
     )
 
 
-def stalled_runs(spark: SparkSession, data_dir: str, limit_seconds: int = WORKFLOW_LIMIT_SECONDS) -> DataFrame:
+def stalled_runs(
+    spark: SparkSession, data_dir: str, limit_seconds: int = WORKFLOW_LIMIT_SECONDS, bucket_name: str = DEFAULT_BUCKET
+) -> DataFrame:
     """Find workflows that passed their time limit without ever ending, and the processed tables each lacks.
 
     Nothing rolls such a run back and nobody is told of it, so it may have left some tables written and
-    others not. A table counts as written once it has its `_SUCCESS` file. The time of the newest log
-    record stands for now.
+    others not. A table counts as written once it has its `_SUCCESS` file in the given bucket. The time of the
+    newest log record stands for now.
     """
     log = read_table(spark, data_dir, "run_logs")
-    objects = run_objects(read_table(spark, data_dir, "lake_objects"))
+    objects = run_objects(read_table(spark, data_dir, "lake_objects").where(F.col("bucket_name") == bucket_name))
     evidence = union_all([log, objects.select(F.col("workflow").alias("correlation_id"), "inner_key")])
     now = log.select(F.max("logged_at")).scalar()
     return (

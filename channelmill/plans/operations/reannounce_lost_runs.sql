@@ -12,4 +12,5 @@ FROM channel_runs
 JOIN complete USING (channel, workflow)
 LEFT JOIN {{completions}} ON correlation_id = workflow
 WHERE artist_name_slug <> '' AND workflow NOT IN (SELECT correlation_id FROM {{completions}} WHERE reason IS NULL)
+    AND workflow NOT IN (SELECT correlation_id FROM {{run_endings}})
 QUALIFY row_number() OVER (PARTITION BY workflow ORDER BY event_time DESC, event_id DESC) = 1

@@ -8,7 +8,7 @@ overdue AS (
 ),
 folders AS (
     SELECT p[2][10:] AS correlation_id, list(array_to_string(p[3:], '/')) AS held
-    FROM (SELECT string_split(object_key, '/') AS p FROM lake_objects)
+    FROM (SELECT string_split(object_key, '/') AS p FROM lake_objects WHERE bucket_name = 'media-lake.example')
     WHERE p[1] LIKE 'channel=_%' AND p[2] LIKE 'workflow=_%'
     GROUP BY ALL
 )

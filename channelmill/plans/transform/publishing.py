@@ -2,25 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelmill import layout
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN, Kind
 from channelmill.operators.cleaning import clean_all
 from channelmill.operators.frames import stack_kinds, union_all
 from channelmill.operators.quality import gate
+from channelmill.operators.skew import salted_lookup
 from channelmill.plans.quality.gate import SERVICE, evaluate_kinds, report_outcomes
+from channelmill.settings import LINES_PER_FILE, MAX_BROADCAST_RUNS
 from channelmill.sinks import warehouse
+from channelmill.sinks.loads import Load
+from channelmill.sinks.run_files import run_files, store_at, write_run_files
 from channelmill.sinks.run_log import log_records
-from channelmill.workspace import in_parallel, staging, together
+from channelmill.workspace import in_parallel, materialize, staging, together
 
 RUN_OUTCOMES = "run_outcomes"
 
 _ROW_COUNTS = {kind.name: f"{kind.name}_rows" for kind in KINDS}
+_ROUTE = ("artist_name_slug", "ingested_at")
+
+
+@dataclass(frozen=True)
+class CheckedRuns:
+    """The staged clean rows of `run_count` runs, the `outcomes` of their rules, and the `verdicts` on them."""
+
+    cleaned: Mapping[Kind, DataFrame]
+    outcomes: DataFrame
+    verdicts: DataFrame
+    run_count: int
+
+    def accepted(self, kind: Kind, *of_run: Column | str) -> DataFrame:
+        """The clean rows of the runs that pass, with some columns of their verdicts."""
+        passing = self.verdicts.where("status = 'published'").select(*RUN, *of_run)
+        if self.run_count <= MAX_BROADCAST_RUNS.get(passing.sparkSession):
+            return self.cleaned[kind].join(F.broadcast(passing), list(RUN))
+        return salted_lookup(self.cleaned[kind], passing, RUN, spread_by=[kind.id_column])
+
+    def failing(self, files: DataFrame, status: str) -> CheckedRuns:
+        """The same, but with `status` for every run that has a `fault` among `files`."""
+        faults = files.where(F.col("fault").isNotNull()).groupBy(*RUN).agg(F.min("fault").alias("fault"))
+        changed = {
+            "status": F.when(F.col("fault").isNull(), F.col("status")).otherwise(status),
+            "reason": F.coalesce("fault", "reason"),
+        }
+        verdicts = self.verdicts.join(faults, list(RUN), "left").withColumns(changed).drop("fault")
+        return replace(self, verdicts=materialize(verdicts))
+
+    def export(self, store: layout.Store, folders: Mapping[Kind, Column], tolerant: bool = False) -> DataFrame:
+        """Overwrite each run's own folders of plain Parquet with what it publishes, which may be nothing."""
+        spark = self.verdicts.sparkSession
+
+        def write(kind: Kind) -> DataFrame:
+            parts = F.ceil(F.col(_ROW_COUNTS[kind.name]) / LINES_PER_FILE.get(spark))
+            rows = self.accepted(kind, folders[kind].alias("path"), parts.alias("parts")).withColumns(
+                {
+                    "kind": F.lit(kind.name),
+                    "part": F.pmod(F.xxhash64(kind.id_column), F.col("parts")),
+                    "line_no": F.col(kind.id_column),
+                    "content": F.struct(*kind.processed_columns),
+                }
+            )
+            files = run_files(self.verdicts, kind, F.col("status") == "published", path=folders[kind])
+            return write_run_files(store, files, rows, tolerant)
+
+        return union_all(together(spark, *(partial(write, kind) for kind in KINDS)))
 
 
 def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame) -> DataFrame:
@@ -28,40 +82,68 @@ def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
 
     `runs` names every run of `landed` once, with its `artist_name_slug`. If it has `ingested_at`, that
     dates the run's load in place of the times of its rows.
+    """
+    with checked_runs(lake, landed, runs.select(*RUN, *(name for name in _ROUTE if name in runs.columns))) as checked:
+        return commit_runs(lake, checked)
+
 
-    The clean rows are staged once, so the rows that are checked are the very rows that both sets of tables
-    receive. A run that fails is committed with no rows, which also takes back what an earlier attempt at it
-    had published, and its staged rows are removed.
+@contextmanager
+def checked_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame) -> Iterator[CheckedRuns]:
+    """Clean and check `runs`, whose columns their verdicts keep, and store the reports.
+
+    The clean rows are staged once, for the length of the block, so the rows that are checked are the very rows
+    that every table receives.
     """
     spark = lake.spark
-    route = [name for name in ("artist_name_slug", "ingested_at") if name in runs.columns]
 
-    def log(of: DataFrame, message: str, **extra: Column) -> DataFrame:
-        lake.log.append(log_records(of, SERVICE, "INFO", message, **extra))
+    def log(of: DataFrame, message: str) -> DataFrame:
+        lake.log.append(log_records(of, SERVICE, "INFO", message))
         return of
 
     with staging(spark) as stage:
-        steps = {kind: partial(stage, rows.drop("line_no", *route)) for kind, rows in clean_all(landed).items()}
-        cleaned, started = together(
-            spark, lambda: in_parallel(spark, steps), lambda: log(stage(runs.select(*RUN, *route)), "started")
-        )
-        outcomes, _ = together(
-            spark, lambda: stage(evaluate_kinds(cleaned, started)), lambda: log(started, "read, typed and cleaned")
+        unneeded = ["line_no", *runs.drop(*RUN).columns]
+        steps = {kind: partial(stage, rows.drop(*unneeded)) for kind, rows in clean_all(landed).items()}
+        cleaned, started = together(spark, lambda: in_parallel(spark, steps), lambda: log(stage(runs), "started"))
+        outcomes, run_count = together(
+            spark,
+            lambda: stage(evaluate_kinds(cleaned, started)),
+            lambda: log(started, "read, typed and cleaned").count(),
         )
         verdicts, _ = together(
             spark,
             lambda: stage(_verdicts(started, cleaned, outcomes)),
             lambda: report_outcomes(lake, outcomes, "cleaned"),
         )
-        passing = verdicts.where("status = 'published'").select(*RUN, *route)
-        accepted = {kind: rows.join(passing, list(RUN)) for kind, rows in cleaned.items()}
-        stored, _ = together(
-            spark,
-            lambda: _commit(lake, accepted, verdicts.drop("ingested_at")),
-            lambda: log(verdicts, "quality checked", **{name: F.col(name) for name in _ROW_COUNTS.values()}),
-        )
+        yield CheckedRuns(cleaned, outcomes, verdicts, run_count)
+
 
-    together(spark, lambda: lake.catalog.register(lake.published.folder), lambda: _log_endings(lake, stored))
+def commit_runs(lake: Lake, checked: CheckedRuns) -> DataFrame:
+    """Make the accepted rows all that is published of the checked runs, in one commit; return the stored verdicts.
+
+    A run that fails is committed with no rows, which also takes back what an earlier attempt had published. The
+    lake's `processed_dir` is a copy that follows the commit; after a stop between the two, a rerun completes it.
+    """
+    verdicts = checked.verdicts.select(*RUN, "artist_name_slug", "status", "reason", *_ROW_COUNTS.values())
+    route = [name for name in _ROUTE if name in checked.verdicts.columns]
+
+    def write_kind(kind: Kind, load: Load) -> None:
+        # Rows meet their verdicts once: the processed table is a narrower copy of what the warehouse received.
+        name = warehouse.table_name(kind)
+        load.append(name, warehouse.routed_rows(checked.accepted(kind, *route), kind), [warehouse.INGEST_DATE])
+        load.append(kind.processed_table, load.written(name).select(*kind.processed_columns))
+
+    writes = [*(partial(write_kind, kind) for kind in KINDS), lambda load: load.append(RUN_OUTCOMES, verdicts)]
+    counts = {name: F.col(name) for name in _ROW_COUNTS.values()}
+    stored, _ = together(
+        lake.spark,
+        lambda: lake.published.publish_by(verdicts, writes).written(RUN_OUTCOMES),
+        lambda: lake.log.append(log_records(verdicts, SERVICE, "INFO", "quality checked", **counts)),
+    )
+    if lake.processed_dir is not None:
+        run_id = F.sha2(F.to_json(F.struct(*RUN)), 256).substr(1, 32)
+        folders = {kind: F.concat(F.lit(f"bucket/{kind.processed_table}/run="), run_id) for kind in KINDS}
+        checked.export(store_at(lake.spark, lake.processed_dir), folders)
+    together(lake.spark, lambda: lake.catalog.register(lake.published.folder), lambda: _log_endings(lake, stored))
     return stored
 
 
@@ -90,21 +172,6 @@ def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: Data
     )
 
 
-def _commit(lake: Lake, accepted: Mapping[Kind, DataFrame], verdicts: DataFrame) -> DataFrame:
-    """Make `accepted` all that is published of the runs in `verdicts`, and return the stored verdicts.
-
-    That is one commit, or two if the processed tables have a place of their own; the warehouse's is the last.
-    """
-    processed = {kind.processed_table: rows.select(*kind.processed_columns) for kind, rows in accepted.items()}
-    tables = {warehouse.table_name(kind): warehouse.routed_rows(rows, kind) for kind, rows in accepted.items()}
-    if lake.processed is lake.published:
-        tables |= processed
-    else:
-        lake.processed.publish(verdicts, processed)
-    load = lake.published.publish(verdicts, {**tables, RUN_OUTCOMES: verdicts}, partition_by=warehouse.INGEST_DATE)
-    return load.written(RUN_OUTCOMES)
-
-
 def _log_endings(lake: Lake, verdicts: DataFrame) -> None:
     published = F.col("status") == "published"
     lake.log.append(

@@ -13,7 +13,7 @@ from channelmill.plans.extract.harvest import Harvest, land_runs
 from channelmill.plans.landing.files import line_counts, restore_files
 from channelmill.plans.transform.publishing import publish_runs, routed, warehouse_rows
 from channelmill.sinks import warehouse
-from channelmill.sources.landing import landed_rows, read_file, read_lines
+from channelmill.sources.landing import landed_rows, read_file, read_lines, read_run_folders
 from channelmill.sources.tables import read_table
 from channelmill.workspace import materialize, together
 
@@ -21,8 +21,8 @@ HARVEST_OUTCOMES = "harvest_outcomes"
 
 
 def publish_files(lake: Lake, file_lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Type the lines that `runs` landed, and pass them to `publish_runs`."""
-    return publish_runs(lake, {kind: landed_rows(file_lines, kind, runs) for kind in KINDS}, runs)
+    """Type the lines, which `runs` must all have landed, and pass them to `publish_runs`."""
+    return publish_runs(lake, {kind: landed_rows(file_lines, kind) for kind in KINDS}, runs)
 
 
 def transform_files(
@@ -37,7 +37,7 @@ def transform_files(
     processed_dir: str | None = None,
     report_dir: str | None = None,
 ) -> DataFrame:
-    """Transform one run from three JSON Lines files that lie anywhere, and fail unless it is published.
+    """Transform one run from three JSON Lines files or folders that lie anywhere, and fail unless it is published.
 
     This is the form for an orchestrator that starts one job for each completion event and watches its exit.
     """
@@ -45,7 +45,7 @@ def transform_files(
     names = {"channel": channel, "workflow": workflow, "artist_name_slug": artist_name_slug}
     run = routed(spark.range(0, 1, numPartitions=1).withColumns({name: F.lit(v) for name, v in names.items()}))
     paths = zip(KINDS, (channel_path, video_path, comment_path))
-    landed = {kind: landed_rows(read_file(spark, path, kind, channel, workflow), kind, run) for kind, path in paths}
+    landed = {kind: landed_rows(read_file(spark, path, kind, channel, workflow), kind) for kind, path in paths}
     verdict = publish_runs(lake, landed, run)
     if reason := verdict.first().reason:
         raise RunRejectedError(workflow, reason)
@@ -75,8 +75,11 @@ def transform_and_publish_runs(
 
     if input_dir is None:
         archived = read_table(spark, data_dir, "landing_lines", workflow)
-        runs, _ = together(spark, lambda: count_runs(archived), lambda: restore_files(archived, lake.landing_dir))
-        file_lines = read_lines(spark, lake.landing_dir, workflow=workflow)
+        runs, file_lines = together(
+            spark,
+            lambda: count_runs(archived),
+            lambda: read_run_folders(restore_files(archived, lake.landing_dir).where("lines > 0"), lake.landing_dir),
+        )
     else:
         file_lines = read_lines(spark, input_dir, workflow=workflow)
         runs = count_runs(file_lines)
@@ -100,13 +103,16 @@ def responses_to_warehouse(
     """Run extract, cleaning, quality gate and load end to end, and return the warehouse's videos.
 
     A load is dated by the start of its run, not by the clock, so a rerun lands in the same partition.
-    How far each run came is recorded in the table `harvest_outcomes`.
+    A run that no longer lands loses what it had published. How far each run came is recorded in `harvest_outcomes`.
     """
     lake = Lake(spark, lake_dir)
     started = read_table(spark, data_dir, "channel_runs", workflow)
     extracted = materialize(land_runs(lake, Harvest(spark, data_dir, workflow=workflow), started))
     landed = extracted.where("status = 'landed'").withColumnRenamed("started_at", "ingested_at")
-    verdicts = publish_files(lake, read_lines(spark, lake.landing_dir, workflow=workflow), routed(landed))
+    for tables in (lake.published, lake.reports("cleaned")):
+        if tables.names():
+            tables.withdraw(extracted.where("status <> 'landed'"))
+    verdicts = publish_files(lake, read_run_folders(landed, lake.landing_dir), routed(landed))
 
     outcomes = extracted.select(*RUN, F.col("status").alias("extract_status")).join(
         verdicts.select(*RUN, F.col("status").alias("load_status"), "reason"), list(RUN), "left"

@@ -10,11 +10,12 @@ from channelmill.functions.times import utc_week
 from channelmill.lake import Lake
 from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean
-from channelmill.operators.frames import workflow_batches
+from channelmill.operators.frames import union_all, workflow_batches
+from channelmill.operators.skew import lookup
 from channelmill.settings import SHUFFLE_TASKS, TARGET_FILE_BYTES
+from channelmill.sinks.deliveries import changed_runs
 from channelmill.sinks.loads import LOAD_ID
-from channelmill.sinks.runs import RunTables
-from channelmill.sinks.warehouse import INGEST_DATE, by_day_and_artist
+from channelmill.sinks.runs import COMMITS, RunTables
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
 
@@ -70,13 +71,18 @@ def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFram
 def compact_processed_videos(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Store new runs' clean videos in several loads, compact them by week, and describe each week as it is then."""
-    tables = Lake(spark, lake_dir).run_tables(WEEKLY_VIDEOS, [*RUN, "week_start"])
-    landed = tables.uncommitted(read_landed(spark, data_dir, VIDEO).withColumn("week_start", utc_week("ingested_at")))
-    for condition in workflow_batches(landed, loads):
-        batch = landed.where(condition)
-        rows = clean(batch, VIDEO).select(*VIDEO.processed_columns, "week_start")
-        tables.publish(batch, {WEEKLY_VIDEOS: rows}, partition_by="week_start")
+    """Store the videos of new and changed runs in several loads, compact them by week, and describe each week."""
+    lake = Lake(spark, lake_dir)
+    tables = lake.run_tables(WEEKLY_VIDEOS, [*RUN, "week_start"])
+    landed = read_landed(spark, data_dir, VIDEO).withColumn("week_start", utc_week("ingested_at"))
+    with changed_runs(lake.keyed_table(f"{WEEKLY_VIDEOS}_deliveries", RUN), landed) as changed:
+        # A changed run must also leave the weeks in which it no longer has rows.
+        known = [tables.commits().join(changed, list(RUN), "left_semi")] if tables.names() else []
+        for condition in workflow_batches(changed, loads):
+            batch = lookup(landed, changed.where(condition), RUN, "left_semi")
+            rows = clean(batch, VIDEO).select(*VIDEO.processed_columns, "week_start")
+            replaced = union_all([batch, *known]).where(condition)
+            tables.publish(replaced, {WEEKLY_VIDEOS: rows}, partition_by="week_start")
 
     before = compact_partitions(tables, WEEKLY_VIDEOS, "week_start")
     weeks = tables.read(WEEKLY_VIDEOS, with_files=True).groupBy("week_start")
@@ -99,13 +105,9 @@ def compact_processed_videos(
 def fold_published_loads(spark: SparkSession, lake_dir: str, first_load: int = 1) -> DataFrame:
     """Rewrite the published loads from `first_load` on as one, and count the runs of each load that is left.
 
-    A workflow that keeps running adds a small load for every batch of events. Folding changes no row.
+    Small recent loads are folded by themselves when they pile up; this folds any on demand. It changes no row.
     """
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        return by_day_and_artist(rows) if INGEST_DATE in rows.columns else rows.hint("rebalance")
-
     lake = Lake(spark, lake_dir)
-    lake.published.fold(first_load, arrange)
+    lake.published.rewrite([n for n in lake.published.folder.tables()[COMMITS].loads if n >= first_load])
     lake.catalog.register(lake.published.folder)
     return lake.published.commits().groupBy(LOAD_ID).agg(F.count("*").alias("runs"))

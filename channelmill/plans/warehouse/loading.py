@@ -18,6 +18,12 @@ CONFORMED_CHANNELS = "conformed_channel"
 REFUSED_RUNS = "refused_channel_runs"
 
 
+def load_landed_runs(lake: Lake, data_dir: str, workflow: str | None = None) -> None:
+    landed = read_all_landed(lake.spark, data_dir, workflow)
+    runs = with_artists(runs_in(landed.values()), read_table(lake.spark, data_dir, "channel_runs", workflow))
+    publish_runs(lake, landed, routed(runs))
+
+
 def warehouse_load_by_artist(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, workflow: str | None = None
 ) -> DataFrame:
@@ -26,9 +32,7 @@ def warehouse_load_by_artist(
     Runs accumulate, but loading one again replaces it. The table `run_outcomes` tells why a run was left out.
     """
     lake = Lake(spark, lake_dir)
-    landed = read_all_landed(spark, data_dir, workflow)
-    runs = with_artists(runs_in(landed.values()), read_table(spark, data_dir, "channel_runs", workflow))
-    publish_runs(lake, landed, routed(runs))
+    load_landed_runs(lake, data_dir, workflow)
     partitions = warehouse_rows(lake).groupBy("artist_name_slug", "kind", warehouse.INGEST_DATE)
     return partitions.agg(
         F.concat_ws("_", "artist_name_slug", "kind").alias("table_name"),

@@ -14,6 +14,7 @@ from channelmill.model import COMMENT, KINDS, RUN, Kind
 from channelmill.operators.cleaning import clean, is_usable, with_time
 from channelmill.operators.frames import runs_in, union_all, workflow_batches
 from channelmill.operators.skew import lookup
+from channelmill.sinks.deliveries import changed_runs
 from channelmill.sinks.runs import RunTables
 from channelmill.sources.tables import read_all_landed, read_landed
 from channelmill.workspace import materialize
@@ -98,10 +99,11 @@ def repair_dirty_runs(tables: RunTables, name: str, kind: Kind) -> DataFrame:
 
 
 def reprocess_dirty_runs(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the comments of new runs as they landed, then overwrite only the runs with bad or repeated rows."""
-    tables = Lake(spark, lake_dir).run_tables(STORED_COMMENTS)
-    landed = tables.uncommitted(read_landed(spark, data_dir, COMMENT))
-    tables.publish(landed, {STORED_COMMENTS: landed})
+    """Store new and changed runs as they landed, then overwrite the runs with bad or repeated rows."""
+    lake, landed = Lake(spark, lake_dir), read_landed(spark, data_dir, COMMENT)
+    tables = lake.run_tables(STORED_COMMENTS)
+    with changed_runs(lake.keyed_table(f"{STORED_COMMENTS}_deliveries", RUN), landed) as changed:
+        tables.publish(changed, {STORED_COMMENTS: lookup(landed, changed, RUN, "left_semi")})
     before = repair_dirty_runs(tables, STORED_COMMENTS, COMMENT)
     after = tables.read(STORED_COMMENTS).select(*RUN, "like_count", F.lit(True).alias("is_stored"))
     runs = union_all([tables.commits(), before, after]).groupBy(*RUN)

@@ -22,10 +22,16 @@ MAX_GROUP_ROWS = Setting("spark.channelmill.maxGroupRows", 100_000)
 # The most pages of a playlist that are walked inside one task; longer chains are walked by joins.
 MAX_CHAIN_NODES = Setting("spark.channelmill.maxChainNodes", 1_024)
 
-# The most runs that are named one by one to a reader, so that it can skip the files of all others.
-MAX_NAMED_RUNS = Setting("spark.channelmill.maxNamedRuns", 256)
+# The most runs that one filter names, so that Parquet can skip the rows of all others.
+MAX_NAMED_RUNS = Setting("spark.channelmill.maxNamedRuns", 10_000)
 
-# The most lines in one part of a landed file.
+# The most runs whose verdicts are broadcast to their rows; more are joined to them with a salt.
+MAX_BROADCAST_RUNS = Setting("spark.channelmill.maxBroadcastRuns", 200_000)
+
+# The bytes that a task reads at once from a file that an event names.
+SPLIT_BYTES = Setting("spark.channelmill.splitBytes", 16 * 1024**2)
+
+# The most lines in one part of a landed file, and about as many rows in a part of a run's own Parquet.
 LINES_PER_FILE = Setting("spark.channelmill.linesPerFile", 100_000)
 
 # About how many bytes a file has after compaction.
@@ -34,9 +40,12 @@ TARGET_FILE_BYTES = Setting("spark.channelmill.targetFileBytes", 256 * 1024**2)
 # About how many members of one group are matched with each other in one piece of work.
 TILE_SIZE = Setting("spark.channelmill.tileSize", 256)
 
-# The most upserts that readers of a keyed table have to merge; one more, and they are folded into one load.
+# The most upserts that readers of a keyed table have to merge; one more, and the small recent ones are folded.
 MAX_UPSERTS = Setting("spark.channelmill.maxUpserts", 64)
 
+# The same for the loads of tables that are published run by run.
+MAX_LOADS = Setting("spark.channelmill.maxLoads", 64)
+
 # The seconds between the batches of a stream that keeps running. With 0 it stops once it has caught up.
 TRIGGER_SECONDS = Setting("spark.channelmill.triggerSeconds", 0)
 

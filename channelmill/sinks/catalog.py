@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelmill.files import SharedPath
+from channelmill.layout import NULL_PARTITION
 from channelmill.sinks.loads import LOAD_ID, LoadFolder, TableState
 from channelmill.sinks.runs import COMMITS, OLD_LOAD_ID, REPLACED
 from channelmill.workspace import together
@@ -57,12 +62,36 @@ class Catalog:
         """The external table is named after its place and columns, so one that exists is always the right one."""
         location, columns = f"{folder.root}/{name}", state.struct.toDDL()
         table = self._identifier(f"{name}_files_{hashlib.sha256((location + columns).encode()).hexdigest()[:8]}")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({columns}, {LOAD_ID} bigint) USING parquet
-                PARTITIONED BY ({", ".join([LOAD_ID, *state.partition_by])}) LOCATION {_quoted(location)}"""
-        )
-        self.spark.catalog.recoverPartitions(table)
+        unregistered = state.loads
+        if self.spark.catalog.tableExists(table):
+            unregistered = list(takewhile(partial(self._lacks_load, table), reversed(state.loads)))
+        else:
+            self.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {table} ({columns}, {LOAD_ID} bigint) USING parquet
+                    PARTITIONED BY ({", ".join([LOAD_ID, *state.partition_by])}) LOCATION {_quoted(location)}"""
+            )
+        partitions = [
+            f"PARTITION ({', '.join([f'{LOAD_ID} = {load_id}', *values])})"
+            for load_id in unregistered
+            for values in self._partitions_in(folder.path(name, load_id), state.partition_by)
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
         return table
 
+    def _lacks_load(self, table: str, load_id: int) -> bool:
+        return not self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({LOAD_ID} = {load_id})").take(1)
+
+    def _partitions_in(self, folder: str, columns: Sequence[str]) -> Iterator[list[str]]:
+        """The `column = value` clauses of each partition of one load. The folders of other loads are not listed."""
+        if not columns:
+            yield []
+            return
+        for child in SharedPath(self.spark, folder).children():
+            column, _, value = child.partition("=")
+            if column == columns[0]:
+                clause = f"{column} = {'NULL' if value == NULL_PARTITION else _quoted(unquote(value))}"
+                yield from ([clause, *rest] for rest in self._partitions_in(f"{folder}/{child}", columns[1:]))
+
     def _identifier(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from channelmill.operators.ranking import latest_per_key
 from channelmill.settings import MAX_UPSERTS
@@ -28,10 +29,15 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.folder.has(self.name)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows: all of them, or those with a key that occurs in `only`."""
+    def read(self, only: DataFrame | None = None, ever: Column | None = None) -> DataFrame:
+        """The table's rows: all of them, or those with a key that occurs in `only`.
+
+        `ever` is a further condition. It reaches the files, so once true for a key, it must stay true.
+        """
         state = self.folder.tables()[self.name]
         rows = self.folder.scan(self.name, state)
+        if ever is not None:
+            rows = rows.where(ever)
         if only is not None:
             rows = rows.join(only.select(*self.key).distinct(), self.key, "left_semi")
         if len(state.loads) > 1:
@@ -60,7 +66,12 @@ class KeyedTable:
             load.replace(self.name, rows)
 
     def compact(self) -> None:
-        """Fold all upserts into one load, after which reading is a plain scan."""
+        """Fold the small recent loads of each table into one, and leave the large old ones as they are."""
         with self.folder.load() as load:
-            for name in list(load.tables):
-                load.replace(name, self.read() if name == self.name else self.folder.read(name))
+            for name, state in list(load.tables.items()):
+                folded = self.folder.small_tail(name)
+                rows = self.folder.scan(name, replace(state, loads=folded))
+                if name == self.name:
+                    rows = latest_per_key(rows, self.key, [*self.newest_by, LOAD_ID])
+                load.append(name, rows.drop(LOAD_ID))
+                load.retire(name, folded)

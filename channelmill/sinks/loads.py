@@ -6,7 +6,7 @@
 
 A load writes only new folders and becomes visible through one small file, written last. Readers
 therefore see all of a load, in all of its tables, or none of it, and a stopped load needs no repair.
-Nothing is deleted here; `unused_folders` tells an operator or a lifecycle rule what may go.
+What earlier jobs wrote is never deleted; `unused_folders` tells an operator or a lifecycle rule what may go.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from channelmill.files import SharedPath
+from channelmill.files import OwnFolder, SharedPath
 
 LOAD_ID = "load_id"
 
@@ -75,6 +75,7 @@ class LoadFolder:
         self.root = root
         self._started = _Markers(spark, f"{root}/_started")
         self._commits = _Markers(spark, f"{root}/_commits")
+        self._made: dict[str, OwnFolder] = {}
 
     def version(self) -> int:
         """The number of the last commit."""
@@ -124,6 +125,26 @@ class LoadFolder:
             unused += [self.path(name, n) for n in settled if f"{LOAD_ID}={n}" in present and n not in used]
         return unused
 
+    def remove_own_unused(self) -> list[str]:
+        """Remove the unused folders that this very object wrote, and return the others."""
+        for path in set(self.unused_folders()) & set(self._made):
+            self._made.pop(path).remove()
+        return self.unused_folders()
+
+    def small_tail(self, name: str) -> list[int]:
+        """The last loads of a table, from the first that is no larger than all later ones together.
+
+        Folding those at least doubles the load that a row is in, so no row is rewritten often.
+        """
+        loads = self.tables()[name].loads
+        sizes = [SharedPath(self.spark, self.path(name, n)).size() for n in loads]
+        return loads[next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2) :]
+
+    def make(self, name: str, load_id: int) -> str:
+        folder = OwnFolder(self.spark, self.path(name, load_id))
+        self._made[folder.path] = folder
+        return folder.path
+
     def path(self, name: str, load_id: int) -> str:
         return f"{self.root}/{name}/{LOAD_ID}={load_id}"
 
@@ -149,7 +170,7 @@ class Load:
         self.tables[name] = replace(self.tables[name], loads=[*earlier, self.id])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.parquet(self.folder.path(name, self.id), partitionBy=list(partition_by) or None)
+        rows.write.parquet(self.folder.make(name, self.id), "append", partitionBy=list(partition_by) or None)
         self.tables[name] = TableState(rows.schema.toNullable().jsonValue(), list(partition_by), [self.id])
 
     def written(self, name: str, with_files: bool = False) -> DataFrame:

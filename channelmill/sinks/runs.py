@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from channelmill.model import RUN
 from channelmill.operators.skew import lookup
+from channelmill.settings import MAX_LOADS
 from channelmill.sinks.loads import LOAD_ID, ConcurrentLoadError, Load, LoadFolder
 from channelmill.workspace import together
 
@@ -28,10 +29,18 @@ class RunTables:
     Instead a load holds any number of runs in large files and lists them in the table `commits`. A run's
     rows are those of the last load that lists it, so a run can also be replaced by nothing. Loads whose
     runs were all replaced are no longer read; the replaced runs of other loads are noted in `replaced`,
-    which is usually empty or small, and readers leave them out.
+    which is usually empty or small, and readers leave them out. When loads pile up, the small recent ones
+    are rewritten as one, each table as `arrange` lays it out.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_key: Sequence[str] = RUN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        run_key: Sequence[str] = RUN,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.arrange = arrange
         self.folder = LoadFolder(spark, root)
         self.run_key = list(run_key)
 
@@ -43,7 +52,7 @@ class RunTables:
 
     def read_together(self, names: Sequence[str], with_files: bool = False) -> dict[str, DataFrame]:
         """Several tables as of one and the same commit."""
-        return {name: rows.drop(LOAD_ID) for name, rows in self._current_rows(names, with_files).items()}
+        return {name: rows.drop(LOAD_ID) for name, rows in self.current_rows(names, with_files).items()}
 
     def commits(self) -> DataFrame:
         """One row for every time a run was committed."""
@@ -59,17 +68,27 @@ class RunTables:
     def publish(self, runs: DataFrame, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> Load:
         """Make `tables` all there is of `runs`, which must name every run that has rows in them.
 
-        Tables that have the column `partition_by` are partitioned by it. If another job commits first, the
-        load is written again, so jobs for single runs may overlap.
+        Tables that have the column `partition_by` are partitioned by it.
+        """
+
+        def write(name: str, rows: DataFrame, load: Load) -> None:
+            load.append(name, rows, [column for column in rows.columns if column == partition_by])
+
+        return self.publish_by(runs, [partial(write, *table) for table in tables.items()])
+
+    def publish_by(self, runs: DataFrame, writes: Sequence[Callable[[Load], None]]) -> Load:
+        """Like `publish`, with functions that append the tables to a load, side by side.
+
+        If another job commits first, the load is written again, so jobs for single runs may overlap.
         """
 
         def attempt() -> Load:
+            commits = self.folder.tables().get(COMMITS)
+            if commits and len(commits.loads) >= MAX_LOADS.get(self.folder.spark):
+                self.rewrite(self.folder.small_tail(COMMITS))
             with self.folder.load() as load:
-                writes = [
-                    partial(load.append, name, rows, [c for c in rows.columns if c == partition_by])
-                    for name, rows in tables.items()
-                ]
-                together(self.folder.spark, *writes, partial(self._list_runs, load, runs))
+                listing = partial(self._list_runs, load, runs)
+                together(self.folder.spark, *(partial(write, load) for write in writes), listing)
                 self._hide_replaced(load)
             return load
 
@@ -90,18 +109,38 @@ class RunTables:
         """Take `runs` out of every table."""
         self.publish(runs, {})
 
-    def fold(self, first_load: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite what is left of the loads from `first_load` on as one load, each table as `arrange` lays it out."""
-        with self.folder.load() as load:
-            folded = [n for n in load.tables[COMMITS].loads if n >= first_load]
-            is_folded = F.col(LOAD_ID) >= first_load
-            for name, rows in self._current_rows(self.names()).items():
-                load.append(name, arrange(rows.where(is_folded).drop(LOAD_ID)), load.tables[name].partition_by)
-            self._list_runs(load, self.commits().where(is_folded))
-            load.retire(COMMITS, folded)
-            self._hide_replaced(load)
-
-    def _current_rows(self, names: Sequence[str], with_files: bool = False) -> dict[str, DataFrame]:
+    def rewrite(
+        self,
+        loads: Collection[int],
+        keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+        based_on: int | None = None,
+    ) -> None:
+        """Replace some `loads` by one that holds, of each table's rows that are still current, those to `keep`."""
+        if not loads:
+            return
+        with self.folder.load(based_on) as load:
+            is_rewritten = F.col(LOAD_ID).isin(list(loads))
+            last_loads = self.commits().groupBy(*self.run_key).agg(F.max(LOAD_ID).alias(LOAD_ID))
+
+            def write(name: str, rows: DataFrame) -> None:
+                kept = keep(name, rows.where(is_rewritten).drop(LOAD_ID))
+                load.append(name, self.arrange(kept), load.tables[name].partition_by)
+
+            writes = [partial(write, *table) for table in self.current_rows(self.names()).items()]
+            together(self.folder.spark, *writes, partial(self._list_runs, load, last_loads.where(is_rewritten)))
+            load.tables.pop(REPLACED, None)
+            for name in list(load.tables):
+                load.retire(name, loads)
+            self._find_replaced(load)
+
+    def loads_with_replaced_rows(self) -> list[int]:
+        """The loads whose files still hold rows that readers leave out."""
+        if not self.folder.has(REPLACED):
+            return []
+        return [load_id for (load_id,) in self.folder.read(REPLACED).select(OLD_LOAD_ID).distinct().collect()]
+
+    def current_rows(self, names: Sequence[str], with_files: bool = False) -> dict[str, DataFrame]:
+        """Like `read_together`, with each row's `load_id`."""
         states = self.folder.tables()
         tables = {name: self.folder.scan(name, states[name], with_files) for name in names}
         if REPLACED not in states:
@@ -113,6 +152,14 @@ class RunTables:
         load.append(COMMITS, runs.select(*self.run_key).distinct())
 
     def _hide_replaced(self, load: Load) -> None:
+        """Most loads bring only new runs, which a look at their own runs shows. They then change nothing else."""
+        if load.tables[COMMITS].loads == [load.id]:
+            return
+        earlier = load.scan(COMMITS).where(F.col(LOAD_ID) != load.id)
+        if not earlier.join(load.written(COMMITS), self.run_key, "left_semi").isEmpty():
+            self._find_replaced(load)
+
+    def _find_replaced(self, load: Load) -> None:
         names = [name for name in load.tables if name not in (COMMITS, REPLACED)]
         earlier = {n for name in names for n in load.tables[name].loads} - {load.id}
         if not earlier:

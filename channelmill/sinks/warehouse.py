@@ -69,8 +69,15 @@ def routed_rows(rows: DataFrame, kind: Kind) -> DataFrame:
 
 
 def by_day_and_artist(rows: DataFrame) -> DataFrame:
-    """Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs."""
-    return rows.hint("rebalance", INGEST_DATE).sortWithinPartitions(INGEST_DATE, "artist_name_slug")
+    """Lay out a published table. One without days stays as it is.
+
+    Ranges of day, artist and id split a busy day or artist over many tasks, and keep each artist in few files.
+    """
+    if INGEST_DATE not in rows.columns:
+        return rows
+    ids = [kind.id_column for kind in COLUMNS if kind.id_column in rows.columns]
+    order = [INGEST_DATE, "artist_name_slug", *ids, "workflow"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order[:2])
 
 
 def artist_rows(published: RunTables, slug: str, kind: Kind) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +10,7 @@ from channelmill.files import SharedPath
 from channelmill.functions.columns import computed_once, record
 from channelmill.functions.json_lines import ANY_OBJECT, is_blank, parse_line, parsed_object
 from channelmill.model import RUN, Kind
-from channelmill.operators.frames import name_if_few
-from channelmill.operators.skew import lookup
+from channelmill.session import session_with
 from channelmill.settings import SHUFFLE_TASKS
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -30,50 +26,40 @@ def read_lines(
     pattern = "channel=*" if channel is None else layout.folder_name("channel", channel)
     if workflow is not None:
         pattern += "/" + layout.folder_name("workflow", workflow)
-    return _read_folders(spark, landing_dir, [pattern])
+    folders = f"{landing_dir}/{pattern}"
+    return _read_folders(spark, landing_dir, [folders] if SharedPath(spark, folders).matches_anything() else [])
+
 
+def read_run_folders(runs: DataFrame, landing_dir: str) -> DataFrame:
+    """Like `read_lines`, for just the folders of `runs`, which must exist. No other folder is even listed.
 
-def read_lines_covering(runs: DataFrame, landing_dir: str) -> DataFrame:
-    """Like `read_lines`: the folders of just `runs` if they are few, else all folders in one listing."""
-    few = name_if_few(runs.select(*RUN))
-    if few is None:
-        return read_lines(runs.sparkSession, landing_dir)
-    return _read_folders(runs.sparkSession, landing_dir, (layout.run_folder(*run) for run in few))
+    The driver learns one name for each run, which is less than the list of files that any scan gives it.
+    """
+    folders = [f"{landing_dir}/{layout.run_folder(*run)}" for run in runs.select(*RUN).distinct().collect()]
+    return _read_folders(runs.sparkSession, landing_dir, folders)
 
 
 def read_file(spark: SparkSession, path: str, kind: Kind, channel: str, workflow: str) -> DataFrame:
-    """Like `read_lines`, for a file that lies anywhere, so that its run and kind have to be given."""
+    """Like `read_lines`, for a file or folder of parts that lies anywhere, so that its run and kind are given."""
     file = spark.read.text(path, lineSep="\n").withColumns({"channel": F.lit(channel), "workflow": F.lit(workflow)})
     return _as_lines(file, F.lit(kind.name))
 
 
-def _read_folders(spark: SparkSession, landing_dir: str, patterns: Iterable[str]) -> DataFrame:
-    folders = [f"{landing_dir}/{pattern}" for pattern in patterns]
-    if present := [folder for folder in folders if SharedPath(spark, folder).matches_anything()]:
-        reader = spark.read.schema("value string, channel string, workflow string").option("basePath", landing_dir)
-        with _few_listing_tasks(spark):
-            files = reader.text(present, lineSep="\n", pathGlobFilter="data_*.json")
+def _read_folders(spark: SparkSession, landing_dir: str, folders: list[str]) -> DataFrame:
+    if folders:
+        # Unless told otherwise, Spark lists each folder in a task of its own, which costs more than the listing.
+        tasks = max(2 * spark.sparkContext.defaultParallelism, SHUFFLE_TASKS.get(spark))
+        reader = session_with(spark, {_LISTING_TASKS: spark.conf.get(_LISTING_TASKS, str(tasks))}).read
+        reader = reader.schema("value string, channel string, workflow string").option("basePath", landing_dir)
+        files = reader.text(folders, lineSep="\n", pathGlobFilter="*.json")
     else:
         files = spark.read.text([]).withColumns({name: F.lit("") for name in RUN})
-    in_raw_area = F.substring_index("_metadata.file_path", "/", -2).startswith(f"{layout.RAW_AREA}/")
-    return _as_lines(files.where(in_raw_area), F.regexp_extract("_metadata.file_name", layout.FILE_NAME, 1))
-
-
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Unless told otherwise, Spark lists each folder in a task of its own, which costs more than the listing."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, max(2 * spark.sparkContext.defaultParallelism, SHUFFLE_TASKS.get(spark)))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
+    kind = F.regexp_extract("_metadata.file_path", layout.RAW_FILE, 1)
+    return _as_lines(files.where(kind != ""), kind)
 
 
 def _as_lines(files: DataFrame, kind: Column) -> DataFrame:
-    part = F.concat(F.lit("0"), F.regexp_extract("_metadata.file_name", layout.FILE_NAME, 2)).cast("bigint")
+    part = F.concat(F.lit("0"), F.regexp_extract("_metadata.file_name", layout.PART_NAME, 1)).cast("bigint")
     return files.select(
         *(F.coalesce(column, F.lit("")).alias(column) for column in RUN),
         kind.alias("kind"),
@@ -87,7 +73,7 @@ def parse_lines(lines: DataFrame, object_type: str) -> DataFrame:
     """Drop blank lines and add `object`: the line read as `object_type`, null if the line is broken."""
     text = F.col("line_text")
     parsed = lines.where(~is_blank(text)).withColumn("object", computed_once(parse_line(text, object_type)))
-    return parsed.withColumn("object", computed_once(parsed_object(F.col("object"), text)))
+    return parsed.withColumn("object", computed_once(parsed_object(F.col("object"), text, object_type)))
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
@@ -104,13 +90,12 @@ def type_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     return parsed.select(*lines.columns, "object.*", F.col("object").isNull().alias("broken"))
 
 
-def landed_rows(file_lines: DataFrame, kind: Kind, runs: DataFrame) -> DataFrame:
-    """Turn the result of `read_lines` into the landed rows of one kind that `runs` have, ready for cleaning.
+def landed_rows(file_lines: DataFrame, kind: Kind) -> DataFrame:
+    """Turn the result of `read_lines` into the landed rows of one kind, ready for cleaning.
 
     Files are read in splits, which do not know how many lines precede them. `line_no` is therefore not
     a number here but a struct that sorts in file order, which is all that cleaning asks of it.
     """
     own = file_lines.where(F.col("kind") == kind.name)
     placed = own.withColumn("line_no", record(split="file_split", row=F.monotonically_increasing_id()))
-    wanted = lookup(placed, runs.select(*RUN), RUN, "left_semi")
-    return type_lines(wanted, kind).select(*RUN, "line_no", "ingested_at", *kind.fields)
+    return type_lines(placed, kind).select(*RUN, "line_no", "ingested_at", *kind.fields)

@@ -1,81 +1,115 @@
-"""Alarms on the stream of log records."""
+"""Alarms on the stream of log records.
+
+The streams keep no state. Each batch adds its failures to a table, and counts the windows that it touched anew
+from there, reading only their days. So a record counts once however late or often it comes, and a batch costs the
+same after years as on the first day.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import floor_div
+from channelmill.functions.times import DAY_SECONDS
 from channelmill.lake import Lake
 from channelmill.operators.events import is_failure
+from channelmill.operators.frames import union_all
 from channelmill.operators.sequences import with_stretch
 from channelmill.operators.skew import lookup
-from channelmill.streaming.runner import drain, forget_after, maintain, open_stream
+from channelmill.sinks.keyed import KeyedTable
+from channelmill.sinks.loads import Load
+from channelmill.streaming.runner import drain, open_stream
+from channelmill.workspace import staging
 
 ALARMS = "failure_alarms"
-FAILING_RUNS = "failures_by_run"
 EPISODES = "alarm_episodes"
+FAILURES = "failures"
 
 ALARM_WINDOW_SECONDS = 600
 
+_WINDOW = ["service", "window_no"]
 
-def failure_counts(lake: Lake, data_dir: str, lateness: str | None, *keys: str) -> DataFrame:
-    """The distinct failures of each service in each alarm window that has any, split further by `keys`.
 
-    A stream drops repeats only after the shuffle. They are therefore dropped twice, first among the rows
-    that one task read, so that a record delivered without end does not swamp the task that owns its id.
-    """
-    columns = ["log_id", "logged_at", "service", "log_level", *keys]
-    return (
-        forget_after(open_stream(lake, data_dir, "run_logs", columns), "logged_at", lateness)
-        .where(is_failure())
-        .withColumn("reader", F.spark_partition_id())
-        .dropDuplicates(["log_id", "logged_at", "reader"])
-        .dropDuplicates(["log_id", "logged_at"])
-        .groupBy("service", F.window("logged_at", f"{ALARM_WINDOW_SECONDS} seconds"), *keys)
-        .count()
-        .selectExpr("service", "window.start AS window_start", "window.end AS window_end", *keys, "count AS failures")
-    )
-
-
-def failure_alarms_stream(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, lateness: str | None = None
-) -> DataFrame:
+def _window_no(instant: str) -> Column:
+    return floor_div(F.unix_seconds(instant), ALARM_WINDOW_SECONDS)
+
+
+def _window_start(number: Column) -> Column:
+    return F.timestamp_seconds(number * ALARM_WINDOW_SECONDS)
+
+
+def _day() -> Column:
+    return floor_div(F.col("window_no"), DAY_SECONDS // ALARM_WINDOW_SECONDS)
+
+
+def _failure_stream(lake: Lake, data_dir: str, *more: str) -> DataFrame:
+    log = open_stream(lake, data_dir, "run_logs", ["log_id", "logged_at", "service", "log_level", *more])
+    return log.where(is_failure()).select("log_id", "service", _window_no("logged_at").alias("window_no"), *more)
+
+
+def _store_failures(load: Load, batch: DataFrame) -> DataFrame:
+    """Add a batch to the failures, and return the windows that it touches."""
+    load.append(FAILURES, batch.distinct().withColumn("day", _day()).sortWithinPartitions("day"))
+    return load.written(FAILURES).select(*_WINDOW).distinct()
+
+
+def _failures_in(load: Load, windows: DataFrame) -> DataFrame:
+    """The distinct failures of some windows, with the windows' columns. Parquet skips the rows of other days."""
+    days = windows.agg(F.collect_set(_day())).first()[0]
+    nearby = load.scan(FAILURES).where(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
+    return lookup(nearby.drop("load_id").distinct(), windows, _WINDOW)
+
+
+def _update_alarms(alarms: KeyedTable, batch: DataFrame) -> None:
+    with alarms.changing() as load:
+        counted = _failures_in(load, _store_failures(load, batch)).groupBy(*_WINDOW).count()
+        times = {"window_start": _window_start(F.col("window_no")), "window_end": _window_start(F.col("window_no") + 1)}
+        load.append(alarms.name, counted.withColumns(times).select("service", *times, F.col("count").alias("failures")))
+
+
+def _update_episodes(episodes: KeyedTable, batch: DataFrame) -> None:
+    """Draw the episodes anew that a batch falls into or next to. One that is merged away stays as an empty row."""
+    with episodes.changing() as load, staging(batch.sparkSession) as stage:
+        windows = touched = _store_failures(load, batch)
+        redrawn = []
+        if episodes.exists() and (first := touched.agg(F.min("window_no")).first()[0]) is not None:
+            recent = episodes.read(ever=F.col("cleared_at") >= _window_start(F.lit(first))).where("failures > 0")
+            numbers = F.explode(F.sequence(_window_no("raised_at"), _window_no("cleared_at") - 1)).alias("window_no")
+            around = touched.selectExpr("service", "explode(sequence(window_no - 1, window_no + 1)) AS window_no")
+            met = recent.select(*episodes.key, "cleared_at", numbers).join(around, _WINDOW, "left_semi")
+            redrawn = [stage(met.drop("window_no").distinct())]
+            windows = touched.union(redrawn[0].select("service", numbers)).distinct()
+        stretches = stage(with_stretch(windows, ["service"], F.col("window_no")))
+        drawn = _failures_in(load, stretches).groupBy("service", "stretch").agg(
+            _window_start(F.min("window_no")).alias("raised_at"),
+            _window_start(F.max("window_no") + 1).alias("cleared_at"),
+            F.count("*").alias("failures"),
+            F.count_distinct("correlation_id").alias("runs_affected"),
+        )
+        greatest = (F.max(name).alias(name) for name in ("cleared_at", "failures", "runs_affected"))
+        load.append(episodes.name, union_all([drawn, *redrawn]).groupBy(*episodes.key).agg(*greatest))
+
+
+def failure_alarms_stream(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Raise an alarm for every service and ten-minute window with a failure.
 
     An alarm is stored with its first failure, not when its window closes, and late records update it.
     """
     lake = Lake(spark, lake_dir)
     alarms = lake.keyed_table(ALARMS, ["service", "window_start"])
-    return maintain(lake, alarms, failure_counts(lake, data_dir, lateness))
+    drain(lake, ALARMS, _failure_stream(lake, data_dir), partial(_update_alarms, alarms))
+    return alarms.read()
 
 
-def alarm_episodes_stream(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, lateness: str | None = None
-) -> DataFrame:
+def alarm_episodes_stream(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge adjacent alarm windows into episodes, so that an outage is raised once and cleared once.
 
-    The stream keeps the failures of each run and window. A late one may bridge two episodes, so after
-    each batch the episodes are drawn anew from those counts, which are few beside the log.
+    A late failure may bridge two episodes, of which then only the joined one remains.
     """
     lake = Lake(spark, lake_dir)
-    window = ["service", "window_start"]
-    counts = lake.keyed_table(FAILING_RUNS, [*window, "correlation_id"])
     episodes = lake.keyed_table(EPISODES, ["service", "raised_at"])
-    window_no = floor_div(F.unix_seconds("window_start"), ALARM_WINDOW_SECONDS)
-
-    def update(changed: DataFrame) -> None:
-        counts.upsert(changed)
-        failures = counts.read()
-        stretches = with_stretch(failures.select(*window).distinct(), ["service"], window_no)
-        by_stretch = lookup(failures, stretches, window).groupBy("service", "stretch")
-        merged = by_stretch.agg(
-            F.min("window_start").alias("raised_at"),
-            F.max("window_end").alias("cleared_at"),
-            F.sum("failures").alias("failures"),
-            F.count_distinct("correlation_id").alias("runs_affected"),
-        )
-        episodes.replace(merged.drop("stretch"))
-
-    drain(lake, EPISODES, failure_counts(lake, data_dir, lateness, "correlation_id"), update, mode="update")
-    return episodes.read()
+    drain(lake, EPISODES, _failure_stream(lake, data_dir, "correlation_id"), partial(_update_episodes, episodes))
+    return episodes.read().where("failures > 0")

@@ -15,7 +15,7 @@ comments AS (
 ),
 announced AS (
     SELECT *, CASE WHEN NOT has_time THEN 'channel' WHEN video_count = 0 THEN 'video' END AS failed_kind,
-        failed_kind IS NULL AS passed
+        failed_kind IS NULL AND artist_name_slug <> '' AS passed
     FROM channel_runs JOIN channels USING (workflow) JOIN videos USING (workflow) LEFT JOIN comments USING (workflow)
     WHERE artist_name_slug IS NOT NULL
 )
@@ -24,6 +24,7 @@ SELECT workflow AS correlation_id, if(passed, 'SUCCESS', 'FAILED') AS status, pa
     if(
         passed,
         'ETL Pipeline SUCCESS ID: ' || workflow,
-        'ETL Pipeline FAILED for ID: ' || workflow || '. Error: quality rules failed for ' || failed_kind
+        'ETL Pipeline FAILED for ID: ' || workflow || '. Error: '
+            || coalesce('quality rules failed for ' || failed_kind, 'no artist to load the run for')
     ) AS message
 FROM announced

@@ -10,30 +10,24 @@ from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN
-from channelmill.operators.events import completion_events, notification, run_requests
+from channelmill.operators.events import completion_events, run_requests
 from channelmill.operators.frames import name_if_few, runs_in
 from channelmill.operators.skew import lookup
-from channelmill.plans.extract.harvest import Harvest, event_outbox, land_runs
+from channelmill.plans.extract.harvest import EVENT_OUTBOX, Harvest, land_runs, sent_events
+from channelmill.plans.transform.announced import message_table, messages_for, transform_requests
 from channelmill.plans.transform.publishing import publish_runs, warehouse_rows
-from channelmill.plans.transform.runs import publish_files
-from channelmill.sinks.keyed import KeyedTable
-from channelmill.sources.landing import read_lines_covering
+from channelmill.sinks.run_files import store_at
 from channelmill.sources.replay import watch_folder
 from channelmill.sources.tables import SCHEMAS, read_all_landed, read_table
 from channelmill.streaming.runner import drain, open_stream
 from channelmill.workspace import staging, together
 
-WORKFLOW_MESSAGES = "workflow_messages"
 UNUSABLE_EVENTS = "unusable_events"
 
 # Takes the stored requests of some runs, publishes those that pass, and returns the outcome of each.
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def message_table(lake: Lake) -> KeyedTable:
-    return lake.keyed_table(WORKFLOW_MESSAGES, ["correlation_id"])
-
-
 def transform_landed_rows(lake: Lake, data_dir: str, requests: DataFrame) -> DataFrame:
     """Take the runs' input from the landed tables. A workflow's rows are one run, filed under one channel."""
     landed = read_all_landed(lake.spark, data_dir)
@@ -47,12 +41,6 @@ def transform_landed_rows(lake: Lake, data_dir: str, requests: DataFrame) -> Dat
         return publish_runs(lake, own_rows, runs)
 
 
-def transform_landed_files(lake: Lake, requests: DataFrame) -> DataFrame:
-    """Take the runs' input from the folders that their events name; the landing folder stands for the bucket."""
-    runs = requests.withColumn("channel", F.regexp_extract("input_path_channel", "(?s)/channel=(.*)/workflow=", 1))
-    return publish_files(lake, read_lines_covering(runs, lake.landing_dir), runs)
-
-
 def run_announced(lake: Lake, transform: Transform, completions: DataFrame) -> None:
     """Transform, all at once, the runs that some completion events announce for the first time.
 
@@ -75,8 +63,7 @@ def run_announced(lake: Lake, transform: Transform, completions: DataFrame) -> N
             return
         verdicts = transform(requested)
 
-    texts = notification(F.col("status") == "published", "workflow", F.col("reason"))
-    messages.upsert(verdicts.withColumns(texts).select(F.col("workflow").alias("correlation_id"), *texts))
+    messages.upsert(messages_for(verdicts))
 
 
 def _ended_runs(lake: Lake) -> DataFrame:
@@ -89,17 +76,25 @@ def _ended_runs(lake: Lake) -> DataFrame:
 
 
 def event_driven_run_workflow(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, input_dir: str | None = None, batches: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    input_dir: str | None = None,
+    from_files: bool = False,
+    batches: int = 1,
 ) -> DataFrame:
     """Publish and register the run of each completion event, or roll it back, and record a message either way.
 
-    A run's input is its files below `input_dir` or, without that, its rows in the landed tables. Returns
+    A run's input is its rows in the landed tables. With `from_files`, the event's own paths name its input, reports
+    and processed Parquet instead; `input_dir` does the same with a folder that stands for the bucket. Returns
     each run's status and message, and the rows of it that are published in the end.
     """
-    lake = Lake(spark, lake_dir, landing_dir=input_dir)
-    from_rows, from_files = partial(transform_landed_rows, lake, data_dir), partial(transform_landed_files, lake)
+    lake = Lake(spark, lake_dir)
+    transform = partial(transform_landed_rows, lake, data_dir)
+    if from_files or input_dir is not None:
+        transform = partial(transform_requests, lake, store_at(spark, input_dir))
     completions = completion_events(open_stream(lake, data_dir, "bus_events", batches=batches))
-    drain(lake, "workflow", completions, partial(run_announced, lake, from_rows if input_dir is None else from_files))
+    drain(lake, "workflow", completions, partial(run_announced, lake, transform))
     return _ended_runs(lake)
 
 
@@ -113,7 +108,12 @@ def event_driven_harvest(
     """
     lake = Lake(spark, lake_dir)
     land_runs(lake, Harvest(spark, data_dir, workflow=workflow), read_table(spark, data_dir, "channel_runs", workflow))
-    outbox = event_outbox(lake)
-    completions = completion_events(watch_folder(spark, f"{outbox.folder.root}/{outbox.name}", SCHEMAS["bus_events"]))
-    drain(lake, "outbox_workflow", completions, partial(run_announced, lake, partial(transform_landed_files, lake)))
+    transform = partial(transform_requests, lake, store_at(spark, lake.landing_dir))
+
+    def serve(events: DataFrame) -> None:
+        # The folder also holds the events that a later extract has taken back.
+        run_announced(lake, transform, completion_events(events.join(sent_events(lake), "event_id", "left_semi")))
+
+    outbox = watch_folder(spark, lake.path(f"{EVENT_OUTBOX}/{EVENT_OUTBOX}"), SCHEMAS["bus_events"])
+    drain(lake, "outbox_workflow", outbox, serve)
     return _ended_runs(lake)

@@ -11,18 +11,18 @@ from channelmill.operators.events import completion_events
 from channelmill.plans.extract.audits import api_call_usage, faulty_response_quarantine
 from channelmill.plans.extract.harvest import (
     QUARANTINE,
-    event_outbox,
     extract_channels,
     extract_runs_to_landing,
     extract_top_video_comments,
     extract_videos,
+    sent_events,
 )
 from tests.builders import PUBLISHED, at, channel_item, comment_item, page, response, video_item
 from tests.comparison import records, tuples
 
 
 def landed(tmp_path: Path, workflow: str, kind: str) -> list[dict]:
-    file = tmp_path / f"lake/landing/channel=c/workflow={workflow}/raw_data/data_{kind}.json"
+    file = tmp_path / f"lake/landing/channel=c/workflow={workflow}/raw_data/data_{kind}.json/part-00000.json"
     return [json.loads(text) for text in file.read_text("utf-8").splitlines()]
 
 
@@ -45,11 +45,20 @@ def test_only_runs_that_landed_whole_are_announced(spark, tables, lake, tmp_path
     assert [row["video_id"] for row in landed(tmp_path, "sound", "video")] == ["v1", "v2"]
     assert not (tmp_path / "lake/landing/channel=c/workflow=no_channel").exists()
 
-    (event,) = records(completion_events(event_outbox(lake).read()))
+    (event,) = records(completion_events(sent_events(lake)))
     assert (event["correlation_id"], event["reason"], event["detail"]["statusCode"]) == ("sound", None, 200)
     assert event["detail"]["input_keys"][2] == "s3://b/channel=c/workflow=sound/raw_data/data_comment.json"
-    log = lake.log.read("cause string", "video_id string")
-    assert tuples(log, "correlation_id", "log_level", "cause", "video_id") == [
+    log = lake.log.read("cause string", "video_id string", "object_key string", "lines bigint")
+    assert log.where("message = 'started'").count() == 4
+    assert tuples(log.where("message = 'file stored'"), "object_key", "lines") == [
+        ("channel=c/workflow=bad_page/raw_data/data_channel.json", 1),
+        ("channel=c/workflow=empty/raw_data/data_channel.json", 1),
+        ("channel=c/workflow=sound/raw_data/data_channel.json", 1),
+        ("channel=c/workflow=sound/raw_data/data_comment.json", 1),
+        ("channel=c/workflow=sound/raw_data/data_video.json", 2),
+    ]
+    endings = log.where("message NOT IN ('started', 'file stored')")
+    assert tuples(endings, "correlation_id", "log_level", "cause", "video_id") == [
         ("bad_page", "ERROR", "videos_failed", None),
         ("empty", "ERROR", "no_videos", None),
         ("no_channel", "ERROR", "channel_failed", None),
@@ -64,7 +73,7 @@ def test_no_event_is_sent_if_the_files_cannot_be_written(spark, tables, lake, tm
     (tmp_path / "lake/landing/channel=c").write_text("a file in the way")
     with pytest.raises(Exception, match="channel=c"):
         extract_runs_to_landing(spark, tables.dir, lake.root)
-    assert not event_outbox(lake).exists()
+    assert sent_events(lake).isEmpty()
 
 
 def test_a_rerun_of_one_run_replaces_its_files_and_repeats_its_event(spark, tables, lake, tmp_path):
@@ -76,7 +85,7 @@ def test_a_rerun_of_one_run_replaces_its_files_and_repeats_its_event(spark, tabl
     rerun = extract_runs_to_landing(spark, tables.dir, lake.root, workflow="w1")
     assert tuples(rerun) == [("c", "w1", "landed", 1, 1, 0)]
     assert [len(landed(tmp_path, w, kind)) for w in ("w1", "w2") for kind in ("video", "comment")] == [1, 0, 2, 1]
-    assert event_outbox(lake).read().count() == 2
+    assert sent_events(lake).count() == 2
 
 
 def test_one_garbled_count_fails_its_run_and_is_quarantined(spark, tables, lake, tmp_path):

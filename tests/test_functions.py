@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import random
 from datetime import UTC, date, datetime
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import floor_div, total
@@ -24,6 +26,10 @@ def assert_maps(spark, function, cases: dict, input_type: str = "string") -> Non
     assert dict(zip(cases, results)) == cases
 
 
+def one_object(object_type: str, line):
+    return parsed_object(parse_line(line, object_type), line, object_type)
+
+
 def test_readable_times_become_instants(spark):
     midnight = datetime(2023, 10, 25)
     cases = {
@@ -89,7 +95,31 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     broken = ['{"n": 7', '{"n": 7} x', '{"n": 7}{"n": 8}', '{"n": 7},{"n": 8}', '[{"n": 7}]', "{'n': 7}", "null", "7"]
     sound |= dict.fromkeys(['{"x": {"k": 1, "k": 2}, "n": 1.0}', '{"n": ' + "9" * 1_500 + "}"], {"n": None})
     cases = sound | dict.fromkeys([*broken, '{"n": 7}],"seal":0} x', '{"n": "7",}', '{"n": NaN}', '{"n": 007}'])
-    assert_maps(spark, lambda line: parsed_object(parse_line(line, "struct<n bigint>"), line), cases)
+    cases |= dict.fromkeys(['{"n": 7}],"items":[{"id": 2}', '{"n": 7}],"found":[{},{"n": 8}'])
+    assert_maps(spark, partial(one_object, "struct<n bigint>"), cases | {'{"seal": [], "n": 7}': {"n": 7}})
+
+
+@pytest.mark.parametrize("object_type", ["struct<n bigint, id string>", "map<string, string>"])
+def test_cut_and_spliced_lines_are_judged_as_a_strict_parser_judges_them(spark, object_type):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    dice, items = random.Random(2), [*({"n": n} for n in range(20)), {"n": "x", "id": [{}]}, {"seal": "0"}]
+    document = json.dumps({"items": items, "found": items, "complaint": None, "more": items}, separators=",:")
+    starts = [n for n, mark in enumerate(document) if mark in "{],"]
+    ends = [n + 1 for n, mark in enumerate(document) if mark == "}"]
+
+    def piece() -> str:
+        start = dice.choice(starts)
+        return document[start : dice.choice([end for end in ends if end > start][: dice.choice([1, 3, 99])])]
+
+    lines = {"".join(piece() for _ in range(dice.randint(1, 3))) for _ in range(6_000)}
+    cases = {line: is_object(line) for line in lines}
+    assert sum(cases.values()) > 20
+    assert_maps(spark, lambda line: one_object(object_type, line).isNotNull(), cases)
 
 
 def test_a_shape_has_the_fields_and_types_of_its_line_or_is_as_broken(spark):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from channelmill.model import KINDS
+from channelmill.plans.history.mart import MART, refresh_mart
 from channelmill.plans.history.merges import merge_comments, merge_videos
 from channelmill.plans.history.videos import METADATA_HISTORY, video_metadata_history
 from channelmill.settings import MAX_UPSERTS
-from tests.builders import at, comment, frame, naive, video
+from tests.builders import at, channel, comment, frame, naive, video
 from tests.comparison import tuples
 from tests.running import stopped_at_commit
 
@@ -29,6 +31,37 @@ def test_a_late_repeated_or_stopped_batch_never_spoils_the_current_videos(spark,
     ]
 
 
+def test_a_run_that_comes_again_longer_or_corrected_is_merged_but_counted_once(spark, lake):
+    table, first = lake.keyed_table("videos", ["video_id"]), video("w1", "v1", title="wrong")
+    for rows in ([first], [{**first, "title": "right"}, video("w1", "v2")]):
+        merge_videos(table, frame(spark, "landed_videos", rows))
+    assert tuples(table.read(), "video_id", "title", "runs_seen") == [("v1", "right", 1), ("v2", "title", 1)]
+
+
+def test_a_late_run_corrects_the_later_weeks_of_its_own_channel_only(spark, lake):
+    def batch(week: int, views: int, name: str = "c") -> dict:
+        place, run = {"ingested_at": at(weeks=week), "channel": name}, f"{name}{week}"
+        rows = [
+            [channel(run, name, subscriber_count=week, **place), channel(run, "other", subscriber_count=99, **place)],
+            [video(run, "v1", view_count=views, **place), video(run, f"from{week}", **place)],
+            [comment(run, f"m{week}", author_display_name="@fan", **place)],
+        ]
+        return {kind: frame(spark, f"landed_{kind.name}s", own) for kind, own in zip(KINDS, rows)}
+
+    refresh_mart(lake, batch(0, 5, "d"))
+    refresh_mart(lake, batch(2, 70))
+    with stopped_at_commit(MART):
+        refresh_mart(lake, batch(0, 100))
+    assert tuples(lake.catalog.table(MART))[0] == ("c", at(weeks=2).date(), 2, 2, 0, 2, 1, 1)
+    refresh_mart(lake, batch(0, 100))
+    assert tuples(lake.catalog.table(MART)) == [
+        ("c", at().date(), 0, 2, 0, 2, 1, 1),
+        ("c", at(weeks=2).date(), 2, 2, -30, 1, 1, 0),
+        ("d", at().date(), 0, 2, 0, 2, 1, 1),
+    ]
+    assert tuples(lake.folder(MART).scan(MART).where("channel = 'd'"), "load_id") == [(1,)]
+
+
 def test_the_archive_notices_an_edit_across_a_sighting_without_text(spark, lake):
     table = lake.keyed_table("comments", ["comment_id"])
     sightings = {0: ("first", 9), 2: (None, None), 1: ("First", 3)}

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from channelmill.layout import Store
 from channelmill.model import COMMENT, RUN, VIDEO
 from channelmill.operators.cleaning import clean
 from channelmill.plans.landing.files import landing_round_trip, run_manifests, scan_landing, scan_landing_files
-from channelmill.plans.landing.inspection import quarantine_bad_lines
-from channelmill.settings import LINES_PER_FILE
+from channelmill.plans.landing.inspection import landing_schema_discovery, quarantine_bad_lines
+from channelmill.settings import LINES_PER_FILE, SPLIT_BYTES
 from channelmill.sinks.landing import write_lines
 from channelmill.sinks.part_writer import write_parts
 from channelmill.sources.landing import landed_rows, read_lines
+from channelmill.sources.named_files import read_named_files
 from tests.builders import PUBLISHED, comment, frame, line, sound_lines, started_run
 from tests.comparison import records, tuples
 
@@ -29,7 +32,7 @@ def test_any_text_survives_the_round_trip(spark, tables, lake, tmp_path):
     for _ in range(2):
         assert tuples(landing_round_trip(spark, tables.dir, lake.root)) == expected
 
-    written = (tmp_path / "lake/landing/channel=c/workflow=w1/raw_data/data_comment.json").read_text("utf-8")
+    written = (tmp_path / "lake/landing/channel=c/workflow=w1/raw_data/data_comment.json/part-00000.json").read_text()
     assert '"text_display":"日本語 😀","like_count":null}\n' in written
 
 
@@ -41,15 +44,15 @@ def test_a_text_beyond_the_usual_limit_of_the_json_parser_is_read_whole(spark, t
 def test_a_short_file_stays_whole_however_its_lines_are_numbered(spark, tables, lake, tmp_path):
     tables.add("landed_comments", *(comment("w1", f"m{n}", line_no=n) for n in (10**15, -3, 500_000)))
     landing_round_trip(spark, tables.dir, lake.root)
-    (file,) = (tmp_path / "lake/landing/channel=c/workflow=w1/raw_data").iterdir()
+    (file,) = (tmp_path / "lake/landing/channel=c/workflow=w1/raw_data/data_comment.json").iterdir()
     ids = [json.loads(text)["comment_id"] for text in file.read_text().splitlines()]
-    assert (file.name, ids) == ("data_comment.json", ["m-3", "m500000", f"m{10**15}"])
+    assert (file.name, ids) == ("part-00000.json", ["m-3", "m500000", f"m{10**15}"])
 
 
 def test_a_long_file_continues_in_parts_that_a_shorter_rerun_empties(spark, configure, tmp_path):
     configure({LINES_PER_FILE.key: 2})
-    folder = tmp_path / "channel=c/workflow=w1/raw_data"
-    names = ["data_video.json", "data_video.part-00001.json", "data_video.part-00002.json"]
+    folder = tmp_path / "channel=c/workflow=w1/raw_data/data_video.json"
+    names = ["part-00000.json", "part-00001.json", "part-00002.json"]
     for texts, contents in [("abcde", ["a\nb\n", "c\nd\n", "e\n"]), ("xyz", ["x\ny\n", "z\n", ""])]:
         lines = frame(spark, "landing_lines", [line("w1", "video", t, line_no=n) for n, t in enumerate(texts, 1)])
         assert tuples(write_lines(lines, str(tmp_path)), "lines") == [(len(texts),)]
@@ -59,17 +62,17 @@ def test_a_long_file_continues_in_parts_that_a_shorter_rerun_empties(spark, conf
 def test_a_task_that_dies_leaves_the_old_file_and_its_retry_writes_the_whole_new_one(tmp_path):
     def batches(*texts: bytes, dies: bool = False):
         for text in texts:
-            row = {"channel": "c", "workflow": "w1", "kind": "video", "part": 0, "expected": True, "text": text}
-            yield pa.RecordBatch.from_pylist([row])
+            part = {"channel": "c", "workflow": "w1", "kind": "video", "path": "bucket/videos", "part": 0}
+            yield pa.RecordBatch.from_pylist([{**part, "expected": True, "content": text}])
         if dies:
             raise ConnectionError
 
-    file = tmp_path / "channel=c/workflow=w1/raw_data/data_video.json"
-    list(write_parts(tmp_path.as_uri(), batches(b"old\n")))
+    file, write = tmp_path / "videos/part-00000.json", partial(write_parts, Store(tmp_path.as_uri()), False)
+    list(write(batches(b"old\n")))
     with pytest.raises(ConnectionError):
-        list(write_parts(tmp_path.as_uri(), batches(b"a\n", dies=True)))
-    assert list(file.parent.iterdir()) == [file] and file.read_text() == "old\n"
-    list(write_parts(tmp_path.as_uri(), batches(b"a\n", b"b\n")))
+        list(write(batches(b"a\n", dies=True)))
+    assert list(file.parent.glob("[!.]*")) == [file] and file.read_text() == "old\n"
+    list(write(batches(b"a\n", b"b\n")))
     assert file.read_text() == "a\nb\n"
 
 
@@ -78,10 +81,29 @@ def test_the_later_line_wins_however_the_file_is_split(spark, configure, tmp_pat
     texts = [json.dumps({"video_id": f"v{n % 3}", "view_count": n, "published_at": PUBLISHED}) for n in range(60)]
     lines = frame(spark, "landing_lines", [line("w1", "video", t, line_no=n) for n, t in enumerate(texts, 1)])
     write_lines(lines, str(tmp_path))
-    landed = landed_rows(read_lines(spark, str(tmp_path)), VIDEO, lines.select(*RUN).distinct())
+    landed = landed_rows(read_lines(spark, str(tmp_path)), VIDEO)
     assert tuples(clean(landed, VIDEO), "video_id", "view_count") == [("v0", 57), ("v1", 58), ("v2", 59)]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 4, 7, 1_000])
+def test_a_named_file_gives_each_line_once_however_it_is_split(spark, configure, tmp_path, split_bytes):
+    configure({SPLIT_BYTES.key: split_bytes})
+    texts = ["abc", "日本語の長い行", "d\r", "abc", "last"]
+    (tmp_path / "some file").write_bytes(("\ufeff" + "\n".join(texts)).encode())
+    named = [("c", "w1", "video", f"{tmp_path}/some file"), ("c", "w2", "video", "s3://bucket/../some file")]
+    files = frame(spark, "channel string, workflow string, kind string, path string", named)
+    lines = read_named_files(Store((tmp_path / "bucket").as_uri()), files)
+    assert tuples(lines.where("line_text <> ''"), "line_text") == sorted(zip(texts))
+    assert tuples(lines.where("fault IS NOT NULL"), "workflow") == [("w2",)]
+
+
+def test_a_piece_cut_from_a_larger_document_is_broken(spark, tables):
+    tables.add("landing_lines", line("w1", "video", '{"video_id":"ghost","published_at":"2024"}],"items":[{"id":2}'))
+    assert tuples(scan_landing_files(spark, tables.dir), "video_id") == [(None,)]
+    assert tuples(quarantine_bad_lines(spark, tables.dir), "reason") == [("broken",)]
+    assert landing_schema_discovery(spark, tables.dir).isEmpty()
+
+
 def test_bad_lines_cost_their_own_fields_only(spark, tables):
     texts = ['{"video_id": 9, "view_count": "7", "like_count": 1.0, "comment_count": 3, "x": {}}', '{"video_id', "  "]
     tables.add("landing_lines", *(line("w1", "video", text) for text in texts))

@@ -8,7 +8,7 @@ import pytest
 
 from channelmill.model import KINDS
 from channelmill.operators.events import completion_events, run_requests
-from channelmill.plans.extract.harvest import event_outbox
+from channelmill.plans.extract.harvest import sent_events
 from channelmill.plans.operations.gaps import DEAD_LETTERS, dead_letter_events, reannounce_lost_runs
 from channelmill.plans.operations.logs import NOTIFICATION_OUTBOX, SERVICE_LOG, run_notifications, structured_run_log
 from channelmill.plans.operations.objects import (
@@ -100,31 +100,37 @@ def test_a_dead_letter_keeps_its_event_and_learns_of_a_recovery(spark, tables, l
 
 
 def test_only_complete_unannounced_runs_with_an_artist_are_announced_again(spark, tables, lake):
-    for name in ("lost", "garbled", "announced", "partial", "nameless"):
+    for name in ("lost", "garbled", "announced", "partial", "nameless", "succeeded"):
         tables.add("channel_runs", started_run(name, "" if name == "nameless" else "artist"))
         keys = [f"channel=c/workflow={name}/raw_data/data_{kind.name}.json" for kind in KINDS]
         tables.add("lake_objects", *map(stored_object, keys[:2] if name == "partial" else keys))
     tables.add("bus_events", completion("garbled", input_keys=[]), completion("announced"))
+    tables.add("run_logs", log_record("succeeded", "workflow", "succeeded", at()))
 
     found = reannounce_lost_runs(spark, tables.dir, lake.root, bucket_name="bucket")
     assert tuples(found, "workflow", "cause") == [("garbled", "bad_input_keys"), ("lost", "no_event")]
-    requests = run_requests(completion_events(event_outbox(lake).read()))
+    assert reannounce_lost_runs(spark, tables.dir, lake.root, bucket_name="bucket").isEmpty()
+    requests = run_requests(completion_events(sent_events(lake)))
     assert tuples(requests, "correlation_id") == [("garbled",), ("lost",)]
 
 
 def test_slow_and_stalled_runs_are_told_apart(spark, tables):
-    starts = {"in_time": 0, "slow": 0, "stalled": 0, "running": 1}
+    starts = {"in_time": 0, "slow": 0, "stalled": 0, "running": 1, "ends_twice": 0}
     tables.add("channel_runs", *map(started_run, starts))
     tables.add("run_logs", *(log_record(name, "workflow", "started", at(seconds=s)) for name, s in starts.items()))
     tables.add(
         "run_logs",
         log_record("stalled", "transform", "rules checked", at(seconds=60)),
         log_record("in_time", "workflow", "job failed", at(seconds=900)),
+        log_record("ends_twice", "workflow", "job failed", at(seconds=10)),
+        log_record("ends_twice", "workflow", "succeeded", at(seconds=901)),
         log_record("slow", "workflow", "succeeded", at(seconds=901)),
     )
-    tables.add("lake_objects", stored_object("channel=c/workflow=stalled/processed_data/processed_channel/_SUCCESS"))
-    assert tuples(stalled_runs(spark, tables.dir), "correlation_id", "last_message", "unwritten_kinds") == [
+    written = "channel=c/workflow=stalled/processed_data/processed_{}/_SUCCESS"
+    tables.add("lake_objects", stored_object(written.format("channel")), stored_object(written.format("video"), "copy"))
+    stalled = stalled_runs(spark, tables.dir, bucket_name="bucket")
+    assert tuples(stalled, "correlation_id", "last_message", "unwritten_kinds") == [
         ("stalled", "rules checked", "video,comment")
     ]
     funnel = tuples(weekly_run_funnel(spark, tables.dir), "week_start", "started", "succeeded", "failed", "over_limit")
-    assert funnel == [(date(2025, 9, 1), 4, 1, 1, 1)]
+    assert funnel == [(date(2025, 9, 1), 5, 2, 1, 2)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelmill.files import OwnFolder
-from channelmill.settings import MAX_UPSERTS
+from channelmill.settings import MAX_LOADS, MAX_UPSERTS
 from channelmill.sinks.loads import ConcurrentLoadError, Load
 from channelmill.workspace import materialize, shared_folder, staging
 from tests.builders import frame
@@ -39,11 +39,38 @@ def test_folding_the_later_loads_keeps_what_they_replaced_hidden(lake, rows):
     for load in (rows(("w1", 1), ("w2", 2), ("w3", 3)), rows(("w1", 4), ("w4", 5)), rows(("w4", 6))):
         tables.publish(load, {"things": load})
     tables.withdraw(rows(("w2", 0)))
-    tables.fold(2, lambda kept: kept)
+    tables.rewrite([2, 3, 4])
     assert tuples(tables.read("things"), "workflow", "n") == [("w1", 4), ("w3", 3), ("w4", 6)]
     assert tables.folder.tables()["things"].loads == [1, 5]
 
 
+def test_rewriting_an_early_load_leaves_later_versions_of_its_runs_current(lake, rows):
+    tables = lake.run_tables("things")
+    for load in (rows(("w1", 1), ("w2", 2)), rows(("w1", 3))):
+        tables.publish(load, {"things": load})
+    tables.rewrite(tables.loads_with_replaced_rows())
+    assert tuples(tables.folder.read("things"), "workflow", "n") == [("w1", 3), ("w2", 2)]
+    assert tuples(tables.read("things"), "workflow", "n") == [("w1", 3), ("w2", 2)]
+
+
+def test_small_loads_are_folded_by_themselves_and_a_large_old_one_is_left_alone(lake, rows, configure):
+    configure({MAX_LOADS.key: 3})
+    tables = lake.run_tables("things")
+    for load in (rows(*((f"old{n}", n) for n in range(5_000))), *(rows((f"w{n}", n)) for n in range(4))):
+        tables.publish(load, {"things": load})
+        lake.catalog.register(tables.folder)
+    assert tables.folder.tables()["things"].loads == [1, 6, 7]
+    assert lake.catalog.table("things").count() == 5_004
+
+
+def test_only_folders_that_the_same_job_wrote_are_removed(lake, rows):
+    lake.replace_runs("things", rows(("w1", 1)), rows(("w1", 1)))
+    tables = lake.run_tables("things")
+    for n in (2, 3):
+        tables.publish(rows(("w1", n)), {"things": rows(("w1", n))})
+    assert tables.folder.remove_own_unused() == [tables.folder.path("things", 1)]
+
+
 def test_a_load_that_stops_between_two_tables_shows_nothing(lake, rows):
     tables = lake.run_tables("things")
     old, new = rows(("w1", 1)), rows(("w1", 2))

@@ -11,21 +11,17 @@ import pytest
 
 from channelmill.jobs import JOBS
 from channelmill.model import VIDEO
-from channelmill.plans.landing.files import restore_files
 from channelmill.plans.quality.gate import OUTCOMES
+from channelmill.plans.transform.announced import WORKFLOW_MESSAGES
 from channelmill.settings import TRIGGER_SECONDS
 from channelmill.sources.tables import table_path
 from channelmill.sql import expected_sql
-from channelmill.streaming.alarms import alarm_episodes_stream, failure_alarms_stream
+from channelmill.streaming.alarms import EPISODES, alarm_episodes_stream, failure_alarms_stream
 from channelmill.streaming.completions import RUN_REQUESTS, completion_events_stream, extract_timeouts_stream
 from channelmill.streaming.landing import BROKEN_LINES, landing_stream_curation, streamed_table
-from channelmill.streaming.workflow import (
-    UNUSABLE_EVENTS,
-    WORKFLOW_MESSAGES,
-    event_driven_harvest,
-    event_driven_run_workflow,
-)
-from tests.builders import at, channel, completion, frame, line, log_record, naive, sound_lines
+from channelmill.streaming.monitors import quality_monitor_stream
+from channelmill.streaming.workflow import UNUSABLE_EVENTS, event_driven_harvest, event_driven_run_workflow
+from tests.builders import at, channel, completion, line, log_record, naive, sound_lines, video
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.hostile import HostileData
 from tests.running import stopped_at_commit
@@ -35,7 +31,7 @@ STREAMS = {
     "completion_events_stream": (["bus_events"], "run_requests"),
     "extract_timeouts_stream": (["bus_events", "run_logs"], "extract_attempts"),
     "failure_alarms_stream": (["run_logs"], "failure_alarms"),
-    "alarm_episodes_stream": (["run_logs"], "failures_by_run"),
+    "alarm_episodes_stream": (["run_logs"], "alarm_episodes"),
     "landing_stream_curation": (["landing_lines"], "streamed_processed_video"),
     "quality_monitor_stream": (["landed_videos"], "quality_windows"),
     "view_milestones_stream": (["landed_videos"], "milestone_times"),
@@ -84,12 +80,22 @@ def test_a_late_failure_joins_two_episodes(spark, tables, lake):
     assert tuples(episodes) == [("extract", naive(), naive(minutes=30), 3, 2)]
 
 
+def test_alarms_keep_no_state_and_a_batch_writes_only_what_it_touches(spark, tables, lake):
+    old = [failure(2_000 * n) for n in range(20)]
+    for delivery in (old, [old[3], failure(2_000 * 3 + 10)]):
+        tables.add("run_logs", *delivery)
+        alarms, episodes = (job(spark, tables.dir, lake.root) for job in (failure_alarms_stream, alarm_episodes_stream))
+    assert tuples(alarms, "failures") == [(1,)] * 21 and episodes.count() == 20
+    assert tuples(lake.folder(EPISODES).scan(EPISODES).where("load_id = 2"), "failures") == [(2,)]
+    assert not lake.has("checkpoints/*/state")
+
+
 def test_only_a_stream_with_a_lateness_gives_up_on_old_records(spark, tables, tmp_path):
-    for delivery, alarms in [(failure(600), [1, 1]), (failure(0), [2, 1])]:
-        tables.add("run_logs", delivery)
-        patient = failure_alarms_stream(spark, tables.dir, str(tmp_path / "patient"))
-        strict = failure_alarms_stream(spark, tables.dir, str(tmp_path / "strict"), lateness="1 hour")
-        assert [patient.count(), strict.count()] == alarms
+    for weeks, windows in [(10, [2, 2]), (0, [4, 2])]:
+        tables.add("landed_videos", video("w1", "v1", ingested_at=at(weeks=weeks)))
+        patient = quality_monitor_stream(spark, tables.dir, str(tmp_path / "patient"))
+        strict = quality_monitor_stream(spark, tables.dir, str(tmp_path / "strict"), lateness="1 hour")
+        assert [patient.count(), strict.count()] == windows
 
 
 def test_a_late_completion_takes_back_a_timeout(spark, tables, lake):
@@ -145,14 +151,6 @@ def test_the_workflow_publishes_and_reports_each_run_once_despite_a_stop(spark,
     assert lake.reports("cleaned").read(OUTCOMES).count() == 30
 
 
-def test_the_workflow_can_read_the_files_that_an_event_names(spark, tables, lake, tmp_path):
-    restore_files(frame(spark, "landing_lines", sound_lines("w1") + sound_lines("unannounced")), str(tmp_path / "in"))
-    keys = ["s3://bucket/channel=c/workflow=w1/raw_data/data_channel.json", "videos", "comments"]
-    tables.add("bus_events", completion("w1", input_keys=keys), completion("never_landed"))
-    ended = event_driven_run_workflow(spark, tables.dir, lake.root, input_dir=str(tmp_path / "in"))
-    assert tuples(ended, "correlation_id", "video_rows") == [("never_landed", 0), ("w1", 2)]
-
-
 def test_a_second_harvest_transforms_only_its_new_runs(spark, tables, lake):
     for workflow in ("w1", "w2"):
         tables.add_answered_run(workflow)

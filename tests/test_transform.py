@@ -7,11 +7,19 @@ from datetime import date, datetime
 
 from channelmill.lake import Lake
 from channelmill.model import KINDS, VIDEO
+from channelmill.plans.extract.harvest import extract_runs_to_landing, sent_events
 from channelmill.plans.landing.files import restore_files
 from channelmill.plans.quality.gate import OUTCOMES
+from channelmill.plans.transform import runs
 from channelmill.plans.transform.curation import curate_videos
 from channelmill.plans.transform.publishing import warehouse_rows
-from channelmill.plans.transform.runs import HARVEST_OUTCOMES, responses_to_warehouse, transform_and_publish_runs
+from channelmill.plans.transform.runs import (
+    HARVEST_OUTCOMES,
+    responses_to_warehouse,
+    transform_and_publish_runs,
+    transform_files,
+)
+from channelmill.settings import LINES_PER_FILE
 from tests.builders import PUBLISHED, at, channel_item, frame, line, response, sound_lines, started_run, video
 from tests.comparison import tuples
 from tests.running import stopped_at_commit
@@ -74,10 +82,12 @@ def test_a_stopped_rerun_changes_nothing_and_a_finished_one_replaces_its_run(spa
         transform_and_publish_runs(spark, tables.dir, workflow=workflow, **places)
 
     def titles() -> list[str]:
-        return [title for _, title in tuples(lake.processed.read(VIDEO.processed_table), "workflow", "title")]
+        plain = spark.read.parquet(f"{places['processed_dir']}/{VIDEO.processed_table}")
+        assert tuples(plain, *VIDEO.processed_columns) == tuples(lake.catalog.table(VIDEO.processed_table))
+        return [title for _, title in tuples(plain, "workflow", "title")]
 
     transform("old")
-    with stopped_at_commit("processed_dir"):
+    with stopped_at_commit("published"):
         transform("lost")
     assert titles() == ["old"] * 4
     transform("new", workflow="w1")
@@ -101,3 +111,32 @@ def test_the_whole_way_from_responses_records_each_outcome_and_can_be_repeated(s
         ("sound", "landed", "published"),
         ("untimed", "landed", "failed_quality"),
     ]
+
+    tables.add("video_responses", response("sound", None, error_reason="quota"))
+    assert responses_to_warehouse(spark, tables.dir, lake.root).isEmpty()
+    assert tuples(sent_events(lake).select("detail.correlation_id")) == [("no_artist",), ("untimed",)]
+
+
+def test_the_keys_of_an_event_name_every_line_of_a_run_in_several_parts(spark, tables, lake, configure):
+    configure({LINES_PER_FILE.key: 1})
+    tables.add_answered_run("w1")
+    extract_runs_to_landing(spark, tables.dir, lake.root, bucket_name="b")
+    paths = [key.replace("s3://b", lake.landing_dir) for key in sent_events(lake).first().detail.input_keys]
+    videos = spark.read.json(paths[1])
+    assert (len(videos.inputFiles()), tuples(videos, "video_id")) == (2, [("v1",), ("v2",)])
+    transform_files(spark, *paths, "c", "w1", "artist", lake.root)
+    assert tuples(lake.catalog.table("warehouse_video"), "video_id") == [("v1",), ("v2",)]
+
+
+def test_a_new_batch_lists_no_file_of_an_older_run(spark, tables, lake, monkeypatch):
+    restore_files(frame(spark, "landing_lines", sound_lines("old")), lake.landing_dir)
+    tables.add("landing_lines", *(row for n in range(300) for row in sound_lines(f"new{n}")))
+    listed, publish_files = [], runs.publish_files
+
+    def watched(lake, file_lines, of_runs):
+        listed.extend(file_lines.inputFiles())
+        return publish_files(lake, file_lines, of_runs)
+
+    monkeypatch.setattr(runs, "publish_files", watched)
+    transform_and_publish_runs(spark, tables.dir, lake.root)
+    assert len(listed) == 900 and not any("workflow=old" in file for file in listed)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import closing
 from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
-from channelmill.model import CHANNEL, KINDS, RUN
+from channelmill.model import CHANNEL, KINDS, RUN, VIDEO
 from channelmill.operators.cleaning import clean
 from channelmill.plans.operations.rollback import unused_folders, withdraw_run
 from channelmill.plans.transform.publishing import RUN_OUTCOMES
@@ -18,6 +19,12 @@ from channelmill.plans.warehouse.compaction import (
     compact_processed_videos,
     fold_published_loads,
 )
+from channelmill.plans.warehouse.erasure import (
+    SNAPSHOTS,
+    purge_vanished_content,
+    withdraw_failed_runs,
+    withdraw_failures,
+)
 from channelmill.plans.warehouse.loading import (
     CONFORMED_CHANNELS,
     REFUSED_RUNS,
@@ -28,9 +35,9 @@ from channelmill.plans.warehouse.loading import (
 from channelmill.plans.warehouse.recovery import STORED_COMMENTS, load_pending_runs, load_steps, reprocess_dirty_runs
 from channelmill.sinks.loads import Load
 from channelmill.sinks.runs import REPLACED
-from channelmill.sinks.warehouse import declared_columns
+from channelmill.sinks.warehouse import declared_columns, routed_rows
 from channelmill.sources.tables import read_all_landed
-from tests.builders import at, channel, comment, frame, video
+from tests.builders import at, channel, comment, frame, log_record, video
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.hostile import HostileData
 from tests.running import stopped_at_commit
@@ -126,6 +133,61 @@ def test_compaction_leaves_one_file_a_week_and_the_same_rows(spark, tables, lake
     assert tuples(again, "row_count", "files_before") == tuples(weeks, "row_count", "files_after")
 
 
+@pytest.mark.parametrize("job", [reprocess_dirty_runs, compact_processed_videos])
+def test_a_kept_lake_follows_a_run_that_comes_again_with_other_rows(spark, tables, redelivered, lake, job):
+    tables.add_sound_run("w1")
+    redelivered.add_sound_run("w1", ingested_at=at(weeks=1))
+    redelivered.add("landed_videos", video("w1", "v3", ingested_at=at(weeks=1)))
+    redelivered.add("landed_comments", comment("w1", "m2"))
+    job(spark, tables.dir, lake.root)
+    assert_same_rows(job(spark, redelivered.dir, lake.root), job(spark, redelivered.dir))
+
+
+def test_one_busy_day_is_split_into_ranges_of_artists_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    rows = clean(frame(spark, "landed_videos", [video("w1", f"v{n}", view_count=n) for n in range(2_400)]), VIDEO)
+    slug = F.when(F.col("view_count") < 1_200, "hot").otherwise(F.format_string("a%d", F.col("view_count") % 40))
+    routed = routed_rows(rows.withColumn("artist_name_slug", slug), VIDEO).withColumn("task", F.spark_partition_id())
+    placed = tuples(routed, "task", "artist_name_slug")
+    assert max(Counter(task for task, _ in placed).values()) < 500 and len(set(placed)) <= 41 + 7
+
+
+def test_failed_runs_leave_every_table_and_file_at_once_and_others_stay(spark, tables, lake):
+    endings = {"failed": ["succeeded", "job failed"], "retried": ["job failed", "succeeded"], "crawl": ["crawl failed"]}
+    for run, messages in endings.items():
+        tables.add_sound_run(run)
+        tables.add("run_logs", *(log_record(run, "workflow", text, at(hours=n)) for n, text in enumerate(messages)))
+    result = withdraw_failed_runs(spark, tables.dir, lake.root).where("kind = 'video'").drop("channel", "kind")
+    assert tuples(result) == [("crawl", False, 2, 2), ("failed", True, 2, 0), ("retried", False, 2, 2)]
+    for name in ("processed_comment", "warehouse_comment"):
+        for stored in (lake.catalog.table(name), spark.read.parquet(lake.path(f"published/{name}"))):
+            assert tuples(stored, "workflow") == [("crawl",), ("retried",)]
+
+    assert withdraw_failures(spark, tables.dir, lake.root).where("withdrawn OR rows_after <> rows_before").isEmpty()
+    log = lake.log.read("deleted_video_rows bigint").where("message = 'run withdrawn'")
+    assert tuples(log, "correlation_id", "deleted_video_rows") == [("failed", 2)]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_vanished_content_is_erased_and_what_returned_keeps_its_history(spark, tables, lake, stopped):
+    seen = {0: ["gone", "back"], 10: ["on the cutoff"], 40: ["back", "Gone"]}
+    for day, ids in seen.items():
+        tables.add("landed_videos", *(video(f"w{day}", name, ingested_at=at(days=day)) for name in ids))
+    tables.add("landed_comments", comment("w0", "back", video_id="back"))
+    if stopped:
+        with stopped_at_commit(SNAPSHOTS, committed=True):
+            purge_vanished_content(spark, tables.dir, lake.root)
+    assert tuples(purge_vanished_content(spark, tables.dir, lake.root).drop("channel")) == [
+        ("w0", "comment", 1, 1, 0),
+        ("w0", "video", 2, 1, 1),
+        ("w10", "video", 1, 0, 1),
+        ("w40", "video", 2, 0, 2),
+    ]
+    in_files = spark.read.parquet(lake.path(f"{SNAPSHOTS}/video_snapshots")).where("video_id = 'gone'")
+    assert (in_files.count(), unused_folders(spark, lake.root).count()) == ((1, 2) if stopped else (0, 0))
+    assert tuples(purge_vanished_content(spark, tables.dir, lake.root), "rows_deleted") == [(0,)] * 3
+
+
 @pytest.fixture
 def fragmented(spark, lake):
     tables = lake.run_tables("small_files", [*RUN, "week"])
