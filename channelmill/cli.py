@@ -6,29 +6,35 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
-from channelmill.jobs import AREAS, JOBS, TOOLS
+from channelmill.jobs import AREAS, TOOLS
 from channelmill.model import RunRejectedError
 from channelmill.session import build_session
 
-COMMANDS = {**JOBS, **{tool.__name__: tool for tool in TOOLS}}
+Areas = Mapping[str, Sequence[Callable]]
+
+ALL_AREAS = {**AREAS, "tools": TOOLS}
 
 _OPTION_HELP = {
     "data_dir": "the folder of the input tables",
     "lake_dir": "the folder of the stored tables; a job without it keeps nothing",
     "workflow": "the id of the one run to work on",
     "input_dir": "the folder that holds the runs' landed files",
-    "processed_dir": "a folder for the processed tables, in place of the lake's",
+    "processed_dir": "a folder that also gets the processed tables, as plain Parquet",
     "report_dir": "a folder for the quality reports, in place of the lake's",
     "lateness": "give up on rows later than this, such as '7 days', which bounds the stream's state",
 }
 
 
-def _job_list() -> str:
+def commands_of(areas: Areas = ALL_AREAS) -> dict[str, Callable]:
+    return {job.__name__: job for jobs in areas.values() for job in jobs}
+
+
+def _job_list(areas: Areas) -> str:
     lines = []
-    for area, jobs in {**AREAS, "tools": TOOLS}.items():
+    for area, jobs in areas.items():
         lines += ["", f"{area}:", *(f"  {job.__name__:34}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
     return "\n".join(lines)
 
@@ -48,23 +54,23 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, its first rows are shown")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Areas = ALL_AREAS) -> argparse.ArgumentParser:
     verbatim = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("channelmill", epilog=_job_list(), formatter_class=verbatim)
+    parser = argparse.ArgumentParser("channelmill", epilog=_job_list(areas), formatter_class=verbatim)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True, help="one of the jobs below")
-    for name, job in COMMANDS.items():
+    for name, job in commands_of(areas).items():
         _add_options(commands.add_parser(name, description=inspect.getdoc(job), formatter_class=verbatim), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, areas: Areas = ALL_AREAS) -> int:
     """Run one job. The exit status is 1 if the one run it was asked about was rejected."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(areas).parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("channelmill").setLevel(logging.INFO)
     try:
-        result = COMMANDS[name](build_session(name), **options)
+        result = commands_of(areas)[name](build_session(name), **options)
     except RunRejectedError as error:
         print(error, file=sys.stderr)
         return 1

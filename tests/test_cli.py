@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from channelmill import settings
-from channelmill.cli import COMMANDS, build_parser, main
+from channelmill.cli import build_parser, commands_of, main
 from tests.builders import sound_lines, video
 from tests.comparison import tuples
 
@@ -18,8 +18,8 @@ def test_help_and_readme_name_every_command_and_setting(capsys):
         main(["--help"])
     shown, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text("utf-8")
     keys = [value.key for value in vars(settings).values() if isinstance(value, settings.Setting)]
-    assert [name for name in COMMANDS if name not in shown] == []
-    assert [name for name in [*COMMANDS, *keys] if f"`{name}`" not in readme] == []
+    assert [name for name in commands_of() if name not in shown] == []
+    assert [name for name in [*commands_of(), *keys] if f"`{name}`" not in readme] == []
 
 
 def test_a_switch_can_be_turned_off():
