@@ -22,8 +22,8 @@ from channelmill.llm.documents import whole_text
 
 # HTML elements by their part in the layout: without content, a line of text, a group of lines, never article text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_LINES = set("blockquote br caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre summary td th tr ul".split())
-_GROUPS = set("address article aside body center details div figure footer form header main nav section table".split())
+_LINES = set("blockquote br caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre table th tr ul".split())
+_GROUPS = set("address article aside body center details div figure footer form header main nav section td".split())
 _HIDDEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -59,7 +59,7 @@ class LineBlocks:
 
     window: int = 3
     surge_chars: int = 80
-    surge_share: float = 0.15
+    surge_share: float = 0.25
 
 
 def main_text(html: Column | str, blocks: LineBlocks = LineBlocks()) -> Column:
@@ -99,16 +99,20 @@ class _Element(NamedTuple):
     furniture: bool = False
     form: bool = False
     link: bool = False
+    headline: bool = False
     depth: int = 0  # 1 in the page's main part, 2 in an article
+    boxes: tuple[int, ...] = (0,)  # the innermost groups around it, from the inside
+    is_bare: bool = False  # directly in a nameless div, which then serves as a paragraph
 
 
 class _Stripper(HTMLParser):
-    """Turns markup into lines. Furniture leaves only blank lines, as does all text around a marked article."""
+    """Turns markup into lines, with blank ones between different groups. Furniture leaves no text."""
 
     def __init__(self, window: int):
         super().__init__()
         self._window, self._open, self._open_tags = window, [_Element()], Counter()
-        self._lines: list[tuple[Line, int]] = []
+        self._boxes: dict[object, int] = {}
+        self._lines: list[tuple[Line, _Element]] = []
         self._pieces: list[str] = []
         self._weight = 0
 
@@ -118,13 +122,30 @@ class _Stripper(HTMLParser):
         # This flushes the last text. Closing the parser would also pass off a tag that was cut short as text.
         self.feed("\n")
         self._end_line()
-        deepest = max((depth for line, depth in self._lines if line.weight), default=0)
-        return [line if depth == deepest else Line() for line, depth in self._lines]
+        lines, before, depth = [], (), self._marked_depth()
+        for line, element in self._lines:
+            boxes = element.boxes[element.is_bare :][:2]
+            if before[:1] != boxes[:1]:
+                is_nested = any(inner[1:] == outer[:1] != (0,) for inner, outer in ((before, boxes), (boxes, before)))
+                lines += [Line()] * (1 if is_nested else self._window)
+            lines.append(line if element.depth >= depth else Line())
+            before = boxes
+        return lines
+
+    def _marked_depth(self) -> int:
+        """A page that marks its article or main part is believed if that has the headline or half of the text."""
+        total = sum(line.weight for line, _ in self._lines)
+        for depth in (2, 1):
+            marked = [(line.weight, element.headline) for line, element in self._lines if element.depth >= depth]
+            if 2 * sum(weight for weight, _ in marked) >= total or any(headline for _, headline in marked):
+                return depth
+        return 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in _ENDED_BY.get(self._open[-1].tag, ()):
             self.handle_endtag(self._open[-1].tag)
-        element = _nested(self._open[-1], tag, {name: value or "" for name, value in attrs})
+        attributes = {name: value or "" for name, value in attrs}
+        element = self._boxed(_nested(self._open[-1], tag, attributes), attributes)
         self._edge(element, self._open[-1])
         if tag not in _VOID:
             self._open.append(element)
@@ -147,17 +168,24 @@ class _Stripper(HTMLParser):
             self._pieces.append(data)
             self._weight += 0 if element.link and element.depth < 2 else len(" ".join(data.split()))
 
+    def _boxed(self, element: _Element, attributes: dict[str, str]) -> _Element:
+        """Number a group. Sections, and siblings of one class, continue each other, and an article is all one group."""
+        parent = self._open[-1]
+        if parent.depth == 2 or element.tag == "body" or (element.tag not in _GROUPS and element.depth == parent.depth):
+            return element._replace(boxes=parent.boxes, is_bare=parent.is_bare and element.tag not in _LINES)
+        continues = "class" in attributes or element.tag == "section"
+        name = (parent.boxes[0], element.tag, attributes.get("class")) if continues else object()
+        box = self._boxes.setdefault(name, len(self._boxes) + 1)
+        return element._replace(boxes=(box, *parent.boxes[:2]), is_bare=element.tag == "div" and not attributes)
+
     def _edge(self, element: _Element, parent: _Element) -> None:
-        """Break the line where an element starts or ends. Nothing within an article can cause a dive."""
         if element.tag in _LINES or element.tag in _GROUPS or element.depth != parent.depth:
             self._end_line()
-        if parent.depth < 2 and (element.tag in _GROUPS or element.depth != parent.depth):
-            self._lines += [(Line(), 0)] * (self._window if element.depth != parent.depth else 1)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             # A line that is mostly links is a menu, whatever stands between them.
-            self._lines.append((Line(text, self._weight if 4 * self._weight >= len(text) else 0), self._open[-1].depth))
+            self._lines.append((Line(text, self._weight if 4 * self._weight >= len(text) else 0), self._open[-1]))
         self._pieces, self._weight = [], 0
 
 
@@ -178,5 +206,6 @@ def _nested(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         furniture=role not in ("html", "body", "main") and (parent.furniture or bool(names)),
         form=not depth and (parent.form or tag == "form"),
         link=parent.link or (tag == "a" and "href" in attributes),
+        headline=parent.headline or tag == "h1",
         depth=max(parent.depth, depth),
     )
