@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.llm.documents import binary_column, bounds_of, keyed_texts, portions
-from channelmill.llm.tokens import PORTION_BYTES, Encoder, Tokenization
+from channelmill.llm.tokens import PORTION_BYTES, Tokenization
 from channelmill.operators.skew import salt
 from channelmill.workspace import materialize
 
@@ -132,7 +132,7 @@ def _rank_within_length(stored: DataFrame) -> DataFrame:
 
 
 def _cut(tokenization: Tokenization, capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(tokenization)
+    encoder = tokenization.encoder()
     for batch in portions(batches, PORTION_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         counts = -(-np.diff(bounds) // capacity)

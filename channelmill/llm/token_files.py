@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from channelmill.files import SharedPath
 from channelmill.llm.block_codec import BLOCK, decode_blocks, encode_blocks
 from channelmill.llm.documents import binary_column, bounds_of, keyed_texts, portions, spans_of
-from channelmill.llm.tokens import PORTION_BYTES, Encoder, Tokenization
+from channelmill.llm.tokens import PORTION_BYTES, Tokenization
 from channelmill.settings import SHUFFLE_TASKS
 
 _MARK = b"PFORTOK1"
@@ -113,7 +113,7 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base)
-    encoder = Encoder(tokenization)
+    encoder = tokenization.encoder()
     some_texts = portions(batches, min(PORTION_BYTES, shard_tokens))
     encoded = ((batch["doc_id"], *encoder.encode(batch["text"])) for batch in some_texts)
     for number, first in enumerate(encoded):

@@ -1,4 +1,4 @@
-"""Token ids of whole texts from a `tokenizers` file, with each distinct word encoded once in a task."""
+"""Token ids of whole texts from a `tokenizers` file, with each distinct word encoded once by each worker."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import json
 import os
 import string
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +22,8 @@ from channelmill.llm.documents import binary_column, bounds_of, utf8_bytes
 # The bytes of text that are encoded in one go.
 PORTION_BYTES = 2**22
 
-_MAX_KNOWN_CHUNKS, _MAX_KNOWN_BYTES = 2**20, 2**24
-_CHUNKS_PER_CALL = 256
+_MAX_KNOWN_BYTES = 2**25
+_CHUNKS_PER_TEXT, _TEXTS_PER_CALL = 64, 8
 _MARKS = ".,;:!?"
 
 
@@ -34,12 +36,19 @@ def vocabulary_file(name: str) -> str:
 class Tokenization:
     """A tokenizer, read on the driver and sent to the tasks, and the id that ends every document."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int = 0) -> Tokenization:
-        return cls(spark.sparkContext.broadcast(Path(path).read_text("utf-8")), end_id)
+        return cls(spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")}), end_id)
+
+    def encoder(self) -> Encoder:
+        """A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded."""
+        own = self.shared.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(own["definition"], self.end_id)
+        return own["encoder"]
 
 
 class Encoder:
@@ -49,13 +58,13 @@ class Encoder:
     chunks not seen before go through the tokenizer. Tokenizers of any other kind get the texts as they are.
     """
 
-    def __init__(self, tokenization: Tokenization):
-        self._tokenizer, self._end_id = Tokenizer.from_str(tokenization.definition.value), tokenization.end_id
-        self._by_words = _stops_at_words(json.loads(tokenization.definition.value))
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
+        self._by_words = _stops_at_words(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
@@ -73,9 +82,12 @@ class Encoder:
         is_edge[text_bounds] = True
         edges = np.flatnonzero(is_edge)
         chunks = binary_column(data, edges).dictionary_encode()
-        if len(self._chunks) > _MAX_KNOWN_CHUNKS or self._chunks.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
-        slots = pc.index_in(chunks.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
+        if self._chunks.nbytes > _MAX_KNOWN_BYTES:
+            # The words that came first are the commoner ones.
+            self._chunks, self._ids = (known[: len(known) // 2] for known in (self._chunks, self._ids))
+        places = pc.index_in(self._chunks, chunks.dictionary)
+        slots = np.full(len(chunks.dictionary), -1)
+        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         unseen = np.flatnonzero(slots < 0)
         slots[unseen] = len(self._chunks) + np.arange(len(unseen))
         self._learn(chunks.dictionary.take(unseen))
@@ -83,18 +95,17 @@ class Encoder:
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(edges, text_bounds)]
 
     def _learn(self, chunks: pa.Array) -> None:
-        words, ids = chunks.cast(pa.string()).to_numpy(False).tolist(), []
-        for start in range(0, len(words), _CHUNKS_PER_CALL):
-            some = [words[start : start + _CHUNKS_PER_CALL]]
-            ids += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, np.uint32)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), utf8_bytes(chunks)[1])
+        # The tokenizer is fastest on some dozen words at a time, so chunks are joined wherever the seam is an edge.
+        data, seams = utf8_bytes(chunks)
+        cuts = seams[~_word_edges(data)[seams] | (np.arange(len(seams)) % _CHUNKS_PER_TEXT == 0)]
+        texts = binary_column(data, cuts).cast(pa.string()).to_pylist()
+        calls = ([texts[start : start + _TEXTS_PER_CALL]] for start in range(0, len(texts), _TEXTS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode(some)[0].ids for some in calls), np.uint32)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), seams)
         self._chunks = pa.concat_arrays([self._chunks, chunks])
         self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(bounds, ids)])
 
-    def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
-
 
 def _stops_at_words(definition: dict) -> bool:
     """Whether the tokenizer is plain byte-level BPE, whose tokens spell the text and cross no `_word_edges`."""
@@ -115,7 +126,7 @@ def _word_edges(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 bytes, whether a byte-level tokenizer is sure to start a new token there."""
 
     def among(characters: str) -> np.ndarray:
-        return np.isin(np.arange(256), list(characters.encode()))[data]
+        return np.frombuffer(data.tobytes().translate(bytes(chr(n) in characters for n in range(256))), bool)
 
     # No character of two bytes that starts with C3 or above is white space.
     after_visible = ((data > 0x20) & (data < 0x7F))[1:-1] | ((data >= 0xC3) & (data <= 0xDF))[:-2]

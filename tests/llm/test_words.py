@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from channelmill.llm import tokens
 from channelmill.llm.documents import spans_of
-from channelmill.llm.tokens import Encoder, Tokenization, vocabulary_file
+from channelmill.llm.tokens import Tokenization, vocabulary_file
 from channelmill.llm.words import Words
 from tests.llm.corpus import prose
 
@@ -34,7 +34,7 @@ def test_portions_are_bounded_but_lose_no_large_member():
 
 @pytest.fixture(scope="module")
 def encoder(tokenization):
-    return Encoder(tokenization)
+    return tokenization.encoder()
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -44,14 +44,14 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, plain_ids, texts
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(text) for text in texts]
 
 
-def test_a_full_memory_of_words_starts_again(tokenization, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_KNOWN_CHUNKS", 10)
-    encoder = Encoder(tokenization)
+def test_a_full_memory_forgets_words_and_learns_them_again(tokenization, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_KNOWN_BYTES", 100)
+    encoder = tokenization.encoder()
     for text in (prose(1, 700), prose(2, 30), prose(1, 30)):
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     path, text = vocabulary_file("word_bpe_49k.json"), "Hello,  World. It's\nfine"
-    ids, _ = Encoder(Tokenization.from_file(spark, path, end_id=49407)).encode(pa.array([text]))
+    ids, _ = Tokenization.from_file(spark, path, end_id=49407).encoder().encode(pa.array([text]))
     assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 49407]
