@@ -29,7 +29,8 @@ _MEASURED = {CHANNEL: "subscriber_count", VIDEO: "view_count", COMMENT: "author_
 def _sightings(landed: Mapping[Kind, DataFrame]) -> DataFrame:
     def narrow(kind: Kind) -> DataFrame:
         record_id, week = F.col(kind.id_column).alias("record_id"), utc_week("ingested_at").alias("week_start")
-        return usable_rows(landed[kind], kind).select("channel", record_id, week, *ACROSS_RUNS, _MEASURED[kind])
+        timed = usable_rows(landed[kind], kind).where(F.col("published_at").isNotNull())
+        return timed.select("channel", record_id, week, *ACROSS_RUNS, _MEASURED[kind])
 
     return stack_kinds({kind: narrow(kind) for kind in landed})
 
@@ -75,8 +76,9 @@ def refresh_mart(lake: Lake, batch: Mapping[Kind, DataFrame]) -> None:
 def weekly_channel_mart(spark: SparkSession, data_dir: str, lake_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep a table of each channel's weeks: subscribers, videos, views gained, and new videos, comments and authors.
 
-    The last sighting of a record in a week counts. The batches are drawn without regard to time, so each brings runs
-    older than some already applied. The first is applied again at the end, as after a retry, and changes nothing.
+    Of the rows with an id and a readable time, the last of each record in a week counts. The batches are drawn
+    without regard to time, so each brings runs older than some already applied. The first is applied again at the
+    end, as after a retry, and changes nothing.
     """
     lake, landed = Lake(spark, lake_dir), read_all_landed(spark, data_dir)
     conditions = workflow_batches(runs_in(landed.values()), batches)

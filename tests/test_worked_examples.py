@@ -267,6 +267,7 @@ EXAMPLES = {
         (date(2025, 9, 15), None, 1, 0, 0),
         (date(2025, 9, 22), None, 1, -2, 0),
         landed_videos=snapshots("v", 1, None, 9, 7),
+        landed_channels=[channel("w0", subscriber_count=5, published_at=None)],
     ),
     "abandoned_run_files": example(
         "bucket_name workflow object_count missing_kinds",
