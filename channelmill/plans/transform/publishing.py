@@ -127,10 +127,11 @@ def commit_runs(lake: Lake, checked: CheckedRuns) -> DataFrame:
     route = [name for name in _ROUTE if name in checked.verdicts.columns]
 
     def write_kind(kind: Kind, load: Load) -> None:
-        # Rows meet their verdicts once: the processed table is a narrower copy of what the warehouse received.
-        name = warehouse.table_name(kind)
-        load.append(name, warehouse.routed_rows(checked.accepted(kind, *route), kind), [warehouse.INGEST_DATE])
-        load.append(kind.processed_table, load.written(name).select(*kind.processed_columns))
+        # Rows meet their verdicts once. The processed files keep each row's route, and feed the warehouse.
+        load.append(kind.processed_table, checked.accepted(kind, *route).select(*kind.processed_columns, *_ROUTE))
+        by_artist = warehouse.routed_rows(load.written(kind.processed_table), kind)
+        load.append(warehouse.table_name(kind), by_artist, [warehouse.INGEST_DATE])
+        load.narrow(kind.processed_table, kind.processed_columns)
 
     writes = [*(partial(write_kind, kind) for kind in KINDS), lambda load: load.append(RUN_OUTCOMES, verdicts)]
     counts = {name: F.col(name) for name in _ROW_COUNTS.values()}

@@ -60,12 +60,13 @@ def transform_and_publish_runs(
     input_dir: str | None = None,
     processed_dir: str | None = None,
     report_dir: str | None = None,
+    channel: str | None = None,
 ) -> DataFrame:
     """Read the runs' JSON Lines files, clean and check them, and publish the runs that pass.
 
-    The files are those below `input_dir`, dated by when they were written. Without it they are first
-    restored from the `landing_lines` table. Returns for each run and kind the run's status and the rows
-    that were read, that were left after cleaning, and that the warehouse now holds.
+    The files are those below `input_dir`, dated by when they were written; naming their `channel` spares
+    listing all others. Without `input_dir` they are first restored from the `landing_lines` table. Returns for
+    each run and kind the run's status and the rows that were read, left after cleaning, and now in the warehouse.
     """
     lake = Lake(spark, lake_dir, landing_dir=input_dir, processed_dir=processed_dir, report_dir=report_dir)
     artists = read_table(spark, data_dir, "channel_runs", workflow)
@@ -75,13 +76,14 @@ def transform_and_publish_runs(
 
     if input_dir is None:
         archived = read_table(spark, data_dir, "landing_lines", workflow)
+        archived = archived if channel is None else archived.where(F.col("channel") == channel)
         runs, file_lines = together(
             spark,
             lambda: count_runs(archived),
             lambda: read_run_folders(restore_files(archived, lake.landing_dir).where("lines > 0"), lake.landing_dir),
         )
     else:
-        file_lines = read_lines(spark, input_dir, workflow=workflow)
+        file_lines = read_lines(spark, input_dir, channel, workflow)
         runs = count_runs(file_lines)
     verdicts = publish_files(lake, file_lines, routed(runs))
 

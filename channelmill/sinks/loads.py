@@ -173,6 +173,11 @@ class Load:
         rows.write.parquet(self.folder.make(name, self.id), "append", partitionBy=list(partition_by) or None)
         self.tables[name] = TableState(rows.schema.toNullable().jsonValue(), list(partition_by), [self.id])
 
+    def narrow(self, name: str, columns: Sequence[str]) -> None:
+        """Let a table show only some of the columns that its files hold."""
+        state = self.tables[name]
+        self.tables[name] = replace(state, schema=StructType([state.struct[column] for column in columns]).jsonValue())
+
     def written(self, name: str, with_files: bool = False) -> DataFrame:
         """The rows that this load wrote to a table."""
         return self.folder.scan(name, replace(self.tables[name], loads=[self.id]), with_files).drop(LOAD_ID)

@@ -13,7 +13,7 @@ from channelmill.model import RUN
 from channelmill.operators.skew import lookup
 from channelmill.settings import MAX_LOADS
 from channelmill.sinks.loads import LOAD_ID, ConcurrentLoadError, Load, LoadFolder
-from channelmill.workspace import together
+from channelmill.workspace import in_parallel, together
 
 COMMITS = "commits"
 REPLACED = "replaced"
@@ -142,7 +142,8 @@ class RunTables:
     def current_rows(self, names: Sequence[str], with_files: bool = False) -> dict[str, DataFrame]:
         """Like `read_together`, with each row's `load_id`."""
         states = self.folder.tables()
-        tables = {name: self.folder.scan(name, states[name], with_files) for name in names}
+        scans = {name: partial(self.folder.scan, name, states[name], with_files) for name in names}
+        tables = in_parallel(self.folder.spark, scans)
         if REPLACED not in states:
             return tables
         gone = self.folder.scan(REPLACED, states[REPLACED]).drop(LOAD_ID).withColumnRenamed(OLD_LOAD_ID, LOAD_ID)

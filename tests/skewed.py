@@ -32,6 +32,7 @@ SMALL_CLUSTER = {
     settings.MAX_GROUP_ROWS.key: 100,
     settings.MAX_CHAIN_NODES.key: 20,
     settings.MAX_NAMED_RUNS.key: 1,
+    settings.MAX_BROADCAST_RUNS.key: 1,
     settings.LINES_PER_FILE.key: 100,
     settings.TILE_SIZE.key: 16,
     settings.TARGET_FILE_BYTES.key: 32 * 1024,
@@ -113,14 +114,16 @@ def write_skewed_tables(source_dir: str, data_dir: str, copies: int) -> None:
             pq.write_table(rows[number::FILES_PER_TABLE], folder / f"{number}.parquet")
 
 
-def run_measured(folder: Path, data_dir: str, names: list[str]) -> dict[str, tuple[pa.Table, dict[str, list[int]]]]:
+def run_measured(
+    folder: Path, data_dir: str, names: list[str], jobs: dict = JOBS, cluster: dict = SMALL_CLUSTER
+) -> dict[str, tuple[pa.Table, dict[str, list[int]]]]:
     """Run jobs in a new session; give each one's result and, stage by stage, the shuffled rows of each task."""
     logged = {"spark.eventLog.enabled": True, "spark.eventLog.dir": str(folder), "spark.eventLog.compress": False}
-    spark = start_session(folder, {**SMALL_CLUSTER, **logged, "spark.eventLog.rolling.enabled": False})
+    spark = start_session(folder, {**cluster, **logged, "spark.eventLog.rolling.enabled": False})
 
     def run(name: str) -> pa.Table:
         spark.sparkContext.setLocalProperty("job", name)
-        return JOBS[name](spark, data_dir).toArrow()
+        return jobs[name](spark, data_dir).toArrow()
 
     results = {name: outcome.result() for name, outcome in side_by_side(run, names).items()}
     log = folder / spark.sparkContext.applicationId
