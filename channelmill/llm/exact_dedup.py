@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from channelmill.files import SharedPath
 from channelmill.functions.columns import computed_once, record
-from channelmill.llm.documents import unused_name, whole_text
+from channelmill.llm.bloom import BloomFilter, without
+from channelmill.llm.documents import whole_text
 from channelmill.operators.skew import salted_lookup
 from channelmill.session import DISK_STATE, session_with
 from channelmill.workspace import materialize, scratch_path, staging
@@ -90,9 +91,8 @@ class ExactDeduplicator:
     def kept_rows(self) -> DataFrame:
         """The rows of the source, with all their columns, but for those that were found to be spare copies."""
         stored = self.spark.read.schema(self.schema).parquet(self.source)
-        name = unused_name(stored)
-        spare = materialize(self.decisions().where("NOT kept").select(F.struct(*_LOCATOR).alias(name)))
-        return stored.withColumn(name, _locator(stored)).join(spare, name, "left_anti").drop(name)
+        spare = materialize(self.decisions().where("NOT kept").select(F.struct(*_LOCATOR).alias("locator")))
+        return without(stored, _locator(stored), spare)
 
     def _located(self, rows: DataFrame) -> DataFrame:
         doc_id, text = rows[self.id_col].cast("bigint"), whole_text(rows[self.text_col]).cast("binary")
@@ -115,7 +115,9 @@ class ExactDeduplicator:
             # No more names than the listing of the source has, which the driver holds anyway.
             files = [row.file for row in wanted.select("file").distinct().collect()]
             stored = self._located(spark.read.schema(self.schema).parquet(self.source))
-            texts = stage(stored.where(F.col("file").isin(files)).drop("doc_id").join(wanted, _LOCATOR))
+            may_be_wanted = BloomFilter.of(wanted, F.xxhash64(*_LOCATOR)).passes(F.xxhash64(*_LOCATOR))
+            nearby = stored.where(F.col("file").isin(files)).where(may_be_wanted)
+            texts = stage(nearby.drop("doc_id").join(wanted, _LOCATOR))
             originals = texts.where("is_first").select("key", F.col("text").alias("original"))
             compared = salted_lookup(texts.where("NOT is_first"), originals, "key", spread_by=_LOCATOR)
             differing = compared.where("text != original").select(*_LOCATOR, F.col("text").alias("other_text"))
