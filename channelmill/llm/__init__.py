@@ -6,6 +6,7 @@ An operator takes a DataFrame of documents and the names of its id and text colu
 - Ids are integers. They may be null or repeat; rows with the same id and the same text get the same result.
 - Other columns are never read, whatever their names. Operators named `drop_...` return them unchanged.
 - An empty table gives an empty result with the usual columns.
+- The documents are scanned more than once, which is cheaper than shuffling them. Store a costly input first.
 """
 
 import sys

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import record
-from channelmill.llm.documents import DOC, binary_column, bounds_of, keyed_texts, portions, without
+from channelmill.llm.bloom import BloomFilter, without
+from channelmill.llm.documents import DOC, binary_column, bounds_of, doc_key, keyed_texts, portions
 from channelmill.llm.words import Words
 from channelmill.operators.skew import lookup, salted_lookup
 from channelmill.workspace import materialize, staging
@@ -22,7 +23,6 @@ from channelmill.workspace import materialize, staging
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _COUNT_SLOTS = 2**16
-_MAX_FILTER_BITS, _FILTER_PROBES = 2**28, 8
 _PLACED_WORD = np.dtype([("hash", "<u8"), ("start", "<i4"), ("end", "<i4")])
 _ALIGNED = pa.schema(
     {"row": pa.int64(), "score": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -77,10 +77,9 @@ def find_leaks(
             ).withColumnRenamed("doc", "item")
         )
         seeds = stage(_rare_seeds(items, search))
-        seed_count, longest = seeds.agg(F.count("*"), F.max("length")).first()
-        seed_filter = spark.sparkContext.broadcast(_bloom_filter(seeds, seed_count))
+        reach = 2 * (seeds.agg(F.max("length")).first()[0] or 0)
         passages = texts.mapInArrow(
-            partial(_seeded_passages, search, seed_filter, 2 * (longest or 0)),
+            partial(_seeded_passages, search, BloomFilter.of(seeds, F.col("seed")), reach),
             f"{DOC}, passage_words binary, hits array<struct<seed bigint, place bigint>>",
         )
         passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
@@ -123,7 +122,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, search: Search = Search(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows of `docs` in which `find_leaks` finds nothing."""
-    return without(docs, find_leaks(docs, items, search, id_col, text_col), id_col, text_col)
+    leaking = materialize(find_leaks(docs, items, search, id_col, text_col).select("doc").distinct())
+    return without(docs, doc_key(docs[id_col], docs[text_col]), leaking)
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -191,35 +191,14 @@ def _rare_seeds(items: DataFrame, search: Search) -> DataFrame:
     return chosen.select("seed", "item", "at", "length")
 
 
-def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
-    bits = min(64 << max(count, 1024).bit_length(), _MAX_FILTER_BITS)
-    low, high = F.col("seed").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("seed", 32)
-    probes = seeds.select(F.explode(F.array(*((low + n * high) % bits for n in range(_FILTER_PROBES)))).alias("bit"))
-    cells = probes.groupBy(F.shiftright("bit", 6).alias("cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS int))) AS value")).toArrow()
-    bloom = np.zeros(bits // 64, np.int64)
-    bloom[filled["cell"].to_numpy()] = filled["value"].to_numpy()
-    return bloom
-
-
-def _may_be_seeds(ngrams: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    """The indices of the n-grams that pass the filter."""
-    passing = np.arange(len(ngrams))
-    for n in range(_FILTER_PROBES):
-        bits = ((ngrams & 0xFFFFFFFF) + n * (ngrams >> 32)).view(np.int64) & (len(bloom) * 64 - 1)
-        is_set = np.flatnonzero((bloom[bits >> 6] >> (bits & 63)) & 1)
-        passing, ngrams = passing[is_set], ngrams[is_set]
-    return passing
-
-
 def _seeded_passages(
-    search: Search, bloom: Broadcast, reach: int, batches: Iterable[pa.RecordBatch]
+    search: Search, bloom: BloomFilter, reach: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The stretches of text within `reach` words of a likely seed. They do not overlap."""
     for batch in portions(batches):
         words = Words.of(batch["text"].to_pylist())
         places, ngrams = words.ngrams(search.seed_words)
-        passing = _may_be_seeds(ngrams, bloom.value)
+        passing = bloom.passing(ngrams)
         if not len(passing):
             continue
         places, owners, bounds = places[passing], words.owners(), words.bounds()

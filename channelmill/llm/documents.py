@@ -39,18 +39,6 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str, **more: Column) ->
     )
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not a `doc` of `dropped`."""
-    name = unused_name(docs)
-    keys = dropped.select(F.col("doc").alias(name))
-    return docs.join(keys, doc_key(docs[id_col], docs[text_col]) == keys[name], "left_anti")
-
-
-def unused_name(rows: DataFrame) -> str:
-    """A name for a helper column that is longer than that of any column of `rows`."""
-    return "key".rjust(max(map(len, rows.columns)) + 1, "_")
-
-
 def fold(doc_id: Column, folds: int) -> Column:
     """The part of a split that an id belongs to: the CRC-32 of its digits, modulo `folds`. Null for a null id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

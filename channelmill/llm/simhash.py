@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import record
-from channelmill.llm.documents import DOC, doc_key, keyed_texts, portions, unused_name
+from channelmill.llm.bloom import sift
+from channelmill.llm.documents import DOC, doc_key, keyed_texts, portions
 from channelmill.operators.components import connected_components
 from channelmill.operators.skew import salted_lookup
 from channelmill.settings import SHUFFLE_TASKS, TILE_SIZE
@@ -61,10 +62,14 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one row of each group of `near_copy_groups`: one with the least id."""
-    dropped = _grouped(docs, shingle_words, max_distance, id_col, text_col).where("doc != first.doc")
-    key = unused_name(docs)
-    once = docs.withColumn(key, doc_key(docs[id_col], docs[text_col])).dropDuplicates([key])
-    return once.join(materialize(dropped.select(F.col("doc").alias(key))), key, "left_anti").drop(key)
+    members = _grouped(docs, shingle_words, max_distance, id_col, text_col).where("rows > 1")
+    members = materialize(members.selectExpr("doc", "doc != first.doc AS is_spare").distinct())
+
+    def firsts(suspects: DataFrame, key: str) -> DataFrame:
+        spare = members.where("is_spare").select(F.col("doc").alias(key))
+        return suspects.dropDuplicates([key]).join(spare, key, "left_anti")
+
+    return sift(docs, doc_key(docs[id_col], docs[text_col]), members, firsts)
 
 
 def block_masks(max_distance: int, fingerprints: int, bucket_size: int) -> list[int]:

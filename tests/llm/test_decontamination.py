@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from channelmill.llm import decontamination
+from channelmill.llm import bloom
 from channelmill.llm.decontamination import Search, contamination_report, drop_contaminated, find_leaks, smith_waterman
 from tests.comparison import records, tuples
 from tests.llm.corpus import ODD_ROWS, edited, frame, in_order, prose
@@ -49,7 +49,7 @@ def test_leaks_equal_aligning_every_pair_even_with_an_overfull_filter(spark, mon
     expected = [(n, k, score) for n, k, score, length in scores if score >= Search().needed_score(length)]
     assert len(expected) > 30
     for bits in (2**28, 64):
-        monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", bits)
+        monkeypatch.setattr(bloom, "_MAX_BITS", bits)
         leaks = find_leaks(frame(spark, rows), items(spark, *questions))
         assert tuples(leaks.select("doc.doc_id", "item_id", "score")) == expected
 
