@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import record
+from channelmill.llm.bloom import BloomFilter
 from channelmill.llm.documents import keyed_texts, portions, whole_text
-from channelmill.llm.logistic import fit_logistic, logit, sigmoid
+from channelmill.llm.logistic import fit_logistic, sigmoid
 from channelmill.llm.words import Words
 from channelmill.settings import SHUFFLE_TASKS
 from channelmill.workspace import staging, together
@@ -30,9 +31,11 @@ REJECT_FROM = 0.3
 
 _FOLDS = 3
 # The pairs to calibrate from, strictest first: least bytes gained by the toxic dictionary, most bytes per word left.
-_THRESHOLDS = list(product(range(6, 0, -1), [*range(2, 10), np.inf]))
+_THRESHOLDS = [*product(range(6, 0, -1), [*range(2, 10), np.inf]), (0, 2), (0, 3)]
 _THRESHOLDS_CHOSEN = 3
 _PASSAGE_WINDOWS = 200
+# Log odds beyond this count as certain.
+_SURE_ODDS = 10
 # A window marks toxic text if it is this many times as common there, with a G statistic of at least this much.
 _MARKER_RATIO, _MARKER_EVIDENCE = 8, 14
 _MAX_DICTIONARY_WINDOWS, _MAX_WINDOW_CHARS = 50_000, 200
@@ -50,11 +53,11 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the calibrated thresholds, and the weights of what `_Meter.features` counts with them."""
+    """Two dictionaries, and calibrated thresholds. Each has `weights` by which its suspects revise the log odds."""
 
     dictionaries: Dictionaries
     thresholds: list[tuple[int, float]]
-    weights: np.ndarray
+    weights: list[list[float]]
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic, from all its windows. A null or wordless text scores 0."""
@@ -62,8 +65,11 @@ class ToxicityModel:
         def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             meter = _Meter(self.dictionaries)
             for batch in portions(pa.record_batch({"text": texts}) for texts in columns):
-                features = meter.features(batch["text"].to_pylist(), self.thresholds)
-                yield pa.array(np.where(features[:, 1] > 0, sigmoid(features @ self.weights), 0.0))
+                sizes, varieties, crowds = meter.features(batch["text"].to_pylist(), self.thresholds)
+                odds = np.full(len(batch), -float(_SURE_ODDS))
+                for weights, variety, crowd in zip(self.weights, varieties, crowds):
+                    odds = _revised(weights, odds.clip(-_SURE_ODDS, _SURE_ODDS), sizes, variety, crowd)
+                yield pa.array(np.where(sizes > 0, sigmoid(odds), 0.0))
 
         return F.arrow_udf(scores, "double")(whole_text(text))
 
@@ -77,8 +83,9 @@ def train_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Fit a model on at most `docs_per_class` ids of each class in `labels` (`doc_id`, `toxic`), chosen by hash.
+    """Train the dictionaries on at most `docs_per_class` ids of each class, and calibrate on all labelled rows.
 
+    `labels` has the columns `doc_id` and `toxic`, and the sample is chosen by a hash of the id.
     Null labels and ids are ignored, an id with both labels is toxic, and equal texts count once. Without examples
     of both classes nothing can be told apart, and the model scores every text close to 0.
 
@@ -93,16 +100,20 @@ def train_toxicity(
             labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(docs_per_class)
             for label in (True, False)
         )
-        texts = keyed_texts(docs, id_col, text_col).select("doc.doc_id", "text")
-        examples = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id").groupBy("text")
-        examples = examples.agg(F.max("toxic").alias("toxic")).withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-        examples = stage(examples.repartition(SHUFFLE_TASKS.get(spark)))
+        texts = keyed_texts(docs, id_col, text_col).selectExpr("doc.*", "text", f"pmod(doc.text_hash, {_FOLDS}) fold")
+        examples = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id").groupBy("text", "fold")
+        examples = examples.agg(F.max("toxic").alias("toxic")).repartition(SHUFFLE_TASKS.get(spark))
         counts = stage(_window_counts(examples, window_words))
         # One pair of dictionaries without each fold, and a last one from all folds.
         train = partial(_train_dictionaries, counts, window_words, dictionary_bytes)
         *held_back, dictionaries = together(spark, *(partial(train, fold) for fold in range(_FOLDS + 1)))
-        measured = examples.mapInArrow(partial(_measure_examples, held_back), "toxic boolean, features array<float>")
-        return _calibrate(dictionaries, measured.toArrow(), dict(labels.groupBy("toxic").count().collect()))
+        may_be_labelled = BloomFilter.of(labels, F.xxhash64("doc_id")).passes(F.xxhash64("doc_id"))
+        measured = texts.where(may_be_labelled).mapInArrow(
+            partial(_measure_examples, held_back),
+            "doc_id bigint, text_hash bigint, size int, varieties array<int>, crowds array<int>",
+        )
+        by_text = measured.join(labels, "doc_id").groupBy(*measured.columns[1:])
+        return _calibrate(dictionaries, stage(by_text.agg(F.max("toxic").alias("toxic"))))
 
 
 def score_toxicity(
@@ -132,8 +143,11 @@ class _Meter:
         self._compressors = [_compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)]
         self._forget()
 
-    def features(self, texts: list[str], thresholds: list[tuple[int, float]]) -> np.ndarray:
-        """For each text 1, its size, and for each threshold the variety, greatest crowd and density of suspects."""
+    def features(self, texts: list[str], thresholds: list[tuple[int, float]]) -> tuple[np.ndarray, ...]:
+        """Each text's windows and, for each threshold, its different suspects and the most in one passage.
+
+        All are whole numbers on a logarithmic scale, so that any number of texts has a bounded histogram.
+        """
         words = Words.of(texts)
         places, hashes = words.ngrams(self._window_words)
         owners, kinds = words.owners()[places], pa.array(hashes).dictionary_encode()
@@ -141,18 +155,17 @@ class _Meter:
         samples = np.zeros(len(kinds.dictionary), np.int64)
         samples[codes] = places
         toxic, ordinary = self._lengths(words, kinds.dictionary.to_numpy(), samples).T
-        sizes = np.bincount(owners, minlength=len(texts))
-        columns = [np.ones(len(texts)), np.log1p(sizes)]
-        for least_gain, most_bytes in thresholds:
-            is_suspect = (ordinary - toxic >= least_gain) & (toxic <= most_bytes * self._window_words)
-            suspects = np.flatnonzero(is_suspect[codes])
+        gaining = np.flatnonzero((ordinary >= toxic)[codes])
+        gains, lengths = (ordinary - toxic)[codes[gaining]], toxic[codes[gaining]]
+        counts = np.zeros((2, len(thresholds), len(texts)), np.int64)
+        for variety, crowd, (least_gain, most_bytes) in zip(*counts, thresholds):
+            suspects = gaining[(gains >= least_gain) & (lengths <= most_bytes * self._window_words)]
             holders = owners[suspects]
-            variety = np.bincount(np.unique((holders << 32) + codes[suspects]) >> 32, minlength=len(texts))
-            spaced, crowd = suspects + holders * _PASSAGE_WINDOWS, np.zeros(len(texts), np.int64)
+            np.add.at(variety, np.unique((holders << 32) + codes[suspects]) >> 32, 1)
+            spaced = suspects + holders * _PASSAGE_WINDOWS
             np.maximum.at(crowd, holders, np.searchsorted(spaced, spaced + _PASSAGE_WINDOWS) - np.arange(len(spaced)))
-            percent = 100 * np.bincount(holders, minlength=len(texts)) / (sizes + 20)
-            columns += [np.log1p(variety), np.log1p(crowd), np.sqrt(percent)]
-        return np.stack(columns, axis=1)
+        sizes = np.log1p(np.bincount(owners, minlength=len(texts))).round().astype(np.int32)
+        return sizes, *(2 * np.log2(1 + counts)).round().astype(np.int32)
 
     def _lengths(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
         if len(self._hashes) > _MAX_KNOWN_WINDOWS:
@@ -263,25 +276,33 @@ def _measure_examples(held_back: list[Dictionaries], batches: Iterable[pa.Record
     for batch in portions(batches):
         for fold, meter in enumerate(meters):
             examples = batch.filter(batch["fold"].to_numpy() == fold)
-            features = meter.features(examples["text"].to_pylist(), _THRESHOLDS).astype(np.float32)
-            rows = pa.array(list(features), pa.list_(pa.float32()))
-            yield pa.record_batch({"toxic": examples["toxic"], "features": rows})
+            sizes, *levels = meter.features(examples["text"].to_pylist(), _THRESHOLDS)
+            lists = [pa.array(list(level.T), pa.list_(pa.int32())) for level in levels]
+            columns = [examples["doc_id"], examples["text_hash"], sizes, *lists]
+            yield pa.record_batch(columns, ["doc_id", "text_hash", "size", "varieties", "crowds"])
 
 
-def _calibrate(dictionaries: Dictionaries, measured: pa.Table, class_sizes: Mapping[bool, int]) -> ToxicityModel:
-    """Add, one by one, the thresholds that explain the labels best, and shift the curve to the true class shares."""
-    toxic = measured["toxic"].to_numpy().astype(float)
-    if len(set(toxic)) < 2:
-        return ToxicityModel(dictionaries, [], np.array([-20.0, 0.0]))
-    features = np.stack(measured["features"].to_numpy())
+def _revised(weights: list[float], *features: np.ndarray | Column) -> np.ndarray | Column:
+    return sum(feature * weight for feature, weight in zip(features, weights[1:])) + weights[0]
 
-    def fit(chosen: list[int]) -> tuple[np.ndarray, float]:
-        columns = [0, 1, *(2 + 3 * number + part for number in chosen for part in range(3))]
-        return fit_logistic(features[:, columns].astype(float), toxic, np.ones(len(toxic)), ridge=0.1)
 
-    chosen = []
+def _calibrate(dictionaries: Dictionaries, measured: DataFrame) -> ToxicityModel:
+    """Add, one by one, the threshold that best improves the odds so far. The driver sees only histograms."""
+    odds, thresholds, all_weights = F.lit(-_SURE_ODDS), [], []
     for _ in range(_THRESHOLDS_CHOSEN):
-        chosen.append(min(range(len(_THRESHOLDS)), key=lambda number: round(fit([*chosen, number])[1], 2)))
-    weights, _ = fit(chosen)
-    weights[0] += logit(class_sizes[True] / sum(class_sizes.values())) - logit(toxic.mean())
-    return ToxicityModel(dictionaries, [_THRESHOLDS[number] for number in chosen], weights)
+        suspects = F.posexplode(F.arrays_zip("varieties", "crowds")).alias("threshold", "suspects")
+        cells = measured.select(F.round(odds).cast("int").alias("odds"), "size", "toxic", suspects)
+        cells = cells.groupBy("threshold", "odds", "size", "suspects.varieties", "suspects.crowds")
+        numbers, *features, counts, shares = cells.agg(F.count("*"), F.avg(F.col("toxic").cast("int"))).toArrow()
+        numbers, counts, shares = map(np.array, (numbers, counts, shares))
+        if not 0 < counts @ shares < counts.sum():
+            break
+        features = np.column_stack([np.ones(len(counts)), *features])
+        of_thresholds = (numbers == number for number in range(len(_THRESHOLDS)))
+        fits = [fit_logistic(features[own], shares[own], counts[own], ridge=0.1) for own in of_thresholds]
+        best = int(np.argmin([round(loss, 2) for _, loss in fits]))
+        thresholds.append(_THRESHOLDS[best])
+        all_weights.append(fits[best][0].tolist())
+        odds = _revised(all_weights[-1], odds, F.col("size"), F.col("varieties")[best], F.col("crowds")[best])
+        odds = F.least(F.greatest(odds, F.lit(-_SURE_ODDS)), F.lit(_SURE_ODDS))
+    return ToxicityModel(dictionaries, thresholds, all_weights)
