@@ -6,9 +6,11 @@ statement stands for the subquery or expression in this folder's `<name>.sql`.
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def expand(statement: str) -> str:
@@ -22,5 +24,5 @@ def expand(statement: str) -> str:
 
 def expected_sql(job: Callable) -> str | None:
     """The statement of a job's result, or None for a job whose result is not fixed, such as a model's."""
-    path = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return expand(path.read_text("utf-8")) if path.is_file() else None
