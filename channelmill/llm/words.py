@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from channelmill.llm.documents import bounds_of
+from channelmill.llm.documents import bounds_of, spans_of
 
 _PLANE = 0x10000
 # Thai and Lao, kana, the Chinese characters, and one entry that stands for everything beyond the first plane.
 _UNSPACED = [(0x0E00, 0x0EFF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (_PLANE, _PLANE)]
 _SEPARATES, _JOINS, _STANDS_ALONE = range(3)
 _BASE = 0x9E3779B97F4A7C15
+_HASHED_AT_ONCE = 2**16
 
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +42,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _hash_words(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of all prefixes gives that of any word by one subtraction and one product."""
+    powers = np.cumprod(np.broadcast_to(np.uint64(_BASE), len(codes)))
+    normalised = (codes + _SHIFTS.take(codes, mode="clip")).view(np.uint32)
+    prefixes = np.cumulative_sum(powers * normalised, include_initial=True)
+    inverse_powers = powers[len(codes) - 1 - starts] * np.uint64(pow(_BASE, -len(codes), 2**64))
+    return mix((prefixes[ends] - prefixes[starts]) * inverse_powers)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Places count code points in `joined`, where a line break follows each text."""
@@ -60,13 +70,10 @@ class Words:
         continues = (roles == _JOINS) & (np.roll(roles, 1) == _JOINS)
         starts = np.flatnonzero((roles != _SEPARATES) & ~continues)
         ends = np.flatnonzero((roles != _SEPARATES) & ~np.roll(continues, -1)) + 1
-        # A polynomial hash of all prefixes gives that of any word by one subtraction and one product.
-        powers = np.cumprod(np.broadcast_to(np.uint64(_BASE), len(codes)))
-        prefixes = np.cumulative_sum(
-            powers * (codes + _SHIFTS.take(codes, mode="clip")).view(np.uint32), include_initial=True
-        )
-        inverse_powers = powers[len(codes) - 1 - starts] * np.uint64(pow(_BASE, -len(codes), 2**64))
-        hashes = mix((prefixes[ends] - prefixes[starts]) * inverse_powers)
+        hashes = np.zeros(len(starts), np.uint64)
+        for span in spans_of(np.diff(ends, prepend=0), _HASHED_AT_ONCE):
+            first, last = starts[span.start], ends[span.stop - 1]
+            hashes[span] = _hash_words(codes[first:last], starts[span] - first, ends[span] - first)
         return cls(joined, bounds_of([len(t) + 1 for t in texts]), np.flatnonzero(codes == 10), starts, ends, hashes)
 
     def bounds(self) -> np.ndarray:
