@@ -62,8 +62,8 @@ def remove_repeats(
     and text are one document, not copies of each other. Of a passage inside a line, up to
     `passage_words - run_words` words may stay at either end. A null text is empty and has no units.
 
-    Returns for each row `doc_id`, the remaining `text`, `has_repeats`, `removed_chars`, and in `removed` the spans
-    that were cut, in code points of the original text, end exclusive.
+    Returns for each row `doc_id`, the remaining `text`, `has_repeats`, `removed_chars`, the `longest_removed` stretch,
+    and in `removed` the spans that were cut, in code points of the original text, end exclusive.
 
     The winner of a digest is an aggregate, and only winners travel back to their documents, where the units are
     found again. So a line that stands in a third of the corpus costs one shuffled row for each task.
@@ -82,7 +82,11 @@ def remove_repeats(
         partial(_cut_out, units),
         f"{DOC}, text string, removed_chars bigint, removed array<struct<start bigint, end bigint>>",
     )
-    return cleaned.selectExpr("doc.doc_id", "text", "removed_chars > 0 AS has_repeats", "removed_chars", "removed")
+    longest = F.zeroifnull(F.array_max(F.transform("removed", lambda span: span["end"] - span["start"])))
+    has_repeats = (F.col("removed_chars") > 0).alias("has_repeats")
+    return cleaned.select(
+        "doc.doc_id", "text", has_repeats, "removed_chars", longest.alias("longest_removed"), "removed"
+    )
 
 
 def _blocks(words: Words, units: Units) -> np.ndarray:

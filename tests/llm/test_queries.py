@@ -1,5 +1,6 @@
 """The jobs and the pipeline, on the sample tables and on planted cases."""
 
+import hashlib
 import zlib
 from collections import Counter
 
@@ -15,14 +16,18 @@ from channelmill.sql import expected_sql
 from channelmill.workspace import materialize
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpus import ODD_ROWS, frame, prose
-from tests.running import side_by_side
+from tests.running import lose_what_executors_hold, side_by_side
 
-JOBS = ["exact_copies", "page_texts", "packed_pieces", "stored_token_ids"]
+JOBS = ["exact_copies", "page_texts", "packed_pieces", "stored_token_ids", "personal_data_spans"]
+JOBS += ["document_likelihoods"]
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    return side_by_side(lambda name: getattr(queries, name)(spark, sample_dir("sf0.01")).toArrow(), JOBS)
+    """The jobs' results, read only after everything that executors held of their work was lost."""
+    planned = side_by_side(lambda name: getattr(queries, name)(spark, sample_dir("sf0.01")), JOBS)
+    lose_what_executors_hold(spark)
+    return side_by_side(lambda name: planned[name].result().toArrow(), JOBS)
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +48,27 @@ def test_every_sample_page_has_an_article_without_its_footer(results):
         assert 0 < len(text) == n_chars and "©" not in text
 
 
+def test_base_spans_are_counted_and_digested_in_order(results):
+    for _, *counts, digest, spans in tuples(results["personal_data_spans"].result()):
+        kinds = [span.partition(":")[0] for span in spans.split(",") if span]
+        if len(kinds) == sum(counts):
+            assert kinds == list(np.repeat(["email", "ip", "card", "phone"], counts))
+            assert digest == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_the_language_model_learns_from_all_but_a_tenth(results):
+    rows = tuples(results["document_likelihoods"].result())
+    trained_on = sum(n_tokens for _, held_out, n_tokens, *_ in rows if not held_out)
+    for doc_id, held_out, n_tokens, n_known, train_tokens, *scores in rows:
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 10 == 0)
+        assert train_tokens == trained_on and (held_out or n_known == n_tokens) and max(scores) < 0
+
+
 def test_stored_ids_are_those_of_the_tokenizer(results, sample_ids):
     starts = np.cumsum([0, *map(len, sample_ids.values())])
     expected = [(n, start, len(ids), zlib.crc32(ids)) for (n, ids), start in zip(sample_ids.items(), starts)]
-    assert tuples(results["stored_token_ids"].result()) == expected
+    assert tuples(results["stored_token_ids", "personal_data_spans"]
+JOBS += ["document_likelihoods"].result()) == expected
 
 
 def test_packing_holds_every_token_in_almost_the_fewest_sequences(results, sample_ids):

@@ -32,6 +32,7 @@ def test_units_are_normalised_and_spans_point_into_the_original(spark):
     rows = [(1, LINE), (2, f"😀 Größe\n{shouted}The end")]
     first, second = sorted(records(remove_repeats(frame(spark, rows))), key=lambda row: row["doc_id"])
     assert (first["text"], first["has_repeats"], first["removed"]) == (LINE, False, [])
+    assert (first["longest_removed"], second["longest_removed"]) == (0, len(shouted))
     assert second["text"] == "😀 Größe\nThe end"
     assert (second["removed"], second["removed_chars"]) == ([{"start": 8, "end": 8 + len(shouted)}], len(shouted))
 
