@@ -18,8 +18,7 @@ from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpus import ODD_ROWS, frame, prose
 from tests.running import lose_what_executors_hold, side_by_side
 
-JOBS = ["exact_copies", "page_texts", "packed_pieces", "stored_token_ids", "personal_data_spans"]
-JOBS += ["document_likelihoods"]
+JOBS = "exact_copies page_texts packed_pieces stored_token_ids personal_data_spans document_likelihoods".split()
 
 
 @pytest.fixture(scope="module")
@@ -67,8 +66,7 @@ def test_the_language_model_learns_from_all_but_a_tenth(results):
 def test_stored_ids_are_those_of_the_tokenizer(results, sample_ids):
     starts = np.cumsum([0, *map(len, sample_ids.values())])
     expected = [(n, start, len(ids), zlib.crc32(ids)) for (n, ids), start in zip(sample_ids.items(), starts)]
-    assert tuples(results["stored_token_ids", "personal_data_spans"]
-JOBS += ["document_likelihoods"].result()) == expected
+    assert tuples(results["stored_token_ids"].result()) == expected
 
 
 def test_packing_holds_every_token_in_almost_the_fewest_sequences(results, sample_ids):
