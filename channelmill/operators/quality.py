@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,6 +127,13 @@ def evaluate_rules(
         raise ValueError(f"No quality rules for {', '.join(unknown)}; known kinds are {', '.join(rule_sets)}.")
     checked = {kind: rule_set.rules for kind, rule_set in rule_sets.items() if kind in frames}
     kinds, rules = zip(*((kind, rule) for kind in checked for rule in checked[kind]))
+    outcome = _outcome_columns(kinds, rules, tuple(rule_sets[kind].may_be_empty for kind in kinds))
+    return _count_rows(frames, runs, checked, by).select(*by, *outcome)
+
+
+@cache
+def _outcome_columns(kinds: Sequence[str], rules: Sequence[Rule], may_be_empty: Sequence[bool]) -> Sequence[Column]:
+    """The outcome of a row of `_count_rows`. Building it takes longer than a stream's batch needs to run it."""
 
     def of_rule(values: Iterable[object]) -> Column:
         return F.lit(list(values))[F.col("rule_no")]
@@ -133,15 +141,14 @@ def evaluate_rules(
     kind, column = of_rule(kinds), of_rule(rule.column for rule in rules)
     rows, good, judged = (F.col(f"counts.{name}") for name in ("rows", "good", "judged"))
     enough = (judged == 0) | (ratio(good, judged) >= of_rule(float(rule.at_least) for rule in rules))
-    holds = F.when(rows.isNull(), of_rule(rule_sets[name].may_be_empty for name in kinds)).otherwise(enough)
+    holds = F.when(rows.isNull(), of_rule(may_be_empty)).otherwise(enough)
     complaint = F.when(rows.isNull(), F.format_string("the run has no %s rows", kind)).otherwise(
         F.format_string("%d of %d rows %s %s", judged - good, rows, of_rule(rule.fault for rule in rules), column)
     )
     metric_name = of_rule(f"Column.{rule.column}.{rule.metric_name}" for rule in rules)
-    return _count_rows(frames, runs, checked, by).select(
-        *by,
+    return (
         kind.alias("kind"),
-        of_rule(map(list(checked).index, kinds)).alias("kind_no"),
+        of_rule(map(list(dict.fromkeys(kinds)).index, kinds)).alias("kind_no"),
         of_rule(rule.text for rule in rules).alias("rule"),
         of_rule(rule.rule_type for rule in rules).alias("rule_type"),
         column.alias("column_name"),

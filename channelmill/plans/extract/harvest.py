@@ -215,8 +215,11 @@ def land_runs(lake: Lake, harvest: Harvest, started: DataFrame, bucket_name: str
         for kind, rows in records.items()
     )
     files = union_all(run_files(runs, kind, has_channel if kind is CHANNEL else landed) for kind in KINDS)
-    written, _ = together(
-        lake.spark, lambda: write_lines(lines, lake.landing_dir, files), lambda: harvest.quarantine(lake)
+    written, *_ = together(
+        lake.spark,
+        lambda: write_lines(lines, lake.landing_dir, files),
+        lambda: harvest.quarantine(lake),
+        lambda: lake.log.append(harvest.skipped_video_log(runs)),
     )
 
     stored = written.join(files.where("expected"), [*RUN, "kind"], "left_semi")
@@ -230,7 +233,6 @@ def land_runs(lake: Lake, harvest: Harvest, started: DataFrame, bucket_name: str
             log_records(stored, SERVICE, "INFO", "file stored", **place),
             log_records(runs.where(landed), SERVICE, "INFO", "finished"),
             log_records(runs.where(~landed), SERVICE, "ERROR", "failed", cause=F.col("status")),
-            harvest.skipped_video_log(runs),
         ),
     )
     counts = {f"{kind.name}_rows": F.sum(F.when(F.col("kind") == kind.name, F.col("lines"))) for kind in KINDS}

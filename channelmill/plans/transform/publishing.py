@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from channelmill import layout
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN, Kind
-from channelmill.operators.cleaning import clean_all
+from channelmill.operators.cleaning import clean
 from channelmill.operators.frames import stack_kinds, union_all
 from channelmill.operators.quality import gate
 from channelmill.operators.skew import salted_lookup
@@ -40,10 +40,15 @@ class CheckedRuns:
     verdicts: DataFrame
     run_count: int
 
+    @property
+    def are_few(self) -> bool:
+        """Whether the verdicts may be broadcast, so that meeting them costs a row no shuffle."""
+        return self.run_count <= MAX_BROADCAST_RUNS.get(self.verdicts.sparkSession)
+
     def accepted(self, kind: Kind, *of_run: Column | str) -> DataFrame:
         """The clean rows of the runs that pass, with some columns of their verdicts."""
         passing = self.verdicts.where("status = 'published'").select(*RUN, *of_run)
-        if self.run_count <= MAX_BROADCAST_RUNS.get(passing.sparkSession):
+        if self.are_few:
             return self.cleaned[kind].join(F.broadcast(passing), list(RUN))
         return salted_lookup(self.cleaned[kind], passing, RUN, spread_by=[kind.id_column])
 
@@ -101,18 +106,20 @@ def checked_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
         return of
 
     with staging(spark) as stage:
-        unneeded = ["line_no", *runs.drop(*RUN).columns]
-        steps = {kind: partial(stage, rows.drop(*unneeded)) for kind, rows in clean_all(landed).items()}
+
+        def stage_clean(kind: Kind) -> DataFrame:
+            return stage(clean(landed[kind], kind).drop("line_no", *set(runs.columns) - set(RUN)))
+
+        steps = {kind: partial(stage_clean, kind) for kind in landed}
         cleaned, started = together(spark, lambda: in_parallel(spark, steps), lambda: log(stage(runs), "started"))
-        outcomes, run_count = together(
+        outcomes, refusable, run_count = together(
             spark,
             lambda: stage(evaluate_kinds(cleaned, started)),
+            lambda: stage(_with_null_column(started, cleaned)),
             lambda: log(started, "read, typed and cleaned").count(),
         )
         verdicts, _ = together(
-            spark,
-            lambda: stage(_verdicts(started, cleaned, outcomes)),
-            lambda: report_outcomes(lake, outcomes, "cleaned"),
+            spark, lambda: stage(_verdicts(refusable, outcomes)), lambda: report_outcomes(lake, outcomes, "cleaned")
         )
         yield CheckedRuns(cleaned, outcomes, verdicts, run_count)
 
@@ -127,10 +134,16 @@ def commit_runs(lake: Lake, checked: CheckedRuns) -> DataFrame:
     route = [name for name in _ROUTE if name in checked.verdicts.columns]
 
     def write_kind(kind: Kind, load: Load) -> None:
-        # Rows meet their verdicts once. The processed files keep each row's route, and feed the warehouse.
-        load.append(kind.processed_table, checked.accepted(kind, *route).select(*kind.processed_columns, *_ROUTE))
-        by_artist = warehouse.routed_rows(load.written(kind.processed_table), kind)
-        load.append(warehouse.table_name(kind), by_artist, [warehouse.INGEST_DATE])
+        def load_warehouse(rows: DataFrame) -> None:
+            load.append(warehouse.table_name(kind), warehouse.routed_rows(rows, kind), [warehouse.INGEST_DATE])
+
+        accepted = checked.accepted(kind, *route).select(*kind.processed_columns, *_ROUTE)
+        if checked.are_few:
+            together(lake.spark, lambda: load.append(kind.processed_table, accepted), lambda: load_warehouse(accepted))
+        else:
+            # A join that shuffles runs once: the processed files keep each row's route, and feed the warehouse.
+            load.append(kind.processed_table, accepted)
+            load_warehouse(load.written(kind.processed_table))
         load.narrow(kind.processed_table, kind.processed_columns)
 
     writes = [*(partial(write_kind, kind) for kind in KINDS), lambda load: load.append(RUN_OUTCOMES, verdicts)]
@@ -148,17 +161,18 @@ def commit_runs(lake: Lake, checked: CheckedRuns) -> DataFrame:
     return stored
 
 
-def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: DataFrame) -> DataFrame:
-    """Each run's `status`, the `reason` if it is not published, and its clean rows of each kind.
+def _with_null_column(runs: DataFrame, cleaned: Mapping[Kind, DataFrame]) -> DataFrame:
+    """Add a `null_column` for which the warehouse must refuse the run, if there is one.
 
     The warehouse is stricter than the rules: they let a tenth of the channels lack a time, it allows none.
     """
+    nulls = union_all(warehouse.refusals(rows, kind) for kind, rows in cleaned.items()).groupBy(*RUN)
+    return runs.join(nulls.agg(F.min(F.concat_ws(".", "kind", "column_name")).alias("null_column")), list(RUN), "left")
+
+
+def _verdicts(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each run's `status`, the `reason` if it is not published, and its clean rows of each kind."""
     counts = [F.max(F.when(F.col("kind") == kind, F.col("row_count"))).alias(n) for kind, n in _ROW_COUNTS.items()]
-    nulls = (
-        union_all(warehouse.refusals(rows, kind) for kind, rows in cleaned.items())
-        .groupBy(*RUN)
-        .agg(F.min(F.concat_ws(".", "kind", "column_name")).alias("null_column"))
-    )
     reason = F.coalesce(
         F.concat(F.lit("quality rules failed for "), "first_failed_kind"),
         F.concat(F.lit("required column is null: "), "null_column"),
@@ -167,9 +181,9 @@ def _verdicts(runs: DataFrame, cleaned: Mapping[Kind, DataFrame], outcomes: Data
     status = F.when(~F.col("passed"), "failed_quality").when(reason.isNotNull(), "refused").otherwise("published")
     return (
         runs.join(gate(outcomes, *counts), list(RUN))
-        .join(nulls, list(RUN), "left")
         .withColumns({"status": status, "reason": reason})
         .select(*runs.columns, "status", "reason", *_ROW_COUNTS.values())
+        .drop("null_column")
     )
 
 

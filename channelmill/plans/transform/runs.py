@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,15 @@ from channelmill.plans.transform.publishing import publish_runs, routed, warehou
 from channelmill.sinks import warehouse
 from channelmill.sources.landing import landed_rows, read_file, read_lines, read_run_folders
 from channelmill.sources.tables import read_table
-from channelmill.workspace import materialize, together
+from channelmill.workspace import in_parallel, materialize, together
 
 HARVEST_OUTCOMES = "harvest_outcomes"
 
 
 def publish_files(lake: Lake, file_lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Type the lines, which `runs` must all have landed, and pass them to `publish_runs`."""
-    return publish_runs(lake, {kind: landed_rows(file_lines, kind) for kind in KINDS}, runs)
+    typed = in_parallel(lake.spark, {kind: partial(landed_rows, file_lines, kind) for kind in KINDS})
+    return publish_runs(lake, typed, runs)
 
 
 def transform_files(

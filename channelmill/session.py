@@ -42,9 +42,7 @@ def build_session(app_name: str) -> SparkSession:
 
 def session_with(spark: SparkSession, changed: Mapping[str, str]) -> SparkSession:
     """A second session with the settings of `spark` and some `changed`, for work that must not alter the first."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **changed}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in changed.items():
+        session.conf.set(key, value)
     return session

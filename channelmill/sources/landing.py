@@ -33,7 +33,7 @@ def read_lines(
 def read_run_folders(runs: DataFrame, landing_dir: str) -> DataFrame:
     """Like `read_lines`, for just the folders of `runs`, which must exist. No other folder is even listed.
 
-    The driver learns one name for each run, which is less than the list of files that any scan gives it.
+    One name is collected for each run, which is less than the list of files that Spark keeps for any scan.
     """
     folders = [f"{landing_dir}/{layout.run_folder(*run)}" for run in runs.select(*RUN).distinct().collect()]
     return _read_folders(runs.sparkSession, landing_dir, folders)

@@ -1,6 +1,6 @@
 """Read the landed files that rows name, wherever they lie, so that one bad file costs only its own run.
 
-Spark's readers take their paths from the driver, and either fail on a bad file or skip it without a word. Here
+Spark's readers cannot take their paths from rows, and either fail on a bad file or skip it without a word. Here
 tasks list the files and read them in splits, and report what they could not read.
 """
 
