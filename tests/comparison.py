@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from channelmill.sources.tables import SCHEMAS, table_path
 from channelmill.sql import expand
 
 
@@ -17,11 +16,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables that exist in `data_dir`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'Pacific/Auckland'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(expand(statement)).to_arrow_table()
 
 
