@@ -4,7 +4,6 @@ import hashlib
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +13,7 @@ from channelmill.llm import queries
 from channelmill.llm.documents import read_corpus_table
 from channelmill.sql import expected_sql
 from channelmill.workspace import materialize
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.llm.corpus import ODD_ROWS, frame, prose
 from tests.running import lose_what_executors_hold, side_by_side
 
@@ -36,9 +35,7 @@ def sample_ids(sample_dir, plain_ids):
 
 
 def test_exact_copies_equal_their_statement(results, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir('sf0.01')}/documents.parquet").create_view("documents")
-        expected = connection.sql(expected_sql(queries.exact_copies)).to_arrow_table()
+    expected = run_sql(expected_sql(queries.exact_copies), sample_dir("sf0.01"))
     assert_same_rows(results["exact_copies"].result(), expected)
 
 
