@@ -58,6 +58,7 @@ def portions(batches: Iterable[pa.RecordBatch], limit: int = 2**20, column: str
     for batch in batches:
         for span in spans_of(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[span]
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:

@@ -104,8 +104,8 @@ class ExactDeduplicator:
 
     def _record(self, batch: DataFrame) -> None:
         """Add a batch's rows to the ledger, each with its text if that differs from the first one of its key."""
-        spark = batch.sparkSession
-        with staging(spark) as stage:
+        # The work goes on in the caller's session: the stream's own would start Python workers that outlive it.
+        with staging(self.spark) as stage:
             batch = stage(batch)
             arrivals = batch.where(F.isnull("rows")).select("key", "digest", "doc_id", *_LOCATOR)
             firsts = batch.where("rows > 1").select("key", "first.file", "first.row")
@@ -114,7 +114,7 @@ class ExactDeduplicator:
             wanted = stage(wanted.groupBy("key", *_LOCATOR).agg(F.max("is_first").alias("is_first")))
             # No more names than the listing of the source has, which the driver holds anyway.
             files = [row.file for row in wanted.select("file").distinct().collect()]
-            stored = self._located(spark.read.schema(self.schema).parquet(self.source))
+            stored = self._located(self.spark.read.schema(self.schema).parquet(self.source))
             may_be_wanted = BloomFilter.of(wanted, F.xxhash64(*_LOCATOR)).passes(F.xxhash64(*_LOCATOR))
             nearby = stored.where(F.col("file").isin(files)).where(may_be_wanted)
             texts = stage(nearby.drop("doc_id").join(wanted, _LOCATOR))

@@ -107,9 +107,8 @@ def train_toxicity(
         # One pair of dictionaries without each fold, and a last one from all folds.
         train = partial(_train_dictionaries, counts, window_words, dictionary_bytes)
         *held_back, dictionaries = together(spark, *(partial(train, fold) for fold in range(_FOLDS + 1)))
-        may_be_labelled = BloomFilter.of(labels, F.xxhash64("doc_id")).passes(F.xxhash64("doc_id"))
-        measured = texts.where(may_be_labelled).mapInArrow(
-            partial(_measure_examples, held_back),
+        measured = texts.withColumn("id_hash", F.xxhash64("doc_id")).mapInArrow(
+            partial(_measure_examples, held_back, BloomFilter.of(labels, F.xxhash64("doc_id"))),
             "doc_id bigint, text_hash bigint, size int, varieties array<int>, crowds array<int>",
         )
         by_text = measured.join(labels, "doc_id").groupBy(*measured.columns[1:])
@@ -271,9 +270,12 @@ def _train_dictionary(windows: Mapping[str, int], size: int) -> bytes:
     return zstandard.train_dictionary(size, samples, k=64, d=6).as_bytes()
 
 
-def _measure_examples(held_back: list[Dictionaries], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure_examples(
+    held_back: list[Dictionaries], labelled: BloomFilter, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The features of the texts that may have a label, each under the dictionaries that did not see its fold."""
     meters = [_Meter(dictionaries) for dictionaries in held_back]
-    for batch in portions(batches):
+    for batch in portions(some.take(labelled.passing(some["id_hash"].to_numpy().view(np.uint64))) for some in batches):
         for fold, meter in enumerate(meters):
             examples = batch.filter(batch["fold"].to_numpy() == fold)
             sizes, *levels = meter.features(examples["text"].to_pylist(), _THRESHOLDS)
