@@ -112,7 +112,7 @@ class ExactDeduplicator:
             hits = salted_lookup(arrivals.select("key", *_LOCATOR), firsts.select("key"), "key")
             wanted = hits.withColumn("is_first", F.lit(False)).unionByName(firsts.withColumn("is_first", F.lit(True)))
             wanted = stage(wanted.groupBy("key", *_LOCATOR).agg(F.max("is_first").alias("is_first")))
-            # No more names than the listing of the source has, which the driver holds anyway.
+            # No more names than the listing of the source has, which Spark holds anyway.
             files = [row.file for row in wanted.select("file").distinct().collect()]
             stored = self._located(self.spark.read.schema(self.schema).parquet(self.source))
             may_be_wanted = BloomFilter.of(wanted, F.xxhash64(*_LOCATOR)).passes(F.xxhash64(*_LOCATOR))

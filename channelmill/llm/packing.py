@@ -51,7 +51,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Pieces of one length are interchangeable, so the packing is planned on the count of each length, which is
     at most `capacity` numbers. The corpus is thus packed as a whole, as tightly as one machine would do it.
     """
-    carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
+    carried = [f"`{name}`" for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     stored = materialize(pieces.select(F.struct(*carried).alias("piece"), F.col("length").cast("bigint")))
     if not stored.where(F.isnull("length") | ~F.col("length").between(1, capacity)).isEmpty():
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")

@@ -34,7 +34,7 @@ def vocabulary_file(name: str) -> str:
 
 @dataclass(frozen=True)
 class Tokenization:
-    """A tokenizer, read on the driver and sent to the tasks, and the id that ends every document."""
+    """A tokenizer, read once and sent to the tasks, and the id that ends every document."""
 
     shared: Broadcast
     end_id: int

@@ -289,7 +289,7 @@ def _revised(weights: list[float], *features: np.ndarray | Column) -> np.ndarray
 
 
 def _calibrate(dictionaries: Dictionaries, measured: DataFrame) -> ToxicityModel:
-    """Add, one by one, the threshold that best improves the odds so far. The driver sees only histograms."""
+    """Add, one by one, the threshold that best improves the odds so far. Only histograms are collected."""
     odds, thresholds, all_weights = F.lit(-_SURE_ODDS), [], []
     for _ in range(_THRESHOLDS_CHOSEN):
         suspects = F.posexplode(F.arrays_zip("varieties", "crowds")).alias("threshold", "suspects")

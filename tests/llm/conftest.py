@@ -11,6 +11,11 @@ from channelmill.llm.tokens import Tokenization, vocabulary_file
 from tests.llm.corpus import ODD_ROWS, frame
 
 
+@pytest.fixture(autouse=True)
+def few_tasks(configure: Callable[[dict], None]) -> None:
+    configure({"spark.sql.shuffle.partitions": 3})
+
+
 @pytest.fixture
 def odd(spark: SparkSession) -> DataFrame:
     """Nulls, empty and very long texts, repeated rows and ids, and extra columns with clashing names."""

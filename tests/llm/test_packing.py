@@ -57,9 +57,9 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 
 def test_hot_lengths_and_repeated_rows_get_places_of_their_own(spark):
     lengths = [*random.Random(1).choices(range(1, 101), k=400), *[37] * 200]
-    pieces = spark.createDataFrame([(n, "old", "kept") for n in lengths], "length int, offset string, rank string")
+    pieces = spark.createDataFrame([(n, "old", "kept") for n in lengths], "length int, offset string, `a.b` string")
     packed = pack(pieces, 100)
-    assert packed.columns == ["length", "rank", "sequence_id", "offset"]
+    assert packed.columns == ["length", "a.b", "sequence_id", "offset"]
     assert gapless_fills(tuples(packed, "sequence_id", "offset", "length")) == one_by_one(lengths, 100)
 
 
