@@ -54,6 +54,33 @@ class Search:
         return MATCH * min(share, item_words, self.enough_words)
 
 
+@dataclass(frozen=True)
+class SeedFilter:
+    """Tells which n-grams may be seeds, and how many words around each its longest item needs for an alignment.
+
+    Reaches are powers of two, so there are few, and one very long item widens no passage but its own.
+    """
+
+    bloom: BloomFilter
+    reaches: list[int]
+
+    @classmethod
+    def of(cls, seeds: DataFrame) -> SeedFilter:
+        """A filter for each stored `seed`, given with the `length` of its item."""
+        reach = F.pow(2, F.ceil(F.log2(2 * F.col("length")))).cast("bigint")
+        codes = seeds.select(F.explode(F.array("seed", F.col("seed").bitwiseXOR(reach))).alias("code"))
+        reaches = sorted(row[0] for row in seeds.select(reach).distinct().collect())
+        return cls(BloomFilter.of(codes, F.col("code")), reaches)
+
+    def passing(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of the likely seeds among the hashes of `ngrams`, and the reach of each."""
+        likely = self.bloom.passing(ngrams)
+        reaches = np.zeros(len(likely), np.int64)
+        for reach in self.reaches:
+            reaches[self.bloom.passing(ngrams[likely] ^ reach)] = reach
+        return likely[reaches > 0], reaches[reaches > 0]
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, search: Search = Search(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -77,9 +104,8 @@ def find_leaks(
             ).withColumnRenamed("doc", "item")
         )
         seeds = stage(_rare_seeds(items, search))
-        reach = 2 * (seeds.agg(F.max("length")).first()[0] or 0)
         passages = texts.mapInArrow(
-            partial(_seeded_passages, search, BloomFilter.of(seeds, F.col("seed")), reach),
+            partial(_seeded_passages, search, SeedFilter.of(seeds)),
             f"{DOC}, passage_words binary, hits array<struct<seed bigint, place bigint>>",
         )
         passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
@@ -191,22 +217,21 @@ def _rare_seeds(items: DataFrame, search: Search) -> DataFrame:
     return chosen.select("seed", "item", "at", "length")
 
 
-def _seeded_passages(
-    search: Search, bloom: BloomFilter, reach: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The stretches of text within `reach` words of a likely seed. They do not overlap."""
+def _seeded_passages(search: Search, seeds: SeedFilter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of text within reach of a likely seed. They do not overlap."""
     for batch in portions(batches):
         words = Words.of(batch["text"].to_pylist())
         places, ngrams = words.ngrams(search.seed_words)
-        passing = bloom.passing(ngrams)
+        passing, reaches = seeds.passing(ngrams)
         if not len(passing):
             continue
         places, owners, bounds = places[passing], words.owners(), words.bounds()
-        apart = (np.diff(places) > 2 * reach) | (np.diff(owners[places]) > 0)
+        lows = np.minimum.accumulate(np.maximum(places - reaches, bounds[owners[places]])[::-1])[::-1]
+        highs = np.maximum.accumulate(np.minimum(places + reaches, bounds[owners[places] + 1]))
+        apart = (lows[1:] > highs[:-1]) | (np.diff(owners[places]) > 0)
         groups = np.flatnonzero(np.concatenate([[True], apart, [True]]))
-        rows = owners[places[groups[:-1]]]
-        first = np.maximum(places[groups[:-1]] - reach, bounds[rows])
-        sizes = np.minimum(places[groups[1:] - 1] + reach, bounds[rows + 1]) - first
+        rows, first = owners[places[groups[:-1]]], lows[groups[:-1]]
+        sizes = highs[groups[1:] - 1] - first
         edges = bounds_of(sizes)
         taken = np.arange(edges[-1]) + np.repeat(first - edges[:-1], sizes)
         origins = words.text_starts[owners[taken]]

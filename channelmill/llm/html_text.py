@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -77,7 +77,16 @@ def main_text(html: Column | str, blocks: LineBlocks = LineBlocks()) -> Column:
 
 
 def extract_article(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    lines = _Stripper(blocks.window).strip(html)
+    """One page's article. Where none is found, boxes around the headline that only sound like furniture are opened."""
+    stripper = _Stripper(blocks.window)
+    text = _surging_text(stripper.strip(html), blocks)
+    if len(text) < blocks.surge_chars and stripper.around_headline and not stripper.has_article():
+        unwrapped = _surging_text(_Stripper(blocks.window, stripper.around_headline).strip(html), blocks)
+        return unwrapped if len(unwrapped) >= blocks.surge_chars else text
+    return text
+
+
+def _surging_text(lines: Sequence[Line], blocks: LineBlocks) -> str:
     stretches = surges([line.weight for line in lines], blocks)
     return " ".join(line.text for stretch in stretches for line in lines[stretch] if line.weight)
 
@@ -103,13 +112,19 @@ class _Element(NamedTuple):
     depth: int = 0  # 1 in the page's main part, 2 in an article
     boxes: tuple[int, ...] = (0,)  # the innermost groups around it, from the inside
     is_bare: bool = False  # directly in a nameless div, which then serves as a paragraph
+    number: int = 0  # of its start tag in the page
 
 
 class _Stripper(HTMLParser):
-    """Turns markup into lines, with blank ones between different groups. Furniture leaves no text."""
+    """Turns markup into lines, with blank ones between different groups. Furniture leaves no text.
 
-    def __init__(self, window: int):
+    The class and id of the elements numbered in `wrappers` are not believed.
+    """
+
+    def __init__(self, window: int, wrappers: Collection[int] = ()):
         super().__init__()
+        self.around_headline: set[int] = set()
+        self._wrappers, self._start_tags = wrappers, 0
         self._window, self._open, self._open_tags = window, [_Element()], Counter()
         self._boxes: dict[object, int] = {}
         self._lines: list[tuple[Line, _Element]] = []
@@ -132,6 +147,10 @@ class _Stripper(HTMLParser):
             before = boxes
         return lines
 
+    def has_article(self) -> bool:
+        """Whether any text was found in an element that is marked as an article."""
+        return any(element.depth == 2 for _, element in self._lines)
+
     def _marked_depth(self) -> int:
         """A page that marks its article or main part is believed if that has the headline or half of the text."""
         total = sum(line.weight for line, _ in self._lines)
@@ -145,8 +164,14 @@ class _Stripper(HTMLParser):
         while tag in _ENDED_BY.get(self._open[-1].tag, ()):
             self.handle_endtag(self._open[-1].tag)
         attributes = {name: value or "" for name, value in attrs}
-        element = self._boxed(_nested(self._open[-1], tag, attributes), attributes)
+        self._start_tags += 1
+        if self._start_tags in self._wrappers:
+            attributes |= {"class": "", "id": ""}
+        element = self._boxed(_nested(self._open[-1], tag, attributes, self._start_tags), attributes)
         self._edge(element, self._open[-1])
+        if tag == "h1" and element.furniture:
+            around = (opened.number for opened in reversed(self._open))
+            self.around_headline |= set(takewhile(lambda number: number not in self.around_headline, around))
         if tag not in _VOID:
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -189,7 +214,7 @@ class _Stripper(HTMLParser):
         self._pieces, self._weight = [], 0
 
 
-def _nested(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _nested(parent: _Element, tag: str, attributes: dict[str, str], number: int) -> _Element:
     role = attributes.get("role", tag).lower()
     labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     names = {part.lower() for part in _NAME_PARTS.findall(_STATE_CLASS.sub("", labels))} & _FURNITURE_NAMES
@@ -208,4 +233,5 @@ def _nested(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         link=parent.link or (tag == "a" and "href" in attributes),
         headline=parent.headline or tag == "h1",
         depth=max(parent.depth, depth),
+        number=number,
     )

@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import record
-from channelmill.llm.documents import DOC, keyed_texts, portions
+from channelmill.llm.bloom import BloomFilter
+from channelmill.llm.documents import DOC, bounds_of, keyed_texts, portions
 from channelmill.llm.words import Words
-from channelmill.operators.skew import lookup
+from channelmill.operators.skew import lookup, salted_lookup
+from channelmill.workspace import scratch_path
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_DIGEST = ["digest_high", "digest_low"]
+_CUT = f"{DOC}, text string, removed array<struct<start bigint, end bigint>>"
+# A run with the hashes of the words on either side, nearest first.
+_RUN = "digest_high bigint, digest_low bigint, before array<bigint>, after array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -40,17 +46,43 @@ class Units:
         if self.min_words < 1 or self.run_words < 3 or (self.passage_words or self.run_words) < self.run_words:
             raise ValueError("Units need min_words >= 1 and 3 <= run_words <= passage_words.")
 
+    @property
+    def margin(self) -> int:
+        """The most words of a repeated passage that can lie before its first shared run, or after its last."""
+        return (self.passage_words or self.run_words) - self.run_words
+
 
 @dataclass(frozen=True)
 class _Occurrences:
-    """The units of a batch in reading order: text number, place among that text's units, extent and digest."""
+    """The units of a batch in reading order: text number, place among that text's units, extent and digest.
+
+    `starts` and `ends` count code points in the text. `firsts` and `stops` count the batch's `words`, and so do the
+    `floors`, before which a unit must not be widened.
+    """
 
+    words: Words
     owners: np.ndarray
     numbers: np.ndarray
+    is_run: np.ndarray
+    firsts: np.ndarray
+    stops: np.ndarray
+    floors: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     digests: np.ndarray
 
+    def among(self, numbers: pa.ListArray) -> np.ndarray:
+        """Whether each unit is in the list of `numbers` of its text."""
+        listed, holders = np.zeros(len(self.owners), bool), numbers.value_parent_indices().to_numpy()
+        listed[np.searchsorted(self.owners, holders) + numbers.flatten().to_numpy()] = True
+        return listed
+
+    def widened(self, chosen: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each chosen unit a row of its first words, and one of its stops, with 0 to `margin` words more."""
+        steps, ceilings = np.arange(margin + 1), self.words.bounds()[self.owners[chosen, None] + 1]
+        firsts = np.maximum(self.firsts[chosen, None] - steps, self.floors[chosen, None])
+        return firsts, np.minimum(self.stops[chosen, None] + steps, ceilings)
+
 
 def remove_repeats(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None, id_col: str = "doc_id", text_col: str = "text"
@@ -59,34 +91,67 @@ def remove_repeats(
 
     Occurrences are ordered by `rank`, any sortable expression over `docs`, then by id, then by their place in the
     text. Null ranks and ids come last, and a hash of the text orders rows that share an id. Rows with the same id
-    and text are one document, not copies of each other. Of a passage inside a line, up to
-    `passage_words - run_words` words may stay at either end. A null text is empty and has no units.
+    and text are one document, not copies of each other. The cut of a run is widened for as long as its neighbours
+    equal those of the run that stays, so a passage goes from its first word to its last. A null text is empty and
+    has no units.
 
     Returns for each row `doc_id`, the remaining `text`, `has_repeats`, `removed_chars`, the `longest_removed` stretch,
     and in `removed` the spans that were cut, in code points of the original text, end exclusive.
 
     The winner of a digest is an aggregate, and only winners travel back to their documents, where the units are
-    found again. So a line that stands in a third of the corpus costs one shuffled row for each task.
+    found again. So a line that stands in a third of the corpus costs one shuffled row for each task. Only the runs
+    at the edges of a cut meet their winners, in a salted join.
     """
-    texts = keyed_texts(docs, id_col, text_col, rank=F.lit(0) if rank is None else rank)
+    spark, texts = docs.sparkSession, keyed_texts(docs, id_col, text_col, rank=F.lit(0) if rank is None else rank)
+    marked = lookup(texts.drop("rank"), _winners(texts, units, rank is not None), "doc", "left").mapInArrow(
+        partial(_mark_losers, units),
+        f"{_CUT}, copied array<struct<{_RUN}>>, edges array<struct<{_RUN}, starts array<int>, ends array<int>>>",
+    )
+    path = scratch_path(spark, "marked")
+    marked.write.parquet(path, compression="zstd")
+    marked, is_open = spark.read.schema(marked.schema).parquet(path), F.size("edges.digest_low") > 0
+    uncut = lookup(marked.where(is_open), _widened_cuts(marked), "doc", "left")
+    uncut = uncut.select("doc", "text", F.concat("removed", F.coalesce("wider", F.array())).alias("removed"))
+    cleaned = marked.where(~is_open).select(*uncut.columns).union(uncut.mapInArrow(_cut_out, _CUT))
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    return cleaned.select(
+        "doc.doc_id",
+        "text",
+        (F.size("removed") > 0).alias("has_repeats"),
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length).alias("removed_chars"),
+        F.zeroifnull(F.array_max(lengths)).alias("longest_removed"),
+        "removed",
+    )
+
+
+def _winners(texts: DataFrame, units: Units, is_ranked: bool) -> DataFrame:
+    """For each `doc` the numbers of the units that it has `kept`, and of those among them that were `copied`."""
     rank_type = texts.schema["rank"].dataType.simpleString()
     occurrences = texts.mapInArrow(
         partial(_list_units, units), f"{DOC}, rank {rank_type}, number int, digest_high bigint, digest_low bigint"
     )
-    order = {} if rank is None else {"unranked": F.isnull("rank"), "rank": "rank"}
+    order = {"unranked": F.isnull("rank"), "rank": "rank"} if is_ranked else {}
     place = record(**order, no_id=F.isnull("doc.doc_id"), doc_id="doc.doc_id", text_hash="doc.text_hash", n="number")
-    winners = occurrences.groupBy("digest_high", "digest_low").agg(F.min(place).alias("first")).select("first.*")
-    kept = winners.groupBy("doc_id", "text_hash").agg(F.collect_list("n").alias("kept"))
-    kept = kept.select(F.struct("doc_id", "text_hash").alias("doc"), "kept")
-    cleaned = lookup(texts.drop("rank"), kept, "doc", "left").mapInArrow(
-        partial(_cut_out, units),
-        f"{DOC}, text string, removed_chars bigint, removed array<struct<start bigint, end bigint>>",
-    )
-    longest = F.zeroifnull(F.array_max(F.transform("removed", lambda span: span["end"] - span["start"])))
-    has_repeats = (F.col("removed_chars") > 0).alias("has_repeats")
-    return cleaned.select(
-        "doc.doc_id", "text", has_repeats, "removed_chars", longest.alias("longest_removed"), "removed"
+    winners = occurrences.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+    by_doc = winners.groupBy("first.doc_id", "first.text_hash").agg(
+        F.collect_list("first.n").alias("kept"), F.expr("collect_list(first.n) FILTER (WHERE uses > 1) AS copied")
     )
+    return by_doc.select(F.struct("doc_id", "text_hash").alias("doc"), "kept", "copied")
+
+
+def _widened_cuts(marked: DataFrame) -> DataFrame:
+    """For each `doc`, the `wider` spans over which the runs at the edges of its cuts agree with their winners."""
+
+    def agreeing(side: str) -> Column:
+        equal = F.zip_with(side, f"winner.{side}", lambda own, other: own.eqNullSafe(other))
+        return F.array_position(F.array_append(equal, False), False) - 1
+
+    edges, winners = marked.select("doc", F.inline("edges")), marked.select(F.inline("copied"))
+    may_be_asked_for = BloomFilter.of(edges, F.col("digest_low")).passes(F.col("digest_low"))
+    winners = winners.where(may_be_asked_for).distinct().select(*_DIGEST, F.struct("before", "after").alias("winner"))
+    span = record(start=F.col("starts")[agreeing("before")], end=F.col("ends")[agreeing("after")])
+    met = salted_lookup(edges, winners, _DIGEST, spread_by=["doc"])
+    return met.groupBy("doc").agg(F.collect_set(span).alias("wider"))
 
 
 def _blocks(words: Words, units: Units) -> np.ndarray:
@@ -104,35 +169,44 @@ def _runs(words: Words, units: Units) -> np.ndarray:
     """The same for the runs that start at the least trigram of a window, or open or close a text."""
     if units.passage_words is None or len(words.hashes) < units.run_words:
         return np.zeros((4, 0), np.int64)
-    owners, bounds, window = words.owners(), words.bounds(), units.passage_words - units.run_words + 1
+    owners, bounds, window = words.owners(), words.bounds(), units.margin + 1
     places, trigrams = words.ngrams(3)
     first = np.concatenate([bounds[:-1], bounds[1:] - units.run_words])[np.tile(np.diff(bounds) >= units.run_words, 2)]
     inside = np.flatnonzero(places + units.passage_words <= bounds[owners[places] + 1])
     if len(inside):
         first = np.append(first, places[inside] + sliding_window_view(trigrams, window).argmin(axis=1)[inside])
     first = np.unique(first)
-    stop, owner = first + units.run_words, owners[first]
-    # A run takes along the marks and spaces that follow it in its line, and all that is left at a text's edge.
-    line_ends = words.line_ends[np.searchsorted(words.line_ends, words.starts[stop - 1])]
+    stop = first + units.run_words
+    return np.stack([first, stop, *_extents(words, owners[first], first, stop)])
+
+
+def _extents(words: Words, owner: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A run takes along the marks and spaces that follow it in its line, and all that is left at a text's edge."""
+    bounds, line_ends = words.bounds(), words.line_ends[np.searchsorted(words.line_ends, words.starts[stop - 1])]
     ends = np.minimum(np.append(words.starts, len(words.joined))[stop], line_ends)
     starts = np.where(first == bounds[owner], words.text_starts[owner], words.starts[first])
-    return np.stack([first, stop, starts, np.where(stop == bounds[owner + 1], words.text_starts[owner + 1], ends)])
+    return starts, np.where(stop == bounds[owner + 1], words.text_starts[owner + 1] - 1, ends)
 
 
 def _find_units(texts: list[str], units: Units) -> _Occurrences:
     words = Words.of(texts)
-    found = np.hstack([_blocks(words, units), _runs(words, units)])
-    first, stop, starts, ends = found[:, np.argsort(found[0], kind="stable")]
+    blocks = _blocks(words, units)
+    found = np.hstack([blocks, _runs(words, units)])
+    order = np.argsort(found[0], kind="stable")
+    first, stop, starts, ends = found[:, order]
     owners, content = words.owners()[first], memoryview(words.hashes)
     digests = [xxhash.xxh3_128_digest(content[a:b]) for a, b in zip(first.tolist(), stop.tolist())]
     # In periodic text a unit overlaps its own copies, and cutting those would damage the occurrence that stays.
     kinds = pa.array(digests, pa.binary()).dictionary_encode().indices.to_numpy()
     _, earliest, group = np.unique(owners * len(digests) + kinds, return_index=True, return_inverse=True)
-    apart = (earliest[group] == np.arange(len(digests))) | (first >= stop[earliest[group]])
-    owners, offsets = owners[apart], words.text_starts[owners[apart]]
+    floors = np.where(earliest[group] == np.arange(len(digests)), words.bounds()[owners], stop[earliest[group]])
+    apart, offsets = first >= floors, words.text_starts[owners]
+    ends = np.minimum(ends, words.text_starts[owners + 1] - 1)
+    halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+    columns = order >= blocks.shape[1], first, stop, floors, starts - offsets, ends - offsets, halves
+    owners = owners[apart]
     numbers = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)[apart]
-    return _Occurrences(owners, numbers.astype(np.int32), starts[apart] - offsets, ends[apart] - offsets, halves)
+    return _Occurrences(words, owners, numbers.astype(np.int32), *(column[apart] for column in columns))
 
 
 def _list_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,28 +223,65 @@ def _list_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
-def _cut_out(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark_losers(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of the units that each text has lost. A text whose cuts have `edges` to widen is left whole."""
     for batch in portions(batches):
         texts = batch["text"].to_pylist()
         found = _find_units(texts, units)
-        lost = np.ones(len(found.owners), bool)
-        keepers = batch["kept"].value_parent_indices().to_numpy()
-        lost[np.searchsorted(found.owners, keepers) + batch["kept"].flatten().to_numpy()] = False
+        lost = ~found.among(batch["kept"])
         spans = [[] for _ in texts]
         for owner, start, end in np.stack([found.owners, found.starts, found.ends], axis=1)[lost].tolist():
-            spans[owner].append((start, min(end, len(texts[owner]))))
+            spans[owner].append((start, end))
         removed = [_merged(own) for own in spans]
-        remaining = [_outside(text, own) for text, own in zip(texts, removed)]
+        edges, copied = _edge_runs(found, lost, units), np.flatnonzero(found.among(batch["copied"]) & found.is_run)
+        extents = _extents(found.words, found.owners[edges, None], *found.widened(edges, units.margin))
+        starts, ends = (np.array(extents) - found.words.text_starts[found.owners[edges, None]]).astype(np.int32)
+        whole = set(found.owners[edges].tolist())
         yield pa.record_batch(
             {
                 "doc": batch["doc"],
-                "text": remaining,
-                "removed_chars": [len(text) - len(rest) for text, rest in zip(texts, remaining)],
+                "text": [text if n in whole else _outside(text, removed[n]) for n, text in enumerate(texts)],
                 "removed": pa.array(removed, _SPANS),
+                "copied": _runs_by_text(found, copied, units),
+                "edges": _runs_by_text(found, edges, units, starts=starts, ends=ends),
             }
         )
 
 
+def _edge_runs(found: _Occurrences, lost: np.ndarray, units: Units) -> np.ndarray:
+    """The lost runs that have, within their margins, a word which no lost unit holds."""
+    places = len(found.words.hashes) + 1
+    holders = np.bincount(found.firsts[lost], minlength=places) - np.bincount(found.stops[lost], minlength=places)
+    staying, runs = bounds_of(np.cumsum(holders) == 0), np.flatnonzero(lost & found.is_run)
+    firsts, stops = found.widened(runs, units.margin)
+    return runs[staying[stops[:, -1]] > staying[firsts[:, -1]]]
+
+
+def _runs_by_text(found: _Occurrences, chosen: np.ndarray, units: Units, **more: np.ndarray) -> pa.Array:
+    """For each text a list of its chosen runs: their digests, their neighbouring words, and their rows of `more`."""
+
+    def lists(values: np.ndarray, exist: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(bounds_of(exist.sum(axis=1)), values[exist])
+
+    hashes, (firsts, stops) = found.words.hashes.view(np.int64), found.widened(chosen, units.margin)
+    fields = {
+        "digest_high": found.digests[chosen, 0],
+        "digest_low": found.digests[chosen, 1],
+        "before": lists(hashes[firsts[:, 1:]], np.diff(firsts) < 0),
+        "after": lists(hashes[stops[:, 1:] - 1], np.diff(stops) > 0),
+        **{name: lists(values, np.ones(values.shape, bool)) for name, values in more.items()},
+    }
+    bounds = np.searchsorted(found.owners[chosen], np.arange(len(found.words.text_starts)))
+    return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+
+
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches):
+        removed = [_merged([(span["start"], span["end"]) for span in own]) for own in batch["removed"].to_pylist()]
+        remaining = [_outside(text, own) for text, own in zip(batch["text"].to_pylist(), removed)]
+        yield pa.record_batch({"doc": batch["doc"], "text": remaining, "removed": pa.array(removed, _SPANS)})
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged = []
     for start, end in sorted(spans):

@@ -5,7 +5,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from channelmill.llm import bloom
-from channelmill.llm.decontamination import Search, contamination_report, drop_contaminated, find_leaks, smith_waterman
+from channelmill.llm.decontamination import (
+    Search,
+    SeedFilter,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    smith_waterman,
+)
 from tests.comparison import records, tuples
 from tests.llm.corpus import ODD_ROWS, edited, frame, in_order, prose
 
@@ -70,6 +77,21 @@ def test_edited_copies_are_found_and_placed_while_mere_phrases_are_not(spark):
     assert (report[4]["leaks"], report[4]["n_items"], report[4]["similarity"]) == ([], 0, 0.0)
 
 
+def test_a_seed_reaches_only_as_far_as_its_own_longest_item_needs(spark):
+    ngrams = np.random.default_rng(0).integers(0, 2**64, 4, np.uint64)
+    short, shared, long, _ = ngrams.view(np.int64).tolist()
+    seeds = spark.createDataFrame([(short, 20), (shared, 20), (shared, 300), (long, 50_000)], "seed long, length long")
+    likely, reaches = SeedFilter.of(seeds).passing(ngrams)
+    assert (likely.tolist(), reaches.tolist()) == ([0, 1, 2], [64, 1_024, 131_072])
+
+
+def test_short_and_very_long_items_are_aligned_whole_side_by_side(spark):
+    essay = prose("essay", 1_500)
+    rows = [(1, f"{ITEM} {prose(1, 200)} {essay} {prose(2, 9_000)}"), (2, f"{prose(3, 500)} {ITEM}"), (3, essay)]
+    leaks = find_leaks(frame(spark, rows).coalesce(1), items(spark, (7, ITEM), (8, essay)))
+    assert tuples(leaks.select("doc.doc_id", "item_id", "similarity")) == [(1, 7, 1), (1, 8, 1), (2, 7, 1), (3, 8, 1)]
+
+
 def test_an_item_that_leaked_everywhere_is_still_found(spark):
     rows = [(n, f"{prose(n, 2)} {ITEM}") for n in range(1_500)]
     assert drop_contaminated(frame(spark, rows), items(spark, (1, ITEM))).isEmpty()

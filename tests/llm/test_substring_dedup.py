@@ -48,14 +48,25 @@ def test_paragraphs_are_compared_whole_however_they_are_wrapped(spark):
     assert cleaned(spark, rows, units=Units(paragraphs=True))[2] == f"Own\n\n\n{LINE}"
 
 
-def test_every_passage_of_fifty_words_is_caught_inside_a_line_and_its_surroundings_stay(spark):
-    rows = [(n, f"{prose((n, 1), n % 40)} {prose(n // 2, 50)} {prose((n, 2), 30)}".strip()) for n in range(200)]
-    result = cleaned(spark, rows)
-    for doc_id, text in rows:
-        lost = len(text.split()) - len(result[doc_id].split())
-        assert 35 <= lost <= 50 if doc_id % 2 else result[doc_id] == text
-        assert result[doc_id].startswith(prose((doc_id, 1), doc_id % 40))
-        assert result[doc_id].endswith(prose((doc_id, 2), 30))
+@pytest.mark.parametrize("words", [50, 51, 137])
+def test_a_passage_inside_a_line_goes_to_its_last_word_and_its_surroundings_stay(spark, words):
+    rows, expected = [], {}
+    for n in range(200):
+        before, after = (prose((n, side), n % size).upper().replace(" ", f"{n} ") for side, size in enumerate((40, 23)))
+        before, after = before and f"{before}{n} ", after and f"{n}{after}"
+        rows.append((n, f"{before}{prose(n // 2, words)}. {after}"))
+        expected[n] = before + after if n % 2 else rows[n][1]
+    assert cleaned(spark, rows) == expected
+
+
+def test_widened_cuts_point_into_the_original_also_in_repeated_rows_and_within_one_text(spark):
+    passage = prose("passage", 70)
+    first, later = f"{passage} one {passage} two", f"😀 Größe {passage.upper()}, three"
+    result = remove_repeats(frame(spark, [(1, first), (1, first), (None, later), (None, later)], clashing=True))
+    assert tuples(result.select("doc_id", "text", "removed.start", "removed_chars")) == [
+        *[(None, "😀 Größe three", [8], len(passage) + 2)] * 2,
+        *[(1, f"{passage} one two", [len(passage) + 5], len(passage) + 1)] * 2,
+    ]
 
 
 def test_a_whole_copy_vanishes_with_its_short_lines(spark):
