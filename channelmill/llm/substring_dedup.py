@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,9 @@ from channelmill.operators.skew import lookup, salted_lookup
 from channelmill.workspace import scratch_path
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_DIGEST = ["digest_high", "digest_low"]
 _CUT = f"{DOC}, text string, removed array<struct<start bigint, end bigint>>"
-# A run with the hashes of the words on either side, nearest first.
-_RUN = "digest_high bigint, digest_low bigint, before array<bigint>, after array<bigint>"
+# One side of a run, with 32 bits of the hash of each word there, nearest first.
+_SIDE = "digest_high bigint, digest_low bigint, is_after boolean, neighbours array<int>"
 
 
 @dataclass(frozen=True)
@@ -71,17 +71,28 @@ class _Occurrences:
     ends: np.ndarray
     digests: np.ndarray
 
-    def among(self, numbers: pa.ListArray) -> np.ndarray:
-        """Whether each unit is in the list of `numbers` of its text."""
-        listed, holders = np.zeros(len(self.owners), bool), numbers.value_parent_indices().to_numpy()
-        listed[np.searchsorted(self.owners, holders) + numbers.flatten().to_numpy()] = True
-        return listed
+    def among(self, entries: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each unit is in its text's list of `_winners`, and whether that says it has copies."""
+        flags, holders = np.zeros((2, len(self.owners)), bool), entries.value_parent_indices().to_numpy()
+        numbers, has_copies = np.divmod(entries.flatten().to_numpy(), 2)
+        flags[:, np.searchsorted(self.owners, holders) + numbers] = [np.ones_like(has_copies), has_copies]
+        return flags[0], flags[1]
 
-    def widened(self, chosen: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each chosen unit a row of its first words, and one of its stops, with 0 to `margin` words more."""
-        steps, ceilings = np.arange(margin + 1), self.words.bounds()[self.owners[chosen, None] + 1]
-        firsts = np.maximum(self.firsts[chosen, None] - steps, self.floors[chosen, None])
-        return firsts, np.minimum(self.stops[chosen, None] + steps, ceilings)
+    def sides(self, chosen: np.ndarray, margin: int) -> _Sides:
+        """Both sides of the runs that are `chosen`."""
+        runs, steps = np.flatnonzero(chosen & self.is_run), np.arange(margin + 1)
+        firsts = np.maximum(self.firsts[runs, None] - steps, self.floors[runs, None])
+        stops = np.minimum(self.stops[runs, None] + steps, self.words.bounds()[self.owners[runs, None] + 1])
+        borders = np.hstack([firsts, stops]).reshape(-1, margin + 1)
+        return _Sides(np.repeat(runs, 2), np.tile([False, True], len(runs)), borders)
+
+
+class _Sides(NamedTuple):
+    """Sides of runs. A row of `borders` holds the run's first word, or its stop, widened by 0, 1, 2... words."""
+
+    runs: np.ndarray
+    is_after: np.ndarray
+    borders: np.ndarray
 
 
 def remove_repeats(
@@ -105,7 +116,7 @@ def remove_repeats(
     spark, texts = docs.sparkSession, keyed_texts(docs, id_col, text_col, rank=F.lit(0) if rank is None else rank)
     marked = lookup(texts.drop("rank"), _winners(texts, units, rank is not None), "doc", "left").mapInArrow(
         partial(_mark_losers, units),
-        f"{_CUT}, copied array<struct<{_RUN}>>, edges array<struct<{_RUN}, starts array<int>, ends array<int>>>",
+        f"{_CUT}, copied array<struct<{_SIDE}>>, edges array<struct<{_SIDE}, places array<int>>>",
     )
     path = scratch_path(spark, "marked")
     marked.write.parquet(path, compression="zstd")
@@ -125,33 +136,30 @@ def remove_repeats(
 
 
 def _winners(texts: DataFrame, units: Units, is_ranked: bool) -> DataFrame:
-    """For each `doc` the numbers of the units that it has `kept`, and of those among them that were `copied`."""
+    """For each `doc` the units that it has `kept`: twice a unit's number, and one more if it has copies."""
     rank_type = texts.schema["rank"].dataType.simpleString()
     occurrences = texts.mapInArrow(
         partial(_list_units, units), f"{DOC}, rank {rank_type}, number int, digest_high bigint, digest_low bigint"
     )
     order = {"unranked": F.isnull("rank"), "rank": "rank"} if is_ranked else {}
     place = record(**order, no_id=F.isnull("doc.doc_id"), doc_id="doc.doc_id", text_hash="doc.text_hash", n="number")
-    winners = occurrences.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("uses"))
-    by_doc = winners.groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list("first.n").alias("kept"), F.expr("collect_list(first.n) FILTER (WHERE uses > 1) AS copied")
-    )
-    return by_doc.select(F.struct("doc_id", "text_hash").alias("doc"), "kept", "copied")
+    has_copies = (F.count("*") > 1).cast("int").alias("has_copies")
+    winners = occurrences.groupBy("digest_high", "digest_low").agg(F.min(place).alias("first"), has_copies)
+    kept = winners.groupBy("first.doc_id", "first.text_hash").agg(F.expr("collect_list(2 * first.n + has_copies) kept"))
+    return kept.select(F.struct("doc_id", "text_hash").alias("doc"), "kept")
 
 
 def _widened_cuts(marked: DataFrame) -> DataFrame:
-    """For each `doc`, the `wider` spans over which the runs at the edges of its cuts agree with their winners."""
-
-    def agreeing(side: str) -> Column:
-        equal = F.zip_with(side, f"winner.{side}", lambda own, other: own.eqNullSafe(other))
-        return F.array_position(F.array_append(equal, False), False) - 1
-
+    """For each `doc`, the `wider` spans beside its cuts in which its runs' neighbours are those of their winners."""
+    side = F.struct("digest_high", "digest_low", "is_after").alias("side")
     edges, winners = marked.select("doc", F.inline("edges")), marked.select(F.inline("copied"))
-    may_be_asked_for = BloomFilter.of(edges, F.col("digest_low")).passes(F.col("digest_low"))
-    winners = winners.where(may_be_asked_for).distinct().select(*_DIGEST, F.struct("before", "after").alias("winner"))
-    span = record(start=F.col("starts")[agreeing("before")], end=F.col("ends")[agreeing("after")])
-    met = salted_lookup(edges, winners, _DIGEST, spread_by=["doc"])
-    return met.groupBy("doc").agg(F.collect_set(span).alias("wider"))
+    may_be_asked_for = BloomFilter.of(edges, F.xxhash64(side)).passes(F.xxhash64(side))
+    winners = winners.where(may_be_asked_for).select(side, F.col("neighbours").alias("original")).distinct()
+    met = salted_lookup(edges.select("doc", side, "neighbours", "places"), winners, "side", spread_by=["doc"])
+    equal = F.zip_with("neighbours", "original", lambda own, other: own.eqNullSafe(other))
+    near, far = F.col("places")[0], F.col("places")[F.array_position(F.array_append(equal, False), False) - 1]
+    span = record(start=F.least(near, far), end=F.greatest(near, far))
+    return met.where(near != far).groupBy("doc").agg(F.collect_set(span).alias("wider"))
 
 
 def _blocks(words: Words, units: Units) -> np.ndarray:
@@ -228,53 +236,60 @@ def _mark_losers(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for batch in portions(batches):
         texts = batch["text"].to_pylist()
         found = _find_units(texts, units)
-        lost = ~found.among(batch["kept"])
+        kept, has_copies = found.among(batch["kept"])
         spans = [[] for _ in texts]
-        for owner, start, end in np.stack([found.owners, found.starts, found.ends], axis=1)[lost].tolist():
+        for owner, start, end in np.stack([found.owners, found.starts, found.ends], axis=1)[~kept].tolist():
             spans[owner].append((start, end))
         removed = [_merged(own) for own in spans]
-        edges, copied = _edge_runs(found, lost, units), np.flatnonzero(found.among(batch["copied"]) & found.is_run)
-        extents = _extents(found.words, found.owners[edges, None], *found.widened(edges, units.margin))
-        starts, ends = (np.array(extents) - found.words.text_starts[found.owners[edges, None]]).astype(np.int32)
-        whole = set(found.owners[edges].tolist())
+        edges = _open_sides(found, ~kept, units.margin)
+        whole = set(found.owners[edges.runs].tolist())
         yield pa.record_batch(
             {
                 "doc": batch["doc"],
                 "text": [text if n in whole else _outside(text, removed[n]) for n, text in enumerate(texts)],
                 "removed": pa.array(removed, _SPANS),
-                "copied": _runs_by_text(found, copied, units),
-                "edges": _runs_by_text(found, edges, units, starts=starts, ends=ends),
+                "copied": _sides_by_text(found, found.sides(has_copies, units.margin)),
+                "edges": _sides_by_text(found, edges, places=_places(found, edges)),
             }
         )
 
 
-def _edge_runs(found: _Occurrences, lost: np.ndarray, units: Units) -> np.ndarray:
-    """The lost runs that have, within their margins, a word which no lost unit holds."""
+def _open_sides(found: _Occurrences, lost: np.ndarray, margin: int) -> _Sides:
+    """The sides of lost runs that have, within the margin, a word which no lost unit holds."""
     places = len(found.words.hashes) + 1
     holders = np.bincount(found.firsts[lost], minlength=places) - np.bincount(found.stops[lost], minlength=places)
-    staying, runs = bounds_of(np.cumsum(holders) == 0), np.flatnonzero(lost & found.is_run)
-    firsts, stops = found.widened(runs, units.margin)
-    return runs[staying[stops[:, -1]] > staying[firsts[:, -1]]]
+    staying, sides = bounds_of(np.cumsum(holders) == 0), found.sides(lost, margin)
+    is_open = staying[sides.borders[:, 0]] != staying[sides.borders[:, -1]]
+    return _Sides(*(column[is_open] for column in sides))
 
 
-def _runs_by_text(found: _Occurrences, chosen: np.ndarray, units: Units, **more: np.ndarray) -> pa.Array:
-    """For each text a list of its chosen runs: their digests, their neighbouring words, and their rows of `more`."""
+def _places(found: _Occurrences, sides: _Sides) -> pa.Array:
+    """Where in its text a cut would start or end at each of the borders."""
+    owners, is_after = found.owners[sides.runs, None], sides.is_after[:, None]
+    firsts = np.where(is_after, found.firsts[sides.runs, None], sides.borders)
+    stops = np.where(is_after, sides.borders, found.stops[sides.runs, None])
+    starts, ends = _extents(found.words, owners, firsts, stops)
+    return _lists(np.where(is_after, ends, starts) - found.words.text_starts[owners], np.ones(starts.shape, bool))
 
-    def lists(values: np.ndarray, exist: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(bounds_of(exist.sum(axis=1)), values[exist])
 
-    hashes, (firsts, stops) = found.words.hashes.view(np.int64), found.widened(chosen, units.margin)
+def _sides_by_text(found: _Occurrences, sides: _Sides, **more: pa.Array) -> pa.Array:
+    """For each text a list of its `sides`, with their runs' digests, their words, and their entries of `more`."""
+    passed = found.words.hashes[sides.borders[:, 1:] - sides.is_after[:, None]]
     fields = {
-        "digest_high": found.digests[chosen, 0],
-        "digest_low": found.digests[chosen, 1],
-        "before": lists(hashes[firsts[:, 1:]], np.diff(firsts) < 0),
-        "after": lists(hashes[stops[:, 1:] - 1], np.diff(stops) > 0),
-        **{name: lists(values, np.ones(values.shape, bool)) for name, values in more.items()},
+        "digest_high": found.digests[sides.runs, 0],
+        "digest_low": found.digests[sides.runs, 1],
+        "is_after": sides.is_after,
+        "neighbours": _lists(passed, np.diff(sides.borders) != 0),
+        **more,
     }
-    bounds = np.searchsorted(found.owners[chosen], np.arange(len(found.words.text_starts)))
+    bounds = np.searchsorted(found.owners[sides.runs], np.arange(len(found.words.text_starts)))
     return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
 
 
+def _lists(values: np.ndarray, exist: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(bounds_of(exist.sum(axis=1)), values[exist].astype(np.int32))
+
+
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         removed = [_merged([(span["start"], span["end"]) for span in own]) for own in batch["removed"].to_pylist()]
