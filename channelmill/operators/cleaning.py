@@ -50,6 +50,22 @@ def clean(landed: DataFrame, kind: Kind, within: Sequence[str] = RUN) -> DataFra
     return with_length(latest_per_key(usable_rows(landed, kind), [kind.id_column, *within], WITHIN_RUN))
 
 
+def tally(landed: DataFrame, kind: Kind, *totals: Column) -> DataFrame:
+    """Choose the rows that `clean` keeps and, in the same pass, aggregate `totals` over all rows.
+
+    Each id of a run gives one row with its `winner`. A run's unusable rows together give one without.
+    """
+    typed = with_time(landed)
+    groups = typed.groupBy(*RUN, F.when(is_usable(kind), F.col(kind.id_column)).alias("usable_id"))
+    winner = F.max_by(F.when(is_usable(kind), F.struct(*kind.fields)), F.struct(*WITHIN_RUN))
+    return groups.agg(winner.alias("winner"), *totals).drop("usable_id")
+
+
+def tallied_rows(tallied: DataFrame) -> DataFrame:
+    """The processed rows in the result of `tally`."""
+    return with_length(tallied.where(F.isnotnull("winner")).select(*RUN, "winner.*"))
+
+
 def clean_all(landed: Mapping[Kind, DataFrame]) -> dict[Kind, DataFrame]:
     return {kind: clean(rows, kind) for kind, rows in landed.items()}
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -92,6 +92,13 @@ def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
         return commit_runs(lake, checked)
 
 
+def publish_cleaned(lake: Lake, cleaned: Mapping[Kind, DataFrame], runs: DataFrame) -> DataFrame:
+    """`publish_runs` for rows that are `cleaned` and stored already. The `runs` date their loads."""
+    with staging(lake.spark) as stage:
+        started = _logged(lake, stage(runs.select(*RUN, *_ROUTE)), "started")
+        return commit_runs(lake, _check(lake, cleaned, started, stage))
+
+
 @contextmanager
 def checked_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame) -> Iterator[CheckedRuns]:
     """Clean and check `runs`, whose columns their verdicts keep, and store the reports.
@@ -100,28 +107,36 @@ def checked_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
     that every table receives.
     """
     spark = lake.spark
-
-    def log(of: DataFrame, message: str) -> DataFrame:
-        lake.log.append(log_records(of, SERVICE, "INFO", message))
-        return of
-
     with staging(spark) as stage:
 
         def stage_clean(kind: Kind) -> DataFrame:
             return stage(clean(landed[kind], kind).drop("line_no", *set(runs.columns) - set(RUN)))
 
         steps = {kind: partial(stage_clean, kind) for kind in landed}
-        cleaned, started = together(spark, lambda: in_parallel(spark, steps), lambda: log(stage(runs), "started"))
-        outcomes, refusable, run_count = together(
-            spark,
-            lambda: stage(evaluate_kinds(cleaned, started)),
-            lambda: stage(_with_null_column(started, cleaned)),
-            lambda: log(started, "read, typed and cleaned").count(),
-        )
-        verdicts, _ = together(
-            spark, lambda: stage(_verdicts(refusable, outcomes)), lambda: report_outcomes(lake, outcomes, "cleaned")
+        cleaned, started = together(
+            spark, lambda: in_parallel(spark, steps), lambda: _logged(lake, stage(runs), "started")
         )
-        yield CheckedRuns(cleaned, outcomes, verdicts, run_count)
+        yield _check(lake, cleaned, started, stage)
+
+
+def _logged(lake: Lake, runs: DataFrame, message: str) -> DataFrame:
+    lake.log.append(log_records(runs, SERVICE, "INFO", message))
+    return runs
+
+
+def _check(
+    lake: Lake, cleaned: Mapping[Kind, DataFrame], runs: DataFrame, stage: Callable[[DataFrame], DataFrame]
+) -> CheckedRuns:
+    outcomes, refusable, run_count = together(
+        lake.spark,
+        lambda: stage(evaluate_kinds(cleaned, runs)),
+        lambda: stage(_with_null_column(runs, cleaned)),
+        lambda: _logged(lake, runs, "read, typed and cleaned").count(),
+    )
+    verdicts, _ = together(
+        lake.spark, lambda: stage(_verdicts(refusable, outcomes)), lambda: report_outcomes(lake, outcomes, "cleaned")
+    )
+    return CheckedRuns(cleaned, outcomes, verdicts, run_count)
 
 
 def commit_runs(lake: Lake, checked: CheckedRuns) -> DataFrame:

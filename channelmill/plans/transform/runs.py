@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import record
+from channelmill.functions.columns import record, total
 from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN, VIDEO, RunRejectedError
-from channelmill.operators.frames import with_artists
+from channelmill.operators.cleaning import tallied_rows, tally
+from channelmill.operators.frames import stack_kinds, with_artists
 from channelmill.plans.extract.harvest import Harvest, land_runs
 from channelmill.plans.landing.files import line_counts, restore_files
-from channelmill.plans.transform.publishing import publish_runs, routed, warehouse_rows
+from channelmill.plans.transform.publishing import publish_cleaned, publish_runs, routed, warehouse_rows
 from channelmill.sinks import warehouse
-from channelmill.sources.landing import landed_rows, read_file, read_lines, read_run_folders
+from channelmill.sources.landing import landed_rows, read_file, read_lines, read_run_folders, rows_and_blanks
 from channelmill.sources.tables import read_table
-from channelmill.workspace import in_parallel, materialize, together
+from channelmill.workspace import in_parallel, materialize, staging, together
 
 HARVEST_OUTCOMES = "harvest_outcomes"
 
@@ -28,6 +29,26 @@ def publish_files(lake: Lake, file_lines: DataFrame, runs: DataFrame) -> DataFra
     return publish_runs(lake, typed, runs)
 
 
+def publish_found_runs(lake: Lake, file_lines: DataFrame, artists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publish whatever runs the lines belong to; return their counts of lines, and their outcomes.
+
+    The runs are found and their lines counted while these are typed and cleaned, so each file is read once.
+    """
+    first_landed = F.min("ingested_at").alias("ingested_at")
+    with staging(lake.spark) as stage:
+
+        def stage_tally(kind: Kind) -> DataFrame:
+            lines = F.count_if(~F.col("blank")).alias("lines")
+            return stage(tally(rows_and_blanks(file_lines, kind), kind, first_landed, lines))
+
+        tallies = in_parallel(lake.spark, {kind: partial(stage_tally, kind) for kind in KINDS})
+        counts = [total(F.when(F.col("kind") == k.name, F.col("lines"))).alias(f"{k.name}_lines") for k in KINDS]
+        by_run = stack_kinds({kind: tallied.drop("winner") for kind, tallied in tallies.items()}).groupBy(*RUN)
+        runs = materialize(with_artists(by_run.agg(first_landed, *counts), artists))
+        cleaned = {kind: tallied_rows(tallied) for kind, tallied in tallies.items()}
+        return runs, publish_cleaned(lake, cleaned, routed(runs))
+
+
 def transform_files(
     spark: SparkSession,
     channel_path: str,
@@ -73,22 +94,17 @@ def transform_and_publish_runs(
     """
     lake = Lake(spark, lake_dir, landing_dir=input_dir, processed_dir=processed_dir, report_dir=report_dir)
     artists = read_table(spark, data_dir, "channel_runs", workflow)
-
-    def count_runs(lines: DataFrame) -> DataFrame:
-        return materialize(with_artists(line_counts(lines), artists))
-
     if input_dir is None:
         archived = read_table(spark, data_dir, "landing_lines", workflow)
         archived = archived if channel is None else archived.where(F.col("channel") == channel)
         runs, file_lines = together(
             spark,
-            lambda: count_runs(archived),
+            lambda: materialize(with_artists(line_counts(archived), artists)),
             lambda: read_run_folders(restore_files(archived, lake.landing_dir).where("lines > 0"), lake.landing_dir),
         )
+        verdicts = publish_files(lake, file_lines, routed(runs))
     else:
-        file_lines = read_lines(spark, input_dir, channel, workflow)
-        runs = count_runs(file_lines)
-    verdicts = publish_files(lake, file_lines, routed(runs))
+        runs, verdicts = publish_found_runs(lake, read_lines(spark, input_dir, channel, workflow), artists)
 
     by_kind = [
         record(kind=F.lit(kind.name), rows_read=f"{kind.name}_lines", rows_clean=f"{kind.name}_rows") for kind in KINDS

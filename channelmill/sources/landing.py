@@ -90,7 +90,7 @@ def type_lines(lines: DataFrame, kind: Kind) -> DataFrame:
     return parsed.select(*lines.columns, "object.*", F.col("object").isNull().alias("broken"))
 
 
-def landed_rows(file_lines: DataFrame, kind: Kind) -> DataFrame:
+def landed_rows(file_lines: DataFrame, kind: Kind, *carried: str) -> DataFrame:
     """Turn the result of `read_lines` into the landed rows of one kind, ready for cleaning.
 
     Files are read in splits, which do not know how many lines precede them. `line_no` is therefore not
@@ -98,4 +98,11 @@ def landed_rows(file_lines: DataFrame, kind: Kind) -> DataFrame:
     """
     own = file_lines.where(F.col("kind") == kind.name)
     placed = own.withColumn("line_no", record(split="file_split", row=F.monotonically_increasing_id()))
-    return type_lines(placed, kind).select(*RUN, "line_no", "ingested_at", *kind.fields)
+    return type_lines(placed, kind).select(*RUN, "line_no", "ingested_at", *kind.fields, *carried)
+
+
+def rows_and_blanks(file_lines: DataFrame, kind: Kind) -> DataFrame:
+    """Like `landed_rows`, but a `blank` line gives a row of nulls too, so that a run of only such lines is seen."""
+    blank = is_blank("line_text")
+    filled = file_lines.withColumns({"blank": blank, "line_text": F.when(blank, "{}").otherwise(F.col("line_text"))})
+    return landed_rows(filled, kind, "blank")

@@ -95,6 +95,33 @@ def test_a_stopped_rerun_changes_nothing_and_a_finished_one_replaces_its_run(spa
     assert lake.reports("cleaned").read(OUTCOMES).count() == 20
 
 
+def test_files_found_in_a_folder_are_counted_and_cleaned_in_one_reading(spark, tables, lake, tmp_path, configure):
+    def video_line(title: str, published: str) -> dict:
+        return line("w1", "video", json.dumps({"video_id": "v1", "title": title, "published_at": published}))
+
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    folder, padding = str(tmp_path / "found"), 8_000_000
+    configure({"spark.sql.files.minPartitionNum": 1})
+    again = [video_line("tied, later line", PUBLISHED), video_line("older", "2020"), video_line("untimed", "unknown")]
+    junk = [line("w1", "video", "{cut"), line("w1", "video", " " * padding), line("only_blanks", "comment", " ")]
+    restore_files(frame(spark, "landing_lines", again + junk), folder)
+    tables.add("channel_runs", started_run("w1"))
+    channels = tmp_path / "found/channel=c/workflow=w1/raw_data/data_channel.json"
+    channels.write_text(json.dumps({"channel_id": "c", "published_at": PUBLISHED}))
+
+    before = bytes_read()
+    result = transform_and_publish_runs(spark, tables.dir, lake.root, input_dir=folder)
+    assert padding < bytes_read() - before < 2 * padding
+    assert tuples(result.where("kind = 'video'"), "workflow", "status", "rows_read", "rows_published") == [
+        ("only_blanks", "failed_quality", 0, 0),
+        ("w1", "published", 4, 1),
+    ]
+    assert tuples(lake.catalog.table("warehouse_video"), "title") == [("tied, later line",)]
+
+
 def test_the_whole_way_from_responses_records_each_outcome_and_can_be_repeated(spark, tables, lake):
     for workflow, slug in {"sound": "artist", "no_artist": None, "untimed": "artist", "refused": "artist"}.items():
         tables.add_answered_run(workflow, slug)
