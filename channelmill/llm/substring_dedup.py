@@ -103,8 +103,8 @@ def remove_repeats(
     Occurrences are ordered by `rank`, any sortable expression over `docs`, then by id, then by their place in the
     text. Null ranks and ids come last, and a hash of the text orders rows that share an id. Rows with the same id
     and text are one document, not copies of each other. The cut of a run is widened for as long as its neighbours
-    equal those of the run that stays, so a passage goes from its first word to its last. A null text is empty and
-    has no units.
+    equal those of the run that stays, so a passage shared with that text goes from its first word to its last. Up to
+    `Units.margin` words beyond it, shared only with other copies, may stay. A null text is empty and has no units.
 
     Returns for each row `doc_id`, the remaining `text`, `has_repeats`, `removed_chars`, the `longest_removed` stretch,
     and in `removed` the spans that were cut, in code points of the original text, end exclusive.
