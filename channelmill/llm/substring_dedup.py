@@ -19,7 +19,7 @@ from channelmill.llm.bloom import BloomFilter
 from channelmill.llm.documents import DOC, bounds_of, keyed_texts, portions
 from channelmill.llm.words import Words
 from channelmill.operators.skew import lookup, salted_lookup
-from channelmill.workspace import scratch_path
+from channelmill.workspace import scratch_path, staging
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = f"{DOC}, text string, removed array<struct<start bigint, end bigint>>"
@@ -31,16 +31,19 @@ _SIDE = "digest_high bigint, digest_low bigint, is_after boolean, neighbours arr
 class Units:
     """What counts as a unit of text. Units are equal if their words are, without case and punctuation.
 
-    Each line, or with `paragraphs` each run of lines between wordless ones, is a unit if it has `min_words`
-    words; shorter ones repeat by chance. A passage pasted into the middle of a line would escape that, so runs
-    of `run_words` words are units too. Their starts are chosen by winnowing (Schleimer et al., 2003), which
-    makes any two copies of `passage_words` words share a run. `passage_words=None` turns the runs off.
+    Each line that has words, or with `paragraphs` each run of such lines, is a unit. One of fewer than `min_words`
+    words may repeat by chance, so its copies are cut only if the corpus has it in `frequent_from` places or more.
+
+    A passage pasted into the middle of a line would escape that, so runs of `run_words` words are units too. Their
+    starts are chosen by winnowing (Schleimer et al., 2003), which makes any two copies of `passage_words` words
+    share a run. `passage_words=None` turns the runs off.
     """
 
     paragraphs: bool = False
     min_words: int = 6
     passage_words: int | None = 50
     run_words: int = 35
+    frequent_from: int = 10
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or self.run_words < 3 or (self.passage_words or self.run_words) < self.run_words:
@@ -104,22 +107,25 @@ def remove_repeats(
     text. Null ranks and ids come last, and a hash of the text orders rows that share an id. Rows with the same id
     and text are one document, not copies of each other. The cut of a run is widened for as long as its neighbours
     equal those of the run that stays, so a passage shared with that text goes from its first word to its last. Up to
-    `Units.margin` words beyond it, shared only with other copies, may stay. A null text is empty and has no units.
+    `Units.margin` words beyond it, shared only with other copies, may stay. So do short lines that are not frequent
+    (see `Units`). A null text is empty and has no units.
 
     Returns for each row `doc_id`, the remaining `text`, `has_repeats`, `removed_chars`, the `longest_removed` stretch,
     and in `removed` the spans that were cut, in code points of the original text, end exclusive.
 
     The winner of a digest is an aggregate, and only winners travel back to their documents, where the units are
     found again. So a line that stands in a third of the corpus costs one shuffled row for each task. Only the runs
-    at the edges of a cut meet their winners, in a salted join.
+    at the edges of a cut meet their winners, and only short lines their counts, both in salted joins.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs, id_col, text_col, rank=F.lit(0) if rank is None else rank)
-    marked = lookup(texts.drop("rank"), _winners(texts, units, rank is not None), "doc", "left").mapInArrow(
-        partial(_mark_losers, units),
-        f"{_CUT}, copied array<struct<{_SIDE}>>, edges array<struct<{_SIDE}, places array<int>>>",
-    )
     path = scratch_path(spark, "marked")
-    marked.write.parquet(path, compression="zstd")
+    with staging(spark) as stage:
+        spared = _chance_repeats(stage(_occurrences(texts, units, only_short=True).drop("rank")), units)
+        marked = lookup(texts.drop("rank"), _winners(texts, units, rank is not None, spared), "doc", "left").mapInArrow(
+            partial(_mark_losers, units),
+            f"{_CUT}, copied array<struct<{_SIDE}>>, edges array<struct<{_SIDE}, places array<int>>>",
+        )
+        marked.write.parquet(path, compression="zstd")
     marked, is_open = spark.read.schema(marked.schema).parquet(path), F.size("edges.digest_low") > 0
     uncut = lookup(marked.where(is_open), _widened_cuts(marked), "doc", "left")
     uncut = uncut.select("doc", "text", F.concat("removed", F.coalesce("wider", F.array())).alias("removed"))
@@ -135,17 +141,31 @@ def remove_repeats(
     )
 
 
-def _winners(texts: DataFrame, units: Units, is_ranked: bool) -> DataFrame:
-    """For each `doc` the units that it has `kept`: twice a unit's number, and one more if it has copies."""
+def _occurrences(texts: DataFrame, units: Units, only_short: bool = False) -> DataFrame:
     rank_type = texts.schema["rank"].dataType.simpleString()
-    occurrences = texts.mapInArrow(
-        partial(_list_units, units), f"{DOC}, rank {rank_type}, number int, digest_high bigint, digest_low bigint"
+    return texts.mapInArrow(
+        partial(_list_units, units, only_short),
+        f"{DOC}, rank {rank_type}, number int, digest_high bigint, digest_low bigint",
     )
+
+
+def _chance_repeats(short: DataFrame, units: Units) -> DataFrame:
+    """The occurrences of `short` lines that repeat without being frequent. Repeated rows count once."""
+    digest = ["digest_high", "digest_low"]
+    counted = short.distinct().groupBy(*digest).count()
+    return salted_lookup(short, counted.where(F.col("count").between(2, units.frequent_from - 1)), digest)
+
+
+def _winners(texts: DataFrame, units: Units, is_ranked: bool, spared: DataFrame) -> DataFrame:
+    """For each `doc` the units that it has `kept`: twice a unit's number, and one more if it wins over copies."""
+    occurrences = _occurrences(texts, units)
     order = {"unranked": F.isnull("rank"), "rank": "rank"} if is_ranked else {}
     place = record(**order, no_id=F.isnull("doc.doc_id"), doc_id="doc.doc_id", text_hash="doc.text_hash", n="number")
     has_copies = (F.count("*") > 1).cast("int").alias("has_copies")
     winners = occurrences.groupBy("digest_high", "digest_low").agg(F.min(place).alias("first"), has_copies)
-    kept = winners.groupBy("first.doc_id", "first.text_hash").agg(F.expr("collect_list(2 * first.n + has_copies) kept"))
+    entries = winners.selectExpr("first.doc_id", "first.text_hash", "2 * first.n + has_copies AS entry")
+    entries = entries.union(spared.selectExpr("doc.doc_id", "doc.text_hash", "2 * number"))
+    kept = entries.groupBy("doc_id", "text_hash").agg(F.collect_list("entry").alias("kept"))
     return kept.select(F.struct("doc_id", "text_hash").alias("doc"), "kept")
 
 
@@ -169,8 +189,7 @@ def _blocks(words: Words, units: Units) -> np.ndarray:
     edges = np.flatnonzero(np.append(opens, True))
     first, stop = edges[:-1], edges[1:]
     line_starts = np.append(0, words.line_ends + 1)
-    blocks = np.stack([first, stop, line_starts[lines[first]], line_starts[lines[stop - 1] + 1]])
-    return blocks[:, stop - first >= units.min_words]
+    return np.stack([first, stop, line_starts[lines[first]], line_starts[lines[stop - 1] + 1]])
 
 
 def _runs(words: Words, units: Units) -> np.ndarray:
@@ -217,10 +236,10 @@ def _find_units(texts: list[str], units: Units) -> _Occurrences:
     return _Occurrences(words, owners, numbers.astype(np.int32), *(column[apart] for column in columns))
 
 
-def _list_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_units(units: Units, only_short: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         found = _find_units(batch["text"].to_pylist(), units)
-        yield pa.record_batch(
+        listed = pa.record_batch(
             {
                 "doc": batch["doc"].take(found.owners),
                 "rank": batch["rank"].take(found.owners),
@@ -229,6 +248,7 @@ def _list_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
                 "digest_low": found.digests[:, 1],
             }
         )
+        yield listed.filter(~found.is_run & (found.stops - found.firsts < units.min_words)) if only_short else listed
 
 
 def _mark_losers(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,20 @@ def test_lines_equal_a_walk_through_the_corpus_in_order(spark):
     assert cleaned(spark, rows[::-1], units=Units(passage_words=None)) == expected
 
 
+def test_frequent_short_lines_stay_once_and_chance_repeats_stay_everywhere(spark):
+    # The footer is made up for the test.
+    footer = "Home\nAll rights reserved.\nReleased under the MIT license\n"
+    own = {n: f"{prose(n, 8)}\n" + "Thank you\n" * (n > 0) for n in range(10)}
+    rows = [(n, text + footer) for n, text in own.items()]
+    assert cleaned(spark, rows) == own | {0: own[0] + footer}
+    assert cleaned(spark, rows, rank=-F.col("doc_id")) == own | {9: own[9] + footer}
+
+
+def test_a_short_line_is_frequent_by_its_places_and_not_by_repeated_rows(spark):
+    rows = [*[(1, "Thank you")] * 30, (None, "Thank you"), (2, "Read more\n" * 10)]
+    assert cleaned(spark, rows) == {1: "Thank you", None: "Thank you", 2: "Read more\n"}
+
+
 def test_units_are_normalised_and_spans_point_into_the_original(spark):
     shouted = f"  {LINE.upper().replace(' ', ',  ')}!\r\n"
     rows = [(1, LINE), (2, f"😀 Größe\n{shouted}The end")]
