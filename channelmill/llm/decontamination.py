@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from channelmill.workspace import materialize, staging
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _COUNT_SLOTS = 2**16
+_NGRAM = "struct<seed bigint, at bigint, bits double, is_anchor boolean>"
 _PLACED_WORD = np.dtype([("hash", "<u8"), ("start", "<i4"), ("end", "<i4")])
 _ALIGNED = pa.schema(
     {"row": pa.int64(), "score": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -34,8 +36,9 @@ class Search:
     """Which n-grams seed an alignment, and which alignments count as a copy.
 
     A run of `seed_words` words is rare if its words' frequencies in the corpus give it at least `rare_bits` of
-    surprise, and at most `rare_items` items hold it. The n-gram's own count would not do, since an item's n-grams
-    are the more frequent the worse it leaked. Every item also keeps its `min_seeds` rarest n-grams.
+    surprise, however many items hold it. The n-gram's own count would not do, since an item's n-grams are the more
+    frequent the worse it leaked. Every item also keeps its `min_seeds` rarest n-grams, and the rarest of each
+    stretch that is long enough to count as a copy by itself.
 
     An alignment counts if it has `min_similarity` of the score of a perfect copy, but no less than that of
     `min_words` equal words. A whole item and the score of `enough_words` equal words always count.
@@ -43,7 +46,6 @@ class Search:
 
     seed_words: int = 3
     rare_bits: float = 24.0
-    rare_items: int = 16
     min_seeds: int = 4
     min_similarity: float = 0.4
     min_words: int = 7
@@ -91,18 +93,17 @@ def find_leaks(
     words match nothing. Repeated rows of either table give one row, and null ids are ids like any other.
 
     Neither table is broadcast. A Bloom filter of at most 32 MB keeps all text that is far from a seed out of the
-    shuffles; if the benchmark outgrows it, more passages reach the join, which gives the same result.
+    shuffles; if the benchmark outgrows it, more passages reach the join, which gives the same result. Items with the
+    same words are seeded and aligned as one, and get their ids back at the end.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs, id_col, text_col)
     with staging(spark) as stage:
         surprise = spark.sparkContext.broadcast(_word_surprise(texts))
-        items = keyed_texts(items, "item_id", "text").distinct()
-        items = stage(
-            items.mapInArrow(
-                partial(_prepare_items, search, surprise),
-                f"{DOC}, item_words binary, length bigint, seeds array<struct<seed bigint, at bigint, bits double>>",
-            ).withColumnRenamed("doc", "item")
+        prepared = keyed_texts(items, "item_id", "text").distinct().mapInArrow(
+            partial(_prepare_items, search, surprise), f"{DOC}, item_words binary, length bigint, seeds array<{_NGRAM}>"
         )
+        prepared = stage(prepared.withColumn("item", F.unhex(F.md5("item_words"))))
+        items = stage(prepared.drop("doc").dropDuplicates(["item"]))
         seeds = stage(_rare_seeds(items, search))
         passages = texts.mapInArrow(
             partial(_seeded_passages, search, SeedFilter.of(seeds)),
@@ -119,8 +120,9 @@ def find_leaks(
         window = F.substring("passage_words", F.greatest(F.col("band") - 1, F.lit(0)) * band_bytes + 1, 4 * band_bytes)
         aligned = paired.select("doc", "item", "item_words", window.alias("window")).mapInArrow(
             partial(_align_windows, search),
-            f"{DOC}, item_id bigint, score bigint, similarity double, start bigint, end bigint",
+            f"{DOC}, item binary, score bigint, similarity double, start bigint, end bigint",
         )
+        aligned = salted_lookup(stage(aligned), prepared.selectExpr("item", "doc.doc_id AS item_id"), "item")
         best = F.min(record(lost=-F.col("score"), score="score", similarity="similarity", start="start", end="end"))
         leaks = aligned.groupBy("doc", "item_id").agg(best.alias("best"))
         return materialize(leaks.select("doc", "item_id", "best.*").drop("lost"))
@@ -186,14 +188,27 @@ def _count_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"slot": np.flatnonzero(counts), "words": counts[counts > 0]})
 
 
+def _anchors(search: Search, lengths: np.ndarray, owners: np.ndarray, at: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether each n-gram is the rarest of some stretch of its item whose words alone would count as a copy."""
+    stretches = np.ceil([search.needed_score(length) / MATCH for length in lengths]).astype(np.int64)
+    stretches, is_anchor = np.maximum(stretches[owners], search.seed_words), np.zeros(len(bits), bool)
+    for stretch in np.unique(stretches):
+        firsts = np.flatnonzero((stretches == stretch) & (at + stretch <= lengths[owners]))
+        is_anchor[firsts + sliding_window_view(bits, stretch - search.seed_words + 1)[firsts].argmax(axis=1)] = True
+    return is_anchor
+
+
 def _prepare_items(search: Search, surprise: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         words = Words.of(batch["text"].to_pylist())
         bounds, (places, ngrams) = words.bounds(), words.ngrams(search.seed_words)
         word_bits = surprise.value[_slots(words)]
         bits = sum(word_bits[places + step] for step in range(search.seed_words))
+        owners = words.owners()[places]
+        at = places - bounds[owners]
         seeds = pa.StructArray.from_arrays(
-            [ngrams.view(np.int64), places - bounds[words.owners()[places]], bits], ["seed", "at", "bits"]
+            [ngrams.view(np.int64), at, bits, _anchors(search, np.diff(bounds), owners, at, bits)],
+            ["seed", "at", "bits", "is_anchor"],
         )
         yield pa.record_batch(
             {
@@ -208,11 +223,11 @@ def _prepare_items(search: Search, surprise: Broadcast, batches: Iterable[pa.Rec
 def _rare_seeds(items: DataFrame, search: Search) -> DataFrame:
     ngrams = items.select("item", "length", F.inline("seeds"))
     # An n-gram that repeats within an item seeds from its first place only.
-    ngrams = ngrams.groupBy("item", "length", "seed").agg(F.min("at").alias("at"), F.min("bits").alias("bits"))
-    ngrams = salted_lookup(ngrams, ngrams.groupBy("seed").agg(F.count("*").alias("items")), "seed")
-    crowd = F.greatest("items", F.lit(search.rare_items))
-    rarity = F.row_number().over(Window.partitionBy("item").orderBy(crowd, F.desc("bits"), "at"))
-    is_rare = (F.col("bits") >= search.rare_bits) & (F.col("items") <= search.rare_items)
+    ngrams = ngrams.groupBy("item", "length", "seed").agg(
+        F.min("at").alias("at"), F.min("bits").alias("bits"), F.bool_or("is_anchor").alias("is_anchor")
+    )
+    rarity = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("bits"), "at"))
+    is_rare = (F.col("bits") >= search.rare_bits) | F.col("is_anchor")
     chosen = ngrams.withColumn("rarity", rarity).where(is_rare | (F.col("rarity") <= search.min_seeds))
     return chosen.select("seed", "item", "at", "length")
 
@@ -266,6 +281,5 @@ def _align_windows(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterato
                 found.append((row, score, score / (MATCH * len(item)), *extent))
         rows, *figures = pa.array(found, pa.struct(_ALIGNED)).flatten()
         yield pa.record_batch(
-            [batch["doc"].take(rows), batch["item"].field("doc_id").take(rows), *figures],
-            ["doc", "item_id", *_ALIGNED.names[1:]],
+            [batch["doc"].take(rows), batch["item"].take(rows), *figures], ["doc", "item", *_ALIGNED.names[1:]]
         )

@@ -97,6 +97,24 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark):
     assert drop_contaminated(frame(spark, rows), items(spark, (1, ITEM))).isEmpty()
 
 
+def test_partial_and_edited_leaks_are_found_for_every_copy_and_variant_of_an_item(spark):
+    words = ITEM.split()
+    asked = [(n, ITEM.upper() if n % 2 else ITEM) for n in range(20)]
+    asked += [(n, f"{ITEM} {prose(('variant', n), 6)}") for n in range(20, 40)]
+    texts = [edited(ITEM, 4), *(" ".join(words[at : at + 13]) for at in range(18))]
+    leaks = find_leaks(frame(spark, [*enumerate(texts), (99, prose(99, 5_000))]), items(spark, *asked))
+    expected = [(n, k, plain_score(q.lower().split(), text.split())) for n, text in enumerate(texts) for k, q in asked]
+    assert tuples(leaks.select("doc.doc_id", "item_id", "score")) == expected
+
+
+def test_a_stretch_of_common_words_that_counts_as_a_copy_has_a_seed(spark):
+    common = prose("common", 13).split()
+    asked = [(1, f"{ITEM} {' '.join(common)}"), (2, f"{' '.join(common[:8])} {prose('rare', 12)}")]
+    rows = [(1, " ".join(common)), (2, " ".join(common[:8])), (3, " ".join(f"{word} " * 2_000 for word in common))]
+    leaks = find_leaks(frame(spark, rows), items(spark, *asked))
+    assert tuples(leaks.select("doc.doc_id", "item_id", "score")) == [(1, 1, 26), (1, 2, 16), (2, 2, 16)]
+
+
 def test_odd_rows_and_odd_items(spark, odd, empty):
     tail = " ".join(prose("very long", 60_000).split()[-20:])
     asked = [(1, None), (2, ""), (3, "One"), (None, prose("no id", 30)), (4, tail), *[(5, prose("other text", 5))] * 2]
