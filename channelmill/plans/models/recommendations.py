@@ -1,4 +1,4 @@
-"""Suggesting channels to comment authors, from the channels that other authors reached one after another."""
+"""Suggesting channels to comment authors, from the channels that share authors with their own."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from channelmill.functions.columns import record
 from channelmill.lake import Lake
 from channelmill.model import COMMENT
 from channelmill.operators.cleaning import with_time
+from channelmill.operators.cooccurrence import shared_groups
 from channelmill.operators.frames import union_all
 from channelmill.operators.ranking import top_per_group
 from channelmill.operators.sequences import ordered_groups
@@ -50,18 +51,14 @@ def _popularity(known: DataFrame) -> DataFrame:
 def _similar_channels(known: DataFrame, popularity: DataFrame) -> DataFrame:
     """For each `source` channel, the channels that go with it, numbered by `nearness`.
 
-    An author's links form a path through the channels, and `similarity` is the cosine of the authors who step
-    from one channel to the other. Every link takes part, and the work is linear even for an author who is everywhere.
+    `similarity` is the cosine of the two channels' sets of authors, so every shared author counts. Only channels
+    that share one meet. An author's work is the square of their channels, and is spread over tasks in tiles.
     """
-    later = known.selectExpr("author", "channel AS later", "step - 1 AS step")
-    both_ways = F.array(record(source="channel", channel="later"), record(source="later", channel="channel"))
-    counted = known.join(later, ["author", "step"]).select(F.inline(both_ways)).groupBy("source", "channel").count()
-    sources = popularity.selectExpr("channel AS source", "authors AS source_authors")
-    cosines = materialize(
-        lookup(lookup(counted, sources, "source"), popularity, "channel").selectExpr(
-            "source", "channel", "place", "count / sqrt(source_authors * double(authors)) AS similarity"
-        )
+    both_ways = F.array(record(source="a", channel="b"), record(source="b", channel="a"))
+    pairs = shared_groups(known, "author", "channel").select(
+        F.inline(both_ways), F.expr("shared / sqrt(size_a * double(size_b)) AS similarity")
     )
+    cosines = materialize(lookup(pairs, popularity.drop("authors"), "channel"))
     nearest_first = ordered_groups(cosines.withColumn("less", -F.col("similarity")), ["source"], ["less", "place"])
     return materialize(nearest_first.with_running_total(nearness=F.lit(1)).rows)
 

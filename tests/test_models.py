@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import mean, median
 
 import numpy as np
@@ -106,7 +107,7 @@ def test_suggestions_equal_a_ranking_of_all_channels_and_beat_popularity(spark,
     held_out = {author: channels.pop() for author, channels in links.items() if len(channels) >= 3}
     authors = Counter(channel for channels in links.values() for channel in channels)
     popular = sorted(authors, key=lambda channel: (-authors[channel], channel))
-    close = Counter(both for own in links.values() for both in zip(own, own[1:]))
+    close = Counter(both for own in links.values() for both in combinations(own, 2))
     suggested = defaultdict(list)
     for author, rank, channel, hidden in tuples(recommendations.recommend_channels(spark, data_dir, lake.root)):
         suggested[author].append(channel)
@@ -135,6 +136,15 @@ def test_an_authors_oldest_link_can_decide_a_suggestion(spark, tables):
     assert tuples(best, "author_display_name", "channel")[:2] == [("@a", "x"), ("@b", "y")]
 
 
+def test_a_shared_author_counts_however_far_apart_the_visits_were(spark, tables):
+    paths = {"@a": "a", "@b": "a1234bz", "@c": "12", "@d": "34"}
+    visits = [(author, step, name) for author, path in paths.items() for step, name in enumerate(path)]
+    rows = (comment("w", "m", author_display_name=a, channel=c, published_at=f"202{step}") for a, step, c in visits)
+    tables.add("landed_comments", *rows)
+    best = recommendations.recommend_channels(spark, tables.dir).where("suggestion_rank = 1")
+    assert tuples(best, "author_display_name", "channel")[0] == ("@a", "b")
+
+
 def test_held_out_values_change_no_estimate(spark, tables, redelivered):
     for own, secret in ((tables, 1), (redelivered, 50)):
         own.add(
