@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelmill.functions.columns import total
@@ -12,7 +12,7 @@ from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean
 from channelmill.operators.frames import union_all, workflow_batches
 from channelmill.operators.skew import lookup
-from channelmill.settings import SHUFFLE_TASKS, TARGET_FILE_BYTES
+from channelmill.settings import ROWS_PER_FILE, TARGET_FILE_BYTES
 from channelmill.sinks.deliveries import changed_runs
 from channelmill.sinks.loads import LOAD_ID
 from channelmill.sinks.runs import COMMITS, RunTables
@@ -39,6 +39,13 @@ def _inventory(rows: DataFrame, partition: str, columns: list[str]) -> DataFrame
     )
 
 
+def _wanted_files(spark: SparkSession) -> Column:
+    """The files that a partition needs. Rows that compress well would overfill a task long before they fill a file."""
+    by_bytes = F.col("bytes") / TARGET_FILE_BYTES.get(spark)
+    by_rows = F.col("rows") / ROWS_PER_FILE.get(spark)
+    return F.ceil(F.greatest(by_bytes, F.least(by_rows, 4 * by_bytes)))
+
+
 def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFrame:
     """Rewrite the partitions that have more files than their size needs; return each one's earlier `files`.
 
@@ -47,20 +54,20 @@ def compact_partitions(tables: RunTables, name: str, partition: str) -> DataFram
     """
     version, stored = tables.folder.version(), tables.read(name, with_files=True)
     columns = stored.drop("file_path", "file_size").columns
-    wanted = F.ceil(F.col("bytes") / TARGET_FILE_BYTES.get(stored.sparkSession))
+    wanted = _wanted_files(stored.sparkSession)
     before = materialize(_inventory(stored, partition, columns).withColumn("wanted", wanted))
     fragmented = before.where("files > wanted")
     new_files = fragmented.agg(F.sum("wanted")).first()[0]
     if new_files:
         # One row for each partition folder: far less than the file listing that Spark holds for the scan.
-        rows = stored.join(F.broadcast(fragmented.select(partition, "wanted")), partition)
-        slot = F.pmod(F.xxhash64(*columns), "wanted")
-        packed = (
-            rows.repartition(max(new_files, SHUFFLE_TASKS.get(stored.sparkSession)), partition, slot)
-            .select(*columns)
-            .sortWithinPartitions(partition, *RUN)
-        )
-        with tables.replacing(rows, based_on=version) as load:
+        first_file = (F.sum("wanted").over(Window.orderBy(partition)) - F.col("wanted")).alias("first_file")
+        rows = stored.join(F.broadcast(fragmented.select(partition, "wanted", first_file)), partition)
+        # Each file gets a task of its own; a shuffle by hash would put several into some tasks.
+        file_no = (F.col("first_file") + F.pmod(F.xxhash64(*columns), "wanted")).cast("int")
+        packed = rows.repartitionById(new_files, file_no).select(*columns).sortWithinPartitions(partition, *RUN)
+        # Runs without rows are listed too, or they would keep the old loads in use.
+        runs = tables.commits().join(F.broadcast(fragmented.select(partition)), partition)
+        with tables.replacing(runs, based_on=version) as load:
             load.append(name, packed, [partition])
             after = _inventory(load.written(name, with_files=True), partition, columns)
             if not fragmented.join(after, [partition, "rows", "checksum"], "left_anti").isEmpty():

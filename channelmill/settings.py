@@ -37,6 +37,9 @@ LINES_PER_FILE = Setting("spark.channelmill.linesPerFile", 100_000)
 # About how many bytes a file has after compaction.
 TARGET_FILE_BYTES = Setting("spark.channelmill.targetFileBytes", 256 * 1024**2)
 
+# About the most rows of such a file, which one task has to sort. Up to a quarter of those bytes stay in one file.
+ROWS_PER_FILE = Setting("spark.channelmill.rowsPerFile", 1_000_000)
+
 # About how many members of one group are matched with each other in one piece of work.
 TILE_SIZE = Setting("spark.channelmill.tileSize", 256)
 
