@@ -14,6 +14,7 @@ from channelmill.functions.columns import any_of, computed_once
 from channelmill.functions.durations import total_seconds
 from channelmill.functions.times import parse_time
 from channelmill.model import RUN, Kind
+from channelmill.operators.gathering import by_record
 from channelmill.operators.ranking import latest_per_key
 from channelmill.operators.sequences import OrderedGroups, ordered_groups
 
@@ -47,7 +48,15 @@ def usable_rows(landed: DataFrame, kind: Kind) -> DataFrame:
 
 def clean(landed: DataFrame, kind: Kind, within: Sequence[str] = RUN) -> DataFrame:
     """The processed rows of a kind: one usable row for each id in each run."""
-    return with_length(latest_per_key(usable_rows(landed, kind), [kind.id_column, *within], WITHIN_RUN))
+    # Spark sorts by the key, and this order of it puts a record's snapshots side by side.
+    key = [*within[:-1], kind.id_column, *within[-1:]]
+    return with_length(latest_per_key(usable_rows(landed, kind), key, WITHIN_RUN))
+
+
+def clean_stored(landed: DataFrame, kind: Kind, runs: DataFrame | None = None) -> DataFrame:
+    """`clean` for a stored table, or just its distinct `runs`. It counts the rows first, and moves far fewer bytes."""
+    only = None if runs is None else runs.select(*RUN)
+    return by_record(landed, kind.id_column, lambda rows, share: clean(rows, kind, [*share, *RUN]), only)
 
 
 def tally(landed: DataFrame, kind: Kind, *totals: Column) -> DataFrame:

@@ -91,6 +91,8 @@ class RuleSet:
 
 COMPLETENESS_THRESHOLD = 0.90
 
+_COUNTS = ("rows", "good", "judged")
+
 # The rules that every run must pass, in the order in which failures are blamed. A length that cannot be
 # worked out counts as 0, like a missing one. A run has no comments if they are turned off.
 RULE_SETS = {
@@ -117,18 +119,20 @@ def evaluate_rules(
     runs: DataFrame | None = None,
     rule_sets: Mapping[str, RuleSet] = RULE_SETS,
     by: Sequence[str] = RUN,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """One outcome for each run and rule. `frames` maps the name of a kind to its typed rows.
 
     A run is one that has rows of any kind or is listed in `runs`. Each frame is read once, by a single
-    aggregation that measures all of its rules.
+    aggregation that measures all of its rules. Frames that are partitioned by the columns `split_by` are counted
+    where they lie; those must be equal wherever a run repeats a value that should be unique.
     """
     if unknown := sorted(set(frames) - set(rule_sets)):
         raise ValueError(f"No quality rules for {', '.join(unknown)}; known kinds are {', '.join(rule_sets)}.")
     checked = {kind: rule_set.rules for kind, rule_set in rule_sets.items() if kind in frames}
     kinds, rules = zip(*((kind, rule) for kind in checked for rule in checked[kind]))
     outcome = _outcome_columns(kinds, rules, tuple(rule_sets[kind].may_be_empty for kind in kinds))
-    return _count_rows(frames, runs, checked, by).select(*by, *outcome)
+    return _count_rows(frames, runs, checked, by, split_by).select(*by, *outcome)
 
 
 @cache
@@ -139,7 +143,7 @@ def _outcome_columns(kinds: Sequence[str], rules: Sequence[Rule], may_be_empty:
         return F.lit(list(values))[F.col("rule_no")]
 
     kind, column = of_rule(kinds), of_rule(rule.column for rule in rules)
-    rows, good, judged = (F.col(f"counts.{name}") for name in ("rows", "good", "judged"))
+    rows, good, judged = (F.col(f"counts.{name}") for name in _COUNTS)
     enough = (judged == 0) | (ratio(good, judged) >= of_rule(float(rule.at_least) for rule in rules))
     holds = F.when(rows.isNull(), of_rule(may_be_empty)).otherwise(enough)
     complaint = F.when(rows.isNull(), F.format_string("the run has no %s rows", kind)).otherwise(
@@ -161,13 +165,22 @@ def _outcome_columns(kinds: Sequence[str], rules: Sequence[Rule], may_be_empty:
 
 
 def _count_rows(
-    frames: Mapping[str, DataFrame], runs: DataFrame | None, rules: Mapping[str, Sequence[Rule]], by: Sequence[str]
+    frames: Mapping[str, DataFrame],
+    runs: DataFrame | None,
+    rules: Mapping[str, Sequence[Rule]],
+    by: Sequence[str],
+    split_by: Sequence[str],
 ) -> DataFrame:
     """The `counts` for each run and rule, null without rows; `rule_no` numbers the rules through all kinds."""
     counted, in_rule_order = [] if runs is None else [runs.select(*by)], []
     for kind, own_rules in rules.items():
         counts = F.array(*(record(rows=F.count("*"), good=rule.good(), judged=rule.judged()) for rule in own_rules))
-        counted.append(frames[kind].groupBy(*by).agg(counts.alias(f"{kind}_counts")))
+        rows = frames[kind]
+        if split_by:
+            rows = rows.groupBy(*by, *split_by).agg(counts.alias("counts"))
+            of_rules = (F.col("counts")[rule_no] for rule_no in range(len(own_rules)))
+            counts = F.array(*(record(**{name: F.sum(own[name]) for name in _COUNTS}) for own in of_rules))
+        counted.append(rows.groupBy(*by).agg(counts.alias(f"{kind}_counts")))
         none = F.array_repeat(F.lit(None), len(own_rules))
         in_rule_order.append(F.coalesce(F.any_value(f"{kind}_counts", True), none))
     per_run = union_all(counted).groupBy(*by).agg(F.concat(*in_rule_order).alias("counts"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmill.settings import MAX_GROUP_ROWS, SHUFFLE_TASKS, Setting
+from channelmill.settings import MAX_GROUP_ROWS, ROWS_PER_TASK, SHUFFLE_TASKS, Setting
 
 _MAX_LISTED_GROUPS = 10_000
 
@@ -27,6 +27,35 @@ def in_large_group(rows: DataFrame, keys: Sequence[str], limit: Setting = MAX_GR
     return code.isin(codes) if len(codes) <= _MAX_LISTED_GROUPS else F.lit(True)
 
 
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """What `in_large_group` returns and, from the same pass, the number of all rows."""
+    code = F.xxhash64(*keys)
+    if_large = F.when(F.col("count") > MAX_GROUP_ROWS.get(rows.sparkSession), F.col("code")).alias("large")
+    sizes = rows.groupBy(code.alias("code")).count().groupBy(if_large).sum("count")
+    found = sizes.orderBy("large").take(_MAX_LISTED_GROUPS + 2)
+    codes = [large for large, _ in found if large is not None]
+    if len(codes) > _MAX_LISTED_GROUPS:
+        return F.lit(True), rows.count()
+    return code.isin(codes) if codes else None, sum(size for _, size in found)
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    return -(-row_count // ROWS_PER_TASK.get(spark))
+
+
+def deal_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about `row_count` rows by `keys`, so that more rows make more tasks and not larger ones.
+
+    Spark sizes tasks by compressed bytes, which say little of the memory that repetitive rows need. It is left
+    to choose only while the rows fit into one task for each core.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, row_count)
+    if tasks <= min(spark.sparkContext.defaultParallelism, SHUFFLE_TASKS.get(spark)):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be very common, to a `table` with one row per key.
 

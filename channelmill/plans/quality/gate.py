@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ OUTCOMES = "rule_outcomes"
 FAILED_RULE_MESSAGE = "DQ Rule Failed. Data will NOT be committed."
 
 
-def evaluate_kinds(typed: Mapping[Kind, DataFrame], runs: DataFrame | None = None) -> DataFrame:
-    return evaluate_rules({kind.name: rows for kind, rows in typed.items()}, runs)
+def evaluate_kinds(
+    typed: Mapping[Kind, DataFrame], runs: DataFrame | None = None, split_by: Sequence[str] = ()
+) -> DataFrame:
+    return evaluate_rules({kind.name: rows for kind, rows in typed.items()}, runs, split_by=split_by)
 
 
 def report_outcomes(lake: Lake, outcomes: DataFrame, stage: str) -> None:

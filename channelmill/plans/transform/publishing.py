@@ -15,10 +15,10 @@ from channelmill.lake import Lake
 from channelmill.model import KINDS, RUN, Kind
 from channelmill.operators.cleaning import clean
 from channelmill.operators.frames import stack_kinds, union_all
+from channelmill.operators.gathering import SHARE, Gathering, may_broadcast, plan_gathering
 from channelmill.operators.quality import gate
-from channelmill.operators.skew import salted_lookup
 from channelmill.plans.quality.gate import SERVICE, evaluate_kinds, report_outcomes
-from channelmill.settings import LINES_PER_FILE, MAX_BROADCAST_RUNS
+from channelmill.settings import LINES_PER_FILE
 from channelmill.sinks import warehouse
 from channelmill.sinks.loads import Load
 from channelmill.sinks.run_files import run_files, store_at, write_run_files
@@ -30,27 +30,33 @@ RUN_OUTCOMES = "run_outcomes"
 _ROW_COUNTS = {kind.name: f"{kind.name}_rows" for kind in KINDS}
 _ROUTE = ("artist_name_slug", "ingested_at")
 
+# Takes the landed rows of a kind and returns the clean ones.
+Cleaning = Callable[[DataFrame, Kind], DataFrame]
+
 
 @dataclass(frozen=True)
 class CheckedRuns:
-    """The staged clean rows of `run_count` runs, the `outcomes` of their rules, and the `verdicts` on them."""
+    """The staged clean rows of some runs, the `outcomes` of their rules, and the `verdicts` on them.
+
+    If the runs are too many to broadcast, `gatherings` tell how the rows of each kind are shuffled.
+    """
 
     cleaned: Mapping[Kind, DataFrame]
     outcomes: DataFrame
     verdicts: DataFrame
-    run_count: int
+    gatherings: Mapping[Kind, Gathering]
 
     @property
     def are_few(self) -> bool:
         """Whether the verdicts may be broadcast, so that meeting them costs a row no shuffle."""
-        return self.run_count <= MAX_BROADCAST_RUNS.get(self.verdicts.sparkSession)
+        return not self.gatherings
 
     def accepted(self, kind: Kind, *of_run: Column | str) -> DataFrame:
         """The clean rows of the runs that pass, with some columns of their verdicts."""
         passing = self.verdicts.where("status = 'published'").select(*RUN, *of_run)
         if self.are_few:
             return self.cleaned[kind].join(F.broadcast(passing), list(RUN))
-        return salted_lookup(self.cleaned[kind], passing, RUN, spread_by=[kind.id_column])
+        return self.gatherings[kind].meet(self.cleaned[kind], passing).drop(SHARE)
 
     def failing(self, files: DataFrame, status: str) -> CheckedRuns:
         """The same, but with `status` for every run that has a `fault` among `files`."""
@@ -82,13 +88,16 @@ class CheckedRuns:
         return union_all(together(spark, *(partial(write, kind) for kind in KINDS)))
 
 
-def publish_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame) -> DataFrame:
+def publish_runs(
+    lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame, cleaning: Cleaning = clean
+) -> DataFrame:
     """Publish those of `runs` whose `landed` rows pass every check; return the outcome of each.
 
     `runs` names every run of `landed` once, with its `artist_name_slug`. If it has `ingested_at`, that
     dates the run's load in place of the times of its rows.
     """
-    with checked_runs(lake, landed, runs.select(*RUN, *(name for name in _ROUTE if name in runs.columns))) as checked:
+    route = [name for name in _ROUTE if name in runs.columns]
+    with checked_runs(lake, landed, runs.select(*RUN, *route), cleaning) as checked:
         return commit_runs(lake, checked)
 
 
@@ -100,7 +109,9 @@ def publish_cleaned(lake: Lake, cleaned: Mapping[Kind, DataFrame], runs: DataFra
 
 
 @contextmanager
-def checked_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame) -> Iterator[CheckedRuns]:
+def checked_runs(
+    lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame, cleaning: Cleaning = clean
+) -> Iterator[CheckedRuns]:
     """Clean and check `runs`, whose columns their verdicts keep, and store the reports.
 
     The clean rows are staged once, for the length of the block, so the rows that are checked are the very rows
@@ -110,7 +121,7 @@ def checked_runs(lake: Lake, landed: Mapping[Kind, DataFrame], runs: DataFrame)
     with staging(spark) as stage:
 
         def stage_clean(kind: Kind) -> DataFrame:
-            return stage(clean(landed[kind], kind).drop("line_no", *set(runs.columns) - set(RUN)))
+            return stage(cleaning(landed[kind], kind).drop("line_no", *set(runs.columns) - set(RUN)))
 
         steps = {kind: partial(stage_clean, kind) for kind in landed}
         cleaned, started = together(
@@ -127,16 +138,19 @@ def _logged(lake: Lake, runs: DataFrame, message: str) -> DataFrame:
 def _check(
     lake: Lake, cleaned: Mapping[Kind, DataFrame], runs: DataFrame, stage: Callable[[DataFrame], DataFrame]
 ) -> CheckedRuns:
-    outcomes, refusable, run_count = together(
+    plans = {kind: partial(plan_gathering, rows, kind.id_column) for kind, rows in cleaned.items()}
+    gatherings = {} if may_broadcast(runs) else in_parallel(lake.spark, plans)
+    gathered = {kind: gathering.gather(cleaned[kind]) for kind, gathering in gatherings.items()}
+    outcomes, refusable, _ = together(
         lake.spark,
-        lambda: stage(evaluate_kinds(cleaned, runs)),
+        lambda: stage(evaluate_kinds(gathered, runs, [SHARE]) if gathered else evaluate_kinds(cleaned, runs)),
         lambda: stage(_with_null_column(runs, cleaned)),
-        lambda: _logged(lake, runs, "read, typed and cleaned").count(),
+        lambda: _logged(lake, runs, "read, typed and cleaned"),
     )
     verdicts, _ = together(
         lake.spark, lambda: stage(_verdicts(refusable, outcomes)), lambda: report_outcomes(lake, outcomes, "cleaned")
     )
-    return CheckedRuns(cleaned, outcomes, verdicts, run_count)
+    return CheckedRuns(cleaned, outcomes, verdicts, gatherings)
 
 
 def commit_runs(lake: Lake, checked: CheckedRuns) -> DataFrame:
@@ -157,7 +171,7 @@ def commit_runs(lake: Lake, checked: CheckedRuns) -> DataFrame:
             together(lake.spark, lambda: load.append(kind.processed_table, accepted), lambda: load_warehouse(accepted))
         else:
             # A join that shuffles runs once: the processed files keep each row's route, and feed the warehouse.
-            load.append(kind.processed_table, accepted)
+            load.append(kind.processed_table, accepted.sortWithinPartitions("channel", kind.id_column))
             load_warehouse(load.written(kind.processed_table))
         load.narrow(kind.processed_table, kind.processed_columns)
 

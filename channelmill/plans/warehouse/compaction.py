@@ -9,7 +9,7 @@ from channelmill.functions.columns import total
 from channelmill.functions.times import utc_week
 from channelmill.lake import Lake
 from channelmill.model import RUN, VIDEO
-from channelmill.operators.cleaning import clean
+from channelmill.operators.cleaning import clean_stored
 from channelmill.operators.frames import union_all, workflow_batches
 from channelmill.operators.skew import lookup
 from channelmill.settings import ROWS_PER_FILE, TARGET_FILE_BYTES
@@ -86,9 +86,10 @@ def compact_processed_videos(
         # A changed run must also leave the weeks in which it no longer has rows.
         known = [tables.commits().join(changed, list(RUN), "left_semi")] if tables.names() else []
         for condition in workflow_batches(changed, loads):
-            batch = lookup(landed, changed.where(condition), RUN, "left_semi")
-            rows = clean(batch, VIDEO).select(*VIDEO.processed_columns, "week_start")
-            replaced = union_all([batch, *known]).where(condition)
+            batch, runs = landed.where(condition), changed.where(condition)
+            rows = clean_stored(batch, VIDEO, runs).select(*VIDEO.processed_columns, "week_start")
+            delivered = lookup(batch.select(*tables.run_key).distinct(), runs, RUN, "left_semi")
+            replaced = union_all([delivered, *known]).where(condition)
             tables.publish(replaced, {WEEKLY_VIDEOS: rows}, partition_by="week_start")
 
     before = compact_partitions(tables, WEEKLY_VIDEOS, "week_start")

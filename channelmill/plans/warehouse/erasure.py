@@ -77,7 +77,7 @@ def _withdraw_failures(lake: Lake, data_dir: str) -> DataFrame:
         tables.withdraw(doomed)
         deleted = {f"deleted_{kind.name}_rows": F.col(f"{kind.name}_rows") for kind in KINDS}
         lake.log.append(log_records(doomed, SERVICE, "INFO", "run withdrawn", **deleted))
-    tables.rewrite(tables.loads_with_replaced_rows())
+    tables.rewrite(tables.loads_with_replaced_rows(), arrange=warehouse.sorted_in_place)
     _release_old_loads(lake, tables)
 
     counts = F.create_map(*(column for kind in KINDS for column in (F.lit(kind.name), F.col(f"{kind.name}_rows"))))

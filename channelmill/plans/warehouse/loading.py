@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
 from channelmill.model import CHANNEL, RUN, kind_named
-from channelmill.operators.cleaning import clean
+from channelmill.operators.cleaning import clean, clean_stored
 from channelmill.operators.frames import runs_in, with_artists
 from channelmill.plans.transform.publishing import publish_runs, routed, warehouse_rows
 from channelmill.sinks import warehouse
@@ -21,7 +21,7 @@ REFUSED_RUNS = "refused_channel_runs"
 def load_landed_runs(lake: Lake, data_dir: str, workflow: str | None = None) -> None:
     landed = read_all_landed(lake.spark, data_dir, workflow)
     runs = with_artists(runs_in(landed.values()), read_table(lake.spark, data_dir, "channel_runs", workflow))
-    publish_runs(lake, landed, routed(runs))
+    publish_runs(lake, landed, routed(runs), clean_stored)
 
 
 def warehouse_load_by_artist(

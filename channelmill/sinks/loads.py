@@ -170,7 +170,8 @@ class Load:
         self.tables[name] = replace(self.tables[name], loads=[*earlier, self.id])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.parquet(self.folder.make(name, self.id), "append", partitionBy=list(partition_by) or None)
+        codec = self.folder.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        rows.write.parquet(self.folder.make(name, self.id), "append", list(partition_by) or None, codec)
         self.tables[name] = TableState(rows.schema.toNullable().jsonValue(), list(partition_by), [self.id])
 
     def narrow(self, name: str, columns: Sequence[str]) -> None:

@@ -114,8 +114,12 @@ class RunTables:
         loads: Collection[int],
         keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
         based_on: int | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Replace some `loads` by one that holds, of each table's rows that are still current, those to `keep`."""
+        """Replace some `loads` by one that holds, of each table's rows that are still current, those to `keep`.
+
+        `arrange` stands in for the tables' own.
+        """
         if not loads:
             return
         with self.folder.load(based_on) as load:
@@ -124,7 +128,7 @@ class RunTables:
 
             def write(name: str, rows: DataFrame) -> None:
                 kept = keep(name, rows.where(is_rewritten).drop(LOAD_ID))
-                load.append(name, self.arrange(kept), load.tables[name].partition_by)
+                load.append(name, (arrange or self.arrange)(kept), load.tables[name].partition_by)
 
             writes = [partial(write, *table) for table in self.current_rows(self.names()).items()]
             together(self.folder.spark, *writes, partial(self._list_runs, load, last_loads.where(is_rewritten)))

@@ -77,7 +77,12 @@ def by_day_and_artist(rows: DataFrame) -> DataFrame:
         return rows
     ids = [kind.id_column for kind in COLUMNS if kind.id_column in rows.columns]
     order = [INGEST_DATE, "artist_name_slug", *ids, "workflow"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order[:2])
+    return sorted_in_place(rows.repartitionByRange(*order))
+
+
+def sorted_in_place(rows: DataFrame) -> DataFrame:
+    """The sort order of `by_day_and_artist` without its shuffle, for rows that were laid out before."""
+    return rows.sortWithinPartitions(INGEST_DATE, "artist_name_slug") if INGEST_DATE in rows.columns else rows
 
 
 def artist_rows(published: RunTables, slug: str, kind: Kind) -> DataFrame:

@@ -5,12 +5,18 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from channelmill.model import RUN
+from channelmill.model import RUN, VIDEO
+from channelmill.operators.cleaning import clean, clean_stored, with_length
+from channelmill.operators.gathering import SHARE, plan_gathering
+from channelmill.operators.quality import evaluate_rules
 from channelmill.plans.warehouse.compaction import compact_partitions
-from channelmill.settings import ROWS_PER_FILE, TARGET_FILE_BYTES
-from tests.builders import frame
-from tests.comparison import tuples
+from channelmill.plans.warehouse.erasure import withdraw_failures
+from channelmill.plans.warehouse.loading import load_landed_runs
+from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, TARGET_FILE_BYTES
+from tests.builders import at, frame, log_record, video
+from tests.comparison import assert_same_rows, tuples
 
 
 @pytest.mark.parametrize(("weeks", "file_bytes", "files"), [(12, 1_000_000, 12), (1, 8_000, 2)])
@@ -35,3 +41,57 @@ def test_a_run_without_rows_does_not_keep_compacted_loads_in_use(spark, lake):
         stored.publish(runs, {"rows": runs.where("channel = 'c'")}, partition_by="week")
     compact_partitions(stored, "rows", "week")
     assert (stored.folder.tables()["rows"].loads, stored.read("rows").count()) == ([3], 2)
+
+
+@pytest.fixture
+def shuffles(monkeypatch, capsys):
+    """Gives the shuffles, in the plans written out since the last call, whose description matches a pattern."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    def matching(pattern: str) -> list[str]:
+        while written:
+            written.pop().explain("formatted")
+        found = re.findall(r"^\(\d+\) Exchange\n.*\n.*", capsys.readouterr().out, re.MULTILINE)
+        return [shuffle for shuffle in found if re.search(pattern, shuffle)]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return matching
+
+
+@pytest.fixture
+def many_runs(tables, configure):
+    """Four weekly runs, which count as too many to name or broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_RUNS.key: 1, MAX_NAMED_RUNS.key: 1})
+    for week in range(4):
+        tables.add_sound_run(f"w{week}", ingested_at=at(weeks=week))
+    return tables
+
+
+def test_gathered_rows_are_cleaned_joined_and_checked_like_any_others(spark, either_path):
+    given = [video(f"w{n % 5}", "hot", view_count=n) for n in range(20)]
+    given += [video(f"w{n % 2}", f"v{n // 3}", view_count=n) for n in range(30)]
+    given += [video("w0", None), video("x", "hot", channel="d"), video("y", "v1", channel=None)]
+    landed = with_length(frame(spark, "landed_videos", given))
+    named = [("c", "w0", 1), ("c", "w1", None), ("d", "x", 3), (None, "y", 4), ("e", "empty", 5)]
+    runs = frame(spark, "channel string, workflow string, n int", named)
+    expected, gathering = clean(landed, VIDEO), plan_gathering(landed, "video_id")
+    assert_same_rows(clean_stored(landed, VIDEO), expected)
+    assert_same_rows(clean_stored(landed, VIDEO, runs), expected.join(runs, list(RUN), "left_semi"))
+    assert_same_rows(gathering.meet(landed, runs).drop(SHARE), landed.join(runs, list(RUN)))
+    outcomes = evaluate_rules({"video": gathering.gather(landed)}, split_by=[SHARE])
+    assert_same_rows(outcomes.drop("evaluated_metrics"), evaluate_rules({"video": landed}).drop("evaluated_metrics"))
+
+
+def test_withdrawing_a_run_shuffles_none_of_the_rows_that_stay(spark, tables, lake, shuffles):
+    tables.add_sound_run("sound")
+    tables.add_sound_run("failed")
+    tables.add("run_logs", log_record("failed", "workflow", "job failed", at()))
+    load_landed_runs(lake, tables.dir)
+    assert shuffles("title#")
+    withdraw_failures(spark, tables.dir, lake.root)
+    assert not shuffles("title#")
+    assert tuples(lake.catalog.table("warehouse_video"), "workflow") == [("sound",)] * 2
