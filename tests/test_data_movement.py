@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from channelmill.layout import raw_file, run_folder
 from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean, clean_stored, with_length
 from channelmill.operators.gathering import SHARE, plan_gathering
@@ -15,6 +16,7 @@ from channelmill.plans.warehouse.compaction import compact_partitions
 from channelmill.plans.warehouse.erasure import withdraw_failures
 from channelmill.plans.warehouse.loading import load_landed_runs
 from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, TARGET_FILE_BYTES
+from channelmill.sources.landing import read_lines
 from tests.builders import at, frame, log_record, video
 from tests.comparison import assert_same_rows, tuples
 
@@ -95,3 +97,14 @@ def test_withdrawing_a_run_shuffles_none_of_the_rows_that_stay(spark, tables, la
     withdraw_failures(spark, tables.dir, lake.root)
     assert not shuffles("title#")
     assert tuples(lake.catalog.table("warehouse_video"), "workflow") == [("sound",)] * 2
+
+
+def test_hundreds_of_small_landed_files_share_a_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    for n in range(200):
+        file = tmp_path / "landing" / run_folder("c", f"w{n}") / raw_file("comment")
+        file.parent.mkdir(parents=True)
+        file.write_text("{}\n")
+    lines = read_lines(spark, str(tmp_path / "landing"))
+    assert lines.rdd.getNumPartitions() == 1
+    assert tuples(lines, "workflow") == sorted((f"w{n}",) for n in range(200))
