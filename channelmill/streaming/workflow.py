@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill.lake import Lake
-from channelmill.model import KINDS, RUN
+from channelmill.model import KINDS, RUN, Kind
+from channelmill.operators.cleaning import clean, clean_stored
 from channelmill.operators.events import completion_events, run_requests
 from channelmill.operators.frames import name_if_few, runs_in
 from channelmill.operators.skew import lookup
@@ -34,11 +35,21 @@ def transform_landed_rows(lake: Lake, data_dir: str, requests: DataFrame) -> Dat
     if (few := name_if_few(requests.select("workflow"))) is not None:
         is_named = F.col("workflow").isin([run.workflow for run in few])
         landed = {kind: rows.where(is_named) for kind, rows in landed.items()}
-    channels = runs_in(landed.values()).groupBy("workflow").agg(F.min("channel").alias("channel"))
+    is_scattered = ((F.count("*") > 1) | F.isnull(F.min("channel"))).alias("is_scattered")
+    channels = runs_in(landed.values()).groupBy("workflow").agg(F.min("channel").alias("channel"), is_scattered)
     with staging(lake.spark) as stage:
-        runs = stage(requests.join(channels, "workflow", "left").fillna({"channel": ""}))
-        own_rows = {kind: lookup(rows.drop("channel"), runs.select(*RUN), "workflow") for kind, rows in landed.items()}
-        return publish_runs(lake, own_rows, runs)
+        runs = stage(requests.join(channels, "workflow", "left").fillna({"channel": "", "is_scattered": False}))
+        scattered = runs.where("is_scattered").select(*RUN)
+        refiled = None if scattered.isEmpty() else stage(scattered)
+
+        def clean_requested(rows: DataFrame, kind: Kind) -> DataFrame:
+            """Only the workflows that did not land under one channel need a join of their own."""
+            cleaned = clean_stored(rows, kind, runs.where("NOT is_scattered"))
+            if refiled is None:
+                return cleaned
+            return cleaned.unionByName(clean(lookup(rows.drop("channel"), refiled, "workflow"), kind))
+
+        return publish_runs(lake, landed, runs, clean_requested)
 
 
 def run_announced(lake: Lake, transform: Transform, completions: DataFrame) -> None:

@@ -17,7 +17,8 @@ from channelmill.plans.warehouse.erasure import withdraw_failures
 from channelmill.plans.warehouse.loading import load_landed_runs
 from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, TARGET_FILE_BYTES
 from channelmill.sources.landing import read_lines
-from tests.builders import at, frame, log_record, video
+from channelmill.streaming.workflow import event_driven_run_workflow
+from tests.builders import at, completion, frame, log_record, video
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -108,3 +109,19 @@ def test_hundreds_of_small_landed_files_share_a_task(spark, tmp_path, configure)
     lines = read_lines(spark, str(tmp_path / "landing"))
     assert lines.rdd.getNumPartitions() == 1
     assert tuples(lines, "workflow") == sorted((f"w{n}",) for n in range(200))
+
+
+def test_announced_runs_are_picked_in_the_shuffle_that_cleans_them(spark, many_runs, shuffles):
+    many_runs.add("bus_events", completion("w0"), completion("w1"))
+    ended = event_driven_run_workflow(spark, many_runs.dir)
+    assert tuples(ended, "correlation_id", "video_rows") == [("w0", 2), ("w1", 2)]
+    # Once each for cleaning, for the verdicts and for the warehouse.
+    assert len(shuffles("title#")) == 3
+
+
+def test_a_workflow_that_landed_under_several_channels_is_one_run(spark, many_runs, lake):
+    many_runs.add("bus_events", *(completion(f"w{n}") for n in range(3)))
+    many_runs.add("landed_videos", video("w0", "v1", channel="d"), video("w0", "v3", channel=None))
+    event_driven_run_workflow(spark, many_runs.dir, lake.root)
+    stored = lake.catalog.table("processed_video").groupBy(*RUN).count()
+    assert tuples(stored) == [("c", "w0", 3), ("c", "w1", 2), ("c", "w2", 2)]
