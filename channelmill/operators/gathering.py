@@ -73,18 +73,22 @@ def plan_gathering(rows: DataFrame, id_column: str) -> Gathering:
 
 
 def by_record(
-    rows: DataFrame, id_column: str, step: Callable[[DataFrame, list[str]], DataFrame], runs: DataFrame | None = None
+    rows: DataFrame,
+    id_column: str,
+    step: Callable[[DataFrame, list[str]], DataFrame],
+    runs: DataFrame | None = None,
+    presorted: bool = False,
 ) -> DataFrame:
     """Apply a `step` whose groups lie within one record of one channel to stored `rows`, joined to `runs` if given.
 
     The step gets the rows and some columns to put before its own keys, which spare it a shuffle. For hot records
-    there are none, so that it spreads those by its own keys.
+    there are none, so that it spreads those by its own keys. The stored result of such a step is `presorted`.
     """
     if runs is not None and may_broadcast(runs):
         rows, runs = rows.join(F.broadcast(runs), list(RUN)), None
     gathering = plan_gathering(rows, id_column)
     usual = rows if gathering.is_hot is None else rows.where(~gathering.is_hot)
-    usual = usual.sortWithinPartitions("channel", id_column)
+    usual = usual if presorted else usual.sortWithinPartitions("channel", id_column)
     result = step(gathering.gather(usual) if runs is None else gathering.meet(usual, runs), [SHARE]).drop(SHARE)
     if gathering.is_hot is None:
         return result

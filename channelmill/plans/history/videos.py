@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelmill.functions.columns import record
 from channelmill.lake import Lake
 from channelmill.model import RUN, VIDEO
-from channelmill.operators.cleaning import RUN_ORDER, clean, histories
+from channelmill.operators.cleaning import RUN_ORDER, clean_stored, histories
+from channelmill.operators.frames import union_all
+from channelmill.operators.gathering import by_record
 from channelmill.operators.sequences import ordered_groups
 from channelmill.sources.tables import read_landed
 from channelmill.workspace import materialize
@@ -49,7 +52,7 @@ def video_metadata_history(spark: SparkSession, data_dir: str, lake_dir: str | N
 def video_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a change feed from full snapshots: videos added, removed or edited since the channel's last run."""
     videos = materialize(
-        clean(read_landed(spark, data_dir, VIDEO), VIDEO).select(
+        clean_stored(read_landed(spark, data_dir, VIDEO), VIDEO).select(
             *RUN, "ingested_at", "video_id", F.struct("title", "duration", "tags").alias("metadata")
         )
     )
@@ -61,15 +64,25 @@ def video_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("ingested_at")
     )
 
-    def side(run_column: str, name: str) -> DataFrame:
-        rows = videos.select("channel", F.col("workflow").alias(run_column), "video_id", F.col("metadata").alias(name))
-        return rows.join(steps, ["channel", run_column])
+    def side(run_column: str, is_new: bool) -> DataFrame:
+        step = record(workflow="workflow", previous_workflow="previous_workflow", is_new=F.lit(is_new))
+        return steps.select("channel", step.alias("step"), F.col(run_column).alias("workflow"))
 
+    # A run is the new side of one step and the old side of the next.
+    sides = union_all([side("workflow", True), side("previous_workflow", False)])
+    sides = materialize(sides.groupBy(*RUN).agg(F.collect_list("step").alias("steps")))
     key = [*RUN, "previous_workflow", "video_id"]
+
+    def paired(rows: DataFrame, share: list[str]) -> DataFrame:
+        seen = rows.select(*share, "channel", "video_id", "metadata", F.inline("steps"))
+        return seen.groupBy(*share, *key).agg(
+            F.any_value(F.when(~F.col("is_new"), F.col("metadata")), True).alias("old"),
+            F.any_value(F.when(F.col("is_new"), F.col("metadata")), True).alias("new"),
+        )
+
     old, new = F.col("old"), F.col("new")
     return (
-        side("previous_workflow", "old")
-        .join(side("workflow", "new"), key, "full")
+        by_record(videos, "video_id", paired, sides, presorted=True)
         .where(~old.eqNullSafe(new))
         .select(
             *key,

@@ -12,12 +12,14 @@ from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean, clean_stored, with_length
 from channelmill.operators.gathering import SHARE, plan_gathering
 from channelmill.operators.quality import evaluate_rules
+from channelmill.plans.history.videos import video_changes_between_runs
 from channelmill.plans.warehouse.compaction import compact_partitions
 from channelmill.plans.warehouse.erasure import withdraw_failures
 from channelmill.plans.warehouse.loading import load_landed_runs
 from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, TARGET_FILE_BYTES
 from channelmill.sources.landing import read_lines
 from channelmill.streaming.workflow import event_driven_run_workflow
+from channelmill.workspace import materialize
 from tests.builders import at, completion, frame, log_record, video
 from tests.comparison import assert_same_rows, tuples
 
@@ -125,3 +127,12 @@ def test_a_workflow_that_landed_under_several_channels_is_one_run(spark, many_ru
     event_driven_run_workflow(spark, many_runs.dir, lake.root)
     stored = lake.catalog.table("processed_video").groupBy(*RUN).count()
     assert tuples(stored) == [("c", "w0", 3), ("c", "w1", 2), ("c", "w2", 2)]
+
+
+def test_one_shuffle_compares_each_run_with_the_one_before(spark, many_runs, shuffles):
+    many_runs.add("landed_videos", video("w1", "v3", ingested_at=at(weeks=1)))
+    many_runs.add("landed_videos", video("w3", "v1", title="renamed", ingested_at=at(weeks=3)))
+    changes = materialize(video_changes_between_runs(spark, many_runs.dir))
+    expected = [("w1", "v3", "added"), ("w2", "v3", "removed"), ("w3", "v1", "edited")]
+    assert tuples(changes, "workflow", "video_id", "change_type") == expected
+    assert len(shuffles(r"\b(metadata|old|new)#")) == 1
