@@ -71,12 +71,13 @@ def routed_rows(rows: DataFrame, kind: Kind) -> DataFrame:
 def by_day_and_artist(rows: DataFrame) -> DataFrame:
     """Lay out a published table. One without days stays as it is.
 
-    Ranges of day, artist and id split a busy day or artist over many tasks, and keep each artist in few files.
+    Ranges of weekday, artist and id split a busy day or artist over many tasks, and keep each artist in few files.
+    A year's weekly snapshots of a record go to the same task, so the shuffle holds their texts about once.
     """
     if INGEST_DATE not in rows.columns:
         return rows
     ids = [kind.id_column for kind in COLUMNS if kind.id_column in rows.columns]
-    order = [INGEST_DATE, "artist_name_slug", *ids, "workflow"]
+    order = [F.year(INGEST_DATE), F.weekday(INGEST_DATE), "artist_name_slug", *ids, "workflow"]
     return sorted_in_place(rows.repartitionByRange(*order))
 
 

@@ -136,3 +136,15 @@ def test_one_shuffle_compares_each_run_with_the_one_before(spark, many_runs, shu
     expected = [("w1", "v3", "added"), ("w2", "v3", "removed"), ("w3", "v1", "edited")]
     assert tuples(changes, "workflow", "video_id", "change_type") == expected
     assert len(shuffles(r"\b(metadata|old|new)#")) == 1
+
+
+def test_the_weekly_snapshots_of_a_video_travel_together_into_both_tables(spark, many_runs, lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    for week in range(4):
+        many_runs.add("landed_videos", *(video(f"w{week}", f"v{n}", ingested_at=at(weeks=week)) for n in range(100)))
+    load_landed_runs(lake, many_runs.dir)
+    for name in ("processed_video", "warehouse_video"):
+        stored = tuples(lake.published.read(name, with_files=True), "video_id", "file_path")
+        placed = {(video_id, re.search(r"part-(\d+)", path)[1]) for video_id, path in stored}
+        # Each of the seven borders between ranges may cut one video.
+        assert len(stored) == 400 and len(placed) <= 100 + 7
