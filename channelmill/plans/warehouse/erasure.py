@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from channelmill.functions.times import DAY_MICROS, parse_time
 from channelmill.lake import Lake
 from channelmill.model import COMMENT, KINDS, RUN, VIDEO, Kind
-from channelmill.operators.cleaning import clean
+from channelmill.operators.cleaning import clean_stored
 from channelmill.operators.frames import stack_kinds, union_all
 from channelmill.operators.skew import lookup
 from channelmill.plans.operations.rollback import SERVICE, failed_workflows
@@ -118,7 +118,7 @@ def purge_vanished_content(
     lake, names = Lake(spark, lake_dir), SNAPSHOT_TABLES
     tables, landed = lake.run_tables(SNAPSHOTS), {kind: read_landed(spark, data_dir, kind) for kind in names}
     with changed_runs(lake.keyed_table(f"{SNAPSHOTS}_deliveries", RUN), stack_kinds(landed)) as runs:
-        own = {kind: clean(lookup(rows, runs, RUN, "left_semi"), kind) for kind, rows in landed.items()}
+        own = {kind: clean_stored(rows, kind, runs) for kind, rows in landed.items()}
         tables.publish(runs, {names[k]: rows.select(*k.processed_columns, "ingested_at") for k, rows in own.items()})
 
     before = materialize(_stored_counts(tables, names, "rows_before"))

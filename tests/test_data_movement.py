@@ -14,7 +14,7 @@ from channelmill.operators.gathering import SHARE, plan_gathering
 from channelmill.operators.quality import evaluate_rules
 from channelmill.plans.history.videos import video_changes_between_runs
 from channelmill.plans.warehouse.compaction import compact_partitions
-from channelmill.plans.warehouse.erasure import withdraw_failures
+from channelmill.plans.warehouse.erasure import purge_vanished_content, withdraw_failures
 from channelmill.plans.warehouse.loading import load_landed_runs
 from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, TARGET_FILE_BYTES
 from channelmill.sources.landing import read_lines
@@ -148,3 +148,9 @@ def test_the_weekly_snapshots_of_a_video_travel_together_into_both_tables(spark,
         placed = {(video_id, re.search(r"part-(\d+)", path)[1]) for video_id, path in stored}
         # Each of the seven borders between ranges may cut one video.
         assert len(stored) == 400 and len(placed) <= 100 + 7
+
+
+def test_a_purge_stores_its_snapshots_with_one_shuffle(spark, many_runs, shuffles):
+    counts = purge_vanished_content(spark, many_runs.dir).where("kind = 'video'")
+    assert tuples(counts, "rows_before", "rows_after") == [(2, 2)] * 4
+    assert len(shuffles("title#")) == 1
