@@ -13,6 +13,7 @@ from channelmill.lake import Lake
 from channelmill.model import CHANNEL, COMMENT, VIDEO, Kind
 from channelmill.operators.cleaning import ACROSS_RUNS, usable_rows
 from channelmill.operators.frames import runs_in, stack_kinds, union_all, workflow_batches
+from channelmill.operators.gathering import by_record
 from channelmill.operators.ranking import latest_per_key
 from channelmill.operators.skew import lookup
 from channelmill.sources.tables import read_all_landed
@@ -35,6 +36,11 @@ def _sightings(landed: Mapping[Kind, DataFrame]) -> DataFrame:
     return stack_kinds({kind: narrow(kind) for kind in landed})
 
 
+def _last_of_week(sightings: DataFrame, share: list[str]) -> DataFrame:
+    """The sightings that count, without the columns that only served to choose them."""
+    return latest_per_key(sightings, [*share, *_RECORD, "week_start"], ACROSS_RUNS).drop(*ACROSS_RUNS)
+
+
 def _summary(counted: DataFrame) -> DataFrame:
     """From one row for each record and week. A record's window is bounded by the calendar."""
 
@@ -68,7 +74,7 @@ def refresh_mart(lake: Lake, batch: Mapping[Kind, DataFrame]) -> None:
         runs = stage(runs_in(batch.values()))
         sightings.publish(runs, {SIGHTINGS: _sightings(batch).sortWithinPartitions("channel")})
         of_channels = lookup(sightings.read(SIGHTINGS), runs.select("channel").distinct(), "channel", "left_semi")
-        counted = stage(latest_per_key(of_channels, [*_RECORD, "week_start"], ACROSS_RUNS))
+        counted = stage(by_record(of_channels, "record_id", _last_of_week))
         mart.publish(runs, {MART: _summary(counted)})
     lake.catalog.register(mart.folder)
 

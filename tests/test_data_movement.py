@@ -12,12 +12,14 @@ from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean, clean_stored, with_length
 from channelmill.operators.gathering import SHARE, plan_gathering
 from channelmill.operators.quality import evaluate_rules
+from channelmill.plans.history.mart import MART, refresh_mart
 from channelmill.plans.history.videos import video_changes_between_runs
 from channelmill.plans.warehouse.compaction import compact_partitions
 from channelmill.plans.warehouse.erasure import purge_vanished_content, withdraw_failures
 from channelmill.plans.warehouse.loading import load_landed_runs
 from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, TARGET_FILE_BYTES
 from channelmill.sources.landing import read_lines
+from channelmill.sources.tables import read_all_landed
 from channelmill.streaming.workflow import event_driven_run_workflow
 from channelmill.workspace import materialize
 from tests.builders import at, completion, frame, log_record, video
@@ -154,3 +156,10 @@ def test_a_purge_stores_its_snapshots_with_one_shuffle(spark, many_runs, shuffle
     counts = purge_vanished_content(spark, many_runs.dir).where("kind = 'video'")
     assert tuples(counts, "rows_before", "rows_after") == [(2, 2)] * 4
     assert len(shuffles("title#")) == 1
+
+
+def test_a_refresh_of_the_mart_never_parts_the_weeks_of_a_record(spark, many_runs, lake, shuffles):
+    refresh_mart(lake, read_all_landed(spark, many_runs.dir))
+    assert tuples(lake.catalog.table(MART), "video_count", "new_videos") == [(2, 0)] * 3 + [(2, 2)]
+    moved = shuffles("record_id#")
+    assert moved and not any(re.search(r"hashpartitioning\(.*week_start#", shuffle) for shuffle in moved)
