@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.operators.skew import in_large_group
+from channelmill.operators.skew import deal_by, group_sizes, tasks_for
 from channelmill.settings import SHUFFLE_TASKS
 from channelmill.workspace import materialize
 
@@ -25,19 +25,19 @@ def ordered_groups(
     """Group `rows` by the non-null `keys`, each group ascending in `order`, which must leave no ties.
 
     Plain windows serve the small groups. The large ones are range-partitioned on keys and order, which cuts
-    them into consecutive slices of even size, and stored with their slice.
+    them into consecutive slices of even size, and stored with their slice. Either way, more rows make more tasks.
 
     `sized_by` may name a cheaper frame whose groups are no smaller. `thin` may first drop rows within each
     group, such as repeats; for small groups it then needs no shuffle of its own.
     """
-    is_large = in_large_group(rows if sized_by is None else sized_by, keys)
+    is_large, row_count = group_sizes(rows if sized_by is None else sized_by, keys)
     if is_large is None:
-        return OrderedGroups(list(keys), list(order), thin(rows.repartition(*keys)))
-    tasks = SHUFFLE_TASKS.get(rows.sparkSession)
+        return OrderedGroups(list(keys), list(order), thin(deal_by(rows, keys, row_count)))
+    tasks = max(SHUFFLE_TASKS.get(rows.sparkSession), tasks_for(rows.sparkSession, row_count))
     ranges = thin(rows.where(is_large)).repartitionByRange(tasks, *keys, *order)
     # Each slice gets a task of its own; a shuffle by hash would put several into some tasks.
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id())).repartitionById(tasks, _SLICE)
-    return OrderedGroups(list(keys), list(order), thin(rows.where(~is_large).repartition(*keys)), sliced)
+    return OrderedGroups(list(keys), list(order), thin(deal_by(rows.where(~is_large), keys, row_count)), sliced)
 
 
 @dataclass(frozen=True)

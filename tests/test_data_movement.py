@@ -13,11 +13,11 @@ from channelmill.operators.cleaning import clean, clean_stored, with_length
 from channelmill.operators.gathering import SHARE, plan_gathering
 from channelmill.operators.quality import evaluate_rules
 from channelmill.plans.history.mart import MART, refresh_mart
-from channelmill.plans.history.videos import video_changes_between_runs
+from channelmill.plans.history.videos import video_changes_between_runs, video_metadata_history
 from channelmill.plans.warehouse.compaction import compact_partitions
 from channelmill.plans.warehouse.erasure import purge_vanished_content, withdraw_failures
 from channelmill.plans.warehouse.loading import load_landed_runs
-from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, TARGET_FILE_BYTES
+from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, ROWS_PER_TASK, TARGET_FILE_BYTES
 from channelmill.sources.landing import read_lines
 from channelmill.sources.tables import read_all_landed
 from channelmill.streaming.workflow import event_driven_run_workflow
@@ -163,3 +163,20 @@ def test_a_refresh_of_the_mart_never_parts_the_weeks_of_a_record(spark, many_run
     assert tuples(lake.catalog.table(MART), "video_count", "new_videos") == [(2, 0)] * 3 + [(2, 2)]
     moved = shuffles("record_id#")
     assert moved and not any(re.search(r"hashpartitioning\(.*week_start#", shuffle) for shuffle in moved)
+
+
+@pytest.fixture(params=[1_000, 2_000])
+def snapshot_count(request, tables, configure):
+    """So many snapshots, two of each video, of which a task should hold a hundred."""
+    configure({ROWS_PER_TASK.key: 100})
+    for week in range(2):
+        views = {f"v{n}": n * week for n in range(request.param // 2)}
+        seen = (video(f"w{week}", name, view_count=n, ingested_at=at(weeks=week)) for name, n in views.items())
+        tables.add("landed_videos", *seen)
+    return request.param
+
+
+def test_a_longer_history_is_built_in_more_tasks_and_not_in_larger_ones(spark, tables, snapshot_count, shuffles):
+    assert tuples(video_metadata_history(spark, tables.dir), "snapshots") == [(2,)] * (snapshot_count // 2)
+    (shuffle,) = shuffles("title#")
+    assert f", {snapshot_count // 100}), REPARTITION_BY_NUM" in shuffle
