@@ -12,6 +12,7 @@ from channelmill.model import RUN, VIDEO
 from channelmill.operators.cleaning import clean, clean_stored, with_length
 from channelmill.operators.gathering import SHARE, plan_gathering
 from channelmill.operators.quality import evaluate_rules
+from channelmill.plans.analytics.charts import weekly_trending_videos
 from channelmill.plans.history.mart import MART, refresh_mart
 from channelmill.plans.history.videos import video_changes_between_runs, video_metadata_history
 from channelmill.plans.warehouse.compaction import compact_partitions
@@ -180,3 +181,10 @@ def test_a_longer_history_is_built_in_more_tasks_and_not_in_larger_ones(spark, t
     assert tuples(video_metadata_history(spark, tables.dir), "snapshots") == [(2,)] * (snapshot_count // 2)
     (shuffle,) = shuffles("title#")
     assert f", {snapshot_count // 100}), REPARTITION_BY_NUM" in shuffle
+
+
+def test_more_snapshots_are_charted_in_more_tasks_and_not_in_larger_ones(spark, tables, snapshot_count, shuffles):
+    chart = materialize(weekly_trending_videos(spark, tables.dir))
+    assert tuples(chart, "chart_rank", "views_gained") == [(n, snapshot_count // 2 - n) for n in range(1, 11)]
+    (shuffle,) = shuffles("line_no#")
+    assert f", {snapshot_count // 100}), REPARTITION_BY_NUM" in shuffle
