@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from channelmill.functions.columns import total
 from channelmill.lake import Lake
 from channelmill.model import COMMENT, KINDS, RUN, Kind
-from channelmill.operators.cleaning import clean, is_usable, with_time
+from channelmill.operators.cleaning import clean, clean_stored, is_usable, with_time
 from channelmill.operators.frames import runs_in, union_all, workflow_batches
 from channelmill.operators.skew import lookup
 from channelmill.sinks.deliveries import changed_runs
@@ -38,7 +38,7 @@ def load_steps(tables: RunTables, landed: Mapping[Kind, DataFrame], batches: int
         runs = pending.where(condition)
         with tables.replacing(runs) as load:
             for kind, rows in landed.items():
-                cleaned = clean(lookup(rows, runs, RUN, "left_semi"), kind)
+                cleaned = clean_stored(rows.where(condition), kind, runs)
                 load.append(kind.processed_table, cleaned.select(*kind.processed_columns))
                 yield len(conditions) - started
 

@@ -18,6 +18,7 @@ from channelmill.plans.history.videos import video_changes_between_runs, video_m
 from channelmill.plans.warehouse.compaction import compact_partitions
 from channelmill.plans.warehouse.erasure import purge_vanished_content, withdraw_failures
 from channelmill.plans.warehouse.loading import load_landed_runs
+from channelmill.plans.warehouse.recovery import resume_interrupted_load
 from channelmill.settings import MAX_BROADCAST_RUNS, MAX_NAMED_RUNS, ROWS_PER_FILE, ROWS_PER_TASK, TARGET_FILE_BYTES
 from channelmill.sources.landing import read_lines
 from channelmill.sources.tables import read_all_landed
@@ -188,3 +189,8 @@ def test_more_snapshots_are_charted_in_more_tasks_and_not_in_larger_ones(spark,
     assert tuples(chart, "chart_rank", "views_gained") == [(n, snapshot_count // 2 - n) for n in range(1, 11)]
     (shuffle,) = shuffles("line_no#")
     assert f", {snapshot_count // 100}), REPARTITION_BY_NUM" in shuffle
+
+
+def test_each_batch_of_a_resumed_load_takes_one_shuffle(spark, many_runs, shuffles):
+    assert tuples(resume_interrupted_load(spark, many_runs.dir), "video_rows", "commits") == [(2, 1)] * 4
+    assert len(shuffles("title#")) == 2
