@@ -59,7 +59,9 @@ def with_settings(spark: SparkSession, changed: Mapping[str, object]) -> SparkSe
 
 def selected_names(request: pytest.FixtureRequest) -> list[str]:
     """The parameter `name` of each test in this run that uses the requesting fixture."""
-    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    # Other modules have fixtures of the same name.
+    in_module = (item for item in request.session.items if item.path == request.path)
+    users = (item for item in in_module if request.fixturename in item.fixturenames)
     return list(dict.fromkeys(item.callspec.params["name"] for item in users))
 
 
