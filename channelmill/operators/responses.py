@@ -10,10 +10,12 @@ from operator import getitem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.columns import any_of
+from channelmill.functions.columns import any_of, computed_once
 from channelmill.functions.text import count_or_zero, is_bad_count, join_tags
 from channelmill.model import RUN
 from channelmill.operators.ranking import latest_per_key, top_per_group
+from channelmill.operators.sequences import ordered_groups
+from channelmill.workspace import materialize
 
 TOP_VIDEOS = 10
 COMMENTS_PER_VIDEO = 10
@@ -119,9 +121,10 @@ def channel_records(channels: DataFrame) -> DataFrame:
 
 
 def video_records(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """The landing record of each detail item that its playlist page lists, with `response_id` and `item_no`.
+    """The landing record of each detail item that its playlist page lists, with its `line_no` in the API's order.
 
-    Whole responses are joined and only then unnested, so the join handles one row per page, not per video.
+    Whole responses are joined and only then unnested, so the join handles one row per page, not per video. The
+    lines before each response are counted from the ids alone, so numbering moves none of the texts.
     """
     listed = pages.select(
         F.col("workflow").alias("listed_by"),
@@ -129,12 +132,24 @@ def video_records(pages: DataFrame, details: DataFrame) -> DataFrame:
         F.col("items.contentDetails.videoId").alias("listed_ids"),
     )
     same_page = (F.col("workflow") == F.col("listed_by")) & F.col("page_token").eqNullSafe(F.col("listed_on"))
-    items = (
-        details.join(listed, same_page)
-        .withColumn("unlisted_ids", F.array_except("items.id", "listed_ids"))
-        .select(*RUN, "response_id", "unlisted_ids", F.posexplode("items").alias("item_no", "item"))
-        .where(~F.array_contains("unlisted_ids", F.col("item.id")))
+
+    def is_listed(video_id: Column) -> Column:
+        return ~F.array_contains("unlisted_ids", video_id)
+
+    lines = F.zeroifnull(F.array_size(F.filter("ids", is_listed))).alias("lines")
+    counted = (
+        details.select("workflow", "page_token", "response_id", F.col("items.id").alias("ids"))
+        .join(listed, same_page)
+        .withColumn("unlisted_ids", computed_once(F.array_except("ids", "listed_ids")))
+        .select("listed_by", "listed_on", "response_id", "unlisted_ids", lines)
     )
+    in_order = ordered_groups(counted, ["listed_by"], ["response_id"], sized_by=listed)
+    placed = in_order.with_running_total(last_line=F.col("lines")).rows.select(
+        "listed_by", "listed_on", "unlisted_ids", (F.col("last_line") - F.col("lines") + 1).alias("first_line")
+    )
+    kept = F.posexplode(F.filter("items", lambda item: is_listed(item["id"]))).alias("item_no", "item")
+    # Once stored, the places have a known size, so Spark broadcasts them for as long as they are small.
+    items = details.join(materialize(placed), same_page).select(*RUN, "first_line", kept)
     return items.select(
         *RUN,
         F.col("item.id").alias("video_id"),
@@ -145,8 +160,7 @@ def video_records(pages: DataFrame, details: DataFrame) -> DataFrame:
         count_or_zero(F.col("item.statistics.commentCount")).alias("comment_count"),
         F.col("item.contentDetails.duration").alias("duration"),
         join_tags(F.col("item.snippet.tags")).alias("tags"),
-        "response_id",
-        "item_no",
+        (F.col("first_line") + F.col("item_no")).alias("line_no"),
     )
 
 

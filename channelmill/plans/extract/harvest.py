@@ -25,7 +25,6 @@ from channelmill.operators.responses import (
     VIDEO_API,
     Api,
 )
-from channelmill.operators.sequences import ordered_groups
 from channelmill.operators.skew import lookup
 from channelmill.sinks.landing import record_lines, write_lines
 from channelmill.sinks.run_files import run_files
@@ -78,7 +77,7 @@ class Harvest:
 
     @cached_property
     def videos(self) -> DataFrame:
-        """The videos of the runs that no fault has failed."""
+        """The videos of the runs that no fault has failed, with the `line_no` that keeps them in the API's order."""
         failed = self.faults.where("effect = 'fail_run'").select("workflow").distinct()
         found = responses.video_records(self.current["playlist"], self.current["video"])
         return materialize(lookup(found, failed, "workflow", "left_anti"))
@@ -86,11 +85,6 @@ class Harvest:
     def channels(self) -> DataFrame:
         return responses.channel_records(self.current["channel"]).withColumn("line_no", F.lit(1))
 
-    def numbered_videos(self) -> DataFrame:
-        """The videos with the `line_no` that keeps them in the order in which the API gave them."""
-        in_order = ordered_groups(self.videos, ["workflow"], ["response_id", "item_no"])
-        return in_order.with_running_total(line_no=F.lit(1)).rows
-
     def comments(self) -> DataFrame:
         line_no = (F.col("video_rank").cast("bigint") - 1) * self.comments_per_video + F.col("comment_rank")
         return responses.comment_records(self.current["comment"], self._most_viewed()).withColumn("line_no", line_no)
@@ -150,7 +144,7 @@ def extract_videos(
     deleted videos downstream. The response goes to quarantine with the reason.
     """
     lake, harvest = Lake(spark, lake_dir), Harvest(spark, data_dir, [PLAYLIST_API, VIDEO_API], workflow)
-    lines = record_lines(harvest.numbered_videos(), VIDEO)
+    lines = record_lines(harvest.videos, VIDEO)
     files = run_files(harvest.runs_of(VIDEO_API), VIDEO, expected=False)
     together(spark, lambda: write_lines(lines, lake.landing_dir, files), lambda: harvest.quarantine(lake))
     return harvest.videos.select(*RUN, *VIDEO.fields)
@@ -208,7 +202,7 @@ def land_runs(lake: Lake, harvest: Harvest, started: DataFrame, bucket_name: str
     )
     runs = materialize(_with_status(started, harvest))
     has_channel, landed = F.col("status") != "channel_failed", F.col("status") == "landed"
-    records = {CHANNEL: harvest.channels(), VIDEO: harvest.numbered_videos(), COMMENT: harvest.comments()}
+    records = {CHANNEL: harvest.channels(), VIDEO: harvest.videos, COMMENT: harvest.comments()}
     # Files go to the folder of the channel that the run was started for, whatever a response says.
     lines = union_all(
         record_lines(lookup(rows.drop("channel"), runs.select(*RUN), "workflow"), kind)

@@ -33,9 +33,13 @@ def list_named_files(store: layout.Store, files: DataFrame) -> DataFrame:
 
 def read_named_files(store: layout.Store, files: DataFrame) -> DataFrame:
     """The lines of `files` in the form of `read_lines`, and a row with a `fault` for each split that failed."""
-    tasks = SHUFFLE_TASKS.get(files.sparkSession)
-    splits = list_named_files(store, files).repartition(tasks, *RUN, "kind", "part", "start")
-    read = splits.mapInArrow(partial(part_reader.read_splits, store), from_arrow_schema(part_reader.SPLIT_LINES))
+    return read_listed_splits(store, list_named_files(store, files))
+
+
+def read_listed_splits(store: layout.Store, splits: DataFrame) -> DataFrame:
+    """`read_named_files` for some of the `splits` that `list_named_files` found."""
+    dealt = splits.repartition(SHUFFLE_TASKS.get(splits.sparkSession), *RUN, "kind", "part", "start")
+    read = dealt.mapInArrow(partial(part_reader.read_splits, store), from_arrow_schema(part_reader.SPLIT_LINES))
     return read.select(
         *RUN,
         "kind",

@@ -18,6 +18,13 @@ SPLIT = pa.schema({**_NAMED, **_PLACE, "name": pa.string(), "size": pa.int64()})
 SPLIT_LINES = pa.schema({**_NAMED, **_PLACE, "lines": pa.list_(pa.binary())})
 RUN_FOLDER = pa.schema({"channel": pa.string(), "workflow": pa.string()})
 
+# How the fault of a file ends that is not there at all.
+MISSING = "it does not exist"
+
+# Small files share a batch up to about this size, since a batch costs more to build and send than one of them to read.
+_BATCH_BYTES = 1024**2
+_BATCH_SPLITS = 1_000
+
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -33,7 +40,7 @@ def list_splits(store: layout.Store, size: int, batches: Iterable[pa.RecordBatch
             listed = system.get_file_info(fs.FileSelector(path)) if own.type == fs.FileType.Directory else []
             parts = [own] if own.is_file else [info for info in listed if info.base_name[0] not in "._"]
             if not parts:
-                raise FileNotFoundError("it does not exist")
+                raise FileNotFoundError(MISSING)
             for number, info in enumerate(sorted(parts, key=lambda info: (len(info.path), info.path))):
                 place = {"name": info.path, "part": number, "ingested_at": info.mtime, "size": size}
                 splits += ({**named, **place, "start": start} for start in range(0, info.size or 1, size))
@@ -44,12 +51,19 @@ def list_splits(store: layout.Store, size: int, batches: Iterable[pa.RecordBatch
 
 def read_splits(store: layout.Store, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each split the lines that start in it."""
+    read, size = [], 0
     for split in _rows(batches):
         try:
             split["lines"] = None if split["fault"] else _lines_of(store, split)
         except OSError as error:
             split["fault"] = f"cannot read {split['path']}: {error}"
-        yield pa.RecordBatch.from_pylist([split], SPLIT_LINES)
+        read.append(split)
+        lines = split.get("lines") or []
+        size += len(lines) + sum(map(len, lines))
+        if size >= _BATCH_BYTES or len(read) == _BATCH_SPLITS:
+            yield pa.RecordBatch.from_pylist(read, SPLIT_LINES)
+            read, size = [], 0
+    yield pa.RecordBatch.from_pylist(read, SPLIT_LINES)
 
 
 def _lines_of(store: layout.Store, split: dict) -> list[bytes]:
@@ -62,7 +76,8 @@ def _lines_of(store: layout.Store, split: dict) -> list[bytes]:
         data = reader.read(max(min(split["start"] + split["size"], file.size()) - reader.tell(), 0))
         if data and not data.endswith(b"\n"):
             data += reader.readline()
-    return (data if split["start"] else data.removeprefix(codecs.BOM_UTF8)).split(b"\n")
+    lines = (data if split["start"] else data.removeprefix(codecs.BOM_UTF8)).split(b"\n")
+    return lines if lines[-1] else lines[:-1]
 
 
 def absent_folders(store: layout.Store, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ TINY_LIMITS = {
     settings.MAX_GROUP_ROWS.key: 3,
     settings.MAX_CHAIN_NODES.key: 3,
     settings.MAX_NAMED_RUNS.key: 1,
+    settings.MAX_LISTED_RUNS.key: 1,
     settings.MAX_BROADCAST_RUNS.key: 1,
     settings.SPLIT_BYTES.key: 300,
     settings.LINES_PER_FILE.key: 7,

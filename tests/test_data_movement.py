@@ -13,6 +13,7 @@ from channelmill.operators.cleaning import clean, clean_stored, with_length
 from channelmill.operators.gathering import SHARE, plan_gathering
 from channelmill.operators.quality import evaluate_rules
 from channelmill.plans.analytics.charts import weekly_trending_videos
+from channelmill.plans.extract.harvest import extract_runs_to_landing
 from channelmill.plans.history.mart import MART, refresh_mart
 from channelmill.plans.history.videos import video_changes_between_runs, video_metadata_history
 from channelmill.plans.warehouse.compaction import compact_partitions
@@ -117,6 +118,12 @@ def test_hundreds_of_small_landed_files_share_a_task(spark, tmp_path, configure)
     assert tuples(lines, "workflow") == sorted((f"w{n}",) for n in range(200))
 
 
+def test_videos_are_numbered_without_a_shuffle_of_their_own(spark, tables, shuffles):
+    tables.add_answered_run("w1")
+    assert tuples(extract_runs_to_landing(spark, tables.dir), "video_rows") == [(2,)]
+    assert not shuffles("title#")
+
+
 def test_announced_runs_are_picked_in_the_shuffle_that_cleans_them(spark, many_runs, shuffles):
     many_runs.add("bus_events", completion("w0"), completion("w1"))
     ended = event_driven_run_workflow(spark, many_runs.dir)
